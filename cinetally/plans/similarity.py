@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.aggregates import liked_pairs, rated_pairs, user_scores
+from cinetally.operators.histories import MIN_MOVIES, MIN_SIMILARITY, group_histories, similar_histories
 from cinetally.operators.overlap import audience_overlaps
 from cinetally.operators.pairs import tiled_pairs
 from cinetally.operators.ranking import top_k_per_group
@@ -50,54 +51,20 @@ def movie_pair_correlations(ratings: DataFrame, min_common: int = 10) -> DataFra
 
 
 def approx_copied_accounts(
-    ratings: DataFrame, min_similarity: float = 0.7, min_movies: int = 20, bands: int = 24, band_width: int = 4
+    ratings: DataFrame, min_similarity: float = MIN_SIMILARITY, min_movies: int = MIN_MOVIES
 ) -> DataFrame:
-    """Pairs of users who rated nearly the same movies, by Jaccard similarity, with exact figures.
+    """Pairs of users who rated nearly the same movies, by Jaccard similarity.
 
-    Users with the very same history are represented by one of them, so that a farm of copies costs
-    no more to search than one account. MinHash bands (Broder, 1997) then propose pairs of histories,
-    and each is checked in full. A pair at similarity ``s`` is missed with a chance of
-    ``(1 - s ** band_width) ** bands``: 0.14% at 0.7, and never at 1.
+    Every reported figure is exact. Identical histories are always found; about one in a thousand
+    of the pairs right at the threshold is missed.
     """
     pairs = materialize(rated_pairs(ratings))
-    # Two independent 64-bit digests that ignore order identify a history.
-    digests = [F.bit_xor(F.xxhash64(F.lit(name), "movie_id")).alias(name) for name in ("high", "low")]
-    users = pairs.groupBy("user_id").agg(F.count("*").alias("size"), *digests)
-    users = materialize(users.where(F.col("size") >= min_movies))
-    histories = users.groupBy("size", "high", "low").agg(F.min("user_id").alias("history"))
-    holders = balanced_join(users, histories, ["size", "high", "low"]).select("history", "user_id", "size")
-    contents = materialize(balanced_join(pairs.toDF("history", "movie_id"), histories.select("history", "size"), "history"))
-
-    similar = _checked(_proposed(contents, min_similarity, bands, band_width), contents, min_similarity)
+    users = group_histories(pairs, min_movies)
+    similar = similar_histories(pairs, users, min_similarity)
     for side in "ab":
-        similar = balanced_join(holders.selectExpr(f"history AS {side}", f"user_id AS user_{side}"), similar, side)
+        similar = balanced_join(users.selectExpr(f"history AS {side}", f"user_id AS user_{side}"), similar, side)
     near_copies = similar.selectExpr(
         "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", "common_movies", "similarity"
     )
-    copies = tiled_pairs(holders, "history", ["user_id", "size"]).selectExpr("a.user_id", "b.user_id", "a.size", "1D")
-    return near_copies.union(copies)
-
-
-def _proposed(contents: DataFrame, min_similarity: float, bands: int, band_width: int) -> DataFrame:
-    """Histories ``a`` and ``b`` that agree in a band of their MinHash signatures and are close enough in size."""
-    signature = ", ".join(
-        "xxhash64({})".format(", ".join(f"min(xxhash64({band}, {row}, movie_id))" for row in range(band_width)))
-        for band in range(bands)
-    )
-    signed = contents.groupBy("history", "size").agg(F.expr(f"array({signature})").alias("buckets"))
-    buckets = materialize(signed.select("history", "size", F.explode("buckets").alias("bucket")))
-    return (
-        tiled_pairs(buckets, "bucket", ["history", "size"])
-        .where(F.expr("least(a.size, b.size) / greatest(a.size, b.size)") >= min_similarity)
-        .selectExpr("a.history AS a", "b.history AS b", "a.size + b.size AS sizes")
-        .distinct()
-    )
-
-
-def _checked(proposed: DataFrame, contents: DataFrame, min_similarity: float) -> DataFrame:
-    """The proposed pairs that reach the similarity, with their exact figures."""
-    of_a, of_b = (contents.selectExpr(f"history AS {side}", "movie_id") for side in "ab")
-    shared = balanced_join(of_a, materialize(proposed), "a").join(of_b, ["b", "movie_id"])
-    scored = shared.groupBy("a", "b", "sizes").agg(F.count("*").alias("common_movies"))
-    scored = scored.withColumn("similarity", F.expr("common_movies / (sizes - common_movies)"))
-    return materialize(scored.where(F.col("similarity") >= min_similarity))
+    copies = tiled_pairs(users.where("holders > 1"), "history", ["user_id", "size"])
+    return near_copies.union(copies.selectExpr("a.user_id", "b.user_id", "a.size", "1D"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("jobs", "plans", "streaming", "operators", "sources", "sinks")
+PACKAGES = ("jobs", "plans", "streaming", "graph", "models", "operators", "sources", "sinks")
 
 
 def named_queries() -> dict[str, Query]:
