@@ -47,7 +47,9 @@ def utc_date(ts: str = "ts") -> Column:
 def local_time(zone: Column, ts: str = "ts") -> Column:
     """The wall-clock time in a zone, daylight saving included; null unless the time is dated."""
     in_utc = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + CAST({ts} AS INTERVAL SECOND)")
-    return F.when(is_dated(ts), F.convert_timezone(F.lit(UTC), zone, in_utc))
+    # The one IANA alias that Java leaves out.
+    known_as = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)
+    return F.when(is_dated(ts), F.convert_timezone(F.lit(UTC), known_as, in_utc))
 
 
 def month_proxy(ts: str = "ts") -> Column:

@@ -1,4 +1,4 @@
-"""The grammar of ``::`` lines.
+"""The grammar of ``::`` lines. Each function takes the name of a column.
 
 Spark's casts are more forgiving than the file format (they trim spaces and read ``nan`` or
 ``4f``), so a field is matched against the grammar before it is cast.
@@ -14,23 +14,23 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"\A *[+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
 
 
-def split_line(line: Column | str) -> Column:
+def split_line(line: str) -> Column:
     """The fields of a line. There is no quoting, escaping or trimming."""
     return F.split(line, SEPARATOR)
 
 
-def field_at(fields: Column | str, index: int) -> Column:
+def field_at(fields: str, index: int) -> Column:
     """The field at a zero-based index; null if the line ends before it or with nothing but empty fields."""
-    field = F.get(fields, index)
-    rest = F.array_join(F.slice(fields, index + 1, F.size(fields)), "")
-    return F.when((field != "") | (rest != ""), field)
+    field = f"get({fields}, {index})"
+    rest = f"array_join(slice({fields}, {index + 1}, size({fields})), '')"
+    return F.expr(f"IF({field} <> '' OR {rest} <> '', {field}, NULL)")
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: str) -> Column:
     """The value of an optionally signed 64-bit integer, or null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.expr(f"IF({text} RLIKE r'{INTEGER_PATTERN}', try_cast({text} AS BIGINT), NULL)")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> Column:
     """The float nearest to a decimal number, ``NaN`` or ``Infinity``, or null."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("float"))
+    return F.expr(f"IF({text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS FLOAT), NULL)")

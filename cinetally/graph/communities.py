@@ -15,7 +15,7 @@ from cinetally.graph.groups import as_members
 from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, sums
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import LoopState, materialize
+from cinetally.storage.scratch import LoopState, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -28,29 +28,27 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
     ends with the first pass that gains less than ``min_gain``. A higher ``resolution`` gives more
     and smaller communities. Each is named after the id of the movie it grew from.
     """
-    with RatingNetwork(liked_pairs(ratings)) as network:
-        num_likes = max(network.edges.count(), 1)
-        chance = resolution / num_likes
-        user_degrees, movie_degrees = (
-            materialize(network.edges.groupBy(node).agg(F.count("*").alias("degree"))) for node in ("user_id", "movie_id")
-        )
-        user_state, vote_state, movie_state, flow_state, merged_state = (LoopState() for _ in range(5))
-        merged = movie_degrees.withColumn("community", F.col("movie_id"))
+    likes, (num_likes,) = materialize_measured(liked_pairs(ratings), "greatest(count(*), 1)")
+    chance = resolution / num_likes
+    with RatingNetwork(_with_degrees(likes)) as network:
+        label_state, user_state, vote_state, movie_state, flow_state, volume_state = (LoopState() for _ in range(6))
+        labels = network.edges.selectExpr("movie_id", "movie_id AS community", "movie_degree AS volume").distinct()
         best = -resolution
         while True:
-            votes = _votes(network.from_movies(_with_volume(merged)), "user_id")
-            users = user_state.advance(_best_communities(votes, user_degrees, "user_id", chance))
-            votes = vote_state.advance(_votes(network.from_users(_with_volume(users)), "movie_id"))
-            movies = movie_state.advance(_best_communities(votes, movie_degrees, "movie_id", chance))
+            votes = _votes(network.from_movies(label_state.advance(labels)), "user")
+            users = user_state.advance(_best_communities(votes, "user", chance))
+            votes = vote_state.advance(_votes(network.from_users(_with_volume(users)), "movie"))
+            movies = movie_state.advance(_best_communities(votes, "movie", chance))
             flows = flow_state.advance(_flows(votes, movies))
-            volumes = _volumes(flows)
-            modularity = (volumes.selectExpr(f"sum(inside - {chance}D * given * received)").first()[0] or 0) / num_likes
+            volumes, (modularity,) = volume_state.advance_measured(
+                _volumes(flows), f"coalesce(sum(inside - {chance}D * given * received), 0) / {num_likes}"
+            )
             log.info("Modularity of the taste communities: %.4f", modularity)
             if modularity < best + min_gain:
                 break
             best = modularity
-            moved = balanced_join(movies, materialize(_mergers(flows, volumes, chance)), "community", "left")
-            merged = merged_state.advance(moved.selectExpr("movie_id", "degree", "coalesce(host, community) AS community"))
+            moved = balanced_join(movies, _mergers(flows, volumes, chance), "community", "left")
+            labels = _with_volume(materialize(moved.selectExpr("movie_id", "degree", "coalesce(host, community) AS community")))
 
     members = as_members(users, movies).withColumnRenamed("community", "community_id")
     sizes = members.groupBy("community_id").agg(
@@ -61,21 +59,30 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
     )
 
 
+def _with_degrees(likes: DataFrame) -> DataFrame:
+    edges = likes
+    for side in ("movie", "user"):
+        degrees = likes.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
+        edges = balanced_join(edges, degrees, f"{side}_id", keys_like=likes)
+    return edges
+
+
 def _with_volume(nodes: DataFrame) -> DataFrame:
     """Nodes of one side with the ``volume`` of their community: the likes of its members on that side."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     return balanced_join(nodes.drop("degree"), volumes, "community")
 
 
-def _votes(edges: DataFrame, node: str) -> DataFrame:
-    """The number of ``likes`` that tie each node to each community."""
-    return edges.groupBy(node, "community", "volume").agg(F.count("*").alias("likes"))
+def _votes(edges: DataFrame, side: str) -> DataFrame:
+    """The number of ``likes`` that tie each node of a side to each community."""
+    node = [f"{side}_id", F.col(f"{side}_degree").alias("degree")]
+    return edges.groupBy(*node, "community", "volume").agg(F.count("*").alias("likes"))
 
 
-def _best_communities(votes: DataFrame, degrees: DataFrame, node: str, chance: float) -> DataFrame:
+def _best_communities(votes: DataFrame, side: str, chance: float) -> DataFrame:
     """Nodes of one side do not affect each other's gain, so all can move at once without a loss."""
     best = F.expr(f"min(struct({chance}D * degree * volume - likes AS loss, community)).community AS community")
-    return balanced_join(votes, degrees, node).groupBy(node, "degree").agg(best)
+    return votes.groupBy(f"{side}_id", "degree").agg(best)
 
 
 def _flows(movie_votes: DataFrame, movies: DataFrame) -> DataFrame:
@@ -103,8 +110,8 @@ def _mergers(flows: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
         .agg(*sums("likes"))
     )
     hosts = volumes.selectExpr("community AS host", "given AS host_given", "received AS host_received")
-    choices = (
-        balanced_join(balanced_join(ties, volumes, "community"), hosts, "host")
+    choices = materialize(
+        balanced_join(balanced_join(ties, volumes, "community"), hosts, "host", keys_like=ties)
         .where("array(host_given + host_received, host) > array(given + received, community)")
         .withColumn("loss", F.expr(f"{chance}D * given * host_received + {chance}D * host_given * received - likes"))
         .where("loss < 0")

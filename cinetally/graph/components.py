@@ -17,17 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     average, so even a long chain takes only logarithmically many, ever smaller steps.
     """
     state = LoopState()
-    edges = state.advance(links.select("a", "b").where("a <> b"))
+    edges, (remaining,) = state.advance_measured(links.select("a", "b"), "count(*)")
     renamings = []
-    while not renamings or not edges.isEmpty():
-        least = F.expr(f"IF(xxhash64({len(renamings)}, a) < xxhash64({len(renamings)}, b), a, b)")
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), least.alias("name"))
-        names = materialize(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({len(renamings)}, name)) AS name")))
+    while remaining or not renamings:
+        seed = len(renamings)
+        offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS name")
+        names = materialize(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({seed}, name)) AS name")))
         renamings.append(names)
         for end in "ab":
             edges = balanced_join(edges, names.toDF(end, f"new_{end}"), end)
         merged = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = state.advance(merged.where("a <> b").distinct())
+        edges, (remaining,) = state.advance_measured(merged.where("a <> b").distinct(), "count(*)")
 
     # Going backwards, from the smallest graph, touches the full set of nodes only once.
     components = renamings.pop().toDF("node", "component")

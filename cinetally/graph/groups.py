@@ -10,7 +10,7 @@ from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import rated_pairs
 from cinetally.operators.overlap import audience_overlaps
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import LoopState
+from cinetally.storage.scratch import LoopState, materialize
 
 
 def movie_families(ratings: DataFrame, min_common: int = 3, min_similarity: float = 0.1) -> DataFrame:
@@ -18,7 +18,7 @@ def movie_families(ratings: DataFrame, min_common: int = 3, min_similarity: floa
 
     A family is named after its least id. A movie without links is a family of one.
     """
-    pairs = rated_pairs(ratings)
+    pairs = materialize(rated_pairs(ratings))
     links = audience_overlaps(pairs, min_common, min_similarity=min_similarity)
     members = connected_components(links.selectExpr("movie_a AS a", "movie_b AS b")).toDF("movie_id", "component")
     families = members.groupBy("component").agg(F.min("movie_id").alias("least_id"), F.count("*").alias("size"))
@@ -43,12 +43,13 @@ def dense_rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
 
     with RatingNetwork(rated_pairs(ratings)) as network:
         user_state, movie_state = LoopState(), LoopState()
-        movies = movie_state.advance(survivors(network.edges, "movie_id"))
-        before, left = None, movies.count()
+        movies, left = movie_state.advance_measured(survivors(network.edges, "movie_id"), "count(*)")
+        before = None
         while left != before:
+            before = left
             users = user_state.advance(survivors(network.from_movies(movies.select("movie_id")), "user_id"))
-            movies = movie_state.advance(survivors(network.from_users(users.select("user_id")), "movie_id"))
-            before, left = left, movies.count()
+            movies = survivors(network.from_users(users.select("user_id")), "movie_id")
+            movies, left = movie_state.advance_measured(movies, "count(*)")
     return as_members(users, movies)
 
 

@@ -30,13 +30,13 @@ def solve(system: DataFrame, couple: Callable[[DataFrame], DataFrame], tolerance
     last_energy = last_step = None
     while True:
         probes = current.selectExpr("movie_id", "residual / diagonal AS value")
-        current = state.advance(current.join(couple(probes), "movie_id"))
-        energy, curvature, error, smallest = current.selectExpr(
+        current, (energy, curvature, error, smallest) = state.advance_measured(
+            current.join(couple(probes), "movie_id"),
             "sum(residual * residual / diagonal)",
             "sum((residual - coupled) * residual / diagonal)",
             "max(abs(residual) / margin)",
             f"min(abs({base}D + x))",
-        ).first()
+        )
         if not energy or error <= max(tolerance * (smallest - error), _NEGLIGIBLE):
             return current.selectExpr(*carried, f"{base}D + x AS solution")
         keep = energy / last_energy if last_energy else 0.0

@@ -10,8 +10,6 @@ from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, user_scores
 from cinetally.storage.scratch import LoopState, materialize
 
-_PASSES_PER_CHECKPOINT = 3
-
 
 def debiased_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> DataFrame:
     """Each movie's plain mean, and its score once the harshness or kindness of its raters is taken out.
@@ -55,20 +53,15 @@ def trust_weighted_means(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     with RatingNetwork(user_scores(ratings)) as network:
         state = LoopState()
         raters = F.count("*").alias("num_raters")
-        means = network.edges.groupBy("movie_id").agg(raters, F.avg("score").alias("trusted_mean"))
-        for remaining in reversed(range(iterations - 1)):
+        means = state.advance(network.edges.groupBy("movie_id").agg(raters, F.avg("score").alias("trusted_mean")))
+        for _ in range(iterations - 1):
             trust = (
                 network.from_movies(means.drop("num_raters"))
                 .groupBy("user_id")
                 .agg(F.expr("count(*) / (2 + sum((score - trusted_mean) * (score - trusted_mean))) AS trust"))
             )
-            means = (
-                network.from_users(trust)
-                .groupBy("movie_id")
-                .agg(raters, F.expr("sum(trust * score) / sum(trust) AS trusted_mean"))
-            )
-            if remaining % _PASSES_PER_CHECKPOINT == 0:
-                means = state.advance(means)
+            weighted = F.expr("sum(trust * score) / sum(trust) AS trusted_mean")
+            means = state.advance(network.from_users(trust).groupBy("movie_id").agg(raters, weighted))
     return means
 
 

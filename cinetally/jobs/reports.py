@@ -136,8 +136,9 @@ def publish_reports(
             return answer
 
         bad_lines = from_input(RATINGS_FILE, bad_ratings).union(from_input(MOVIES_FILE, bad_movies))
-        rejected_lines_table(spark, output_dir).replace(bad_lines)
-        return run_together(spark, *(partial(publish, report) for report in wanted))
+        set_aside = partial(rejected_lines_table(spark, output_dir).replace, bad_lines)
+        _, *answers = run_together(spark, set_aside, *(partial(publish, report) for report in wanted))
+    return answers
 
 
 def read_reports(spark: SparkSession, published: Sequence[Report], output_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import has_ids
 from cinetally.models.holdout import hold_out_latest
-from cinetally.operators.overlap import audience_overlaps
+from cinetally.operators.overlap import audience_overlaps, both_directions
 from cinetally.operators.ranking import top_k_per_group, with_running_totals
 from cinetally.operators.skew import balanced_join
-from cinetally.operators.unseen import first_unseen
-from cinetally.storage.scratch import materialize
+from cinetally.operators.unseen import best_unseen
+from cinetally.storage.scratch import materialize, materialize_measured
 
 
 def split_histories(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,40 +32,35 @@ class Recommender:
 
     def __init__(self, pairs: DataFrame, min_common: int = 6, min_confidence: float = 0.1, shrinkage: int = 50):
         self.pairs = materialize(pairs)
-        audiences = materialize(self.pairs.groupBy("movie_id").agg(F.count("*").alias("audience")))
-        self.popularity = materialize(with_running_totals(audiences, [F.desc("audience"), "movie_id"], {"position": F.lit(1)}))
-        both_ways = audience_overlaps(self.pairs, min_common).selectExpr(
-            "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, suggestion)", "common"
-        )
-        rules = balanced_join(both_ways, audiences, "movie_id").selectExpr(
-            "movie_id", "suggestion", f"common / (audience + {shrinkage}) AS confidence"
+        audiences = self.pairs.groupBy("movie_id").agg(F.count("*").alias("audience"))
+        ranked = with_running_totals(audiences, [F.desc("audience"), "movie_id"], {"position": F.lit(1)})
+        self.popularity, (self.num_movies,) = materialize_measured(ranked.drop("audience"), "count(*)")
+        rules = both_directions(audience_overlaps(self.pairs, min_common)).selectExpr(
+            "movie_id", "other_movie_id", f"common / (audience + {shrinkage}) AS confidence"
         )
         self.rules = materialize(rules.where(F.col("confidence") >= min_confidence))
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` best unseen movies. Where the rules suggest too few, the most rated follow."""
         # Whole millionths add up to the same score in any order, so reruns give the same lists.
-        evidence = balanced_join(self.pairs, self.rules, "movie_id").selectExpr(
-            "user_id", "suggestion AS movie_id", "bigint(confidence * 1e6) AS score", "false AS is_seen"
-        )
-        scores = (
-            evidence.union(self.pairs.selectExpr("user_id", "movie_id", "0L", "true"))
-            .groupBy("user_id", "movie_id")
-            .agg(F.sum("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
+        boost = F.expr("struct(position, bigint(confidence * 1e6) AS score)")
+        boosts = (
+            balanced_join(self.rules, self.popularity.toDF("other_movie_id", "position"), "other_movie_id")
+            .groupBy("movie_id")
+            .agg(F.collect_list(boost).alias("boosts"))
         )
-        by_rules = materialize(top_k_per_group(scores.where("NOT is_seen"), ["user_id"], [F.desc("score"), "movie_id"], k))
-
-        served = by_rules.where(F.col("place") == k).select("user_id")
-        fillers = self._most_rated_unseen(served, k).withColumn("place", F.col("place") + k)
-        offers = fillers.unionByName(by_rules.select(fillers.columns))
-        merged = offers.groupBy("user_id", "movie_id").agg(F.min("place").alias("turn"))
-        return top_k_per_group(merged, ["user_id"], ["turn"], k).select("user_id", "place", "movie_id")
+        seen = balanced_join(self.pairs, materialize(self.popularity.join(boosts, "movie_id", "left")), "movie_id")
+        users = self.pairs.groupBy("user_id").agg(F.count("*").alias("num_seen"))
+        users = users.selectExpr("*", "1L AS first_position", f"{self.num_movies}L AS last_position")
+        picks = best_unseen(users, seen.drop("movie_id"), k)
+        return balanced_join(picks, self.popularity, "position").select("user_id", "place", "movie_id")
 
     def hits(self, recommendations: DataFrame, held_out: DataFrame, k: int = 10) -> DataFrame:
         """One row: the held-out pairs, those that were recommended, and those among the ``k`` most rated unseen."""
         wanted = balanced_join(held_out, self.popularity.selectExpr("movie_id", "position AS wanted"), "movie_id")
+        seen = balanced_join(self.pairs, self.popularity, "movie_id").select("user_id", "position")
         skipped = (
-            balanced_join(self._seen_positions(), wanted.drop("movie_id"), "user_id")
+            balanced_join(seen, wanted.drop("movie_id"), "user_id")
             .groupBy("user_id", "wanted")
             .agg(F.expr("count_if(position < wanted) AS seen_before"))
         )
@@ -77,16 +72,3 @@ class Recommender:
                 "baseline_hits": by_popularity.agg(F.count("*")).scalar(),
             }
         )
-
-    def _seen_positions(self) -> DataFrame:
-        return balanced_join(self.pairs, self.popularity, "movie_id").select("user_id", "position")
-
-    def _most_rated_unseen(self, served: DataFrame, k: int) -> DataFrame:
-        users = (
-            self.pairs.groupBy("user_id")
-            .agg(F.count("*").alias("num_seen"))
-            .join(served, "user_id", "left_anti")
-            .selectExpr("*", "1L AS first_position", f"{self.popularity.count()}L AS last_position")
-        )
-        picks = first_unseen(users, self._seen_positions(), k)
-        return balanced_join(picks, self.popularity, "position").select("user_id", "movie_id", "place")

@@ -37,7 +37,7 @@ def similar_histories(
     first_holders = users.where("user_id = history").select("history", "size")
     contents = balanced_join(pairs.selectExpr("user_id AS history", "movie_id"), first_holders, "history")
     signature = ", ".join(
-        "xxhash64({})".format(", ".join(f"min(xxhash64({band}, {row}, movie_id))" for row in range(band_width)))
+        "xxhash64({})".format(", ".join(f"min(xxhash64(movie_id ^ xxhash64({band}, {row})))" for row in range(band_width)))
         for band in range(bands)
     )
     signed = contents.groupBy("history", "size").agg(F.expr(f"array({signature}) AS buckets"))

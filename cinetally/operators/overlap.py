@@ -1,7 +1,10 @@
 """Exact figures for the movie pairs that share enough of their audience.
 
-Pairing all movies of every user is quadratic in the longest history. Three exact rules cut that
-down, and ``tiled_pairs`` spreads what is left:
+This is a sparse matrix product, done row by row: each movie receives, as compact arrays, the more
+popular movies of its raters, and counts them where they arrive. Only pairs that can qualify are
+ever shuffled, and the most rated movie, having no partner above it, does no work at all.
+
+Three exact rules prune the rest:
 
 * A movie with fewer raters than the required overlap is in no pair.
 * Two audiences of very different size cannot reach a required Jaccard similarity.
@@ -13,21 +16,25 @@ down, and ``tiled_pairs`` spreads what is left:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.pairs import tiled_pairs
+from cinetally.operators.pairs import BLOCK_SIZE, partner_lists
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.skew import balanced_join
+from cinetally.session import run_together, shuffle_partitions
 from cinetally.storage.scratch import materialize
 
-HEAVY_HISTORY = 1000
+RATERS_PER_LANE = 20_000
 
 # For each name, a mergeable aggregate (sum, min or max) and its SQL over ``a.score`` and ``b.score``.
 Figures = Mapping[str, tuple[str, str]]
 
+_PAIR = ("movie_a", "movie_b", "audience_a", "audience_b")
+
 
 def audience_overlaps(
     edges: DataFrame,
@@ -35,69 +42,97 @@ def audience_overlaps(
     *,
     min_similarity: float = 0.0,
     figures: Figures | None = None,
-    heavy_history: int = HEAVY_HISTORY,
+    block_size: int = BLOCK_SIZE,
+    raters_per_lane: int = RATERS_PER_LANE,
 ) -> DataFrame:
-    """``movie_a`` < ``movie_b`` with their ``common`` users, Jaccard ``similarity`` and any ``figures``.
+    """Each qualifying pair once, with both audiences, ``common`` users, Jaccard ``similarity`` and any ``figures``.
 
-    ``edges`` has one row per ``user_id`` and ``movie_id``, with a ``score`` if the figures need one.
-    Users with more than ``heavy_history`` movies may be held back; that changes the cost, not the result.
+    ``movie_a`` is the less rated of the two. ``edges`` is a stored table with one row per ``user_id``
+    and ``movie_id``, and a ``score`` if the figures need one. The last two arguments set how finely
+    long histories and large audiences are divided; they change the cost, not the result.
     """
+    spark = edges.sparkSession
     figures = {"common": ("sum", "1L"), **(figures or {})}
     values = [column for column in edges.columns if column not in ("user_id", "movie_id")]
-    edges = materialize(edges)
-    audiences = edges.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    movies = materialize(audiences.where(f"audience >= {min_common}"))
+    audiences = edges.groupBy("movie_id").agg(F.count("*").alias("audience")).where(f"audience >= {min_common}")
+    histories = edges.groupBy("user_id").agg(F.count("*").alias("history"))
+    movies, (longest, num_edges) = run_together(
+        spark,
+        lambda: materialize(audiences),
+        histories.selectExpr("coalesce(max(history), 0)", "coalesce(sum(history), 0)").first,
+    )
     edges = balanced_join(edges, movies, "movie_id")
 
-    held = _held_back(edges, values, min_common - 1, heavy_history)
-    if held is None:
-        edges = edges.withColumns({"num_held": F.lit(0), "is_held": F.lit(False)})
-    else:
-        edges = balanced_join(edges, held, "movie_id", "left").withColumns(
-            {
-                "num_held": F.expr("coalesce(array_size(held), 0)"),
-                "is_held": F.expr("coalesce(array_contains(held.user_id, user_id), false)"),
-            }
-        )
-
-    met = tiled_pairs(edges, "user_id", ["movie_id", "audience", "num_held", *values], passive="is_held")
-    if min_similarity:
-        met = met.where(F.expr("least(a.audience, b.audience) / greatest(a.audience, b.audience)") >= min_similarity)
-    pair = ["movie_a", "movie_b", "audiences"]
-    tallies = (
-        met.selectExpr(
-            "a.movie_id AS movie_a",
-            "b.movie_id AS movie_b",
-            "a.audience + b.audience AS audiences",
-            "least(a.num_held, b.num_held) AS may_gain",
-            *_terms(figures),
+    # A user is heavy if their pairs alone outnumber all edges.
+    heavy_from = max(block_size, math.isqrt(2 * num_edges)) + 1
+    held = None
+    if longest >= heavy_from:
+        held = _held_back(edges, histories.where(f"history >= {heavy_from}"), values, min_common - 1)
+        edges = balanced_join(edges, held, "movie_id", "left").selectExpr(
+            *edges.columns,
+            "coalesce(array_size(held), 0) AS num_held",
+            "coalesce(array_contains(held.user_id, user_id), false) AS is_held",
         )
-        .groupBy(*pair, "may_gain")
-        .agg(*_merged(figures))
-        .where(f"common + may_gain >= {min_common}")
+    lists = partner_lists(
+        edges.withColumn("num_held", F.lit(0)) if held is None else edges,
+        "user_id",
+        ["audience", "movie_id", "num_held", *values],
+        passive=None if held is None else "is_held",
+        largest=longest,
+        block_size=block_size,
     )
+    if min_similarity:
+        lists = lists.withColumn("partners", F.expr(f"filter(partners, b -> a.audience / b.audience >= {min_similarity}D)"))
+
+    tallies = _count_partners(lists, values, figures, min_common, raters_per_lane)
     if held is not None:
         tallies = materialize(tallies)
-        gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*pair, *_terms(figures))
-        tallies = tallies.drop("may_gain").unionByName(gains).groupBy(*pair).agg(*_merged(figures))
+        gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*_PAIR, *_terms(figures))
+        tallies = tallies.drop("may_gain").unionByName(gains).groupBy(*_PAIR).agg(*_merged(figures))
+    scored = tallies.selectExpr(*_PAIR, *figures, "common / (audience_a + audience_b - common) AS similarity")
+    return scored.where(f"common >= {min_common} AND similarity >= {min_similarity}D")
+
+
+def both_directions(overlaps: DataFrame) -> DataFrame:
+    """Each pair as seen from either movie: ``movie_id`` with its ``audience``, and ``other_movie_id``."""
+    return overlaps.selectExpr(
+        "stack(2, movie_a, audience_a, movie_b, movie_b, audience_b, movie_a) AS (movie_id, audience, other_movie_id)",
+        "common",
+        "similarity",
+    )
 
-    scored = tallies.selectExpr("movie_a", "movie_b", *figures, "common / (audiences - common) AS similarity")
-    return scored.where((F.col("common") >= min_common) & (F.col("similarity") >= min_similarity))
+
+def _count_partners(lists: DataFrame, values: list[str], figures: Figures, min_common: int, per_lane: int) -> DataFrame:
+    """The figures of the pairs that qualify, or that may once up to ``may_gain`` held-back users are added."""
+    fields = ["movie_id", "audience", *values]
+    gathered = lists.selectExpr(
+        "a",
+        f"pmod(xxhash64(user_id), ceil(a.audience / {per_lane})) AS lane",
+        *(f"partners.{field} AS {field}s" for field in fields),
+    ).selectExpr("*", "a.movie_id AS movie_a")
+    met = (
+        gathered.repartition(shuffle_partitions(lists.sparkSession), "movie_a", "lane")
+        .selectExpr("*", "posexplode_outer(movie_ids) AS (index, movie_b)")
+        .where("movie_b IS NOT NULL")
+        .selectExpr("*", f"struct({', '.join(f'{field}s[index] AS {field}' for field in fields)}) AS b")
+        .selectExpr("*", "a.audience AS audience_a", "b.audience AS audience_b", "a.num_held AS may_gain", *_terms(figures))
+    )
+    may_qualify = f"common + may_gain >= {min_common}"
+    # A movie with one lane has its final counts here. Those with several must first add theirs up.
+    in_lanes = met.groupBy(*_PAIR, "may_gain", "lane").agg(*_merged(figures)).where(f"{may_qualify} OR audience_a > {per_lane}")
+    return in_lanes.groupBy(*_PAIR, "may_gain").agg(*_merged(figures)).where(may_qualify)
 
 
 def _terms(figures: Figures) -> list[str]:
     return [f"{term} AS {name}" for name, (_, term) in figures.items()]
 
 
-def _merged(figures: Figures) -> list:
+def _merged(figures: Figures) -> list[Column]:
     return [F.expr(f"{aggregate}({name}) AS {name}") for name, (aggregate, _) in figures.items()]
 
 
-def _held_back(edges: DataFrame, values: list[str], at_most: int, heavy_history: int) -> DataFrame | None:
-    """Per movie, the array ``held`` of its heaviest raters; None if no user is heavy."""
-    heavy = edges.groupBy("user_id").agg(F.count("*").alias("history")).where(f"history > {heavy_history}")
-    if at_most < 1 or heavy.isEmpty():
-        return None
+def _held_back(edges: DataFrame, heavy: DataFrame, values: list[str], at_most: int) -> DataFrame:
+    """Per movie, the array ``held`` of its heaviest raters."""
     heavy_edges = balanced_join(edges, materialize(heavy), "user_id")
     heaviest = top_k_per_group(heavy_edges, ["movie_id"], [F.desc("history"), "user_id"], at_most)
     return materialize(heaviest.groupBy("movie_id").agg(F.collect_list(F.struct("user_id", *values)).alias("held")))

@@ -1,4 +1,4 @@
-"""Pairs that a result is made of, formed in tiles of bounded size instead of by a self-join."""
+"""Partners within a group, listed in tiles of bounded size instead of by a self-join."""
 
 from __future__ import annotations
 
@@ -9,55 +9,76 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.skew import balanced_join
 from cinetally.session import shuffle_partitions
+from cinetally.storage.scratch import materialize
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
 
 
-def tiled_pairs(
-    rows: DataFrame, group: str, member: Sequence[str], *, passive: str = "false", block_size: int = BLOCK_SIZE
+def partner_lists(
+    rows: DataFrame,
+    group: str,
+    member: Sequence[str],
+    *,
+    passive: str | None = None,
+    largest: int | None = None,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Pairs of members of one group, as structs ``a`` and ``b`` of the ``member`` columns.
+    """Rows of a member ``a`` and an array of ``partners``: members of its group that sort after it.
 
-    The first member column is an id, unique in its group, and ``a`` has the lower one. Members that
-    meet the ``passive`` condition are not paired with each other, and cost nothing in a group that
-    has no others.
+    Members are structs of the ``member`` columns, unique in their group. Those flagged in the
+    ``passive`` column are not partners of each other, and cost nothing in a group without others.
 
-    A group is hashed into blocks of about ``block_size`` members, and each two blocks make a tile.
-    Tiles are spread over the cluster, so no task holds a large group or does all of its work. The
-    work is still that of the pairs returned: callers prune their members first.
+    A large group is hashed into blocks of about ``block_size`` members, and each two blocks make a
+    tile that lists its own partners. Tiles are spread over the cluster, so no task holds a large
+    group or does all of its work. Knowing the size of the ``largest`` group can save counting them.
     """
-    member_id = member[0]
-    marked = rows.selectExpr(group, f"struct({', '.join(member)}) AS member", f"{passive} AS is_passive")
-    layout = (
+    marked = rows.selectExpr(group, f"struct({', '.join(member)}) AS member", f"{passive or 'false'} AS is_passive")
+    if passive or largest is None or largest > block_size:
+        placed = _in_tiles(marked, group, block_size)
+    else:
+        placed = marked.selectExpr(group, "member", "0 AS block", "0 AS low", "0 AS high")
+    tile = [group, "low", "high"]
+    # A set number of partitions, because tiles are small on the wire and large once unfolded.
+    tiles = (
+        placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("sort_array(collect_list(IF(block = low, member, NULL)), false) AS lows"),
+            F.expr("collect_list(IF(block > low, member, NULL)) AS highs"),
+        )
+    )
+    partners = "IF(low = high, slice(lows, 1, index), filter(IF(index < size(lows), highs, lows), b -> b > a))"
+    members = tiles.selectExpr("*", "posexplode(concat(lows, highs)) AS (index, a)")
+    return members.selectExpr(group, "a", f"{partners} AS partners")
+
+
+def tiled_pairs(rows: DataFrame, group: str, member: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``partner_lists`` as rows of ``a`` < ``b``, for results that consist of these very pairs."""
+    return partner_lists(rows, group, member, block_size=block_size).selectExpr("a", "explode(partners) AS b")
+
+
+def _in_tiles(marked: DataFrame, group: str, block_size: int) -> DataFrame:
+    """Each member with its ``block``, once for every tile of blocks ``low`` and ``high`` that needs it."""
+    divided = (
         marked.groupBy(group)
         .agg(F.count("*").alias("size"), F.count_if("is_passive").alias("passives"))
-        .where("size > 1 AND size > passives")
+        .where(f"size > {block_size} OR passives > 0")
         .selectExpr(
             group,
             f"ceil((size - passives) / {block_size}) AS active_blocks",
             f"ceil(passives / {block_size}) AS passive_blocks",
         )
     )
-    placed = balanced_join(marked, layout, group).selectExpr(
-        group,
-        "member",
-        f"""IF(is_passive, active_blocks, 0)
-            + pmod(xxhash64(member.{member_id}), IF(is_passive, passive_blocks, active_blocks)) AS block""",
-        "explode(sequence(0, active_blocks + IF(is_passive, 0, passive_blocks) - 1)) AS other_block",
-    )
-    tile = [group, "low", "high"]
-    tiles = (
-        placed.withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
-        # A set number of partitions, because tiles are small on the wire and large once unfolded.
-        .repartition(shuffle_partitions(rows.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.expr("collect_list(IF(block = low, member, NULL)) AS lows"),
-            F.expr("collect_list(IF(block > low, member, NULL)) AS highs"),
+    return (
+        balanced_join(marked, materialize(divided), group, "left")
+        .fillna({"active_blocks": 1, "passive_blocks": 0})
+        .where("active_blocks > 0")
+        .selectExpr(
+            group,
+            "member",
+            """IF(is_passive, active_blocks, 0)
+               + pmod(xxhash64(member), IF(is_passive, passive_blocks, active_blocks)) AS block""",
+            "explode(sequence(0, active_blocks + IF(is_passive, 0, passive_blocks) - 1)) AS other",
         )
+        .selectExpr(group, "member", "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    met = tiles.selectExpr("*", "posexplode(lows) AS (index, x)").selectExpr(
-        group, "x", "explode(IF(low = high, slice(lows, 1, index), highs)) AS y"
-    )
-    ordered = f"x.{member_id} < y.{member_id}"
-    return met.selectExpr(group, f"IF({ordered}, x, y) AS a", f"IF({ordered}, y, x) AS b")

@@ -6,6 +6,7 @@ rows to their own aggregate, the usual case here, does not qualify, so hot keys
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -36,12 +37,15 @@ class HotKeys:
         types = dict(rows.dtypes)
         digest = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
         slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        sizes = rows.groupBy(F.expr(digest).alias("digest")).count()
-        needed = F.col("count") / sizes.agg(F.sum("count")).scalar() * slices
+        sizes = rows.select(F.expr(digest).alias("digest")).rollup("digest").count()
+        # The first row is the total.
+        largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("digest")).take(slices)
         digests_by_ways = defaultdict(list)
-        for key, share in sizes.select("digest", F.ceil(needed).alias("share")).where("share > 1").collect():
-            # Powers of two keep the lookup below to a handful of set tests per row.
-            digests_by_ways[1 << (share - 1).bit_length()].append(f"{key}L")
+        for key, size in largest[1:]:
+            share = math.ceil(size * slices / largest[0]["count"])
+            if share > 1:
+                # Powers of two keep the lookup below to a handful of set tests per row.
+                digests_by_ways[1 << (share - 1).bit_length()].append(f"{key}L")
         cases = [f"WHEN {digest} IN ({', '.join(found)}) THEN {ways}" for ways, found in digests_by_ways.items()]
         self._ways: Column | None = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
@@ -61,6 +65,14 @@ class HotKeys:
         ids = [name for name, kind in rows.dtypes if kind == "bigint"]
         return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), self._ways))
 
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows by key, hot keys split.
+
+        Without hot keys, later groupings and windows on the key need no further shuffle. With them,
+        Spark adds the shuffles that merge the partial results.
+        """
+        return self.split(rows).repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
+
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key once for each of its salts."""
         if self._ways is None:
@@ -68,16 +80,19 @@ class HotKeys:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
 
-def balanced_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     A side within the broadcast threshold is left for Spark to broadcast, and then skew does no
-    harm. Beyond it, the hot keys of ``rows`` are counted right away and salted.
+    harm. Beyond it, the hot keys of ``rows`` are counted right away and salted. Where ``rows`` are
+    costly to compute twice, ``keys_like`` names a cheaper table with the same spread of keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} asks")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(lookup, keys, how)
-    hot = HotKeys(rows, keys)
+    hot = HotKeys(rows if keys_like is None else keys_like, keys)
     return hot.split(rows).join(hot.repeat(lookup), hot.join_keys, how).drop(SALT)

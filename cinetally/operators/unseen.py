@@ -6,29 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import top_k_per_group
-from cinetally.session import shuffle_partitions
+from cinetally.operators.skew import HotKeys
 
+# Positions are shuffled as stretches of at most this length, and unfolded afterwards.
 _STRETCH = 4096
 
 
-def first_unseen(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """``user_id``, ``position`` and ``place`` of each user's first ``k`` unseen positions.
+def best_unseen(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """``user_id``, ``position`` and ``place`` of each user's ``k`` best unseen positions in a ranking.
 
     ``users`` gives each user's part of the ranking, ``first_position`` to ``last_position``, and
     ``num_seen``, how many positions in it they have seen. ``seen`` lists ``user_id`` and ``position``.
+    It may also have ``boosts``, an array of the other positions that this one speaks for, each with a
+    positive whole ``score``. The best positions are those with the highest total, then the earliest.
 
-    At most ``num_seen`` positions are skipped, so the answer lies in the first ``k + num_seen``. The
-    work is therefore the size of the histories plus the answer, not users times movies.
+    At most ``num_seen`` positions are skipped, so apart from boosted ones the answer lies in the
+    first ``k + num_seen``. The work thus follows the histories and the answer, not users times movies.
     """
-    end = F.expr(f"least(last_position, first_position + num_seen + {k - 1})")
     stretches = (
-        users.withColumn("end", end)
-        .selectExpr("user_id", "end", f"explode(sequence(first_position, end, {_STRETCH})) AS start")
-        # A very long history is unfolded by many tasks, a stretch at a time.
-        .repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
+        users.withColumn("last", F.expr(f"least(last_position, first_position + num_seen + {k - 1})"))
+        .selectExpr("user_id", "last", f"explode(sequence(first_position, last, {_STRETCH})) AS position")
+        .selectExpr("user_id", "position", f"least(last, position + {_STRETCH - 1}) AS until", "false AS is_seen")
     )
-    offered = stretches.selectExpr(
-        "user_id", f"explode(sequence(start, least(end, start + {_STRETCH - 1}))) AS position"
+    marks = seen.selectExpr("*", "position AS until", "true AS is_seen").unionByName(stretches, allowMissingColumns=True)
+    marks = HotKeys(seen, ["user_id"]).partition(marks)
+    if "boosts" in seen.columns:
+        entries = marks.selectExpr(
+            "*", "posexplode(concat(sequence(position, until), coalesce(boosts.position, array()))) AS (index, entry)"
+        ).selectExpr("user_id", "entry", "is_seen AND index = 0", "coalesce(get(boosts, index - 1).score, 0)")
+    else:
+        entries = marks.selectExpr("user_id", "explode(sequence(position, until))", "is_seen", "0")
+    totals = (
+        entries.toDF("user_id", "position", "is_seen", "score")
+        .groupBy("user_id", "position")
+        .agg(F.bool_or("is_seen").alias("is_seen"), F.sum("score").alias("score"))
     )
-    unseen = offered.join(seen, ["user_id", "position"], "left_anti")
-    return top_k_per_group(unseen, ["user_id"], ["position"], k)
+    best = top_k_per_group(totals.where("NOT is_seen"), ["user_id"], [F.desc("score"), "position"], k)
+    return best.select("user_id", "position", "place")

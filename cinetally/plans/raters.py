@@ -12,7 +12,7 @@ from cinetally.operators.genres import genre_sets, leading_genre, movie_genres
 from cinetally.operators.ranking import with_running_totals
 from cinetally.operators.skew import balanced_join
 from cinetally.operators.timelines import SESSION_GAP_SECONDS, activity_spans, neighbours, with_session_start
-from cinetally.operators.unseen import first_unseen
+from cinetally.operators.unseen import best_unseen
 from cinetally.storage.scratch import materialize
 
 
@@ -85,7 +85,8 @@ def unseen_genre_picks(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Da
     raters = pairs.groupBy("movie_id").agg(F.count("*").alias("num_raters"))
     # One numbering for all genres, in which each genre is a run of positions.
     order = ["genre", F.desc("num_raters"), "movie_id"]
-    ranking = with_running_totals(raters.join(movie_genres(movies), "movie_id"), order, {"position": F.lit(1)})
+    candidates = materialize(raters.join(movie_genres(movies), "movie_id"))
+    ranking = materialize(with_running_totals(candidates, order, {"position": F.lit(1)}))
     runs = ranking.groupBy("genre").agg(
         F.min("position").alias("first_position"), F.max("position").alias("last_position")
     )
@@ -97,5 +98,5 @@ def unseen_genre_picks(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Da
         .groupBy("user_id")
         .agg(leading_genre("count").alias("genre"), F.max("count").alias("num_seen"))
     )
-    picks = first_unseen(balanced_join(favourites, runs, "genre"), seen.select("user_id", "position"), k)
+    picks = best_unseen(balanced_join(favourites, runs, "genre"), seen.select("user_id", "position"), k)
     return balanced_join(picks, ranking, "position").select("user_id", "place", "genre", "movie_id", "num_raters")

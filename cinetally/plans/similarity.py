@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.aggregates import liked_pairs, rated_pairs, user_scores
 from cinetally.operators.histories import MIN_MOVIES, MIN_SIMILARITY, group_histories, similar_histories
-from cinetally.operators.overlap import audience_overlaps
+from cinetally.operators.overlap import audience_overlaps, both_directions
 from cinetally.operators.pairs import tiled_pairs
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.skew import balanced_join
@@ -16,13 +16,9 @@ from cinetally.storage.scratch import materialize
 
 def also_liked_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """For each movie, the ``k`` others whose fans overlap most with its own, by Jaccard similarity."""
-    both_ways = audience_overlaps(liked_pairs(ratings), min_common).selectExpr(
-        "stack(2, movie_a, movie_b, movie_b, movie_a) AS (movie_id, other_movie_id)",
-        "common AS common_fans",
-        "similarity",
-    )
-    return top_k_per_group(both_ways, ["movie_id"], [F.desc("similarity"), "other_movie_id"], k).select(
-        "movie_id", "place", "other_movie_id", "common_fans", "similarity"
+    neighbours = both_directions(audience_overlaps(materialize(liked_pairs(ratings)), min_common))
+    return top_k_per_group(neighbours, ["movie_id"], [F.desc("similarity"), "other_movie_id"], k).selectExpr(
+        "movie_id", "place", "other_movie_id", "common AS common_fans", "similarity"
     )
 
 
@@ -42,9 +38,9 @@ def movie_pair_correlations(ratings: DataFrame, min_common: int = 10) -> DataFra
     pearson = """try_divide(
         common * product - sum_a * sum_b,
         sqrt(common * squares_a - sum_a * sum_a) * sqrt(common * squares_b - sum_b * sum_b))"""
-    return audience_overlaps(user_scores(ratings), min_common, figures=figures).selectExpr(
-        "movie_a",
-        "movie_b",
+    return audience_overlaps(materialize(user_scores(ratings)), min_common, figures=figures).selectExpr(
+        "least(movie_a, movie_b) AS movie_a",
+        "greatest(movie_a, movie_b) AS movie_b",
         "common AS common_raters",
         f"IF(low_a < high_a AND low_b < high_b, round({pearson}, 9), NULL) AS correlation",
     )

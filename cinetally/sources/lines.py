@@ -32,10 +32,10 @@ def parse_rating_lines(lines: DataFrame, *, complete: bool = True) -> DataFrame:
     typed = split_fields(lines, RATING_COLUMNS).withColumns(
         {
             "_is_short": F.isnull("ts" if complete else "rating"),
-            "user_id": parse_integer(F.col("user_id")),
-            "movie_id": parse_integer(F.col("movie_id")),
-            "rating": parse_number(F.col("rating")),
-            "ts": parse_integer(F.col("ts")),
+            "user_id": parse_integer("user_id"),
+            "movie_id": parse_integer("movie_id"),
+            "rating": parse_number("rating"),
+            "ts": parse_integer("ts"),
         }
     )
     reason = (
@@ -50,7 +50,7 @@ def parse_rating_lines(lines: DataFrame, *, complete: bool = True) -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame, *, complete: bool = True) -> DataFrame:
     """Add ``movie_id``, ``title``, ``genres`` and ``reason`` to a table with a ``line`` column."""
-    typed = split_fields(lines, MOVIE_COLUMNS).withColumn("movie_id", parse_integer(F.col("movie_id")))
+    typed = split_fields(lines, MOVIE_COLUMNS).withColumn("movie_id", parse_integer("movie_id"))
     is_short = F.isnull("genres" if complete else "title")
     return typed.withColumn("reason", F.when(is_short, "missing_field").when(F.isnull("movie_id"), "bad_movie_id"))
 

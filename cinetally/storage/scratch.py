@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cinetally.storage.files import OwnFolder
 
@@ -42,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of SQL aggregates over all the rows, taken while they are written."""
+    return LoopState().advance_measured(rows, *measures)
+
+
 class LoopState:
     """The table that a loop rewrites in every step. Only the newest copy is kept."""
 
@@ -56,3 +62,10 @@ class LoopState:
             self._folder.remove()
         self._folder = folder
         return stored
+
+    def advance_measured(self, rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+        """``advance``, and the values of SQL aggregates over the new state, at no extra job."""
+        observation = Observation()
+        named = (F.expr(measure).alias(f"measure_{index}") for index, measure in enumerate(measures))
+        stored = self.advance(rows.observe(observation, *named))
+        return stored, list(observation.get.values())

@@ -15,10 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cinetally.session import default_settings
 from cinetally.sources.deliveries import redeliver, stream_deliveries
 from cinetally.storage import scratch
 from cinetally.storage.versioned import VersionedTable
 
+# State that is never aged out outgrows the executors' memory, so it is kept in RocksDB.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in one folder. Starting it there again resumes it."""
@@ -44,14 +53,9 @@ class StreamJob(ABC):
     def start(self, lines: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Take in what has been delivered and stop, or with ``every`` (``"5 minutes"``) keep looking for more."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(lines)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._on_batch)
-            .start()
-        )
+        writer = self.transform(lines).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, archived_lines: DataFrame, batches: int = 3) -> DataFrame:
         """Stream an archived log through a new job in delivery order, and return the result."""
@@ -69,11 +73,14 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        # Spark commits a batch's state as its rows are read. Writing them out reads every partition
-        # exactly once, whether ``store`` then looks at them many times or, on a repeat, not at all.
-        with scratch.new_folder(self.spark, "batch") as folder:
-            rows.write.mode("append").parquet(folder)
-            self.store(self.spark.read.schema(rows.schema).parquet(folder), batch)
+        # Spark commits a batch's state as its rows are read. Filling a cache reads every partition
+        # once, whether ``store`` then looks at the rows many times or, on a repeat, not at all.
+        rows.persist()
+        try:
+            rows.write.format("noop").mode("append").save()
+            self.store(rows, batch)
+        finally:
+            rows.unpersist()
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

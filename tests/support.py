@@ -6,7 +6,9 @@ import io
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from cinetally.crosscheck import with_shared_views
 from cinetally.sources import tables
+from cinetally.storage.versioned import VersionedTable
 
 SCHEMAS = {
     "ratings": tables.RATINGS,
@@ -37,10 +40,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(schema, rows))
 
 
+def write_table(path: Path, schema: str, rows: Iterable[tuple]) -> None:
+    pq.write_table(_arrow_table(schema, rows), path)
+
+
 def write_data_folder(folder: Path, **rows: Iterable[tuple]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", schema, rows.get(name, []))
     return str(folder)
 
 
@@ -94,9 +101,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(_with_times_as_text(got), tuples(_with_times_as_text(wanted)))
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
+        rows.explain()
     return printed.getvalue()
 
 
@@ -113,3 +120,25 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the end of the application in the middle of a job."""
+
+
+@contextmanager
+def stop_at_write(number: int, *, finished: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` at the n-th write of a versioned table, just before it is finished or just after."""
+    write, writes = VersionedTable._write, count(1)
+
+    def interrupted(table: VersionedTable, *arguments) -> None:
+        turn = next(writes)
+        if turn <= number:
+            write(table, *arguments)
+        if turn == number and not finished:
+            (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
+        if turn >= number:
+            raise Stopped
+
+    with patch.object(VersionedTable, "_write", interrupted):
+        yield

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cinetally.crosscheck import duckdb_sql
 from cinetally.registry import named_queries
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, settings
 
 EXACT = {name: query for name, query in named_queries().items() if duckdb_sql(query)}
 
@@ -20,7 +22,9 @@ def test_on_sample_tables_without_ansi_mode(spark, small_dir, query):
 
 def test_on_awkward_rows_as_if_too_large_to_broadcast(spark, awkward_dir, query):
     with settings(spark, NO_BROADCAST):
-        assert_matches_sql(query(spark, awkward_dir), duckdb_sql(query), awkward_dir)
+        result = query(spark, awkward_dir)
+        assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(result))
+        assert_matches_sql(result, duckdb_sql(query), awkward_dir)
 
 
 def test_on_empty_tables(spark, empty_dir, query):
