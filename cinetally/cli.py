@@ -10,10 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.functions.dates import UTC
+from cinetally.functions.dates import UTC, check_zone
 from cinetally.jobs import archive, ingest, reports, upserts
 from cinetally.jobs.totals import MovieTotals
-from cinetally.operators.times import check_zone
 from cinetally.registry import named_queries
 from cinetally.session import start_session
 from cinetally.sources.deliveries import stream_deliveries

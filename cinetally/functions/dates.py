@@ -13,6 +13,9 @@ UTC = "UTC"
 DECEMBER = 12
 DAY_SECONDS = 86_400
 
+# The one IANA alias that Java leaves out.
+_JAVA_NAMES = {"ROC": "Asia/Taipei"}
+
 
 def epoch_seconds(day: date) -> int:
     """The ``ts`` at which a UTC day begins."""
@@ -35,21 +38,39 @@ def is_dated(ts: str = "ts") -> Column:
 
 
 def time_slot(seconds: int, ts: str = "ts") -> Column:
-    """The number of the slot that holds a time, when time is cut into slots from 1970 on."""
-    return F.expr(f"({ts} - pmod({ts}, {seconds})) DIV {seconds}")
+    """The number of the slot that holds a dated time, when time is cut into slots from 1970 on."""
+    return F.expr(f"floor({ts} / {seconds})")
 
 
-def utc_date(ts: str = "ts") -> Column:
-    """The UTC date of a time; null unless it is dated."""
-    return F.when(is_dated(ts), F.date_from_unix_date(time_slot(DAY_SECONDS, ts).cast("int")))
+def check_zone(zone: str) -> str:
+    """The name, if it is an exact IANA name."""
+    if zone != UTC and zone not in zone_names():
+        raise ValueError(f"{zone!r} is not an IANA time zone name")
+    return zone
 
 
-def local_time(zone: Column, ts: str = "ts") -> Column:
+def _wall_clock_seconds(zone: str, ts: str) -> str:
+    # Spark looks a constant zone up once. Taken from a column, it costs several microseconds per row.
+    if check_zone(zone) == UTC:
+        return ts
+    return f"unix_seconds(from_utc_timestamp(timestamp_seconds({ts}), '{_JAVA_NAMES.get(zone, zone)}'))"
+
+
+def local_time(zone: str, ts: str = "ts") -> Column:
     """The wall-clock time in a zone, daylight saving included; null unless the time is dated."""
-    in_utc = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + CAST({ts} AS INTERVAL SECOND)")
-    # The one IANA alias that Java leaves out.
-    known_as = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)
-    return F.when(is_dated(ts), F.convert_timezone(F.lit(UTC), known_as, in_utc))
+    since_1970 = f"CAST({_wall_clock_seconds(zone, ts)} AS INTERVAL SECOND)"
+    return F.when(is_dated(ts), F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}"))
+
+
+def local_date(zone: str, ts: str = "ts") -> Column:
+    """The date in a zone; null unless the time is dated."""
+    day = time_slot(DAY_SECONDS, _wall_clock_seconds(zone, ts))
+    return F.when(is_dated(ts), F.date_from_unix_date(day.cast("int")))
+
+
+def utc_date(ts: str = "ts") -> Column:
+    """The UTC date of a time; null unless it is dated."""
+    return local_date(UTC, ts)
 
 
 def month_proxy(ts: str = "ts") -> Column:

@@ -48,7 +48,8 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
                 break
             best = modularity
             moved = balanced_join(movies, _mergers(flows, volumes, chance), "community", "left")
-            labels = _with_volume(materialize(moved.selectExpr("movie_id", "degree", "coalesce(host, community) AS community")))
+            merged = moved.selectExpr("movie_id", "degree", "coalesce(host, community) AS community")
+            labels = _with_volume(materialize(merged))
 
     members = as_members(users, movies).withColumnRenamed("community", "community_id")
     sizes = members.groupBy("community_id").agg(
@@ -63,7 +64,7 @@ def _with_degrees(likes: DataFrame) -> DataFrame:
     edges = likes
     for side in ("movie", "user"):
         degrees = likes.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
-        edges = balanced_join(edges, degrees, f"{side}_id", keys_like=likes)
+        edges = balanced_join(edges, degrees, f"{side}_id")
     return edges
 
 
@@ -111,7 +112,7 @@ def _mergers(flows: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
     )
     hosts = volumes.selectExpr("community AS host", "given AS host_given", "received AS host_received")
     choices = materialize(
-        balanced_join(balanced_join(ties, volumes, "community"), hosts, "host", keys_like=ties)
+        balanced_join(balanced_join(ties, volumes, "community"), hosts, "host", costly=True)
         .where("array(host_given + host_received, host) > array(given + received, community)")
         .withColumn("loss", F.expr(f"{chance}D * given * host_received + {chance}D * host_given * received - likes"))
         .where("loss < 0")

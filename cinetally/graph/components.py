@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     while remaining or not renamings:
         seed = len(renamings)
-        offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS name")
+        lesser_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+        offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS name")
         names = materialize(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({seed}, name)) AS name")))
         renamings.append(names)
         for end in "ab":

@@ -16,7 +16,9 @@ from cinetally.storage.scratch import LoopState
 _NEGLIGIBLE = 1e-12
 
 
-def solve(system: DataFrame, couple: Callable[[DataFrame], DataFrame], tolerance: float, base: float = 0.0) -> DataFrame:
+def solve(
+    system: DataFrame, couple: Callable[[DataFrame], DataFrame], tolerance: float, base: float = 0.0
+) -> DataFrame:
     """Solve ``diagonal * x - couple(x) = target``, and add ``base + x`` to the system as ``solution``.
 
     ``couple`` maps rows of ``movie_id`` and ``value`` to rows of ``movie_id`` and ``coupled``, by a

@@ -1,4 +1,4 @@
-"""Movie scores that depend on the raters, who in turn are judged by the movies they rate."""
+"""Movie scores that depend on the raters, who in turn are weighed by the movies they rate."""
 
 from __future__ import annotations
 
@@ -37,7 +37,8 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: f
         )
 
         def through_raters(offsets: DataFrame) -> DataFrame:
-            absorbed = network.from_movies(offsets).groupBy("user_id").agg((F.sum("value") / shrunk_count).alias("value"))
+            per_user = network.from_movies(offsets).groupBy("user_id")
+            absorbed = per_user.agg((F.sum("value") / shrunk_count).alias("value"))
             return network.from_users(absorbed).groupBy("movie_id").agg(F.sum("value").alias("coupled"))
 
         solved = solve(materialize(system), through_raters, tolerance, base=overall)

@@ -3,7 +3,8 @@ WITH RECURSIVE peeled AS (
            least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY movie_id)) AS weakest
     FROM user_movies
     UNION ALL
-    SELECT step + 1, user_id, movie_id, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY movie_id))
+    SELECT step + 1, user_id, movie_id,
+           least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY movie_id))
     FROM (SELECT * FROM peeled QUALIFY min(weakest) OVER () < 10)
     WHERE weakest >= 10
 ), core AS (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.dates import UTC
 from cinetally.operators.times import with_month
-from cinetally.session import run_together
 from cinetally.sources.lines import parse_movie_lines, parse_rating_lines, rejected, sorted_out
 from cinetally.sources.tables import MOVIES
 from cinetally.sources.text import scan_text_lines
@@ -67,11 +66,8 @@ def _load(parsed: DataFrame, input_name: str, output_dir: str, schema: str) -> D
     spark = parsed.sparkSession
     table = VersionedTable(spark, f"{output_dir}/accepted", schema)
     with sorted_out(parsed, table.columns) as (good, bad):
-        run_together(
-            spark,
-            lambda: table.replace(good),
-            lambda: rejected_lines_table(spark, output_dir).replace(from_input(input_name, bad)),
-        )
+        rejected_lines_table(spark, output_dir).replace(from_input(input_name, bad))
+        table.replace(good)
     return table.read()
 
 

@@ -23,13 +23,11 @@ def _output_dir(spark: SparkSession) -> str:
 
 
 def _publish(spark: SparkSession, data_dir: str, report: reports.Report) -> DataFrame:
-    input_dir = restore_input_folder(spark, data_dir)
-    complete = report in reports.GENRE_REPORTS
-    (answer,) = reports.publish_reports(spark, [report], input_dir, _output_dir(spark), complete=complete)
+    (answer,) = reports.publish_reports(spark, [report], restore_input_folder(spark, data_dir), _output_dir(spark))
     return answer
 
 
-def _ingest(spark: SparkSession, data_dir: str, name: str, load: Callable[[SparkSession, str, str], DataFrame]):
+def _ingest(spark: SparkSession, data_dir: str, name: str, load: Callable[..., DataFrame]) -> DataFrame:
     return load(spark, f"{restore_input_folder(spark, data_dir, name)}/{name}", _output_dir(spark))
 
 

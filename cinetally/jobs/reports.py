@@ -6,17 +6,18 @@ table ``rejected`` in the output folder.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.functions.dates import UTC
+from cinetally.functions.dates import UTC, check_zone
 from cinetally.jobs.ingest import from_input, rejected_lines_table
 from cinetally.operators.ranking import rank_order
-from cinetally.operators.times import check_zone, with_month
+from cinetally.operators.times import with_month
 from cinetally.plans import reports
 from cinetally.session import run_together
 from cinetally.sinks import text
@@ -27,17 +28,25 @@ from cinetally.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
-class Report:
-    """A question about ratings and movies, and the name under which its answer is published."""
+class Report(ABC):
+    """A question about ratings and movies, and the name under which its answer is published.
+
+    A report that needs no times, or no genres, also counts the lines that lack them.
+    """
 
     name: str
     question: Callable[[DataFrame, DataFrame], DataFrame]
+    _: KW_ONLY
+    needs_times: bool = True
+    needs_genres: bool = True
 
     def path(self, output_dir: str) -> str:
+        """Where the report goes."""
         return f"{output_dir}/{self.name}.txt"
 
+    @abstractmethod
     def publish(self, answer: DataFrame, output_dir: str) -> None:
-        raise NotImplementedError
+        """Write the answer as text."""
 
 
 @dataclass(frozen=True)
@@ -83,11 +92,22 @@ MOST_RATED_IN_DECEMBER = TitleFolder("mostRatedDecem", reports.most_rated_in_mon
 GENRE_REPORTS = (MOST_RATED, COMEDIES, ROMANCES, MOST_RATED_IN_DECEMBER)
 
 MOST_RATED_TITLES = TupleFile(
-    "mostRatedMovies", reports.most_rated_titles, "num_ratings", text.ID_COUNT_TITLE, ("movie_id", "num_ratings", "title")
+    "mostRatedMovies",
+    reports.most_rated_titles,
+    "num_ratings",
+    text.ID_COUNT_TITLE,
+    ("movie_id", "num_ratings", "title"),
+    needs_times=False,
+    needs_genres=False,
 )
-MATCHING_COMEDIES = CountFile("comedies", reports.count_rated_matching)
+MATCHING_COMEDIES = CountFile("comedies", reports.count_rated_matching, needs_times=False, needs_genres=False)
 MATCHING_ROMANCES = TupleFile(
-    "romances", reports.top_rated_matching_month, "avg_rating", text.TITLE_MEAN, ("title", "avg_rating")
+    "romances",
+    reports.top_rated_matching_month,
+    "avg_rating",
+    text.TITLE_MEAN,
+    ("title", "avg_rating"),
+    needs_genres=False,
 )
 LINE_MATCH_REPORTS = (MOST_RATED_TITLES, MATCHING_COMEDIES, MATCHING_ROMANCES)
 
@@ -100,45 +120,43 @@ def run_genre_reports(spark: SparkSession, input_dir: str, output_dir: str, time
 
 def run_line_match_reports(spark: SparkSession, input_dir: str, output_dir: str, time_zone: str = UTC) -> DataFrame:
     """Publish the three line-match reports from pair lines, and return their lines as read back."""
-    publish_reports(spark, LINE_MATCH_REPORTS, input_dir, output_dir, time_zone, complete=False)
+    publish_reports(spark, LINE_MATCH_REPORTS, input_dir, output_dir, time_zone)
     return read_reports(spark, LINE_MATCH_REPORTS, output_dir)
 
 
 def publish_reports(
-    spark: SparkSession,
-    wanted: Sequence[Report],
-    input_dir: str,
-    output_dir: str,
-    time_zone: str = UTC,
-    *,
-    complete: bool = True,
+    spark: SparkSession, wanted: Sequence[Report], input_dir: str, output_dir: str, time_zone: str = UTC
 ) -> list[DataFrame]:
     """Answer and publish the reports side by side, and return the typed answers in the same order.
 
-    If a folder of titles is in the way, the run fails before it reads or replaces anything. Without
-    ``complete``, a rating needs no readable time, and then has no month; a movie needs no genres.
+    If a folder of titles is in the way, the run fails before it reads or replaces anything. A line
+    is rejected if none of the reports can use it.
     """
     check_zone(time_zone)
     for report in wanted:
         if isinstance(report, TitleFolder) and files.exists(spark, report.path(output_dir)):
             raise FileExistsError(f"{report.path(output_dir)} exists, and rankings are not overwritten")
 
-    log = parse_rating_lines(scan_text_lines(spark, f"{input_dir}/{RATINGS_FILE}"), complete=complete)
-    catalogue = parse_movie_lines(scan_text_lines(spark, f"{input_dir}/{MOVIES_FILE}"), complete=complete)
+    log_lines, catalogue_lines = (scan_text_lines(spark, f"{input_dir}/{name}") for name in (RATINGS_FILE, MOVIES_FILE))
+    log = parse_rating_lines(log_lines, complete=all(report.needs_times for report in wanted))
+    log = with_month(log, time_zone).withColumn("has_time", F.isnotnull("ts"))
+    catalogue = parse_movie_lines(catalogue_lines, complete=all(report.needs_genres for report in wanted))
     with (
-        sorted_out(with_month(log, time_zone), ["movie_id", "rating", "month"]) as (ratings, bad_ratings),
+        sorted_out(log, ["movie_id", "rating", "month", "has_time"]) as (ratings, bad_ratings),
         sorted_out(catalogue, [*MOVIE_COLUMNS, "line"]) as (movies, bad_movies),
     ):
 
         def publish(report: Report) -> DataFrame:
-            answer = materialize(report.question(ratings, movies))
+            votes = ratings.where("has_time") if report.needs_times else ratings
+            entries = movies.where("genres IS NOT NULL") if report.needs_genres else movies
+            answer = materialize(report.question(votes, entries))
             report.publish(answer, output_dir)
             return answer
 
+        # This write goes first and alone, because it fills the caches that the reports then share.
         bad_lines = from_input(RATINGS_FILE, bad_ratings).union(from_input(MOVIES_FILE, bad_movies))
-        set_aside = partial(rejected_lines_table(spark, output_dir).replace, bad_lines)
-        _, *answers = run_together(spark, set_aside, *(partial(publish, report) for report in wanted))
-    return answers
+        rejected_lines_table(spark, output_dir).replace(bad_lines)
+        return run_together(spark, *(partial(publish, report) for report in wanted))
 
 
 def read_reports(spark: SparkSession, published: Sequence[Report], output_dir: str) -> DataFrame:

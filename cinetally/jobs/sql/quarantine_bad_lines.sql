@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT 'rating_lines' AS input_name, line_id, line,
            CASE WHEN ts_text IS NULL THEN 'missing_field'
                 WHEN movie_id IS NULL THEN 'bad_movie_id'
@@ -10,4 +10,4 @@ WITH judged AS (
            CASE WHEN genres IS NULL THEN 'missing_field' WHEN movie_id IS NULL THEN 'bad_movie_id' END
     FROM parsed_movies
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM validated WHERE reason IS NOT NULL

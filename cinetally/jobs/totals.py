@@ -49,7 +49,8 @@ class MovieTotals:
         if not pending:
             return
         dates = ", ".join(pending)
-        added = _contributions(logged_ratings(rating_lines.where(f"file_date IN ({dates})"), ["movie_id", "rating", "ts"]))
+        new_lines = rating_lines.where(f"file_date IN ({dates})")
+        added = _contributions(logged_ratings(new_lines, ["movie_id", "rating", "ts"]))
         newly_covered = rating_lines.sparkSession.sql(f"SELECT explode(array({dates})) AS file_date")
         covered = self.covered_dates().union(newly_covered).coalesce(1)
         self._table.replace(_add_up(self.totals().union(added)).unionByName(covered, allowMissingColumns=True))

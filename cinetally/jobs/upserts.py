@@ -13,23 +13,25 @@ from cinetally.operators.aggregates import current_votes
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.sources.lines import MOVIE_COLUMNS, accepted, logged_ratings, parse_movie_lines
 from cinetally.sources.tables import MOVIES, RATINGS
-from cinetally.storage.scratch import materialize
 from cinetally.storage.versioned import VersionedTable
 
+# Each row records the version that last changed it, and whether that inserted or updated it.
+_STAMP = "changed_in INT, last_change STRING"
+
 
 def current_ratings_table(spark: SparkSession, path: str) -> VersionedTable:
     """One row per user and movie."""
-    return VersionedTable(spark, path, RATINGS, key=["user_id", "movie_id"])
+    return VersionedTable(spark, path, f"{RATINGS}, {_STAMP}", key=["user_id", "movie_id"])
 
 
 def catalogue_table(spark: SparkSession, path: str) -> VersionedTable:
     """One row per movie."""
-    return VersionedTable(spark, path, MOVIES, key=["movie_id"])
+    return VersionedTable(spark, path, f"{MOVIES}, {_STAMP}", key=["movie_id"])
 
 
 def create_current_ratings(ratings: DataFrame, path: str) -> None:
     """Start the table from each user's latest archived rating of each movie; do nothing if it exists."""
-    current_ratings_table(ratings.sparkSession, path).replace(current_votes(ratings), version=0)
+    current_ratings_table(ratings.sparkSession, path).replace(_stamped(current_votes(ratings)), version=0)
 
 
 def upsert_current_ratings(rating_lines: DataFrame, path: str) -> DataFrame:
@@ -39,14 +41,14 @@ def upsert_current_ratings(rating_lines: DataFrame, path: str) -> DataFrame:
     """
     table = current_ratings_table(rating_lines.sparkSession, path)
     offered = current_votes(logged_ratings(rating_lines))
-    return _merge(table, offered, "ts > old.ts OR (ts = old.ts AND rating > old.rating)", not_offered="unchanged")
+    return _merge(table, offered, "ts > old.ts OR (ts = old.ts AND rating > old.rating)")
 
 
 def create_catalogue(movies: DataFrame, path: str) -> None:
     """Start the table from each id's first entry by title and genres; do nothing if it exists."""
     order = [F.asc_nulls_last("title"), F.asc_nulls_last("genres")]
     entries = top_k_per_group(movies.where(has_movie()), ["movie_id"], order, 1)
-    catalogue_table(movies.sparkSession, path).replace(entries, version=0)
+    catalogue_table(movies.sparkSession, path).replace(_stamped(entries), version=0)
 
 
 def upsert_catalogue(movie_lines: DataFrame, path: str) -> DataFrame:
@@ -57,13 +59,21 @@ def upsert_catalogue(movie_lines: DataFrame, path: str) -> DataFrame:
     entries = accepted(parse_movie_lines(movie_lines), ["line_id", *MOVIE_COLUMNS])
     offered = top_k_per_group(entries, ["movie_id"], [F.desc("line_id")], 1)
     table = catalogue_table(movie_lines.sparkSession, path)
-    return _merge(table, offered, "NOT (title <=> old.title AND genres <=> old.genres)", not_offered="kept")
+    merged = _merge(table, offered, "NOT (title <=> old.title AND genres <=> old.genres)")
+    relisted = entries.selectExpr("movie_id", "true AS is_relisted").distinct()
+    outcome = "IF(is_relisted, outcome, 'kept') AS outcome"
+    return merged.join(relisted, "movie_id", "left").selectExpr(*MOVIE_COLUMNS, outcome)
 
 
-def _merge(table: VersionedTable, offered: DataFrame, replaces: str, not_offered: str) -> DataFrame:
+def _merge(table: VersionedTable, offered: DataFrame, replaces: str) -> DataFrame:
     """Store the offered rows whose key is new or that meet ``replaces`` against the stored row ``old``."""
+    version = table.next_version()
     stored = table.read().select(*table.key, F.struct("*").alias("old"))
-    outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {replaces} THEN 'updated' ELSE 'unchanged' END AS outcome"
-    judged = materialize(offered.join(stored, table.key, "left").selectExpr(*table.columns, outcome))
-    table.upsert(judged.where("outcome <> 'unchanged'"))
-    return table.read().join(judged.select(*table.key, "outcome"), table.key, "left").fillna({"outcome": not_offered})
+    changes = offered.join(stored, table.key, "left").where(f"old IS NULL OR {replaces}")
+    table.upsert(_stamped(changes, version, "IF(old IS NULL, 'inserted', 'updated')"), version)
+    outcome = F.expr(f"IF(changed_in = {version}, last_change, 'unchanged')")
+    return table.read().withColumn("outcome", outcome).drop("changed_in", "last_change")
+
+
+def _stamped(rows: DataFrame, version: int = 0, change: str = "'inserted'") -> DataFrame:
+    return rows.selectExpr("*", f"{version} AS changed_in", f"{change} AS last_change")

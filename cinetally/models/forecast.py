@@ -21,9 +21,10 @@ def forecast_december_ratings(ratings: DataFrame, year: int) -> DataFrame:
     Where there are none, the forecast is November's count.
     """
     day = utc_date()
-    dated = ratings.where(has_movie() & is_dated()).select("movie_id", F.year(day).alias("year"), F.month(day).alias("month"))
     counts = (
-        dated.where(F.col("year") <= year)
+        ratings.where(has_movie() & is_dated())
+        .select("movie_id", F.year(day).alias("year"), F.month(day).alias("month"))
+        .where(F.col("year") <= year)
         .groupBy("movie_id", "year")
         .agg(*(F.expr(f"count_if(month = {month}) AS m{month}") for month in range(1, 13)))
     )

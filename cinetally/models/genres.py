@@ -1,13 +1,21 @@
-"""Telling a movie's genre from who rates it."""
+"""Telling a movie's genre from who rates it.
+
+A user leans to a genre as far as their other movies have it more often than usual. A movie's
+signal is the mean leaning of its audience, and a linear discriminant makes that a probability.
+
+Movies are dealt into folds. Each fold is scored by a model for which none of the fold's labels
+exist: not in the leanings, the usual share or the discriminant. All models share the same two
+passes over the ratings, as one set of columns each.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cinetally.operators.aggregates import rated_pairs
+from cinetally.operators.aggregates import rated_pairs, sums
 from cinetally.operators.skew import balanced_join
 from cinetally.storage.scratch import materialize
 
@@ -18,60 +26,70 @@ _SHRINKAGE = 5
 
 
 def infer_genre(ratings: DataFrame, movies: DataFrame, genre: str, folds: int = 5) -> DataFrame:
-    """Every rated movie with ``has_genre``, null if it has no genres, and the ``probability`` of the genre.
-
-    A user leans to the genre as far as their other movies have it more often than usual. A movie's
-    signal is the mean leaning of its audience, and a linear discriminant makes that a probability.
-
-    Movies are dealt into folds. Each fold is scored by a model for which none of the fold's labels
-    exist, in the leanings, the usual share or the discriminant. All folds share the same two passes
-    over the ratings, as one set of columns each.
-    """
+    """Every rated movie with ``has_genre``, null if it has no genres, and the ``probability`` of the genre."""
     pairs = materialize(rated_pairs(ratings))
-    labels = movies.where("genres <> ''").groupBy("movie_id").agg(F.bool_or(F.col("genres").contains(genre)).alias("has_genre"))
-    audiences = pairs.groupBy("movie_id").agg(F.count("*").alias("num_raters"))
-    about = materialize(
-        audiences.join(labels, "movie_id", "left").selectExpr(
-            "*",
-            f"pmod(xxhash64(movie_id), {folds}) AS fold",
-            f"{_HALF_WEIGHT_AUDIENCE} / ({_HALF_WEIGHT_AUDIENCE} + num_raters) AS weight",
-        )
+    has_genre = F.bool_or(F.col("genres").contains(genre)).alias("has_genre")
+    labelled = materialize(
+        pairs.groupBy("movie_id")
+        .agg(F.count("*").alias("num_raters"))
+        .join(movies.where("genres <> ''").groupBy("movie_id").agg(has_genre), "movie_id", "left")
+        .withColumn("fold", F.pmod(F.xxhash64("movie_id"), F.lit(folds)))
     )
-    each = range(folds)
-    weights = [f"IF(fold <> {fold} AND has_genre IS NOT NULL, weight, 0)" for fold in each]
-    usual = about.selectExpr(
-        *(f"try_divide(sum(IF(has_genre, {weight}, 0) * num_raters), sum({weight} * num_raters))" for weight in weights)
+    scored = materialize(_audience_signals(pairs, labelled, folds))
+    log_odds = F.array(*_discriminants(scored, folds))[F.col("fold")]
+    return scored.select("movie_id", "num_raters", "has_genre", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+
+def _evidence(labelled: DataFrame, folds: int) -> dict[str, Column]:
+    """For each model, the ``weight`` of a movie's label and its weighted ``excess`` over the usual share."""
+    rarity = f"{_HALF_WEIGHT_AUDIENCE} / ({_HALF_WEIGHT_AUDIENCE} + num_raters)"
+    weights = [f"IF(fold <> {model} AND has_genre IS NOT NULL, {rarity}, 0)" for model in range(folds)]
+    label = "IF(has_genre, 1, 0)"
+    usual_shares = labelled.selectExpr(
+        *(f"try_divide(sum({weight} * num_raters * {label}), sum({weight} * num_raters))" for weight in weights)
     ).first()
-    excesses = [f"{weights[fold]} * (IF(has_genre, 1, 0) - {usual[fold] or 0.0}D)" for fold in each]
+    columns = {}
+    for model, (weight, usual) in enumerate(zip(weights, usual_shares)):
+        columns[f"weight_{model}"] = F.expr(weight)
+        columns[f"excess_{model}"] = F.expr(f"{weight} * ({label} - {usual or 0.0}D)")
+    return columns
+
+
+def _audience_signals(pairs: DataFrame, labelled: DataFrame, folds: int) -> DataFrame:
+    """The movies with ``signals``, one per model. A movie's own label is taken out of its raters' leanings."""
+    evidence = _evidence(labelled, folds)
+    edges = balanced_join(pairs, labelled, "movie_id").withColumns(evidence)
+    users = edges.groupBy("user_id").agg(F.struct(*sums(*evidence)).alias("rater"))
+
+    def signal(model: int) -> Column:
+        leaning = f"(rater.excess_{model} - excess_{model}) / (rater.weight_{model} - weight_{model} + {_SHRINKAGE})"
+        return F.expr(f"sum({leaning}) / (count(*) + {_SHRINKAGE})")
+
+    signals = F.array(*map(signal, range(folds))).alias("signals")
+    return balanced_join(edges, materialize(users), "user_id", costly=True).groupBy(labelled.columns).agg(signals)
 
-    edges = balanced_join(pairs, about, "movie_id")
-    users = edges.groupBy("user_id").agg(
-        *(F.expr(f"sum({excesses[fold]}) AS excess_{fold}") for fold in each),
-        *(F.expr(f"sum({weights[fold]}) AS weight_{fold}") for fold in each),
-    )
-    leanings = [f"(excess_{fold} - {excesses[fold]}) / (weight_{fold} - {weights[fold]} + {_SHRINKAGE})" for fold in each]
-    signals = ", ".join(f"sum({leaning}) / (count(*) + {_SHRINKAGE})" for leaning in leanings)
-    scored = materialize(
-        balanced_join(edges, materialize(users), "user_id")
-        .groupBy("movie_id", "num_raters", "has_genre", "fold")
-        .agg(F.expr(f"array({signals}) AS signals"))
-    )
 
-    examples = scored.selectExpr("has_genre", "fold", "posexplode(signals) AS (model, signal)").where("model <> fold")
-    moments = examples.groupBy("model", "has_genre").agg(
-        F.count("*").alias("size"), F.avg("signal").alias("centre"), F.var_pop("signal").alias("variance")
+def _discriminants(scored: DataFrame, folds: int) -> list[Column]:
+    """Each model's log odds for a movie, fitted on the movies of the other folds."""
+    moments = (
+        scored.selectExpr("has_genre", "fold", "posexplode(signals) AS (model, signal)")
+        .where("model <> fold")
+        .groupBy("model", "has_genre")
+        .agg(F.count("*").alias("size"), F.avg("signal").alias("centre"), F.var_pop("signal").alias("variance"))
     )
     classes = {(row.model, row.has_genre): row for row in moments.collect()}
-    log_odds = ", ".join(_log_odds(classes.get((fold, True)), classes.get((fold, False)), f"signals[{fold}]") for fold in each)
-    return scored.selectExpr("movie_id", "num_raters", "has_genre", f"1 / (1 + exp(-array({log_odds})[fold])) AS probability")
+    return [
+        _log_odds(classes.get((model, True)), classes.get((model, False)), F.col("signals")[model])
+        for model in range(folds)
+    ]
 
 
-def _log_odds(within: Row | None, outside: Row | None, signal: str) -> str:
-    """Fisher's discriminant as SQL, from the moments of the signal within the genre and outside it."""
+def _log_odds(within: Row | None, outside: Row | None, signal: Column) -> Column:
+    """Fisher's discriminant, from the moments of the signal within the genre and outside it."""
     sizes = [moments.size if moments else 0 for moments in (within, outside)]
     prior = math.log((sizes[0] + 1) / (sizes[1] + 1))
     if not all(sizes):
-        return f"{prior}D"
+        return F.lit(prior)
     variance = (within.size * within.variance + outside.size * outside.variance) / sum(sizes)
     slope = (within.centre - outside.centre) / max(variance, 1e-9)
-    return f"{prior}D + {slope}D * ({signal} - {(within.centre + outside.centre) / 2}D)"
+    return prior + slope * (signal - (within.centre + outside.centre) / 2)

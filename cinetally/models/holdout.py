@@ -15,6 +15,7 @@ def hold_out_latest(pairs: DataFrame, min_movies: int = 5) -> tuple[DataFrame, D
     """
     pairs = materialize(pairs)
     others = [column for column in pairs.columns if column not in ("user_id", "ts", "movie_id")]
-    latest = pairs.groupBy("user_id").agg(F.count("*").alias("movies"), F.max(F.struct("ts", "movie_id", *others)).alias("row"))
+    last_row = F.max(F.struct("ts", "movie_id", *others)).alias("row")
+    latest = pairs.groupBy("user_id").agg(F.count("*").alias("movies"), last_row)
     held_out = materialize(latest.where(F.col("movies") >= min_movies).select("user_id", "row.*"))
     return pairs.join(held_out, ["user_id", "movie_id"], "left_anti"), held_out

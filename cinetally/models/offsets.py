@@ -31,16 +31,19 @@ class OffsetModel:
             fitted = rows.groupBy(f"{side}_id").agg(offset.alias(f"{side}_offset"), weight.alias(f"{side}_weight"))
             return materialize(fitted)
 
-        users = None
-        for _ in range(sweeps):
-            known = ratings.withColumn("user_offset", F.lit(0.0)) if users is None else balanced_join(ratings, users, "user_id")
-            movies = offsets(known, "movie", "user")
-            users = offsets(balanced_join(ratings, movies, "movie_id"), "user", "movie")
+        def sweep(with_user_offsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+            fitted = offsets(with_user_offsets, "movie", "user")
+            return offsets(balanced_join(ratings, fitted, "movie_id"), "user", "movie"), fitted
+
+        users, movies = sweep(ratings.withColumn("user_offset", F.lit(0.0)))
+        for _ in range(sweeps - 1):
+            users, movies = sweep(balanced_join(ratings, users, "user_id"))
         return cls(mean, users, movies)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add both offsets and the ``expected`` rating. A user or movie that is new has offset 0."""
-        known = balanced_join(balanced_join(rows, self.movies, "movie_id", "left"), self.users, "user_id", "left")
+        known = balanced_join(rows, self.movies, "movie_id", "left")
+        known = balanced_join(known, self.users, "user_id", "left", costly=True)
         filled = known.fillna(0.0, ["user_offset", "movie_offset"])
         return filled.withColumn("expected", self.mean + F.col("user_offset") + F.col("movie_offset"))
 
@@ -51,6 +54,7 @@ class OffsetModel:
         """
         error = F.col("rating") - F.col("expected")
         own_removed = {
-            f"{side}_offset": F.col(f"{side}_offset") - error / (F.col(f"{side}_weight") - 1) for side in ("user", "movie")
+            f"{side}_offset": F.col(f"{side}_offset") - error / (F.col(f"{side}_weight") - 1)
+            for side in ("user", "movie")
         }
         return self.transform(training).withColumns(own_removed).drop("expected")

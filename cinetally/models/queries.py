@@ -22,6 +22,11 @@ def predict_held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.drop("baseline")
 
 
+def rating_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of the rating model and of the movie mean, as one row to track over time."""
+    return ratings.prediction_errors(ratings.predict_held_out_ratings(read_ratings(spark, data_dir)))
+
+
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for every user; logs how often they hold the user's next movie, beside plain popularity."""
     training, held_out = recommend.split_histories(read_ratings(spark, data_dir))
@@ -31,6 +36,13 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists
 
 
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out hits of the recommender and of plain popularity, as one row to track over time."""
+    training, held_out = recommend.split_histories(read_ratings(spark, data_dir))
+    model = recommend.Recommender(training)
+    return model.hits(model.recommend(), held_out)
+
+
 def predict_liked_ratings(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:
     """The chance of 3 stars or more for each rating from 2023 on, learned from the years before."""
     return ratings.predict_liked_ratings(read_ratings(spark, data_dir), cutoff)

@@ -66,5 +66,6 @@ def _fit_probability(examples: DataFrame, features: list[str]) -> Column:
         return F.lit((liked + 1) / (total + 2))
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
     fitted = regression.fit(cells.withColumn("features", array_to_vector("cell")))
-    log_odds = sum((float(weight) * F.col(name) for name, weight in zip(features, fitted.coefficients)), fitted.intercept)
+    terms = (weight * F.col(name) for name, weight in zip(features, fitted.coefficients.toArray().tolist()))
+    log_odds = fitted.intercept + sum(terms)
     return 1 / (1 + F.exp(-log_odds))

@@ -9,8 +9,8 @@ from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import has_ids
 from cinetally.models.holdout import hold_out_latest
 from cinetally.operators.overlap import audience_overlaps, both_directions
-from cinetally.operators.ranking import top_k_per_group, with_running_totals
-from cinetally.operators.skew import balanced_join
+from cinetally.operators.ranking import with_running_totals
+from cinetally.operators.skew import HotKeys, balanced_join
 from cinetally.operators.unseen import best_unseen
 from cinetally.storage.scratch import materialize, materialize_measured
 
@@ -52,15 +52,15 @@ class Recommender:
         seen = balanced_join(self.pairs, materialize(self.popularity.join(boosts, "movie_id", "left")), "movie_id")
         users = self.pairs.groupBy("user_id").agg(F.count("*").alias("num_seen"))
         users = users.selectExpr("*", "1L AS first_position", f"{self.num_movies}L AS last_position")
-        picks = best_unseen(users, seen.drop("movie_id"), k)
-        return balanced_join(picks, self.popularity, "position").select("user_id", "place", "movie_id")
+        picks = best_unseen(self.popularity, users, seen.drop("movie_id"), k, HotKeys(self.pairs, ["user_id"]))
+        return picks.select("user_id", "place", "movie_id")
 
     def hits(self, recommendations: DataFrame, held_out: DataFrame, k: int = 10) -> DataFrame:
         """One row: the held-out pairs, those that were recommended, and those among the ``k`` most rated unseen."""
         wanted = balanced_join(held_out, self.popularity.selectExpr("movie_id", "position AS wanted"), "movie_id")
         seen = balanced_join(self.pairs, self.popularity, "movie_id").select("user_id", "position")
         skipped = (
-            balanced_join(seen, wanted.drop("movie_id"), "user_id")
+            balanced_join(seen, materialize(wanted.drop("movie_id")), "user_id", costly=True)
             .groupBy("user_id", "wanted")
             .agg(F.expr("count_if(position < wanted) AS seen_before"))
         )

@@ -29,7 +29,7 @@ def genre_profiles(
         .groupBy("user_id", "axis")
         .count()
         .groupBy("user_id")
-        .agg(F.max("count").alias("num_movies"), F.expr("map_from_entries(collect_list(struct(axis, count))) AS counts"))
+        .agg(F.expr("max(count) AS num_movies"), F.expr("map_from_entries(collect_list((axis, count))) AS counts"))
     )
     return counts.where(F.col("num_movies") >= min_movies).selectExpr(
         "user_id",

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import is_dated, time_slot
 from cinetally.functions.ratings import has_ids, has_movie, is_finite, within_scale
 from cinetally.operators.aggregates import avg_rating_by_movie, rated_pairs, sums
-from cinetally.operators.histories import group_histories, similar_histories
+from cinetally.operators.histories import Histories
 from cinetally.operators.skew import balanced_join
 from cinetally.operators.times import with_rating_date
 from cinetally.plans.charts import rating_bursts
+from cinetally.session import run_together
 from cinetally.sources.lines import RATING_COLUMNS
 from cinetally.storage.scratch import materialize
 
@@ -27,7 +28,9 @@ _HASTE_SECONDS = 2
 _BENEFIT_OF_DOUBT = 3
 
 
-def suspicious_raters(ratings: DataFrame, movies: DataFrame, weights: Mapping[str, float] = SIGNAL_WEIGHTS) -> DataFrame:
+def suspicious_raters(
+    ratings: DataFrame, movies: DataFrame, weights: Mapping[str, float] = SIGNAL_WEIGHTS
+) -> DataFrame:
     """Every user's ``score`` from 0 to 1, the signals behind it, each from 0 to 1, and the ``main_signal``.
 
     * ``campaign``: extreme votes on the side of a one-sided burst of ratings for a movie.
@@ -41,7 +44,8 @@ def suspicious_raters(ratings: DataFrame, movies: DataFrame, weights: Mapping[st
     look; it is not a probability. Exact repeats are put down to delivery and count once.
     """
     votes = materialize(ratings.where(has_ids()).select(*RATING_COLUMNS).distinct())
-    signals = _voting_habits(votes, movies).join(_copying(votes), "user_id", "left").fillna({"copied": 0.0})
+    habits, copying = run_together(votes.sparkSession, lambda: _voting_habits(votes, movies), lambda: _copying(votes))
+    signals = habits.join(copying, "user_id", "left").fillna({"copied": 0.0})
     evidence = {name: f"{weight}D * {name}" for name, weight in weights.items()}
     score = "1 - " + " * ".join(f"(1 - {amount})" for amount in evidence.values())
     ranked = ", ".join(f"struct({amount} AS amount, '{name}' AS name)" for name, amount in evidence.items())
@@ -69,30 +73,31 @@ def _voting_habits(votes: DataFrame, movies: DataFrame) -> DataFrame:
         "extremes": f"rating <= {_LOW_VOTE} OR rating > {_HIGH_VOTE}",
         "unlisted": "is_listed IS NULL",
     }
-    moment = F.when(is_dated(), time_slot(_HASTE_SECONDS)).alias("moment")
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
     tallies = (
-        placed.groupBy("user_id", moment)
-        .agg(F.count("*").alias("num_ratings"), *(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+        placed.groupBy("user_id", F.when(is_dated(), time_slot(_HASTE_SECONDS)).alias("moment"))
+        .agg(F.count("*").alias("num_ratings"), *counts)
         .groupBy("user_id")
         .agg(*sums("num_ratings", *tests), F.expr("sum(IF(moment IS NULL, 0, num_ratings - 1)) AS haste"))
     )
+    habits = ("haste", "dissent", "extremes", "unlisted")
     # Campaign accounts hide their one vote among a few ordinary ones, hence the square root.
     return tallies.selectExpr(
         "user_id",
         "num_ratings",
         "sqrt(campaign / num_ratings) AS campaign",
-        *(f"{name} / (num_ratings + {_BENEFIT_OF_DOUBT}) AS {name}" for name in ("haste", "dissent", "extremes", "unlisted")),
+        *(f"{name} / (num_ratings + {_BENEFIT_OF_DOUBT}) AS {name}" for name in habits),
     )
 
 
 def _copying(votes: DataFrame) -> DataFrame:
     """``copied`` for the users with long histories. Pairs of users are never listed."""
-    pairs = materialize(rated_pairs(votes))
-    users = group_histories(pairs)
+    histories = Histories(materialize(rated_pairs(votes)))
     closest = (
-        similar_histories(pairs, users)
+        histories.similar()
         .selectExpr("explode(array(a, b)) AS history", "similarity")
         .groupBy("history")
         .agg(F.max("similarity").alias("similarity"))
     )
-    return balanced_join(users, closest, "history", "left").selectExpr("user_id", "IF(holders > 1, 1D, similarity) AS copied")
+    users = balanced_join(histories.users, closest, "history", "left")
+    return users.selectExpr("user_id", "IF(holders > 1, 1D, similarity) AS copied")

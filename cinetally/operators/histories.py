@@ -2,53 +2,96 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.pairs import tiled_pairs
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import materialize, materialize_measured
 
 MIN_MOVIES = 20
 MIN_SIMILARITY = 0.7
+MISS_CHANCE = 0.002
+
+# How alike two unrelated histories tend to be, through the movies that everyone rates.
+_BACKGROUND_SIMILARITY = 0.07
+# Signatures are computed this many bands to a row, which keeps the aggregate narrow enough to compile.
+_BANDS_PER_ROW = 8
 
 
-def group_histories(pairs: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
-    """Each user with enough movies, with the ``size`` of their history and its number of ``holders``.
+class Histories:
+    """The distinct sets of movies of the users with ``min_movies`` or more.
 
-    ``history`` is the least id among the users with exactly these movies. Searching one of them for
-    all makes a farm of copies as cheap as a single account. ``pairs`` holds each user and movie once.
+    ``pairs`` is a stored table that holds each user and movie once. ``users`` gives each such user
+    their ``history``, named after the least user with exactly these movies, with its ``size`` and
+    number of ``holders``. Searching histories makes a farm of copies as cheap as a single account.
     """
-    # Two independent 64-bit digests that ignore order stand for the set, which is never collected.
-    digests = {name: F.bit_xor(F.xxhash64(F.lit(name), "movie_id")).alias(name) for name in ("high", "low")}
-    users = pairs.groupBy("user_id").agg(F.count("*").alias("size"), *digests.values()).where(F.col("size") >= min_movies)
-    histories = users.groupBy("size", *digests).agg(F.min("user_id").alias("history"), F.count("*").alias("holders"))
-    return materialize(balanced_join(users, histories, ["size", *digests]).drop(*digests))
+
+    def __init__(self, pairs: DataFrame, min_movies: int = MIN_MOVIES):
+        # Two independent 64-bit digests that ignore order stand for the set, which is never collected.
+        digests = [F.bit_xor(F.xxhash64(F.lit(name), "movie_id")).alias(name) for name in ("high", "low")]
+        identity = ["size", "high", "low"]
+        users = pairs.groupBy("user_id").agg(F.count("*").alias("size"), *digests)
+        users = materialize(users.where(F.col("size") >= min_movies))
+        histories = users.groupBy(identity).agg(F.min("user_id").alias("history"), F.count("*").alias("holders"))
+        self.users, (self.count, self.most_holders) = materialize_measured(
+            balanced_join(users, histories, identity).select("user_id", "history", "size", "holders"),
+            "count_if(user_id = history)",
+            "coalesce(max(holders), 0)",
+        )
+        first_holders = self.users.where("user_id = history").select("history", "size")
+        self._contents = balanced_join(pairs.selectExpr("user_id AS history", "movie_id"), first_holders, "history")
+
+    def similar(self, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+        """Histories ``a`` < ``b`` that reach a Jaccard ``similarity``, with it and their ``common_movies``.
+
+        MinHash bands (Broder, 1997) propose the pairs, and each is checked in full. A pair right at
+        the threshold is missed with ``MISS_CHANCE``, and a closer one more rarely.
+        """
+        buckets = materialize(self._buckets(*band_layout(self.count, min_similarity)))
+        crowded, (largest,) = materialize_measured(
+            buckets.groupBy("bucket").count().where("count > 1"), "coalesce(max(count), 0)"
+        )
+        proposed = materialize(
+            tiled_pairs(balanced_join(buckets, crowded, "bucket"), "bucket", ["history", "size"], largest=largest)
+            .where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
+            .selectExpr("a.history AS a", "b.history AS b", "a.size + b.size AS sizes")
+            .distinct()
+        )
+        of_a, of_b = (self._contents.selectExpr(f"history AS {side}", "movie_id") for side in "ab")
+        return materialize(
+            balanced_join(of_a, proposed, "a")
+            .join(of_b, ["b", "movie_id"])
+            .groupBy("a", "b", "sizes")
+            .count()
+            .selectExpr("a", "b", "count AS common_movies", "count / (sizes - count) AS similarity")
+            .where(F.col("similarity") >= min_similarity)
+        )
+
+    def _buckets(self, bands: int, width: int) -> DataFrame:
+        """One ``bucket`` per history and band: a digest of ``width`` minimum hashes of its movies."""
+
+        def bucket(band: int) -> str:
+            minima = (f"min(xxhash64(scrambled ^ xxhash64({band}, {index})))" for index in range(width))
+            return f"xxhash64({', '.join(minima)})"
+
+        return (
+            self._contents.selectExpr("*", f"explode(sequence(1, {math.ceil(bands / _BANDS_PER_ROW)})) AS part")
+            .withColumn("scrambled", F.xxhash64("part", "movie_id"))
+            .groupBy("history", "size", "part")
+            .agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_ROW)))}) AS buckets"))
+            .selectExpr("history", "size", "explode(buckets) AS bucket")
+        )
 
 
-def similar_histories(
-    pairs: DataFrame, users: DataFrame, min_similarity: float = MIN_SIMILARITY, bands: int = 24, band_width: int = 4
-) -> DataFrame:
-    """Different histories ``a`` < ``b`` of ``group_histories``, with exact ``common_movies`` and Jaccard ``similarity``.
+def band_layout(num_histories: int, min_similarity: float) -> tuple[int, int]:
+    """The number of MinHash bands and of hashes in each.
 
-    MinHash bands (Broder, 1997) propose the pairs, and each is checked in full. One at similarity
-    ``s`` is missed with a chance of ``(1 - s ** band_width) ** bands``, which is 0.14% at 0.7.
+    Bands widen with the number of histories, so that a bucket keeps holding about one unrelated
+    history and the chance pairs do not grow quadratically. More bands then make up for the misses.
     """
-    first_holders = users.where("user_id = history").select("history", "size")
-    contents = balanced_join(pairs.selectExpr("user_id AS history", "movie_id"), first_holders, "history")
-    signature = ", ".join(
-        "xxhash64({})".format(", ".join(f"min(xxhash64(movie_id ^ xxhash64({band}, {row})))" for row in range(band_width)))
-        for band in range(bands)
-    )
-    signed = contents.groupBy("history", "size").agg(F.expr(f"array({signature}) AS buckets"))
-    buckets = materialize(signed.selectExpr("history", "size", "explode(buckets) AS bucket"))
-    proposed = (
-        tiled_pairs(buckets, "bucket", ["history", "size"])
-        .where(F.expr("least(a.size, b.size) / greatest(a.size, b.size)") >= min_similarity)
-        .selectExpr("a.history AS a", "b.history AS b", "a.size + b.size AS sizes")
-        .distinct()
-    )
-    of_a, of_b = (contents.selectExpr(f"history AS {side}", "movie_id") for side in "ab")
-    shared = balanced_join(of_a, materialize(proposed), "a").join(of_b, ["b", "movie_id"]).groupBy("a", "b", "sizes").count()
-    checked = shared.selectExpr("a", "b", "count AS common_movies", "count / (sizes - count) AS similarity")
-    return materialize(checked.where(F.col("similarity") >= min_similarity))
+    width = max(4, math.ceil(math.log(max(num_histories, 1), 1 / _BACKGROUND_SIMILARITY)))
+    one_band_misses = max(1 - min_similarity**width, MISS_CHANCE)
+    return math.ceil(math.log(MISS_CHANCE, one_band_misses)), width

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.pairs import BLOCK_SIZE, partner_lists
 from cinetally.operators.ranking import top_k_per_group
+from cinetally.operators.sizes import task_count
 from cinetally.operators.skew import balanced_join
-from cinetally.session import run_together, shuffle_partitions
+from cinetally.session import run_together
 from cinetally.storage.scratch import materialize
 
 RATERS_PER_LANE = 20_000
@@ -82,7 +83,8 @@ def audience_overlaps(
         block_size=block_size,
     )
     if min_similarity:
-        lists = lists.withColumn("partners", F.expr(f"filter(partners, b -> a.audience / b.audience >= {min_similarity}D)"))
+        comparable = F.expr(f"filter(partners, b -> a.audience / b.audience >= {min_similarity}D)")
+        lists = lists.withColumn("partners", comparable)
 
     tallies = _count_partners(lists, values, figures, min_common, raters_per_lane)
     if held is not None:
@@ -111,16 +113,18 @@ def _count_partners(lists: DataFrame, values: list[str], figures: Figures, min_c
         *(f"partners.{field} AS {field}s" for field in fields),
     ).selectExpr("*", "a.movie_id AS movie_a")
     met = (
-        gathered.repartition(shuffle_partitions(lists.sparkSession), "movie_a", "lane")
+        gathered.repartition(task_count(lists), "movie_a", "lane")
         .selectExpr("*", "posexplode_outer(movie_ids) AS (index, movie_b)")
         .where("movie_b IS NOT NULL")
         .selectExpr("*", f"struct({', '.join(f'{field}s[index] AS {field}' for field in fields)}) AS b")
-        .selectExpr("*", "a.audience AS audience_a", "b.audience AS audience_b", "a.num_held AS may_gain", *_terms(figures))
+        .selectExpr("*", "a.audience AS audience_a", "b.audience AS audience_b", "a.num_held AS may_gain")
+        .selectExpr(*_PAIR, "may_gain", "lane", *_terms(figures))
     )
     may_qualify = f"common + may_gain >= {min_common}"
+    in_lanes = met.groupBy(*_PAIR, "may_gain", "lane").agg(*_merged(figures))
     # A movie with one lane has its final counts here. Those with several must first add theirs up.
-    in_lanes = met.groupBy(*_PAIR, "may_gain", "lane").agg(*_merged(figures)).where(f"{may_qualify} OR audience_a > {per_lane}")
-    return in_lanes.groupBy(*_PAIR, "may_gain").agg(*_merged(figures)).where(may_qualify)
+    contenders = in_lanes.where(f"{may_qualify} OR audience_a > {per_lane}")
+    return contenders.groupBy(*_PAIR, "may_gain").agg(*_merged(figures)).where(may_qualify)
 
 
 def _terms(figures: Figures) -> list[str]:

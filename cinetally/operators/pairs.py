@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.sizes import task_count
 from cinetally.operators.skew import balanced_join
-from cinetally.session import shuffle_partitions
 from cinetally.storage.scratch import materialize
 
 BLOCK_SIZE = 1024
@@ -40,7 +40,7 @@ def partner_lists(
     tile = [group, "low", "high"]
     # A set number of partitions, because tiles are small on the wire and large once unfolded.
     tiles = (
-        placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        placed.repartition(task_count(rows), *tile)
         .groupBy(*tile)
         .agg(
             F.expr("sort_array(collect_list(IF(block = low, member, NULL)), false) AS lows"),
@@ -52,9 +52,12 @@ def partner_lists(
     return members.selectExpr(group, "a", f"{partners} AS partners")
 
 
-def tiled_pairs(rows: DataFrame, group: str, member: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+def tiled_pairs(
+    rows: DataFrame, group: str, member: Sequence[str], *, largest: int | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """``partner_lists`` as rows of ``a`` < ``b``, for results that consist of these very pairs."""
-    return partner_lists(rows, group, member, block_size=block_size).selectExpr("a", "explode(partners) AS b")
+    lists = partner_lists(rows, group, member, largest=largest, block_size=block_size)
+    return lists.selectExpr("a", "explode(partners) AS b")
 
 
 def _in_tiles(marked: DataFrame, group: str, block_size: int) -> DataFrame:

@@ -35,20 +35,25 @@ def top_k_with_place(rows: DataFrame, metric: str, k: int) -> DataFrame:
     return top_k(rows, metric, k).coalesce(1).select(place.alias("place"), "*")
 
 
+def early_cut_limit(rows: DataFrame) -> int:
+    """The largest ``k`` for which Spark cuts every task's share of a group to ``k`` rows before the shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int | Column
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place``; ``k`` may be a column of the group.
 
-    For a small constant ``k``, Spark cuts every task's share of a group to ``k`` rows before the
-    shuffle. For any other, the same cut is spelled out, so a large group never meets in one task.
+    A large group never meets in one task: where Spark does not cut each task's share of it early,
+    the same cut is spelled out.
     """
 
     def cut(candidates: DataFrame, *within: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
-    if isinstance(k, Column) or k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if isinstance(k, Column) or k > early_cut_limit(rows):
         rows = cut(rows.withColumn("_source", F.spark_partition_id()), *groups, "_source").drop("_source")
     return cut(rows, *groups)
 

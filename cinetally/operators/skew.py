@@ -13,18 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.session import shuffle_partitions
+from cinetally.operators.sizes import fits_broadcast, task_count
+from cinetally.storage.scratch import materialize
 
 SALT = "_salt"
 SLICES_PER_TASK = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 class HotKeys:
     """The keys that hold more than one slice of the rows, and how many ways each must be split.
 
@@ -36,7 +31,8 @@ class HotKeys:
         self.keys = list(keys)
         types = dict(rows.dtypes)
         digest = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
-        slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        self._tasks = task_count(rows)
+        slices = SLICES_PER_TASK * self._tasks
         sizes = rows.select(F.expr(digest).alias("digest")).rollup("digest").count()
         # The first row is the total.
         largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("digest")).take(slices)
@@ -54,6 +50,12 @@ class HotKeys:
         """The columns on which split rows meet repeated ones."""
         return self.keys if self._ways is None else [*self.keys, SALT]
 
+    def set_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self._ways is None:
+            return rows, None
+        return rows.where(self._ways == 1), rows.where(self._ways > 1)
+
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its salts.
 
@@ -62,8 +64,8 @@ class HotKeys:
         """
         if self._ways is None:
             return rows
-        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), self._ways))
+        ids = F.hash(*self.keys, *(name for name, kind in rows.dtypes if kind == "bigint"))
+        return rows.withColumn(SALT, F.pmod(ids.bitwiseXOR(F.spark_partition_id()), self._ways))
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows by key, hot keys split.
@@ -71,7 +73,7 @@ class HotKeys:
         Without hot keys, later groupings and windows on the key need no further shuffle. With them,
         Spark adds the shuffles that merge the partial results.
         """
-        return self.split(rows).repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
+        return self.split(rows).repartition(self._tasks, *self.join_keys)
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key once for each of its salts."""
@@ -81,18 +83,19 @@ class HotKeys:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", *, costly: bool = False
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     A side within the broadcast threshold is left for Spark to broadcast, and then skew does no
-    harm. Beyond it, the hot keys of ``rows`` are counted right away and salted. Where ``rows`` are
-    costly to compute twice, ``keys_like`` names a cheaper table with the same spread of keys.
+    harm. Beyond it, the hot keys of ``rows`` are counted right away and salted. That reads the rows
+    twice, so they are stored first if they are ``costly`` to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} asks")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(lookup, keys, how)
-    hot = HotKeys(rows if keys_like is None else keys_like, keys)
+    rows = materialize(rows) if costly else rows
+    hot = HotKeys(rows, keys)
     return hot.split(rows).join(hot.repeat(lookup), hot.join_keys, how).drop(SALT)

@@ -1,47 +1,55 @@
 """Looking back along the timeline of a user or a movie.
 
-A window over all rows of one key would put a hot key in one task. Here time is first cut into
-slots, so that the size of every window is bounded by the calendar and not by the number of rows.
+A window over all rows of a key takes one shuffle, but would put a hot key in one task. The time of
+hot keys is therefore cut into slots, which bounds every window by the calendar and not by the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import time_slot
+from cinetally.operators.aggregates import sums
+from cinetally.operators.skew import HotKeys, balanced_join
+from cinetally.storage.scratch import materialize
 
 SESSION_GAP_SECONDS = 1800
 # About six days: 60 slots a year, of half a million seconds each.
 SLOT_SECONDS = 1 << 19
 
 
-def with_earlier_totals(moments: DataFrame, key: str, amounts: Mapping[str, str]) -> DataFrame:
-    """Add, under each name, the sum of a column over the key's earlier moments; 0 at the first.
+def with_earlier_totals(rows: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its sum over the key's rows with a smaller ``ts``; 0 if there are none."""
 
-    ``moments`` has one row per key and ``ts``.
-    """
-    slotted = moments.withColumn("_slot", time_slot(SLOT_SECONDS)).repartition(key, "_slot")
-
-    def total_before(column: str, within: Sequence[str], order: str) -> Column:
-        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(before), F.lit(0))
+    def totals_before(table: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        before = Window.partitionBy(*within).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return table.withColumns({name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in amounts})
 
-    slots = slotted.groupBy(key, "_slot").agg(*(F.sum(column).alias(name) for name, column in amounts.items()))
-    carried = slots.withColumns({name: total_before(name, [key], "_slot") for name in amounts})
-    totals = {name: F.col(name) + total_before(column, [key, "_slot"], "ts") for name, column in amounts.items()}
-    return slotted.join(carried, [key, "_slot"]).withColumns(totals).drop("_slot")
+    ordinary, hot = HotKeys(rows, [key]).set_apart(rows)
+    result = totals_before(ordinary, [key], "ts")
+    if hot is None:
+        return result
+    seconds = hot.groupBy(key, "ts").agg(*sums(*amounts)).withColumn("slot", time_slot(SLOT_SECONDS))
+    carried = totals_before(seconds.groupBy(key, "slot").agg(*sums(*amounts)), [key], "slot")
+    history = (
+        totals_before(seconds, [key, "slot"], "ts")
+        .join(carried.select(key, "slot", F.struct(*amounts).alias("carried")), [key, "slot"])
+        .selectExpr(key, "ts", *(f"carried.{name} + {name} AS {name}" for name in amounts))
+    )
+    return result.unionByName(balanced_join(hot.drop(*amounts), history, [key, "ts"]))
 
 
 def neighbours(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each two consecutive distinct ``(ts, value)`` of a key, as the structs ``earlier`` and ``later``.
 
-    Neighbours inside a slot are found there. Only the two ends of each slot go on to meet those of
-    the key's other slots.
+    Keys with a single row are left out before anything is sorted. Neighbours inside a slot are
+    found there. Only the two ends of each slot go on to meet those of the key's other slots.
     """
-    events = rows.select(*keys, "ts", value).distinct()
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    events = balanced_join(rows.select(*keys, "ts", value), repeated, keys, "left_semi").distinct()
     in_slot = Window.partitionBy(*keys, "_slot").orderBy("ts", value)
     event = F.struct("ts", value)
     linked = events.withColumn("_slot", time_slot(SLOT_SECONDS)).select(
@@ -69,6 +77,18 @@ def activity_spans(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
+def sessions(ratings: DataFrame, *figures: Column, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Aggregate the ratings of each sitting, which is known by ``user_id`` and ``session_start``."""
+    ordinary, hot = HotKeys(ratings, ["user_id"]).set_apart(ratings)
+    instants = ordinary.selectExpr("*", "ts AS start_ts", "ts AS end_ts")
+    result = with_session_start(instants, gap_seconds).groupBy("user_id", "session_start").agg(*figures)
+    if hot is None:
+        return result
+    slots = with_session_start(activity_spans(hot, gap_seconds), gap_seconds).select("user_id", "slot", "session_start")
+    placed = balanced_join(hot.withColumn("slot", time_slot(gap_seconds)), slots, ["user_id", "slot"])
+    return result.union(placed.groupBy("user_id", "session_start").agg(*figures))
+
+
 def with_session_start(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add ``session_start`` to a user's spans. Spans that overlap or lie within the gap share it."""
     in_order = Window.partitionBy("user_id").orderBy("start_ts")

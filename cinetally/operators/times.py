@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.dates import UTC, local_time, utc_date, zone_names
-
-
-def check_zone(time_zone: str) -> str:
-    """Refuse an unknown zone before any data is read."""
-    if time_zone != UTC and time_zone not in zone_names():
-        raise ValueError(f"{time_zone!r} is not an IANA time zone name")
-    return time_zone
-
-
-def _local_date(time_zone: str) -> Column:
-    return utc_date() if time_zone == UTC else local_time(F.lit(check_zone(time_zone))).cast("date")
+from cinetally.functions.dates import UTC, local_date, local_time
 
 
 def with_rated_at(ratings: DataFrame, time_zone: str = UTC) -> DataFrame:
     """Add ``rated_at``, the wall-clock time in the zone."""
-    return ratings.withColumn("rated_at", local_time(F.lit(check_zone(time_zone))))
+    return ratings.withColumn("rated_at", local_time(time_zone))
 
 
 def with_rating_date(ratings: DataFrame, time_zone: str = UTC) -> DataFrame:
     """Add ``rating_date``, the date in the zone."""
-    return ratings.withColumn("rating_date", _local_date(time_zone))
+    return ratings.withColumn("rating_date", local_date(time_zone))
 
 
 def with_month(ratings: DataFrame, time_zone: str = UTC) -> DataFrame:
     """Add ``month``, the month of the year in the zone, 1 to 12."""
-    return ratings.withColumn("month", F.month(_local_date(time_zone)))
+    return ratings.withColumn("month", F.month(local_date(time_zone)))
 
 
 def with_local_times(ratings: DataFrame, time_zone: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import top_k_per_group
-from cinetally.operators.skew import HotKeys
+from cinetally.operators.skew import HotKeys, balanced_join
 
 # Positions are shuffled as stretches of at most this length, and unfolded afterwards.
 _STRETCH = 4096
 
 
-def best_unseen(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """``user_id``, ``position`` and ``place`` of each user's ``k`` best unseen positions in a ranking.
+def best_unseen(ranking: DataFrame, users: DataFrame, seen: DataFrame, k: int, hot_users: HotKeys) -> DataFrame:
+    """Each user's ``k`` best unseen rows of a ranking by ``position``, with ``user_id`` and ``place``.
 
     ``users`` gives each user's part of the ranking, ``first_position`` to ``last_position``, and
     ``num_seen``, how many positions in it they have seen. ``seen`` lists ``user_id`` and ``position``.
@@ -28,8 +28,8 @@ def best_unseen(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         .selectExpr("user_id", "last", f"explode(sequence(first_position, last, {_STRETCH})) AS position")
         .selectExpr("user_id", "position", f"least(last, position + {_STRETCH - 1}) AS until", "false AS is_seen")
     )
-    marks = seen.selectExpr("*", "position AS until", "true AS is_seen").unionByName(stretches, allowMissingColumns=True)
-    marks = HotKeys(seen, ["user_id"]).partition(marks)
+    visits = seen.selectExpr("*", "position AS until", "true AS is_seen")
+    marks = hot_users.partition(visits.unionByName(stretches, allowMissingColumns=True))
     if "boosts" in seen.columns:
         entries = marks.selectExpr(
             "*", "posexplode(concat(sequence(position, until), coalesce(boosts.position, array()))) AS (index, entry)"
@@ -42,4 +42,4 @@ def best_unseen(users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         .agg(F.bool_or("is_seen").alias("is_seen"), F.sum("score").alias("score"))
     )
     best = top_k_per_group(totals.where("NOT is_seen"), ["user_id"], [F.desc("score"), "position"], k)
-    return best.select("user_id", "position", "place")
+    return balanced_join(best.select("user_id", "position", "place"), ranking, "position", costly=True)

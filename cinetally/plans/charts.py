@@ -84,8 +84,7 @@ def rating_bursts(ratings: DataFrame, min_ratings: int = 20, factor: int = 10, p
 def mean_before_each_rating(ratings: DataFrame) -> DataFrame:
     """Every finite, dated rating with the count and mean that its movie had before that second."""
     used = ratings.where(has_movie() & is_finite() & is_dated()).select("user_id", "movie_id", "rating", "ts")
-    amounts = {"earlier_ratings": "num_ratings", "earlier_sum": "rating_sum"}
-    history = with_earlier_totals(finite_totals(used, "ts"), "movie_id", amounts).select(
-        "movie_id", "ts", "earlier_ratings", F.try_divide("earlier_sum", "earlier_ratings").alias("earlier_mean")
+    amounts = used.selectExpr("*", "1 AS earlier_ratings", "rating AS earlier_sum")
+    return with_earlier_totals(amounts, "movie_id", ["earlier_ratings", "earlier_sum"]).select(
+        *used.columns, "earlier_ratings", F.try_divide("earlier_sum", "earlier_ratings").alias("earlier_mean")
     )
-    return balanced_join(used, history, ["movie_id", "ts"]).select(*used.columns, "earlier_ratings", "earlier_mean")

@@ -56,14 +56,16 @@ def approx_genre_reach(sketches: DataFrame) -> DataFrame:
     """
     with_total = sketches.withColumn("year", F.explode(F.array("year", F.lit(ALL_YEARS))))
     return with_total.groupBy("genre", "year").agg(
-        *(F.theta_sketch_estimate(F.theta_union_agg(name, PRECISION)).alias(f"approx_{name}") for name in ("movies", "fans"))
+        F.theta_sketch_estimate(F.theta_union_agg("movies", PRECISION)).alias("approx_movies"),
+        F.theta_sketch_estimate(F.theta_union_agg("fans", PRECISION)).alias("approx_fans"),
     )
 
 
 def approx_genre_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimated common fans of every two genres, by intersecting one sketch per genre."""
     fans = _likes_by_genre(ratings, movies).groupBy("genre").agg(F.theta_sketch_agg("user_id", PRECISION).alias("fans"))
-    pairs = tiled_pairs(materialize(fans.withColumn("catalogue", F.lit(0))), "catalogue", ["genre", "fans"], block_size=8)
+    # The answer has a row for every two genres. Sketches are large, so the tiles are small.
+    pairs = tiled_pairs(materialize(fans.withColumn("pool", F.lit(0))), "pool", ["genre", "fans"], block_size=8)
     return pairs.select(
         F.col("a.genre").alias("genre_a"),
         F.col("b.genre").alias("genre_b"),

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.dates import is_dated, time_slot, utc_date
+from cinetally.functions.dates import is_dated, utc_date
 from cinetally.functions.ratings import has_ids, has_user, is_finite
 from cinetally.operators.aggregates import rated_pairs, sums, user_scores
 from cinetally.operators.genres import genre_sets, leading_genre, movie_genres
 from cinetally.operators.ranking import with_running_totals
-from cinetally.operators.skew import balanced_join
-from cinetally.operators.timelines import SESSION_GAP_SECONDS, activity_spans, neighbours, with_session_start
+from cinetally.operators.skew import HotKeys, balanced_join
+from cinetally.operators.timelines import SESSION_GAP_SECONDS, neighbours, sessions
 from cinetally.operators.unseen import best_unseen
 from cinetally.storage.scratch import materialize
 
@@ -44,25 +44,23 @@ def rater_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's sittings: runs of dated ratings with no pause longer than the gap."""
     used = ratings.where(has_ids() & is_dated()).withColumn("rating", F.when(is_finite(), F.col("rating")))
-    sessions = with_session_start(activity_spans(used, gap_seconds), gap_seconds).selectExpr(
-        "user_id", "slot", "session_start AS start_ts"
-    )
-    placed = balanced_join(used.withColumn("slot", time_slot(gap_seconds)), sessions, ["user_id", "slot"])
-    return placed.groupBy("user_id", "start_ts").agg(
+    figures = (
         F.max("ts").alias("end_ts"),
         F.count("*").alias("num_ratings"),
         F.count_distinct("movie_id").alias("num_movies"),
         F.avg("rating").alias("avg_rating"),
     )
+    return sessions(used, *figures, gap_seconds=gap_seconds).withColumnRenamed("session_start", "start_ts")
 
 
 def rater_cohort_retention(ratings: DataFrame) -> DataFrame:
     """For the users who first rated in a UTC month, how many rated in each month from then on."""
     month = F.trunc(utc_date(), "month").alias("month")
     active = ratings.where(has_user() & is_dated()).select("user_id", month).distinct()
+    months_later = F.expr("12 * (year(month) - year(cohort_start)) + month(month) - month(cohort_start)")
     cohorts = (
         active.withColumn("cohort_start", F.min("month").over(Window.partitionBy("user_id")))
-        .withColumn("months_later", F.expr("12 * (year(month) - year(cohort_start)) + month(month) - month(cohort_start)"))
+        .withColumn("months_later", months_later)
         .groupBy("cohort_start", "months_later")
         .agg(F.count("*").alias("active_users"))
     )
@@ -98,5 +96,6 @@ def unseen_genre_picks(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Da
         .groupBy("user_id")
         .agg(leading_genre("count").alias("genre"), F.max("count").alias("num_seen"))
     )
-    picks = best_unseen(balanced_join(favourites, runs, "genre"), seen.select("user_id", "position"), k)
-    return balanced_join(picks, ranking, "position").select("user_id", "place", "genre", "movie_id", "num_raters")
+    users = balanced_join(favourites, materialize(runs), "genre")
+    picks = best_unseen(ranking, users, seen.select("user_id", "position"), k, HotKeys(pairs, ["user_id"]))
+    return picks.select("user_id", "place", "genre", "movie_id", "num_raters")

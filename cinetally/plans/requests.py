@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.dates import UTC, is_dated, local_time, month_proxy, utc_date, zone_names
+from cinetally.functions.dates import UTC, is_dated, local_date, month_proxy, utc_date, zone_names
 from cinetally.functions.ratings import has_movie, is_finite
 from cinetally.operators.aggregates import finite_totals, max_rating_by_movie, mean_rating, sums
 from cinetally.operators.genres import match_terms
-from cinetally.operators.ranking import top_movies_per_group
+from cinetally.operators.ranking import early_cut_limit, top_movies_per_group
 from cinetally.operators.skew import balanced_join
 from cinetally.storage.scratch import materialize
 
@@ -20,12 +22,10 @@ def _in_known_zones(requests: DataFrame) -> DataFrame:
     return requests.fillna({"time_zone": UTC}).where(f"time_zone IN ({names})")
 
 
-def _per_zone(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Repeat rows for each ``time_zone`` of the requests, with the local ``month`` of their ``ts``."""
-    # At most the few hundred IANA names are collected, however many requests there are.
-    zones = sorted(row.time_zone for row in requests.select("time_zone").distinct().collect())
-    repeated = rows.withColumn("time_zone", F.explode(F.lit(zones).cast("array<string>")))
-    return repeated.withColumn("month", F.month(local_time(F.col("time_zone"))))
+def _per_zone(rows: DataFrame, zones: Collection[str]) -> DataFrame:
+    """Repeat rows for each ``time_zone``, with the local ``month`` of their ``ts``."""
+    months = [part for zone in sorted(zones) for part in (F.lit(zone), F.month(local_date(zone)))]
+    return rows.select("*", F.explode(F.create_map(*months).cast("map<string,int>")).alias("time_zone", "month"))
 
 
 def _entries_by_term(movies: DataFrame, requests: DataFrame) -> DataFrame:
@@ -37,10 +37,12 @@ def _entries_by_term(movies: DataFrame, requests: DataFrame) -> DataFrame:
 
 def month_shift_by_zone(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """Ratings per requested zone and local month, and how many of them ``moved_in`` from another UTC month."""
+    # At most the few hundred IANA names are collected, however many requests there are.
+    zones = [row.time_zone for row in _in_known_zones(requests).select("time_zone").distinct().collect()]
     times = ratings.where(is_dated()).groupBy(month_proxy().alias("ts")).count()
     moved = F.when(F.col("month") != F.month(utc_date()), F.col("count")).otherwise(0)
     return (
-        _per_zone(times, _in_known_zones(requests))
+        _per_zone(times, zones)
         .groupBy("time_zone", "month")
         .agg(F.sum("count").alias("num_ratings"), F.sum(moved).alias("moved_in"))
     )
@@ -55,16 +57,22 @@ def requested_top_rated(ratings: DataFrame, movies: DataFrame, requests: DataFra
     valid = _in_known_zones(requests).where("top_k >= 1 AND month_no BETWEEN 1 AND 12")
     asked = valid.selectExpr("request_id", "genre AS term", "time_zone", "month_no AS month", "top_k")
     questions = asked.groupBy(*question).agg(F.max("top_k").alias("longest"))
+    # At most twelve rows for each IANA name, however many requests there are.
+    calendars = questions.groupBy("time_zone", "month").agg(F.max("longest").alias("longest")).collect()
 
     totals = finite_totals(ratings.where(is_dated()), month_proxy().alias("ts"))
     means = (
-        _per_zone(totals, valid)
+        _per_zone(totals, {row.time_zone for row in calendars})
+        .where(F.concat_ws(" ", "time_zone", "month").isin([f"{row.time_zone} {row.month}" for row in calendars]))
         .groupBy("movie_id", "time_zone", "month")
         .agg(*sums("num_ratings", "rating_sum"))
         .select("movie_id", "time_zone", "month", "num_ratings", mean_rating())
     )
     entrants = means.join(_entries_by_term(movies, valid).drop("num_entries"), "movie_id")
-    ranked = top_movies_per_group(balanced_join(entrants, questions, question), question, "avg_rating", F.col("longest"))
+    longest = max((row.longest for row in calendars), default=1)
+    # One very long request must not lift the cut from all the others.
+    length = longest if longest <= early_cut_limit(ratings) else F.col("longest")
+    ranked = top_movies_per_group(balanced_join(entrants, questions, question), question, "avg_rating", length)
     answers = balanced_join(asked, ranked, question).where("place <= top_k")
     return answers.select("request_id", "place", "movie_id", "num_ratings", "avg_rating")
 
@@ -77,6 +85,7 @@ def requested_genre_counts(ratings: DataFrame, movies: DataFrame, requests: Data
         .groupBy(F.col("term").alias("genre"), "max_rating")
         .agg(*sums("num_entries"), F.count("*").alias("num_movies"))
     )
-    reached = [F.expr(f"sum(IF(max_rating >= min_rating, {name}, 0))").alias(name) for name in ("num_entries", "num_movies")]
+    counts = ("num_entries", "num_movies")
+    reached = [F.expr(f"sum(IF(max_rating >= min_rating, {name}, 0)) AS {name}") for name in counts]
     asked = requests.select("request_id", "genre", "min_rating")
     return balanced_join(asked, levels, "genre", "left").groupBy("request_id").agg(*reached)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.aggregates import liked_pairs, rated_pairs, user_scores
-from cinetally.operators.histories import MIN_MOVIES, MIN_SIMILARITY, group_histories, similar_histories
+from cinetally.operators.histories import MIN_MOVIES, MIN_SIMILARITY, Histories
 from cinetally.operators.overlap import audience_overlaps, both_directions
 from cinetally.operators.pairs import tiled_pairs
 from cinetally.operators.ranking import top_k_per_group
@@ -51,16 +51,15 @@ def approx_copied_accounts(
 ) -> DataFrame:
     """Pairs of users who rated nearly the same movies, by Jaccard similarity.
 
-    Every reported figure is exact. Identical histories are always found; about one in a thousand
+    Every reported figure is exact. Identical histories are always found; at most one in 500
     of the pairs right at the threshold is missed.
     """
-    pairs = materialize(rated_pairs(ratings))
-    users = group_histories(pairs, min_movies)
-    similar = similar_histories(pairs, users, min_similarity)
+    histories = Histories(materialize(rated_pairs(ratings)), min_movies)
+    users, similar = histories.users, histories.similar(min_similarity)
     for side in "ab":
         similar = balanced_join(users.selectExpr(f"history AS {side}", f"user_id AS user_{side}"), similar, side)
     near_copies = similar.selectExpr(
         "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", "common_movies", "similarity"
     )
-    copies = tiled_pairs(users.where("holders > 1"), "history", ["user_id", "size"])
+    copies = tiled_pairs(users.where("holders > 1"), "history", ["user_id", "size"], largest=histories.most_holders)
     return near_copies.union(copies.selectExpr("a.user_id", "b.user_id", "a.size", "1D"))

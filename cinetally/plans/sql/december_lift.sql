@@ -1,5 +1,7 @@
 WITH used AS (
-    SELECT movie_id, rating, month(rated_at) = 12 AS in_december FROM dated WHERE movie_id IS NOT NULL AND isfinite(rating)
+    SELECT movie_id, rating, month(rated_at) = 12 AS in_december
+    FROM dated
+    WHERE movie_id IS NOT NULL AND isfinite(rating)
 )
 SELECT movie_id,
        count(*) FILTER (in_december) AS december_ratings,

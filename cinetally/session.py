@@ -28,16 +28,19 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the ``with`` block, those of the settings that the session's owner has not chosen."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

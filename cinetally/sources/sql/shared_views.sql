@@ -11,13 +11,15 @@ WITH rating_fields AS (
     SELECT *,
            CASE WHEN regexp_full_match(user_text, '[+-]?[0-9]+') THEN TRY_CAST(user_text AS BIGINT) END AS user_id,
            CASE WHEN regexp_full_match(movie_text, '[+-]?[0-9]+') THEN TRY_CAST(movie_text AS BIGINT) END AS movie_id,
-           CASE WHEN regexp_full_match(rating_text, ' *[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *')
+           CASE WHEN regexp_full_match(rating_text,
+                                       ' *[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *')
                 THEN TRY_CAST(rating_text AS FLOAT) END AS rating,
            CASE WHEN regexp_full_match(ts_text, '[+-]?[0-9]+') THEN TRY_CAST(ts_text AS BIGINT) END AS ts
     FROM rating_fields
 ), rating_pairs AS (
     SELECT line_id, file_date, user_id, movie_id, rating, ts,
-           CASE WHEN ts <> 0 AND ts BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(ts * 1000000) END AS rated_at
+           CASE WHEN ts <> 0 AND ts BETWEEN -62135596800 AND 253402300799
+                THEN make_timestamp(ts * 1000000) END AS rated_at
     FROM parsed_ratings
     WHERE movie_id IS NOT NULL AND rating IS NOT NULL
 ), logged AS (
@@ -34,7 +36,8 @@ WITH rating_fields AS (
     SELECT * FROM movie_pairs WHERE genres IS NOT NULL
 ), timed AS (
     SELECT *,
-           CASE WHEN ts <> 0 AND ts BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(ts * 1000000) END AS rated_at
+           CASE WHEN ts <> 0 AND ts BETWEEN -62135596800 AND 253402300799
+                THEN make_timestamp(ts * 1000000) END AS rated_at
     FROM ratings
 ), dated AS (
     SELECT * FROM timed WHERE rated_at IS NOT NULL

@@ -31,7 +31,9 @@ class MostRatedMovies(StreamJob):
         super().__init__(spark, folder)
         self.movies = movies
         self.k = k
-        self.leaders = self.table("leaders", "place INT, movie_id BIGINT, title STRING, num_ratings BIGINT, listed BOOLEAN")
+        self.leaders = self.table(
+            "leaders", "place INT, movie_id BIGINT, title STRING, num_ratings BIGINT, listed BOOLEAN"
+        )
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return count_by_movie(logged_ratings(lines, ["movie_id"]))

@@ -30,7 +30,9 @@ class GenreThreshold(StreamJob):
         super().__init__(spark, folder)
         self.watched = ids_in_genre(movies, genre)
         self.min_rating = min_rating
-        self.announcements = self.table("announcements", "movie_id BIGINT, file_date DATE, line_id BIGINT, rating FLOAT")
+        self.announcements = self.table(
+            "announcements", "movie_id BIGINT, file_date DATE, line_id BIGINT, rating FLOAT"
+        )
         self.total = self.table("total", "num_movies BIGINT")
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -39,8 +41,9 @@ class GenreThreshold(StreamJob):
         return first_sightings(reaching, ["movie_id"], earliest).select("movie_id", "earliest.*")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.announcements.append(rows.join(self.watched, "movie_id"), batch)
-        self.total.replace(count_rows(self.announcements.read()), batch)
+        news = rows.join(self.watched, "movie_id")
+        self.announcements.append(news, batch)
+        self.total.replace(self.total.read(before=batch).union(count_rows(news)).agg(*sums("num_movies")), batch)
 
     def result(self) -> DataFrame:
         return self.announcements.read()

@@ -15,17 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinetally.session import default_settings
+from cinetally.operators.sizes import task_count
+from cinetally.session import temporary_settings
 from cinetally.sources.deliveries import redeliver, stream_deliveries
 from cinetally.storage import scratch
 from cinetally.storage.versioned import VersionedTable
 
-# State that is never aged out outgrows the executors' memory, so it is kept in RocksDB.
+# State that is never aged out outgrows the executors' memory, so by default it is kept in RocksDB.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,17 +52,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last stored batch."""
 
-    def start(self, lines: DataFrame, *, every: str | None = None) -> StreamingQuery:
-        """Take in what has been delivered and stop, or with ``every`` (``"5 minutes"``) keep looking for more."""
+    def start(self, lines: DataFrame, *, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Take in what has been delivered and stop, or with ``every`` (``"5 minutes"``) keep looking for more.
+
+        The first start fixes the number of state ``partitions`` for good; by default it is the session's.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(lines).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with temporary_settings(self.spark, settings):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, archived_lines: DataFrame, batches: int = 3) -> DataFrame:
         """Stream an archived log through a new job in delivery order, and return the result."""
         with scratch.new_folder(self.spark, "inbox") as inbox:
-            query = self.start(stream_deliveries(self.spark, inbox), every="0 seconds")
+            lines = stream_deliveries(self.spark, inbox)
+            query = self.start(lines, every="0 seconds", partitions=task_count(archived_lines))
             try:
                 for _ in redeliver(archived_lines, inbox, batches):
                     query.processAllAvailable()

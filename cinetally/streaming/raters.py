@@ -37,7 +37,9 @@ class CurrentMovieMeans(StreamJob):
         return logged_ratings(lines)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        standing = self.votes.read(before=batch).selectExpr(*self.votes.key, "rating AS replaced_rating", "ts AS old_ts")
+        standing = self.votes.read(before=batch).selectExpr(
+            *self.votes.key, "rating AS replaced_rating", "ts AS old_ts"
+        )
         winners = (
             current_votes(rows)
             .join(standing, self.votes.key, "left")
@@ -85,9 +87,8 @@ class RatingSessions(StreamJob):
         arrived = activity_spans(rows, self.gap_seconds).select(self.sessions.columns)
         spans = stored.withColumn("is_stored", F.lit(True)).union(arrived.withColumn("is_stored", F.lit(False)))
         # A span adds to the row of its session. A stored span that no longer opens one also retires its own row.
-        entries = with_session_start(spans, self.gap_seconds).selectExpr(
-            "*", "explode(IF(is_stored AND start_ts > session_start, array(session_start, start_ts), array(session_start))) AS key"
-        )
+        keys = F.expr("array_distinct(array(session_start, IF(is_stored, start_ts, session_start)))")
+        entries = with_session_start(spans, self.gap_seconds).withColumn("key", F.explode(keys))
         changes = entries.groupBy("user_id", F.col("key").alias("start_ts")).agg(
             F.max("end_ts").alias("end_ts"),
             *sums("num_ratings"),

@@ -18,7 +18,8 @@ MOVIE_IDS = [*range(1, 36), *EXTREME_IDS]
 USER_IDS = [*range(1, 46), *EXTREME_IDS]
 ODD_RATINGS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, -0.0, 2.99, 10.0]
 MONTH_STARTS = [epoch_seconds(date(year, month, 1)) for year in (2021, 2022, 2023) for month in (1, 3, 10, 11, 12)]
-ODD_TIMES = [None, 0, -1, -86_401, 1, FIRST_TS - 1, FIRST_TS + 50 * 86_400, LAST_TS - 86_400, LAST_TS + 1, 2**63 - 1, -(2**63)]
+FAR_TIMES = [FIRST_TS - 1, FIRST_TS + 50 * 86_400, LAST_TS - 86_400, LAST_TS + 1, 2**63 - 1, -(2**63)]
+ODD_TIMES = [None, 0, -1, -86_401, 1, *FAR_TIMES]
 TITLES = [
     None,
     "",
@@ -73,7 +74,7 @@ BROKEN_RATING_LINES = [
     "1::7::0x4::1700000000",
     "1::7::\t4::1700000000",
     "1::7::4::1700000000 ",
-    "1::7::4::1700000000 ",
+    "1::7::4::1700000000\u2028",
     "1::7::4::99999999999999999999",
 ]
 UNUSUAL_RATING_LINES = [
@@ -89,7 +90,17 @@ UNUSUAL_RATING_LINES = [
     "2::14::1e999::1701388799",
     "2::14::-Infinity::1701388799",
 ]
-ODD_MOVIE_LINES = ["", "x::T::Comedy", " 1::T::Comedy", "3::A::B::Comedy", "4::Romance::", "5::::Comedy", "6::", "8::Comedy", "+09::T::::Romance"]
+ODD_MOVIE_LINES = [
+    "",
+    "x::T::Comedy",
+    " 1::T::Comedy",
+    "3::A::B::Comedy",
+    "4::Romance::",
+    "5::::Comedy",
+    "6::",
+    "8::Comedy",
+    "+09::T::::Romance",
+]
 
 
 def _rating(rng: random.Random) -> tuple:
@@ -125,7 +136,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     log += rng.sample(log, 80) + BROKEN_RATING_LINES + UNUSUAL_RATING_LINES
     rng.shuffle(log)
     terms = ["Comedy", "Romance", "", "a", "Dr_ma", "y|R", "Comedy|Romance", "%", "\U0001f3ac", "Puppetry"]
-    zones = [None, "UTC", "Europe/Helsinki", "Pacific/Kiritimati", "America/Los_Angeles", "utc", "+02:00", "", "No/Where"]
+    zones = [None, "UTC", "Europe/Helsinki", "Pacific/Kiritimati", "America/Los_Angeles"]
+    zones += ["utc", "+02:00", "", "No/Where"]
     return {
         "ratings": ratings,
         "movies": entries(),

@@ -107,21 +107,6 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands for the end of the application in the middle of a job."""
 

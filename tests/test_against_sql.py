@@ -8,7 +8,8 @@ import pytest
 
 from cinetally.crosscheck import duckdb_sql
 from cinetally.registry import named_queries
-from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, settings
+from cinetally.session import temporary_settings
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of
 
 EXACT = {name: query for name, query in named_queries().items() if duckdb_sql(query)}
 
@@ -16,12 +17,12 @@ pytestmark = pytest.mark.parametrize("query", EXACT.values(), ids=EXACT)
 
 
 def test_on_sample_tables_without_ansi_mode(spark, small_dir, query):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         assert_matches_sql(query(spark, small_dir), duckdb_sql(query), small_dir)
 
 
 def test_on_awkward_rows_as_if_too_large_to_broadcast(spark, awkward_dir, query):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         result = query(spark, awkward_dir)
         assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(result))
         assert_matches_sql(result, duckdb_sql(query), awkward_dir)

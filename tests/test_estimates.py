@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetally.plans import estimates, queries, similarity
+from cinetally.session import temporary_settings
 from cinetally.sources.tables import MOVIES, RATINGS
-from tests.support import NO_BROADCAST, assert_rows, exact, frame, settings, tuples
+from tests.support import NO_BROADCAST, assert_rows, exact, frame, tuples
 
 COPIED_ACCOUNTS_SQL = """
     WITH long AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM user_movies QUALIFY n >= 20)
@@ -70,7 +71,8 @@ def test_stored_reach_sketches_are_bounded_and_can_be_appended_to(spark):
     movies = frame(spark, MOVIES, [(1, "Alpha", "Drama")])
 
     def sketches(first_user: int, last_user: int):
-        likes = spark.range(first_user, last_user).selectExpr("id AS user_id", "1L AS movie_id", "4F AS rating", "1L AS ts")
+        fans = spark.range(first_user, last_user)
+        likes = fans.selectExpr("id AS user_id", "1L AS movie_id", "4F AS rating", "1L AS ts")
         return estimates.genre_reach_sketches(likes, movies)
 
     stored = sketches(0, 200_000).union(sketches(100_000, 300_000))
@@ -138,14 +140,14 @@ def test_copied_accounts_in_a_farm_and_right_at_the_threshold(spark):
         movies = rng.sample(range(100, 5000), 30)
         # Twenty-one common movies of thirty are just enough; twenty are not.
         histories |= {user: set(movies[:25]), user + 1: set(movies[4 if user < 1200 else 5 :])}
-    ratings = frame(spark, RATINGS, [(user, movie, None, None) for user, movies in histories.items() for movie in movies])
+    ratings = frame(spark, RATINGS, [(user, movie, None, None) for user in histories for movie in histories[user]])
     truth = {
         (a, b, len(x & y), len(x & y) / len(x | y))
         for a, x in histories.items()
         for b, y in histories.items()
         if a < b and min(len(x), len(y)) >= 20 and len(x & y) / len(x | y) >= 0.7
     }
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         got = tuples(similarity.approx_copied_accounts(ratings))
     missing = truth - set(got)
     assert len(got) == len(set(got)) and set(got) <= truth

@@ -10,8 +10,9 @@ import pytest
 
 from cinetally.graph import communities, groups, queries, scores
 from cinetally.graph.components import connected_components
+from cinetally.session import temporary_settings
 from cinetally.sources.tables import RATINGS
-from tests.support import NO_BROADCAST, assert_rows, exact, frame, settings, tuples
+from tests.support import NO_BROADCAST, assert_rows, exact, frame, tuples
 
 
 def as_matrix(rows: list[tuple]) -> tuple[list[int], np.ndarray]:
@@ -42,7 +43,7 @@ def direct_walk_scores(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(params=[("small_dir", {}), ("awkward_dir", NO_BROADCAST)], ids=["sample", "awkward"])
 def data_dir(request, spark):
     name, values = request.param
-    with settings(spark, values):
+    with temporary_settings(spark, values):
         yield request.getfixturevalue(name)
 
 
@@ -77,8 +78,9 @@ def test_no_ratings_give_no_rows(spark, empty_dir, query):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
-    links = [(node, node + 1) for node in range(299)] + [(1000, 1001 + leaf) for leaf in range(200)] + [(-1, -2), (-2, -1)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    links = [(node, node + 1) for node in range(299)] + [(1000, 1001 + leaf) for leaf in range(200)]
+    links += [(-1, -2), (-2, -1)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = tuples(connected_components(frame(spark, "a BIGINT, b BIGINT", links)))
     members = [sorted(node for node, component in found if component == name) for name in {row[1] for row in found}]
     assert sorted(members) == [[-2, -1], list(range(300)), list(range(1000, 1201))]
@@ -98,7 +100,7 @@ def test_communities_recover_planted_tastes_despite_a_movie_that_all_like(spark)
     rows = [(user, 100 * (user % 4) + movie, 4.0, 1) for user in range(240) for movie in rng.sample(range(15), 6)]
     rows += [(user, 999, 5.0, 1) for user in range(240)]
     rows += [(user, 100 * rng.randrange(4), 1.0, 1) for user in range(250)] + [(None, 1, 5.0, 1), (1, None, 5.0, 1)]
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         members = communities.taste_communities(frame(spark, RATINGS, rows)).collect()
     assert len(members) == 240 + 61
     planted = {

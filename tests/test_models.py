@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import DAY_SECONDS, epoch_seconds
 from cinetally.models import forecast, genres, queries, ratings, recommend, segments, suspicion, vectors
 from cinetally.registry import named_queries
+from cinetally.session import temporary_settings
 from cinetally.sources.tables import MOVIES, RATINGS, read_movies, read_ratings
-from tests.support import NO_BROADCAST, assert_rows, exact, frame, settings, tuples
+from tests.support import NO_BROADCAST, assert_rows, exact, frame, tuples
 
 MODELS = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
 
@@ -34,13 +35,13 @@ ON_SCALE = "rating BETWEEN 0.5 AND 5"
 @pytest.fixture(params=[("medium_dir", {}), ("awkward_dir", NO_BROADCAST)], ids=["sample", "awkward"])
 def data_dir(request, spark):
     name, values = request.param
-    with settings(spark, values):
+    with temporary_settings(spark, values):
         yield request.getfixturevalue(name)
 
 
 @pytest.fixture
 def has_patterns(data_dir, medium_dir) -> bool:
-    """The awkward rows are pure noise, so on them only the form of an answer can be judged."""
+    """The awkward rows are pure noise, so on them only the form of an answer can be checked."""
     return data_dir == medium_dir
 
 
@@ -55,12 +56,14 @@ def rmse(predicted, true) -> float:
 
 
 @pytest.mark.parametrize("query", MODELS.values(), ids=MODELS)
-def test_no_ratings_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_without_any_ratings(spark, empty_dir, query):
+    summaries = {queries.rating_prediction_errors: [(0, None, None)], queries.recommendation_hits: [(0, 0, 0)]}
+    assert tuples(query(spark, empty_dir)) == summaries.get(query, [])
 
 
 def test_held_out_ratings_beat_the_movie_mean(spark, data_dir, has_patterns, caplog):
-    split = pd.DataFrame(exact(data_dir, SPLIT_SQL.format(usable=ON_SCALE)), columns=["user", "movie", "rating", "held"])
+    columns = ["user", "movie", "rating", "held"]
+    split = pd.DataFrame(exact(data_dir, SPLIT_SQL.format(usable=ON_SCALE)), columns=columns)
     with caplog.at_level(logging.INFO, queries.__name__):
         result = queries.predict_held_out_ratings(spark, data_dir)
     assert_rows(result.drop("prediction"), [row[:3] for row in split[split.held].itertuples(index=False)])
@@ -104,7 +107,8 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, data_dir, has_pat
     assert all(len(set(lists[user])) == len(lists[user]) == min(10, len(popular) - len(seen[user])) for user in seen)
 
     hits = sum(movie in lists[user] for user, movie in held_out.items())
-    baseline = sum(movie in [other for other in popular if other not in seen[user]][:10] for user, movie in held_out.items())
+    most_rated = {user: [movie for movie in popular if movie not in seen[user]][:10] for user in held_out}
+    baseline = sum(movie in most_rated[user] for user, movie in held_out.items())
     assert caplog.records[-1].args == {"held_out": len(held_out), "model_hits": hits, "baseline_hits": baseline}
     assert not has_patterns or hits > baseline
 
@@ -137,7 +141,9 @@ def test_later_ratings_do_not_move_the_probabilities(spark, small_dir):
     assert_rows(second, tuples(first), tolerance=1e-6)
 
 
-@pytest.mark.parametrize(("earlier", "probability"), [([], 1 / 2), ([(1, 1, 4.0, 5)], 2 / 3), ([(1, 1, 1.0, 5)], 1 / 3)])
+@pytest.mark.parametrize(
+    ("earlier", "probability"), [([], 1 / 2), ([(1, 1, 4.0, 5)], 2 / 3), ([(1, 1, 1.0, 5)], 1 / 3)]
+)
 def test_liked_ratings_without_both_outcomes_to_learn_from(spark, earlier, probability):
     rows = frame(spark, RATINGS, [*earlier, (2, 2, 3.0, 1_700_000_000)])
     assert_rows(ratings.predict_liked_ratings(rows, date(2023, 1, 1)), [(2, 2, 1_700_000_000, True, probability)])
@@ -208,7 +214,9 @@ def test_december_forecast_beats_repeating_november(spark, data_dir, has_pattern
 def test_december_itself_does_not_move_the_forecast(spark, small_dir):
     stored = read_ratings(spark, small_dir)
     before = stored.where(F.col("ts") < epoch_seconds(date(2022, 12, 1)))
-    first, second = (forecast.forecast_december_ratings(rows, 2022).drop("december_ratings") for rows in (stored, before))
+    first, second = (
+        forecast.forecast_december_ratings(rows, 2022).drop("december_ratings") for rows in (stored, before)
+    )
     assert_rows(second, tuples(first), tolerance=1e-6)
 
 
@@ -246,7 +254,8 @@ def test_planted_manipulators_outscore_all_honest_users(spark):
 
     def ordinary_votes(user: int, movies: list[int], pause: int = 5 * DAY_SECONDS) -> list[tuple]:
         start = rng.randrange(1, 900 * DAY_SECONDS)
-        return [(user, movie, rng.choice([2.0, 3.0, 4.0, 5.0]), start + turn * pause) for turn, movie in enumerate(movies)]
+        votes = [(movie, rng.choice([2.0, 3.0, 4.0, 5.0])) for movie in movies]
+        return [(user, *vote, start + turn * pause) for turn, vote in enumerate(votes)]
 
     rows = [vote for user in range(200) for vote in ordinary_votes(user, rng.sample(range(150), rng.randrange(1, 30)))]
     planted = {user: "campaign" for user in range(1000, 1030)} | {2000: "copied", 2001: "copied", 3000: "haste"}

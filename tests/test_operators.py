@@ -16,22 +16,28 @@ from cinetally.operators.ranking import sort_by_metric, top_k_per_group, with_ru
 from cinetally.operators.skew import HotKeys, balanced_join
 from cinetally.operators.timelines import SLOT_SECONDS, neighbours
 from cinetally.operators.unseen import best_unseen
+from cinetally.session import temporary_settings
 from cinetally.storage.scratch import materialize
-from tests.support import NO_BROADCAST, assert_rows, frame, settings, tuples
+from tests.support import NO_BROADCAST, assert_rows, frame, tuples
 
-MANY_TASKS = {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+MANY_TASKS = {
+    **NO_BROADCAST,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 @pytest.fixture(autouse=True)
 def as_on_a_cluster(spark):
-    with settings(spark, MANY_TASKS):
+    with temporary_settings(spark, MANY_TASKS):
         yield
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
     rows = spark.range(900).selectExpr("int(CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END) AS key", "id")
-    lookup = frame(spark, "key BIGINT, label STRING", [(1, "hot"), (1, "twice"), (4, "cold"), (None, "null"), (2, "unused")])
+    labels = [(1, "hot"), (1, "twice"), (4, "cold"), (None, "null"), (2, "unused")]
+    lookup = frame(spark, "key BIGINT, label STRING", labels)
     assert_rows(balanced_join(rows, lookup, "key", how), tuples(rows.join(lookup, "key", how)))
 
 
@@ -43,7 +49,8 @@ def test_even_exact_copies_are_spread_over_the_tasks(spark):
 
 @pytest.mark.parametrize("block_size", [3, 1000])
 def test_partner_lists_hold_each_pair_with_an_active_member_once(spark, block_size):
-    members = [(group, member, group == 0 or member % 3 == 0) for group in range(4) for member in range(40 // (group + 1))]
+    sizes = {0: 40, 1: 20, 2: 13, 3: 10}
+    members = [(team, member, team == 0 or member % 3 == 0) for team in sizes for member in range(sizes[team])]
     rows = frame(spark, "team INT, id INT, idle BOOLEAN", [*members, (9, 1, False)])
     lists = partner_lists(rows, "team", ["id"], passive="idle", block_size=block_size)
     expected = [(a[0], a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and not (a[2] and b[2])]
@@ -101,13 +108,15 @@ def test_a_long_top_k_per_group(spark):
 
 
 def test_rank_order(spark):
-    ordered = [(9, "z", float("nan")), (2, "a", 5.0), (3, "～", 5.0), (3, "\U0001f3ac", 5.0), (1, "a", -1.0), (0, "a", None)]
+    ordered = [(9, "z", float("nan")), (2, "a", 5.0), (3, "\uff5e", 5.0), (3, "\U0001f3ac", 5.0)]
+    ordered += [(1, "a", -1.0), (0, "a", None)]
     rows = frame(spark, "movie_id BIGINT, title STRING, mean DOUBLE", reversed(ordered))
     assert tuples(sort_by_metric(rows, "mean").drop("mean")) == [row[:2] for row in ordered]
 
 
 def test_neighbours_meet_across_slots(spark):
-    rows = spark.range(2000).selectExpr("id % 5 AS key", f"hash(id) % 300 * {SLOT_SECONDS // 3}L AS ts", "id % 2 AS value")
+    ts = f"hash(id) % 300 * {SLOT_SECONDS // 3}L AS ts"
+    rows = spark.range(2000).selectExpr("id % 5 AS key", ts, "id % 2 AS value")
     event = F.struct("ts", "value")
     earlier = F.lag(event).over(Window.partitionBy("key").orderBy("ts", "value"))
     plain = rows.distinct().select("key", earlier.alias("earlier"), event.alias("later")).where("earlier IS NOT NULL")
@@ -119,4 +128,6 @@ def test_unseen_positions_are_found_behind_a_very_long_history(spark):
     seen = seen.union(frame(spark, "user_id BIGINT, position BIGINT", [(2, 21), (2, 99), (3, 7)]))
     spans = [(1, 1, 20_000, 9998), (2, 20, 22, 1), (3, 7, 7, 1)]
     users = frame(spark, "user_id BIGINT, first_position BIGINT, last_position BIGINT, num_seen BIGINT", spans)
-    assert_rows(best_unseen(users, seen, 3), [(1, 5000, 1), (1, 10_000, 2), (1, 10_001, 3), (2, 20, 1), (2, 22, 2)])
+    best = best_unseen(spark.range(1, 20_001).toDF("position"), users, seen, 3, HotKeys(seen, ["user_id"]))
+    expected = [(1, 5000, 1), (1, 10_000, 2), (1, 10_001, 3), (2, 20, 1), (2, 22, 2)]
+    assert_rows(best.select("user_id", "position", "place"), expected)

@@ -12,11 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.functions.dates import FIRST_TS, LAST_TS, epoch_seconds, local_time, month_proxy, zone_names
+from cinetally.functions.dates import FIRST_TS, LAST_TS, epoch_seconds, local_date, month_proxy, zone_names
 from cinetally.operators.times import with_local_times, with_month
+from cinetally.session import temporary_settings
 from cinetally.sources.lines import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines
 from cinetally.sources.text import scan_text_lines
-from tests.support import assert_rows, frame, settings, tuples
+from tests.support import assert_rows, frame, tuples
 
 GOOD_RATINGS = {
     "1::2::3.5::4": (1, 2, 3.5, 4),
@@ -50,7 +51,7 @@ def lines_of(spark, lines):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_rating_lines(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = parse_rating_lines(lines_of(spark, [*GOOD_RATINGS, *BAD_RATINGS]))
         assert_rows(parsed.where("reason IS NULL").select(*RATING_COLUMNS), GOOD_RATINGS.values())
         assert_rows(parsed.where("reason IS NOT NULL").select("line", "reason"), BAD_RATINGS.items())
@@ -83,11 +84,12 @@ def read_by_hand(line: str) -> tuple | None:
 
 def test_randomly_damaged_lines_parse_as_by_hand(spark):
     rng = random.Random(0)
+    damage = ["", ":", "::", " ", "\t", "+", "-", ".", "e", "0", "NaN", "\x85"]
     lines = []
     for _ in range(5000):
         pieces = list("12::34::3.5::567")
         for _ in range(rng.randrange(4)):
-            pieces[rng.randrange(len(pieces))] = rng.choice(["", ":", "::", " ", "\t", "+", "-", ".", "e", "0", "NaN", "\x85"])
+            pieces[rng.randrange(len(pieces))] = rng.choice(damage)
         lines.append("".join(pieces))
     parsed = parse_rating_lines(lines_of(spark, lines)).where("reason IS NULL")
     assert_rows(parsed.select("line", "movie_id", "rating", "ts"), filter(None, map(read_by_hand, lines)))
@@ -99,7 +101,7 @@ def test_text_scan_keeps_empty_lines_and_takes_any_line_ending(spark, tmp_path):
 
 
 def test_only_known_times_have_a_month(spark):
-    months = {None: None, 0: None, -1: 12, 1: 1, FIRST_TS: 1, FIRST_TS - 1: None, LAST_TS: 12, LAST_TS + 1: None, -(2**63): None}
+    months = {-1: 12, 1: 1, FIRST_TS: 1, LAST_TS: 12} | dict.fromkeys([None, 0, FIRST_TS - 1, LAST_TS + 1, -(2**63)])
     assert_rows(with_month(frame(spark, "ts BIGINT", [(ts,) for ts in months])), months.items())
 
 
@@ -114,9 +116,8 @@ def test_local_times_through_a_year_with_daylight_saving(spark, zone):
 
 def test_month_proxy_keeps_the_month_in_every_zone(spark):
     times = spark.range(epoch_seconds(date(2020, 2, 26)), epoch_seconds(date(2020, 3, 4)), 1800).toDF("ts")
-    zoned = times.withColumn("proxy", month_proxy()).withColumn("zone", F.explode(F.lit(sorted(zone_names()))))
-    real, stand_in = (F.month(local_time(F.col("zone"), column)) for column in ("ts", "proxy"))
-    assert tuples(zoned.where(real != stand_in)) == []
+    months = F.array(*(F.month(local_date(zone)) for zone in sorted(zone_names())))
+    assert tuples(times.select(months)) == tuples(times.select(month_proxy().alias("ts")).select(months))
 
 
 def test_an_unknown_zone_is_refused(spark):

@@ -6,9 +6,10 @@ from cinetally.graph.network import RatingNetwork
 from cinetally.operators import queries as steps
 from cinetally.operators.aggregates import rated_pairs
 from cinetally.plans import queries, reports
+from cinetally.session import temporary_settings
 from cinetally.sources.lines import logged_ratings
 from cinetally.sources.tables import read_movies, read_rating_lines, read_ratings
-from tests.support import NO_BROADCAST, plan_of, settings
+from tests.support import NO_BROADCAST, plan_of
 
 
 def test_most_rated_reads_one_column_combines_early_and_sorts_nothing_large(spark, small_dir):
@@ -28,7 +29,7 @@ def test_a_line_is_split_once(spark, small_dir):
 
 def test_single_ratings_meet_the_catalogue_by_broadcast_only_while_it_is_small(spark, medium_dir):
     assert "BroadcastHashJoin" in plan_of(steps.join_movie_ratings(spark, medium_dir))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         plan = plan_of(steps.join_movie_ratings(spark, medium_dir))
     assert "Broadcast" not in plan and "_salt" in plan
 
@@ -39,7 +40,7 @@ def test_rankings_per_group_are_cut_before_their_shuffle(spark, small_dir):
 
 def test_a_pass_over_a_large_network_shuffles_values_but_not_edges(spark, small_dir):
     values = read_movies(spark, small_dir).select("movie_id", "title")
-    with settings(spark, NO_BROADCAST), RatingNetwork(rated_pairs(read_ratings(spark, small_dir))) as network:
+    with temporary_settings(spark, NO_BROADCAST), RatingNetwork(rated_pairs(read_ratings(spark, small_dir))) as network:
         # Spark learns the partitioning of a cache when the first pass fills it.
         network.from_movies(values).count()
         plan = plan_of(network.from_movies(values))

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from cinetally.session import temporary_settings
 from cinetally.storage import scratch
 from cinetally.storage.versioned import VersionedTable
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 SCHEMA = "id BIGINT, value STRING"
 
@@ -47,8 +48,8 @@ def test_upserts_and_removals_survive_being_folded_into_a_full_copy(spark, tmp_p
 
 def test_a_loop_keeps_one_state_in_the_configured_folder_and_touches_nothing_else(spark, tmp_path):
     (tmp_path / "foreign").write_text("keep")
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
             state = scratch.LoopState()
             rows = state.advance(spark.range(3))
             rows, totals = state.advance_measured(rows.selectExpr("id + 1 AS id"), "sum(id)", "count(*)")

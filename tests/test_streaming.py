@@ -48,7 +48,7 @@ def inbox(tmp_path) -> Path:
 
 
 @pytest.mark.parametrize("job_class", JOBS)
-def test_a_stop_between_a_write_and_the_checkpoint_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, inbox, job_class):
+def test_a_stop_before_the_checkpoint_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, inbox, job_class):
     def restarted() -> StreamJob:
         tables = [read_movies(spark, awkward_dir)] if job_class in CATALOGUE_STREAMS.values() else []
         return job_class(spark, str(tmp_path / "job"), *tables)

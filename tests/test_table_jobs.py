@@ -60,9 +60,10 @@ def test_current_ratings_take_only_newer_votes_and_survive_a_stop(spark, tmp_pat
     lines = delivered(spark, ["1::1::5::99", "1::2::3.5::100", "2::1::1::7", "2::1::NaN::8", "guest::1::1::7"])
     with stop_at_write(1), pytest.raises(Stopped):
         upserts.upsert_current_ratings(lines, path)
-    assert_rows(upserts.current_ratings_table(spark, path).read(), start)
+    assert_rows(upserts.current_ratings_table(spark, path).read(), [(*row, 0, "inserted") for row in start])
 
-    merged = [(1, 1, 3.0, 100, "unchanged"), (1, 2, 3.5, 100, "updated"), (1, 3, 3.0, 100, "unchanged"), (2, 1, 1.0, 7, "inserted")]
+    merged = [(1, 1, 3.0, 100, "unchanged"), (1, 3, 3.0, 100, "unchanged")]
+    merged += [(1, 2, 3.5, 100, "updated"), (2, 1, 1.0, 7, "inserted")]
     assert_rows(upserts.upsert_current_ratings(lines, path), merged)
     assert_rows(upserts.upsert_current_ratings(lines, path), [(*row[:4], "unchanged") for row in merged])
 
@@ -70,21 +71,25 @@ def test_current_ratings_take_only_newer_votes_and_survive_a_stop(spark, tmp_pat
 def test_catalogue_merge_is_repeatable_and_survives_a_stop(spark, tmp_path):
     path = str(tmp_path)
     start = [(1, "A", "Drama"), (2, None, "Drama"), (3, "C", None)]
-    upserts.create_catalogue(frame(spark, MOVIES, [*start, (1, None, "Action"), (1, "a", "Action"), (None, "X", "X")]), path)
-    lines = frame(spark, MOVIE_LINES, enumerate(["1::Old::Drama", "1::A::Drama", "2::::Drama", "4::D::Crime", "3::C::"]))
+    passed_over = [(1, None, "Action"), (1, "a", "Action"), (None, "X", "X")]
+    upserts.create_catalogue(frame(spark, MOVIES, start + passed_over), path)
+    entries = ["1::Old::Drama", "1::A::Drama", "2::::Drama", "4::D::Crime", "3::C::"]
+    lines = frame(spark, MOVIE_LINES, enumerate(entries))
     with stop_at_write(1), pytest.raises(Stopped):
         upserts.upsert_catalogue(lines, path)
-    assert_rows(upserts.catalogue_table(spark, path).read(), start)
+    assert_rows(upserts.catalogue_table(spark, path).read(), [(*row, 0, "inserted") for row in start])
 
-    merged = [(1, "A", "Drama", "unchanged"), (2, "", "Drama", "updated"), (3, "C", None, "kept"), (4, "D", "Crime", "inserted")]
+    merged = [(1, "A", "Drama", "unchanged"), (3, "C", None, "kept")]
+    merged += [(2, "", "Drama", "updated"), (4, "D", "Crime", "inserted")]
     assert_rows(upserts.upsert_catalogue(lines, path), merged)
-    assert_rows(upserts.upsert_catalogue(lines, path), [(*row[:3], "kept" if row[0] == 3 else "unchanged") for row in merged])
+    again = [(*row[:3], "kept" if row[0] == 3 else "unchanged") for row in merged]
+    assert_rows(upserts.upsert_catalogue(lines, path), again)
 
 
 def test_totals_count_each_delivery_once_whatever_the_order_and_stops(spark, tmp_path):
     stored = MovieTotals(spark, str(tmp_path))
     stored.create(frame(spark, RATINGS, [(1, 1, 2.0, JANUARY), (1, 1, None, 0)]))
-    lines = delivered(spark, [f"1::1::3::{JANUARY}"], ["unreadable"], [f"1::1::4::{JANUARY}"], [f"1::1::NaN::{JANUARY}"])
+    lines = delivered(spark, *([f"1::1::{rating}::{JANUARY}"] for rating in ("3", "unreadable", "4", "NaN")))
     stored.refresh(lines.where("line_id > 0"), through=date(2024, 1, 3))
     assert_rows(stored.covered_dates(), [(date(2024, 1, 2),), (date(2024, 1, 3),)])
     with stop_at_write(1), pytest.raises(Stopped):
