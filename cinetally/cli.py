@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.functions.dates import UTC, check_zone
@@ -57,8 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cinetally").setLevel(logging.INFO)
     try:
         result = args.run(start_session(args.master, dict(args.conf)), args)
-    except FileExistsError as error:
-        parser.exit(1, f"{error}\n")
+    except (FileExistsError, AnalysisException) as error:
+        parser.exit(1, f"cinetally: {error}\n")
     result.show(_PREVIEW_ROWS, truncate=80)
 
 

@@ -1,4 +1,4 @@
-"""The rating archive: plain Parquet, one ``period=YYYY-MM`` folder per UTC month and one for ``undated``."""
+"""The rating archive: plain Parquet in ``ratings/period=YYYY-MM`` for each UTC month, and in ``period=undated``."""
 
 from __future__ import annotations
 
@@ -14,20 +14,20 @@ from cinetally.storage.scratch import materialize
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """All archived ratings. ``from_log`` marks those that were appended after the first load."""
-    return spark.read.schema(f"{RATINGS}, from_log BOOLEAN, period STRING").parquet(path)
+    return spark.read.schema(f"{RATINGS}, from_log BOOLEAN, period STRING").parquet(_table(path))
 
 
 def create_archive(ratings: DataFrame, path: str) -> None:
     """Store the ratings, repeats and all, as a new archive; do nothing if there is one.
 
-    The folder appears only once it is whole, so a run that stopped can simply be started again.
+    The table appears only once it is whole, so a run that stopped can simply be started again.
     """
     spark = ratings.sparkSession
-    if files.exists(spark, path):
+    if files.exists(spark, _table(path)):
         return
-    with files.OwnFolder(spark, files.parent(spark, path), ".draft") as draft:
-        _store(_with_period(ratings).withColumn("from_log", F.lit(False)), f"{draft}/archive")
-        files.move(spark, f"{draft}/archive", path)
+    with files.OwnFolder(spark, path, ".draft") as draft:
+        _store(_with_period(ratings).withColumn("from_log", F.lit(False)), draft)
+        files.move(spark, _table(draft), _table(path))
 
 
 def append_new_ratings(rating_lines: DataFrame, path: str) -> None:
@@ -59,6 +59,10 @@ def period_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _table(path: str) -> str:
+    return f"{path}/ratings"
+
+
 def _with_period(ratings: DataFrame) -> DataFrame:
     period = F.coalesce(F.substring(utc_date().cast("string"), 1, 7), F.lit("undated"))
     return ratings.select(*RATING_COLUMNS, period.alias("period"))
@@ -66,4 +70,4 @@ def _with_period(ratings: DataFrame) -> DataFrame:
 
 def _store(rows: DataFrame, path: str) -> None:
     # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-    rows.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(path)
+    rows.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(_table(path))

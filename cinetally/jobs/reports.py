@@ -23,7 +23,6 @@ from cinetally.session import run_together
 from cinetally.sinks import text
 from cinetally.sources.lines import MOVIE_COLUMNS, parse_movie_lines, parse_rating_lines, sorted_out
 from cinetally.sources.text import MOVIES_FILE, RATINGS_FILE, scan_text_lines
-from cinetally.storage import files
 from cinetally.storage.scratch import materialize
 
 
@@ -134,8 +133,8 @@ def publish_reports(
     """
     check_zone(time_zone)
     for report in wanted:
-        if isinstance(report, TitleFolder) and files.exists(spark, report.path(output_dir)):
-            raise FileExistsError(f"{report.path(output_dir)} exists, and rankings are not overwritten")
+        if isinstance(report, TitleFolder):
+            text.check_free(spark, report.path(output_dir))
 
     log_lines, catalogue_lines = (scan_text_lines(spark, f"{input_dir}/{name}") for name in (RATINGS_FILE, MOVIES_FILE))
     log = parse_rating_lines(log_lines, complete=all(report.needs_times for report in wanted))

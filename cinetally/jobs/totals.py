@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import utc_date
 from cinetally.functions.ratings import has_movie, is_finite
 from cinetally.operators.aggregates import sums
+from cinetally.operators.skew import balanced_join
 from cinetally.sources.lines import logged_ratings
+from cinetally.storage.scratch import materialize_measured
 from cinetally.storage.versioned import VersionedTable
 
 UNDATED_MONTH = 0
@@ -43,17 +45,18 @@ class MovieTotals:
 
     def refresh(self, rating_lines: DataFrame, through: date = date.max) -> None:
         """Add the deliveries up to a date that are not covered yet, late ones for earlier dates included."""
-        delivered = rating_lines.select("file_date").where(F.col("file_date") <= through)
-        # One value per day, so the calendar bounds the list. As a filter it lets the scan skip old deliveries.
-        pending = [f"DATE '{row.file_date}'" for row in delivered.distinct().subtract(self.covered_dates()).collect()]
-        if not pending:
+        delivered = rating_lines.select("file_date").where(F.col("file_date") <= through).distinct()
+        pending, (first, last) = materialize_measured(
+            delivered.subtract(self.covered_dates()), "string(min(file_date))", "string(max(file_date))"
+        )
+        if first is None:
             return
-        dates = ", ".join(pending)
-        new_lines = rating_lines.where(f"file_date IN ({dates})")
-        added = _contributions(logged_ratings(new_lines, ["movie_id", "rating", "ts"]))
-        newly_covered = rating_lines.sparkSession.sql(f"SELECT explode(array({dates})) AS file_date")
-        covered = self.covered_dates().union(newly_covered).coalesce(1)
-        self._table.replace(_add_up(self.totals().union(added)).unionByName(covered, allowMissingColumns=True))
+        # The range reaches the scan, which can then skip the files of old deliveries.
+        recent = rating_lines.where(F.col("file_date").between(first, last))
+        ratings = logged_ratings(balanced_join(recent, pending, "file_date", "left_semi"), ["movie_id", "rating", "ts"])
+        totals = _add_up(self.totals().union(_contributions(ratings)))
+        covered = self.covered_dates().union(pending).hint("rebalance")
+        self._table.replace(totals.unionByName(covered, allowMissingColumns=True))
 
 
 def _contributions(ratings: DataFrame) -> DataFrame:

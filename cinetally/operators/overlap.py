@@ -22,7 +22,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.pairs import BLOCK_SIZE, partner_lists
+from cinetally.operators.pairs import BLOCK_SIZE, partner_lists, unfold
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.sizes import task_count
 from cinetally.operators.skew import balanced_join
@@ -82,17 +82,17 @@ def audience_overlaps(
         largest=longest,
         block_size=block_size,
     )
-    if min_similarity:
-        comparable = F.expr(f"filter(partners, b -> a.audience / b.audience >= {min_similarity}D)")
-        lists = lists.withColumn("partners", comparable)
+    met = _gathered(lists, values, raters_per_lane).where(f"a.audience / b.audience >= {min_similarity}D")
 
-    tallies = _count_partners(lists, values, figures, min_common, raters_per_lane)
+    def qualifies(common: str) -> str:
+        return f"{common} >= {min_common} AND {_similarity(common)} >= {min_similarity}D"
+
+    tallies = _tallied(met, figures, qualifies("least(common + may_gain, audience_a)"), raters_per_lane)
     if held is not None:
         tallies = materialize(tallies)
         gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*_PAIR, *_terms(figures))
         tallies = tallies.drop("may_gain").unionByName(gains).groupBy(*_PAIR).agg(*_merged(figures))
-    scored = tallies.selectExpr(*_PAIR, *figures, "common / (audience_a + audience_b - common) AS similarity")
-    return scored.where(f"common >= {min_common} AND similarity >= {min_similarity}D")
+    return tallies.where(qualifies("common")).selectExpr(*_PAIR, *figures, f"{_similarity('common')} AS similarity")
 
 
 def both_directions(overlaps: DataFrame) -> DataFrame:
@@ -104,29 +104,39 @@ def both_directions(overlaps: DataFrame) -> DataFrame:
     )
 
 
-def _count_partners(lists: DataFrame, values: list[str], figures: Figures, min_common: int, per_lane: int) -> DataFrame:
-    """The figures of the pairs that qualify, or that may once up to ``may_gain`` held-back users are added."""
-    fields = ["movie_id", "audience", *values]
-    gathered = lists.selectExpr(
+def _gathered(lists: DataFrame, values: list[str], per_lane: int) -> DataFrame:
+    """Send the lists to their movie, or to one ``lane`` of a much rated movie, and only there unfold them."""
+    needed = ", ".join(f"partners.{name} AS {name}" for name in ["movie_id", "audience", *values])
+    addressed = lists.selectExpr(
         "a",
+        "a.movie_id AS movie_a",
         f"pmod(xxhash64(user_id), ceil(a.audience / {per_lane})) AS lane",
-        *(f"partners.{field} AS {field}s" for field in fields),
-    ).selectExpr("*", "a.movie_id AS movie_a")
-    met = (
-        gathered.repartition(task_count(lists), "movie_a", "lane")
-        .selectExpr("*", "posexplode_outer(movie_ids) AS (index, movie_b)")
-        .where("movie_b IS NOT NULL")
-        .selectExpr("*", f"struct({', '.join(f'{field}s[index] AS {field}' for field in fields)}) AS b")
-        .selectExpr("*", "a.audience AS audience_a", "b.audience AS audience_b", "a.num_held AS may_gain")
-        .selectExpr(*_PAIR, "may_gain", "lane", *_terms(figures))
+        f"struct({needed}) AS partners",
+    )
+    return unfold(addressed.repartition(task_count(lists), "movie_a", "lane"))
+
+
+def _tallied(met: DataFrame, figures: Figures, may_qualify: str, per_lane: int) -> DataFrame:
+    """The figures of the pairs that qualify, or that may once up to ``may_gain`` held-back users are added."""
+    terms = met.selectExpr(
+        "movie_a",
+        "lane",
+        "b.movie_id AS movie_b",
+        "a.audience AS audience_a",
+        "b.audience AS audience_b",
+        "a.num_held AS may_gain",
+        *_terms(figures),
     )
-    may_qualify = f"common + may_gain >= {min_common}"
-    in_lanes = met.groupBy(*_PAIR, "may_gain", "lane").agg(*_merged(figures))
+    in_lanes = terms.groupBy(*_PAIR, "may_gain", "lane").agg(*_merged(figures))
     # A movie with one lane has its final counts here. Those with several must first add theirs up.
-    contenders = in_lanes.where(f"{may_qualify} OR audience_a > {per_lane}")
+    contenders = in_lanes.where(f"({may_qualify}) OR audience_a > {per_lane}")
     return contenders.groupBy(*_PAIR, "may_gain").agg(*_merged(figures)).where(may_qualify)
 
 
+def _similarity(common: str) -> str:
+    return f"{common} / (audience_a + audience_b - {common})"
+
+
 def _terms(figures: Figures) -> list[str]:
     return [f"{term} AS {name}" for name, (_, term) in figures.items()]
 

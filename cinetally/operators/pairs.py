@@ -23,41 +23,56 @@ def partner_lists(
     largest: int | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Rows of a member ``a`` and an array of ``partners``: members of its group that sort after it.
+    """Rows of a member ``a`` and its ``partners``: members of its group that sort after it.
 
-    Members are structs of the ``member`` columns, unique in their group. Those flagged in the
-    ``passive`` column are not partners of each other, and cost nothing in a group without others.
+    A member is a struct of the ``member`` columns, unique in its group; ``partners`` has an array for
+    each of these columns. Members flagged in the ``passive`` column are not partners of each other,
+    and cost nothing in a group without others.
 
     A large group is hashed into blocks of about ``block_size`` members, and each two blocks make a
     tile that lists its own partners. Tiles are spread over the cluster, so no task holds a large
     group or does all of its work. Knowing the size of the ``largest`` group can save counting them.
     """
     marked = rows.selectExpr(group, f"struct({', '.join(member)}) AS member", f"{passive or 'false'} AS is_passive")
-    if passive or largest is None or largest > block_size:
-        placed = _in_tiles(marked, group, block_size)
-    else:
-        placed = marked.selectExpr(group, "member", "0 AS block", "0 AS low", "0 AS high")
-    tile = [group, "low", "high"]
     # A set number of partitions, because tiles are small on the wire and large once unfolded.
-    tiles = (
-        placed.repartition(task_count(rows), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.expr("sort_array(collect_list(IF(block = low, member, NULL)), false) AS lows"),
-            F.expr("collect_list(IF(block > low, member, NULL)) AS highs"),
+    tasks = task_count(rows)
+    if not passive and largest is not None and largest <= block_size:
+        whole = F.expr("sort_array(collect_list(member), false) AS lows")
+        tiles = marked.repartition(tasks, group).groupBy(group).agg(whole)
+        tiles = tiles.selectExpr("*", "0 AS low", "0 AS high", "slice(lows, 1, 0) AS highs")
+    else:
+        tiles = (
+            _in_tiles(marked, group, block_size)
+            .repartition(tasks, group, "low", "high")
+            .groupBy(group, "low", "high")
+            .agg(
+                F.expr("sort_array(collect_list(IF(block = low, member, NULL)), false) AS lows"),
+                F.expr("collect_list(IF(block > low, member, NULL)) AS highs"),
+            )
         )
+    # Within a block the partners are a slice of a plain array, which is far cheaper than picking structs.
+    partners = (f"IF(low = high, slice(all_{name}, 1, index), across.{name}) AS {name}" for name in member)
+    return (
+        tiles.selectExpr("*", *(f"lows.{name} AS all_{name}" for name in member))
+        .selectExpr("*", "posexplode(concat(lows, highs)) AS (index, a)")
+        .selectExpr("*", "IF(low = high, NULL, filter(IF(index < size(lows), highs, lows), b -> b > a)) AS across")
+        .selectExpr(group, "a", f"struct({', '.join(partners)}) AS partners")
     )
-    partners = "IF(low = high, slice(lows, 1, index), filter(IF(index < size(lows), highs, lows), b -> b > a))"
-    members = tiles.selectExpr("*", "posexplode(concat(lows, highs)) AS (index, a)")
-    return members.selectExpr(group, "a", f"{partners} AS partners")
 
 
 def tiled_pairs(
     rows: DataFrame, group: str, member: Sequence[str], *, largest: int | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """``partner_lists`` as rows of ``a`` < ``b``, for results that consist of these very pairs."""
-    lists = partner_lists(rows, group, member, largest=largest, block_size=block_size)
-    return lists.selectExpr("a", "explode(partners) AS b")
+    return unfold(partner_lists(rows, group, member, largest=largest, block_size=block_size)).select("a", "b")
+
+
+def unfold(lists: DataFrame) -> DataFrame:
+    """One row per partner, as the struct ``b``."""
+    fields = lists.schema["partners"].dataType.names
+    partner = ", ".join(f"partners.{name}[index] AS {name}" for name in fields)
+    indexed = lists.selectExpr("*", f"posexplode(partners.{fields[0]}) AS (index, first_field)")
+    return indexed.selectExpr("*", f"struct({partner}) AS b").drop("partners", "index", "first_field")
 
 
 def _in_tiles(marked: DataFrame, group: str, block_size: int) -> DataFrame:

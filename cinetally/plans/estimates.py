@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.dates import is_dated, utc_date
 from cinetally.functions.ratings import has_ids, has_movie, is_liked
+from cinetally.operators.aggregates import sums
 from cinetally.operators.genres import genre_sets
 from cinetally.operators.pairs import tiled_pairs
 from cinetally.operators.skew import balanced_join
@@ -21,6 +22,8 @@ from cinetally.storage.scratch import materialize
 PRECISION = 13
 ALL_YEARS = 0
 
+_MERGE_LANES = 256
+
 
 def _likes_by_genre(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     likes = ratings.where(has_ids() & is_liked()).select("user_id", "movie_id", *columns)
@@ -82,11 +85,15 @@ def approx_most_rated_movies(ratings: DataFrame, min_share: float = 0.005, error
     cut_off = min_share - error_share
     # The sketch errs by less than 3.5 / (items tracked) of the rows it has seen.
     tracked = math.ceil(3.5 / error_share)
-    leaders = F.expr(f"approx_top_k(movie_id, {math.ceil(1 / (cut_off - error_share))}, {tracked})")
+    # Merging in two steps keeps the sketches of all tasks from meeting in the one task of their year.
     years = (
         ratings.where(has_movie() & is_dated())
-        .groupBy(F.year(utc_date()).alias("year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_ratings"))
+        .select("movie_id", F.year(utc_date()).alias("year"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .groupBy("year", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {tracked}) AS sketch"), F.count("*").alias("year_ratings"))
+        .groupBy("year")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), *sums("year_ratings"))
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (cut_off - error_share))})"))
     )
     listed = years.selectExpr("year", "inline(leaders) AS (movie_id, approx_ratings)", "year_ratings")
     return listed.where(F.col("approx_ratings") >= cut_off * F.col("year_ratings"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.ratings import LIKED_FROM
 from cinetally.operators.aggregates import liked_pairs, rated_pairs, user_scores
 from cinetally.operators.histories import MIN_MOVIES, MIN_SIMILARITY, Histories
 from cinetally.operators.overlap import audience_overlaps, both_directions
@@ -38,7 +39,9 @@ def movie_pair_correlations(ratings: DataFrame, min_common: int = 10) -> DataFra
     pearson = """try_divide(
         common * product - sum_a * sum_b,
         sqrt(common * squares_a - sum_a * sum_a) * sqrt(common * squares_b - sum_b * sum_b))"""
-    return audience_overlaps(materialize(user_scores(ratings)), min_common, figures=figures).selectExpr(
+    # A shift changes no correlation, and sums of small numbers lose fewer digits.
+    centred = user_scores(ratings).withColumn("score", F.col("score") - LIKED_FROM)
+    return audience_overlaps(materialize(centred), min_common, figures=figures).selectExpr(
         "least(movie_a, movie_b) AS movie_a",
         "greatest(movie_a, movie_b) AS movie_b",
         "common AS common_raters",

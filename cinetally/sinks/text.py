@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.storage import files
@@ -20,13 +20,24 @@ def format_report_lines(rows: DataFrame, template: str, columns: Sequence[str])
     return rows.select(F.format_string(template, *columns).alias("line"))
 
 
+def check_free(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if a folder of titles cannot be written to the path."""
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} exists, and a folder of titles is never overwritten")
+
+
 def write_titles(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Write one title per line into a new folder; fail if the path is taken.
 
+    The folder appears only once it is whole, so a failed write does not stand in the way of the next.
     With an ``order``, the part files follow it when read by name. A null title is an empty line.
     """
+    spark = rows.sparkSession
+    check_free(spark, path)
     ordered = rows.orderBy(*order) if order else rows
-    ordered.select("title").write.mode("errorifexists").text(path)
+    with files.OwnFolder(spark, files.parent(spark, path), ".draft") as draft:
+        ordered.select("title").write.text(f"{draft}/titles")
+        files.move(spark, f"{draft}/titles", path)
 
 
 def write_count_report(count: DataFrame, path: str, template: str = COMEDY_SENTENCE) -> None:

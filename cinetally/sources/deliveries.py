@@ -17,7 +17,8 @@ def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
     A file or subfolder must be whole when it appears, so write it elsewhere and move it in.
     """
-    return spark.readStream.schema(RATING_LINES).option("recursiveFileLookup", "true").parquet(inbox)
+    # By default Spark silently skips a file that was written a week before the newest one it has seen.
+    return spark.readStream.schema(RATING_LINES).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
 def delivery_cutoffs(rating_lines: DataFrame, parts: int) -> list[date]:

@@ -13,6 +13,7 @@ from cinetally.functions.dates import DECEMBER, UTC, is_dated, utc_date
 from cinetally.operators.aggregates import count_by_movie, finite_totals, mean_rating
 from cinetally.operators.filters import filter_month
 from cinetally.operators.genres import ids_in_genre
+from cinetally.operators.joins import join_movie_stats
 from cinetally.operators.ranking import top_k_with_place, top_movies_per_group
 from cinetally.operators.times import with_month
 from cinetally.plans.reports import ROMANCE
@@ -25,31 +26,26 @@ def _latest_counts(ranked: DataFrame, changed: DataFrame, *keys: str) -> DataFra
 
 
 class MostRatedMovies(StreamJob):
-    """The ``k`` most rated ids with their titles. An unlisted id holds its place but is not shown."""
+    """The ``k`` most rated ids as ``leaders``, and as ``chart`` those of them that are listed, with titles."""
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame, k: int = 25):
         super().__init__(spark, folder)
         self.movies = movies
         self.k = k
-        self.leaders = self.table(
-            "leaders", "place INT, movie_id BIGINT, title STRING, num_ratings BIGINT, listed BOOLEAN"
-        )
+        self.leaders = self.table("leaders", "place INT, movie_id BIGINT, num_ratings BIGINT")
+        self.chart = self.table("chart", "place INT, movie_id BIGINT, title STRING, num_ratings BIGINT")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return count_by_movie(logged_ratings(lines, ["movie_id"]))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         counts = _latest_counts(self.leaders.read(before=batch), rows, "movie_id")
-        leaders = top_k_with_place(counts, "num_ratings", self.k)
-        titles = (
-            self.movies.join(leaders, "movie_id", "left_semi")
-            .groupBy("movie_id")
-            .agg(F.min("title").alias("title"), F.lit(True).alias("listed"))
-        )
-        self.leaders.replace(leaders.join(titles, "movie_id", "left").fillna({"listed": False}), batch)
+        self.leaders.replace(top_k_with_place(counts, "num_ratings", self.k), batch)
+        entries = join_movie_stats(self.leaders.read(), self.movies)
+        self.chart.replace(entries.groupBy(self.leaders.columns).agg(F.min("title").alias("title")), batch)
 
     def result(self) -> DataFrame:
-        return self.leaders.read().where("listed").drop("listed")
+        return self.chart.read()
 
 
 class TopRatedInGenreMonth(StreamJob):

@@ -66,15 +66,15 @@ class StreamJob(ABC):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, archived_lines: DataFrame, batches: int = 3) -> DataFrame:
-        """Stream an archived log through a new job in delivery order, and return the result."""
+        """Stream an archived log through a new job in delivery order, and return the result.
+
+        As under a scheduler, the job stops after each delivery and resumes from its checkpoint for the next.
+        """
+        partitions = task_count(archived_lines)
         with scratch.new_folder(self.spark, "inbox") as inbox:
             lines = stream_deliveries(self.spark, inbox)
-            query = self.start(lines, every="0 seconds", partitions=task_count(archived_lines))
-            try:
-                for _ in redeliver(archived_lines, inbox, batches):
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+            for _ in redeliver(archived_lines, inbox, batches):
+                self.start(lines, partitions=partitions).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:

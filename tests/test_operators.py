@@ -55,7 +55,7 @@ def test_partner_lists_hold_each_pair_with_an_active_member_once(spark, block_si
     lists = partner_lists(rows, "team", ["id"], passive="idle", block_size=block_size)
     expected = [(a[0], a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and not (a[2] and b[2])]
     assert_rows(lists.selectExpr("team", "a.id", "explode(partners.id)"), expected)
-    assert lists.agg(F.max(F.size("partners"))).first()[0] <= 3 * block_size
+    assert lists.agg(F.max(F.size("partners.id"))).first()[0] <= 3 * block_size
 
 
 @pytest.mark.parametrize(("min_common", "min_similarity"), [(1, 0.0), (3, 0.0), (5, 0.3)])

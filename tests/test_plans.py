@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from cinetally.graph.network import RatingNetwork
 from cinetally.operators import queries as steps
 from cinetally.operators.aggregates import rated_pairs
@@ -38,6 +40,12 @@ def test_rankings_per_group_are_cut_before_their_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(queries.top_rated_per_genre_month(spark, small_dir))
 
 
+def test_pairs_of_movies_are_counted_and_pruned_before_any_is_shuffled(spark, small_dir):
+    stages = plan_of(queries.also_liked_movies(spark, small_dir)).split("Exchange hashpartitioning")
+    (unfolding,) = (stage for stage in stages if "first_field" in stage)
+    assert re.search(r"Filter .*common.*>= 3", unfolding)
+
+
 def test_a_pass_over_a_large_network_shuffles_values_but_not_edges(spark, small_dir):
     values = read_movies(spark, small_dir).select("movie_id", "title")
     with temporary_settings(spark, NO_BROADCAST), RatingNetwork(rated_pairs(read_ratings(spark, small_dir))) as network:

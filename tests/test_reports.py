@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 
 from cinetally.cli import main
 from cinetally.jobs import ingest
@@ -133,8 +132,15 @@ def test_other_genres_months_and_thresholds(loaded):
 def test_no_sink_replaces_a_folder(spark, tmp_path):
     (tmp_path / "taken").mkdir()
     (tmp_path / "taken" / "keep").write_text("mine")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         text.write_titles(frame(spark, "title STRING", [("Alpha",)]), str(tmp_path / "taken"))
     with pytest.raises(Py4JJavaError):
         text.write_count_report(frame(spark, "num_movies BIGINT", [(1,)]), str(tmp_path / "taken"))
     assert [path.name for path in tmp_path.rglob("*")] == ["taken", "keep"]
+
+
+def test_a_failed_write_leaves_no_folder_of_titles(spark, tmp_path):
+    failing = spark.range(2).selectExpr("IF(id = 0, 'Alpha', raise_error('lost')) AS title")
+    with pytest.raises(Exception, match="lost"):
+        text.write_titles(failing, str(tmp_path / "titles"))
+    assert not (tmp_path / "titles").exists()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -68,6 +69,16 @@ def test_a_stop_before_the_checkpoint_loses_and_doubles_nothing(spark, awkward_d
         assert_rows(job.total.read(), [(job.result().count(),)])
 
 
+def test_a_file_that_was_written_long_before_it_is_delivered_counts(spark, tmp_path, inbox):
+    job = intake.IngestRatings(spark, str(tmp_path / "job"))
+    deliver(inbox, "1::7::4::100")
+    catch_up(job, inbox)
+    deliver(inbox, "2::7::4::100")
+    os.utime(inbox / "1.parquet", (1, 1))
+    catch_up(job, inbox)
+    assert_rows(job.result().select("user_id"), [(1,), (2,)])
+
+
 def test_a_replaced_vote_leaves_no_trace(spark, tmp_path, inbox):
     job = raters.CurrentMovieMeans(spark, str(tmp_path / "job"))
     for lines, expected in [

@@ -32,23 +32,23 @@ def test_quarantine_accounts_for_every_line(spark, tmp_path):
 
 
 def test_archive_takes_each_new_rating_once_even_after_a_half_finished_run(spark, tmp_path):
-    path = tmp_path / "archive"
+    path, table = str(tmp_path), tmp_path / "ratings"
     stored = frame(spark, RATINGS, [(1, 1, 4.0, JANUARY)] * 2 + [(None, 1, math.nan, FEBRUARY), (1, None, None, None)])
     resent = [f"1::1::4::{JANUARY}", f"guest::1::NaN::{FEBRUARY}"]
     lines = delivered(spark, resent, [f"2::1::4::{MARCH}", f"2::01::4.0::{MARCH}", "2::1::4::0"])
     expected = [("1970-01", 2, 0, 2), ("1970-02", 1, 0, 1), ("1970-03", 0, 1, 1), ("undated", 1, 1, 2)]
 
     def run() -> dict:
-        archive.create_archive(stored, str(path))
-        before = {file: file.stat().st_mtime_ns for file in path.glob("period=1970-0[12]/*")}
-        archive.append_new_ratings(lines, str(path))
-        assert {file: file.stat().st_mtime_ns for file in path.glob("period=1970-0[12]/*")} == before
-        assert_rows(archive.period_counts(spark, str(path)), expected)
+        archive.create_archive(stored, path)
+        before = {file: file.stat().st_mtime_ns for file in table.glob("period=1970-0[12]/*")}
+        archive.append_new_ratings(lines, path)
+        assert {file: file.stat().st_mtime_ns for file in table.glob("period=1970-0[12]/*")} == before
+        assert_rows(archive.period_counts(spark, path), expected)
         return before
 
     assert run() == run()
     # As if the run had stopped before March was committed.
-    (march_file,) = path.glob("period=1970-03/*.parquet")
+    (march_file,) = table.glob("period=1970-03/*.parquet")
     march_file.unlink()
     run()
 
