@@ -77,6 +77,7 @@ def _discriminants(scored: DataFrame, folds: int) -> list[Column]:
         .groupBy("model", "has_genre")
         .agg(F.count("*").alias("size"), F.avg("signal").alias("centre"), F.var_pop("signal").alias("variance"))
     )
+    # At most three rows per fold.
     classes = {(row.model, row.has_genre): row for row in moments.collect()}
     return [
         _log_odds(classes.get((model, True)), classes.get((model, False)), F.col("signals")[model])

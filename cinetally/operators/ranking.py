@@ -30,7 +30,7 @@ def top_k(rows: DataFrame, metric: str, k: int) -> DataFrame:
 
 def top_k_with_place(rows: DataFrame, metric: str, k: int) -> DataFrame:
     """``top_k`` with a leading ``place`` column that counts from 1."""
-    # Each row needs only a running count of the k rows, which already sit in one task.
+    # The window sees only the k rows that are left, which sit in one task already.
     place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*rank_order(rows, metric)))
     return top_k(rows, metric, k).coalesce(1).select(place.alias("place"), "*")
 
@@ -72,6 +72,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
     # Stored, because the sampled range bounds must be the same for the subtotals and the rows.
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     per_range = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    # One row per task is collected.
     subtotals = {row["_range"]: row for row in per_range.collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

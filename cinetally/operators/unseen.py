@@ -31,6 +31,7 @@ def best_unseen(ranking: DataFrame, users: DataFrame, seen: DataFrame, k: int, h
     visits = seen.selectExpr("*", "position AS until", "true AS is_seen")
     marks = hot_users.partition(visits.unionByName(stretches, allowMissingColumns=True))
     if "boosts" in seen.columns:
+        # A seen position comes first among its entries, followed by those that it boosts.
         entries = marks.selectExpr(
             "*", "posexplode(concat(sequence(position, until), coalesce(boosts.position, array()))) AS (index, entry)"
         ).selectExpr("user_id", "entry", "is_seen AND index = 0", "coalesce(get(boosts, index - 1).score, 0)")

@@ -68,11 +68,12 @@ def requested_top_rated(ratings: DataFrame, movies: DataFrame, requests: DataFra
         .agg(*sums("num_ratings", "rating_sum"))
         .select("movie_id", "time_zone", "month", "num_ratings", mean_rating())
     )
-    entrants = means.join(_entries_by_term(movies, valid).drop("num_entries"), "movie_id")
+    matching = means.join(_entries_by_term(movies, valid).drop("num_entries"), "movie_id")
+    entrants = balanced_join(matching, questions, question, costly=True)
     longest = max((row.longest for row in calendars), default=1)
     # One very long request must not lift the cut from all the others.
     length = longest if longest <= early_cut_limit(ratings) else F.col("longest")
-    ranked = top_movies_per_group(balanced_join(entrants, questions, question), question, "avg_rating", length)
+    ranked = top_movies_per_group(entrants, question, "avg_rating", length)
     answers = balanced_join(asked, ranked, question).where("place <= top_k")
     return answers.select("request_id", "place", "movie_id", "num_ratings", "avg_rating")
 

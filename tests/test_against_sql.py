@@ -3,30 +3,45 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cinetally.crosscheck import duckdb_sql
-from cinetally.registry import named_queries
+from cinetally.registry import Query, named_queries
 from cinetally.session import temporary_settings
 from tests.support import NO_BROADCAST, assert_matches_sql, plan_of
 
 EXACT = {name: query for name, query in named_queries().items() if duckdb_sql(query)}
 
-pytestmark = pytest.mark.parametrize("query", EXACT.values(), ids=EXACT)
+# The settings for each data folder. Without broadcasts, small tables take the paths of large ones.
+SCENARIOS = {"small_dir": {"spark.sql.ansi.enabled": "false"}, "awkward_dir": NO_BROADCAST, "empty_dir": {}}
 
 
-def test_on_sample_tables_without_ansi_mode(spark, small_dir, query):
-    with temporary_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert_matches_sql(query(spark, small_dir), duckdb_sql(query), small_dir)
+def compare(spark: SparkSession, query: Query, data_dir: str, settings: dict[str, str]) -> None:
+    with temporary_settings(spark, settings):
+        result = query(spark, data_dir)
+        plan = plan_of(result)
+        assert not re.search("Cartesian|NestedLoop|Python", plan)
+        assert settings != NO_BROADCAST or "Broadcast" not in plan
+        assert_matches_sql(result, duckdb_sql(query), data_dir)
 
 
-def test_on_awkward_rows_as_if_too_large_to_broadcast(spark, awkward_dir, query):
-    with temporary_settings(spark, NO_BROADCAST):
-        result = query(spark, awkward_dir)
-        assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(result))
-        assert_matches_sql(result, duckdb_sql(query), awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, started side by side in sessions of their own: on small data one keeps one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
 
+    def start(folder: str, name: str):
+        return pool.submit(compare, spark.newSession(), EXACT[name], request.getfixturevalue(folder), SCENARIOS[folder])
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), duckdb_sql(query), empty_dir)
+    yield {(case["folder"], case["name"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("folder", SCENARIOS)
+def test_query_matches_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.operators.histories import MISS_CHANCE, band_layout
 from cinetally.plans import estimates, queries, similarity
 from cinetally.session import temporary_settings
 from cinetally.sources.tables import MOVIES, RATINGS
@@ -133,6 +134,13 @@ def test_copied_accounts(spark, data_dir):
     assert len(missing) <= math.ceil(len(truth) / 10) and all(pair[3] < 1 for pair in missing)
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.7, 1.0])
+def test_bands_widen_with_the_users_and_keep_their_recall(min_similarity):
+    layouts = [band_layout(users, min_similarity) for users in (0, 10**6, 10**10)]
+    assert [width for _, width in layouts] == [4, 6, 9]
+    assert all(bands >= 1 and (1 - min_similarity**width) ** bands <= MISS_CHANCE for bands, width in layouts)
+
+
 def test_copied_accounts_in_a_farm_and_right_at_the_threshold(spark):
     rng = random.Random(5)
     histories = {user: set(range(25)) for user in range(300)} | {300: set(range(24)), 301: set(range(19))}

@@ -18,7 +18,7 @@ from cinetally.models import forecast, genres, queries, ratings, recommend, segm
 from cinetally.registry import named_queries
 from cinetally.session import temporary_settings
 from cinetally.sources.tables import MOVIES, RATINGS, read_movies, read_ratings
-from tests.support import NO_BROADCAST, assert_rows, exact, frame, tuples
+from tests.support import NO_BROADCAST, assert_rows, exact, frame, tuples, write_data_folder
 
 MODELS = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
 
@@ -121,6 +121,14 @@ def test_recommendations_follow_rules_then_popularity_until_movies_run_out(spark
     assert_rows(lists.where("user_id >= 200"), expected)
 
 
+def test_summaries_of_a_case_that_can_be_checked_by_hand(spark, tmp_path):
+    """Ten users rate five movies alike; the last of them is held out, and known only from an eleventh user."""
+    rows = [(user, movie, 4.0 if movie == 5 else 3.0, movie) for user in range(10) for movie in range(1, 6)]
+    data_dir = write_data_folder(tmp_path, ratings=[*rows, (99, 5, 3.0, 1), (None, 5, 5.0, 1), (1, 6, 5.0, 0)])
+    assert_rows(queries.rating_prediction_errors(spark, data_dir), [(10, 1.0, 1.0)])
+    assert_rows(queries.recommendation_hits(spark, data_dir), [(10, 10, 10)])
+
+
 def test_liked_ratings_are_ranked_and_calibrated(spark, data_dir, has_patterns):
     used = f"FROM dated WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {ON_SCALE}"
     result = queries.predict_liked_ratings(spark, data_dir)

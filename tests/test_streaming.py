@@ -125,5 +125,6 @@ def test_repeats_are_still_known_in_a_later_run_from_the_command_line(spark, tmp
     for lines in (["guest::7::NaN::0", "1::7::-0::5"], ["::007::NaN::0::again", "1::7::0.0::5", "1::7::0::6"]):
         deliver(inbox, *lines)
         main(["stream", "dedup", str(inbox), str(tmp_path / "job")])
+    assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog")), "the state is not in RocksDB"
     stored = intake.DedupRatings(spark, str(tmp_path / "job")).result()
     assert_rows(stored, [(None, 7, float("nan"), 0), (1, 7, 0.0, 5), (1, 7, 0.0, 6)])
