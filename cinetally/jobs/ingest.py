@@ -6,20 +6,31 @@ place of those of an earlier load, and returns the accepted rows as read back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import UTC
 from cinetally.operators.times import with_month
-from cinetally.sources.lines import parse_movie_lines, parse_rating_lines, rejected, sorted_out
+from cinetally.sources.lines import (
+    VERDICT_COLUMNS,
+    parse_movie_lines,
+    parse_rating_lines,
+    rejected,
+    sorted_out,
+    with_verdict,
+)
 from cinetally.sources.tables import MOVIES
 from cinetally.sources.text import scan_text_lines
 from cinetally.storage.versioned import VersionedTable
 
 
 def rejected_lines_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The text lines that the latest run into an output folder could not use."""
-    return VersionedTable(spark, f"{output_dir}/rejected", "input_name STRING, line STRING, reason STRING")
+    """The text lines that the latest run into an output folder could not use, and how often each occurred."""
+    schema = "input_name STRING, line STRING, reason STRING, copies BIGINT"
+    return VersionedTable(spark, f"{output_dir}/rejected", schema)
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -34,8 +45,19 @@ def line_counts_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/line_counts", schema)
 
 
-def from_input(input_name: str, lines: DataFrame) -> DataFrame:
-    """The lines with the name of their input in front."""
+def count_copies(bad_lines: DataFrame) -> DataFrame:
+    """Each bad line once, with its number of ``copies``."""
+    return bad_lines.groupBy(*VERDICT_COLUMNS).agg(F.count("*").alias("copies"))
+
+
+def set_aside(spark: SparkSession, output_dir: str, counted: Mapping[str, DataFrame]) -> None:
+    """Store the counted bad lines of each named input as the table of rejected lines."""
+    parts = (_from_input(name, lines.select(*VERDICT_COLUMNS, "copies")) for name, lines in counted.items())
+    bad_lines = reduce(lambda first, second: first.union(second), parts)
+    rejected_lines_table(spark, output_dir).replace(bad_lines.withColumnRenamed("bad_line", "line"))
+
+
+def _from_input(input_name: str, lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(input_name).alias("input_name"), "*")
 
 
@@ -65,8 +87,8 @@ def ingest_movie_titles(spark: SparkSession, path: str, output_dir: str) -> Data
 def _load(parsed: DataFrame, input_name: str, output_dir: str, schema: str) -> DataFrame:
     spark = parsed.sparkSession
     table = VersionedTable(spark, f"{output_dir}/accepted", schema)
-    with sorted_out(parsed, table.columns) as (good, bad):
-        rejected_lines_table(spark, output_dir).replace(from_input(input_name, bad))
+    with sorted_out(with_verdict(parsed, table.columns)) as (good, bad):
+        set_aside(spark, output_dir, {input_name: count_copies(bad)})
         table.replace(good)
     return table.read()
 
@@ -75,7 +97,7 @@ def quarantine_bad_lines(rating_lines: DataFrame, movie_lines: DataFrame, output
     """Store every archived line that is not complete, with its reason, and the line counts per input."""
     spark = rating_lines.sparkSession
     inputs = {"rating_lines": parse_rating_lines(rating_lines), "movie_lines": parse_movie_lines(movie_lines)}
-    bad_ratings, bad_movies = (from_input(name, rejected(lines, ["line_id", "line"])) for name, lines in inputs.items())
+    bad_ratings, bad_movies = (_from_input(name, rejected(inputs[name], ["line_id", "line"])) for name in inputs)
     table = quarantine_table(spark, output_dir)
     table.replace(bad_ratings.union(bad_movies))
     quarantined = table.read()
@@ -84,7 +106,7 @@ def quarantine_bad_lines(rating_lines: DataFrame, movie_lines: DataFrame, output
         # Counting needs no column, so the lines are not parsed a second time.
         refused = quarantined.where(F.col("input_name") == name).agg(F.count("*")).scalar()
         totals = inputs[name].agg(F.count("*").alias("lines_read")).withColumn("lines_rejected", refused)
-        return from_input(name, totals.withColumn("lines_accepted", F.expr("lines_read - lines_rejected")))
+        return _from_input(name, totals.withColumn("lines_accepted", F.expr("lines_read - lines_rejected")))
 
     line_counts_table(spark, output_dir).replace(counts("rating_lines").union(counts("movie_lines")))
     return quarantined

@@ -1,7 +1,7 @@
 """From ``ratings.dat`` and ``movies.dat`` to published text reports.
 
-Each input is read and parsed once, however many reports a run writes. Malformed lines go to the
-table ``rejected`` in the output folder.
+Each input is read once, however many reports a run writes, and the log is condensed to a few rows
+per movie as it is parsed. Malformed lines go to the table ``rejected`` in the output folder.
 """
 
 from __future__ import annotations
@@ -15,13 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import UTC, check_zone
-from cinetally.jobs.ingest import from_input, rejected_lines_table
+from cinetally.jobs.ingest import count_copies, set_aside
+from cinetally.operators.aggregates import condense
 from cinetally.operators.ranking import rank_order
 from cinetally.operators.times import with_month
 from cinetally.plans import reports
 from cinetally.session import run_together
 from cinetally.sinks import text
-from cinetally.sources.lines import MOVIE_COLUMNS, parse_movie_lines, parse_rating_lines, sorted_out
+from cinetally.sources.lines import (
+    MOVIE_COLUMNS,
+    VERDICT_COLUMNS,
+    parse_movie_lines,
+    parse_rating_lines,
+    sorted_out,
+    with_verdict,
+)
 from cinetally.sources.text import MOVIES_FILE, RATINGS_FILE, scan_text_lines
 from cinetally.storage.scratch import materialize
 
@@ -139,10 +147,12 @@ def publish_reports(
     log_lines, catalogue_lines = (scan_text_lines(spark, f"{input_dir}/{name}") for name in (RATINGS_FILE, MOVIES_FILE))
     log = parse_rating_lines(log_lines, complete=all(report.needs_times for report in wanted))
     log = with_month(log, time_zone).withColumn("has_time", F.isnotnull("ts"))
+    cell = ["month", "has_time"]
+    totals = condense(with_verdict(log, ["movie_id", "rating", *cell]), *cell, *VERDICT_COLUMNS)
     catalogue = parse_movie_lines(catalogue_lines, complete=all(report.needs_genres for report in wanted))
     with (
-        sorted_out(log, ["movie_id", "rating", "month", "has_time"]) as (ratings, bad_ratings),
-        sorted_out(catalogue, [*MOVIE_COLUMNS, "line"]) as (movies, bad_movies),
+        sorted_out(totals) as (ratings, bad_ratings),
+        sorted_out(with_verdict(catalogue, [*MOVIE_COLUMNS, "line"])) as (movies, bad_movies),
     ):
 
         def publish(report: Report) -> DataFrame:
@@ -153,8 +163,7 @@ def publish_reports(
             return answer
 
         # This write goes first and alone, because it fills the caches that the reports then share.
-        bad_lines = from_input(RATINGS_FILE, bad_ratings).union(from_input(MOVIES_FILE, bad_movies))
-        rejected_lines_table(spark, output_dir).replace(bad_lines)
+        set_aside(spark, output_dir, {RATINGS_FILE: bad_ratings, MOVIES_FILE: count_copies(bad_movies)})
         return run_together(spark, *(partial(publish, report) for report in wanted))
 
 

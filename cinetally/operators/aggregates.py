@@ -13,13 +13,34 @@ from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import LIKED_FROM, has_ids, has_movie, is_finite, is_liked, stars
 
 
+def condense(ratings: DataFrame, *within: str) -> DataFrame:
+    """One row per movie and further keys, with the number of ``copies``, their ``rating_sum`` and highest ``rating``.
+
+    The ``*_by_movie`` figures come out the same from these rows as from the single ratings, so several
+    of them can share one pass. NaN and null ratings get rows of their own and hide no other.
+    """
+    totals = (F.count("*").alias("copies"), F.sum("rating").alias("rating_sum"), F.max("rating").alias("rating"))
+    kind = F.expr("IF(rating IS NULL, NULL, isnan(rating)) AS _kind")
+    return ratings.groupBy("movie_id", *within, kind).agg(*totals).drop("_kind")
+
+
+def _count(ratings: DataFrame) -> Column:
+    return F.sum("copies") if "copies" in ratings.columns else F.count("*")
+
+
+def _mean(ratings: DataFrame) -> Column:
+    if "copies" in ratings.columns:
+        return F.expr("sum(rating_sum) / sum(IF(rating IS NULL, NULL, copies))")
+    return F.avg("rating")
+
+
 def _by_movie(ratings: DataFrame, *figures: Column) -> DataFrame:
     return ratings.where(has_movie()).groupBy("movie_id").agg(*figures)
 
 
 def count_by_movie(ratings: DataFrame) -> DataFrame:
     """``num_ratings`` per movie. Every row counts, whatever its rating."""
-    return _by_movie(ratings, F.count("*").alias("num_ratings"))
+    return _by_movie(ratings, _count(ratings).alias("num_ratings"))
 
 
 def max_rating_by_movie(ratings: DataFrame) -> DataFrame:
@@ -34,21 +55,21 @@ def having_max_rating(ratings: DataFrame, min_rating: float = LIKED_FROM) -> Dat
 
 def avg_rating_by_movie(ratings: DataFrame) -> DataFrame:
     """``avg_rating`` per movie. One NaN rating makes it NaN."""
-    return _by_movie(ratings, F.avg("rating").alias("avg_rating"))
+    return _by_movie(ratings, _mean(ratings).alias("avg_rating"))
 
 
 def avg_rating_by_movie_f32(ratings: DataFrame) -> DataFrame:
     """``avg_rating`` per movie as a 32-bit float. The sum is a double, so it does not drift as it grows."""
-    return _by_movie(ratings, F.avg("rating").cast("float").alias("avg_rating"))
+    return _by_movie(ratings, _mean(ratings).cast("float").alias("avg_rating"))
 
 
 def stats_by_movie(ratings: DataFrame) -> DataFrame:
     """``num_ratings``, ``max_rating`` and ``avg_rating`` per movie in one pass."""
     return _by_movie(
         ratings,
-        F.count("*").alias("num_ratings"),
+        _count(ratings).alias("num_ratings"),
         F.max("rating").alias("max_rating"),
-        F.avg("rating").alias("avg_rating"),
+        _mean(ratings).alias("avg_rating"),
     )
 
 

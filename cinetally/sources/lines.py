@@ -16,6 +16,7 @@ from cinetally.functions.fields import field_at, parse_integer, parse_number, sp
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 MOVIE_COLUMNS = ("movie_id", "title", "genres")
+VERDICT_COLUMNS = ("bad_line", "reason")
 
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -76,21 +77,16 @@ def logged_ratings(lines: DataFrame, columns: Sequence[str] = RATING_COLUMNS) ->
     return accepted(parse_rating_lines(lines), columns)
 
 
-@contextmanager
-def sorted_out(
-    parsed: DataFrame, columns: Sequence[str], origin: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The good and the bad lines from a single pass over the text, cached for the ``with`` block.
+def with_verdict(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of all lines and the ``VERDICT_COLUMNS``, which are null for good lines."""
+    return parsed.selectExpr(*columns, "IF(reason IS NULL, NULL, line) AS bad_line", "reason")
 
-    Good lines have ``columns`` and bad ones ``line`` and ``reason``, both after the ``origin``
-    columns. The text of good lines stays out of the cache unless it is asked for.
-    """
-    bad_line = F.when(F.isnotnull("reason"), F.col("line")).alias("_bad_line")
-    cached = parsed.select(*origin, *columns, bad_line, "reason").persist()
+
+@contextmanager
+def sorted_out(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The good and the bad rows of ``with_verdict`` from a single pass, cached for the ``with`` block."""
+    lines.persist()
     try:
-        yield (
-            cached.where("reason IS NULL").select(*origin, *columns),
-            cached.where("reason IS NOT NULL").selectExpr(*origin, "_bad_line AS line", "reason"),
-        )
+        yield lines.where("reason IS NULL").drop(*VERDICT_COLUMNS), lines.where("reason IS NOT NULL")
     finally:
-        cached.unpersist()
+        lines.unpersist()

@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,12 +42,12 @@ def move(spark: SparkSession, source: str, target: str, *, replace: bool = False
     With ``replace``, a file takes the place of an older file. The file system never lets it take
     the place of a folder.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, origin = _locate(spark, source)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(origin, hadoop.Path(target), options)
+    modes = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(modes, 1)
+    options[0] = modes.OVERWRITE if replace else modes.NONE
+    context = _hadoop_class(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(origin, _hadoop_class(spark, "Path")(target), options)
 
 
 class OwnFolder:

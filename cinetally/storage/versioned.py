@@ -91,12 +91,13 @@ class VersionedTable:
         return sorted(Version(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names)
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
-        """Finished versions, back to the newest full copy."""
+        """Finished versions, one per number, back to the newest full copy."""
         for version in reversed(self._attempts()):
             if (before is None or version.number < before) and files.exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
                 if version.is_full:
                     return
+                before = version.number
 
     def _pending(self, version: int | None) -> int | None:
         """The number to write under, or None if that step is stored already."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cinetally.operators.aggregates import condense, stats_by_movie
 from cinetally.operators.overlap import audience_overlaps
 from cinetally.operators.pairs import partner_lists
 from cinetally.operators.ranking import sort_by_metric, top_k_per_group, with_running_totals
@@ -17,6 +18,7 @@ from cinetally.operators.skew import HotKeys, balanced_join
 from cinetally.operators.timelines import SLOT_SECONDS, neighbours
 from cinetally.operators.unseen import best_unseen
 from cinetally.session import temporary_settings
+from cinetally.sources.tables import read_ratings
 from cinetally.storage.scratch import materialize
 from tests.support import NO_BROADCAST, assert_rows, frame, tuples
 
@@ -47,6 +49,17 @@ def test_even_exact_copies_are_spread_over_the_tasks(spark):
     assert max(size for _, size in tuples(sizes)) < 40_000 / 2
 
 
+def test_a_recomputed_partition_gets_the_same_salts_in_any_order(spark):
+    rows = spark.range(0, 3000, numPartitions=6).selectExpr("id % 2 AS key", "id % 7 AS user_id", "double(id) AS tag")
+    hot = HotKeys(rows, ["key"])
+    assert_rows(hot.split(rows.sortWithinPartitions(F.desc("tag"))), tuples(hot.split(rows)))
+
+
+def test_condensed_ratings_give_the_same_figures(spark, awkward_dir):
+    ratings = read_ratings(spark, awkward_dir)
+    assert_rows(stats_by_movie(condense(ratings, "user_id")), tuples(stats_by_movie(ratings)))
+
+
 @pytest.mark.parametrize("block_size", [3, 1000])
 def test_partner_lists_hold_each_pair_with_an_active_member_once(spark, block_size):
     sizes = {0: 40, 1: 20, 2: 13, 3: 10}

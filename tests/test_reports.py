@@ -63,8 +63,8 @@ def loaded(spark, tmp_path_factory):
 
 
 def test_genre_reports_are_written_in_rank_order_and_never_over_a_ranking(spark, tmp_path):
-    # The three extra lines are made up to be malformed.
-    inputs, out = write_inputs(tmp_path, "\n1::2::5\n", "8::Theta::\n"), tmp_path / "out"
+    # The four extra lines are made up to be malformed.
+    inputs, out = write_inputs(tmp_path, "\n1::2::5\n\n", "8::Theta::\n"), tmp_path / "out"
     returned = run_genre_reports(spark, inputs, str(out))
     expected = {
         "mostRatedMovies": [ALPHA, BETA, DELTA, GAMMA, EPSILON, ZETA],
@@ -74,8 +74,9 @@ def test_genre_reports_are_written_in_rank_order_and_never_over_a_ranking(spark,
     sentence = "2 comedies were rated with 3 or more points."
     assert {name: titles_in(out / name) for name in expected} == expected
     assert_rows(returned, [("comedies", sentence), *((name, title) for name in expected for title in expected[name])])
-    set_aside = [("ratings.dat", ""), ("ratings.dat", "1::2::5"), ("movies.dat", "8::Theta::")]
-    assert_rows(ingest.rejected_lines_table(spark, str(out)).read(), [(*row, "missing_field") for row in set_aside])
+    copies = {("ratings.dat", ""): 2, ("ratings.dat", "1::2::5"): 1, ("movies.dat", "8::Theta::"): 1}
+    set_aside = ingest.rejected_lines_table(spark, str(out)).read()
+    assert_rows(set_aside, [(*line, "missing_field", count) for line, count in copies.items()])
 
     with pytest.raises(FileExistsError):
         run_genre_reports(spark, write_inputs(tmp_path, "1::2::5::1\n"), str(out))
