@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.functions.dates import UTC, check_zone
 from cinetally.jobs import archive, ingest, reports, upserts
+from cinetally.jobs.reach import GenreReach
 from cinetally.jobs.totals import MovieTotals
 from cinetally.registry import named_queries
 from cinetally.session import start_session
 from cinetally.sources.deliveries import stream_deliveries
+from cinetally.sources.lines import logged_ratings
 from cinetally.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
 from cinetally.streaming import charts, genres, intake, raters
 
@@ -41,7 +43,7 @@ CATALOGUE_STREAMS = {
     "daily-genres": genres.DailyGenreActivity,
 }
 
-_PREVIEW_ROWS = 50
+_SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = args.run(start_session(args.master, dict(args.conf)), args)
     except (FileExistsError, AnalysisException) as error:
         parser.exit(1, f"cinetally: {error}\n")
-    result.show(_PREVIEW_ROWS, truncate=80)
+    result.show(_SHOWN_ROWS, truncate=80)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,6 +78,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a stored table up to date with the raw lines of a data folder, creating it if need be."""
+    if args.table == "catalogue":
+        upserts.create_catalogue(read_movies(spark, args.data_dir), args.path)
+        return upserts.upsert_catalogue(read_movie_lines(spark, args.data_dir), args.path).groupBy("outcome").count()
     ratings, lines = read_ratings(spark, args.data_dir), read_rating_lines(spark, args.data_dir)
     if args.table == "archive":
         archive.create_archive(ratings, args.path)
@@ -84,9 +89,12 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table == "current-ratings":
         upserts.create_current_ratings(ratings, args.path)
         return upserts.upsert_current_ratings(lines, args.path).groupBy("outcome").count()
-    if args.table == "catalogue":
-        upserts.create_catalogue(read_movies(spark, args.data_dir), args.path)
-        return upserts.upsert_catalogue(read_movie_lines(spark, args.data_dir), args.path).groupBy("outcome").count()
+    if args.table == "genre-reach":
+        reach = GenreReach(spark, args.path)
+        if reach.sketches.next_version() == 0:
+            reach.add(ratings, read_movies(spark, args.data_dir))
+        reach.add(logged_ratings(lines), read_movies(spark, args.data_dir))
+        return reach.estimates().orderBy("year", "genre")
     stored = MovieTotals(spark, args.path)
     stored.create(ratings)
     stored.refresh(lines, args.through)
@@ -149,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--time-zone", type=_zone, default=UTC, help="IANA zone in which months are taken")
 
     maintain = command("maintain", _maintain)
-    maintain.add_argument("table", choices=["archive", "current-ratings", "catalogue", "totals"])
+    maintain.add_argument("table", choices=["archive", "current-ratings", "catalogue", "totals", "genre-reach"])
     maintain.add_argument("data_dir")
     maintain.add_argument("path", help="folder of the stored table")
     maintain.add_argument("--through", type=date.fromisoformat, default=date.max, help="last file date for totals")

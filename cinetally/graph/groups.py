@@ -34,23 +34,29 @@ def movie_families(ratings: DataFrame, min_common: int = 3, min_similarity: floa
 def dense_rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     """The largest set of users and movies in which everyone has ``min_degree`` partners inside the set.
 
-    Members who fall short are peeled off until no movie goes. Only the surviving nodes are stored
-    between passes.
+    Members who fall short are peeled off until none does. Only their own edges are followed, to lower
+    their partners' degrees, so the many late passes that remove few members shuffle little.
     """
+    stays = F.col("degree") >= min_degree
 
-    def survivors(edges: DataFrame, node: str) -> DataFrame:
-        return edges.groupBy(node).agg(F.count("*").alias("degree")).where(f"degree >= {min_degree}")
+    def degrees(edges: DataFrame, node: str) -> DataFrame:
+        return edges.groupBy(node).agg(F.count("*").alias("degree"))
+
+    def weakened(nodes: DataFrame, lost_edges: DataFrame, node: str) -> DataFrame:
+        losses = degrees(lost_edges, node).toDF(node, "lost")
+        return nodes.where(stays).join(losses, node, "left").selectExpr(node, "degree - coalesce(lost, 0) AS degree")
 
     with RatingNetwork(rated_pairs(ratings)) as network:
         user_state, movie_state = LoopState(), LoopState()
-        movies, left = movie_state.advance_measured(survivors(network.edges, "movie_id"), "count(*)")
-        before = None
-        while left != before:
-            before = left
-            users = user_state.advance(survivors(network.from_movies(movies.select("movie_id")), "user_id"))
-            movies = survivors(network.from_users(users.select("user_id")), "movie_id")
-            movies, left = movie_state.advance_measured(movies, "count(*)")
-    return as_members(users, movies)
+        users = user_state.advance(degrees(network.edges, "user_id"))
+        movies = degrees(network.from_users(users.where(stays).select("user_id")), "movie_id")
+        while True:
+            movies, (leaving,) = movie_state.advance_measured(movies, f"count_if(degree < {min_degree})")
+            if not leaving:
+                return as_members(users, movies).where(stays)
+            lost = network.from_movies(movies.where(~stays).select("movie_id"))
+            users = user_state.advance(weakened(users, lost, "user_id"))
+            movies = weakened(movies, network.from_users(users.where(~stays).select("user_id")), "movie_id")
 
 
 def as_members(users: DataFrame, movies: DataFrame) -> DataFrame:

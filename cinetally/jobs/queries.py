@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs import archive, ingest, reports, upserts
+from cinetally.jobs.reach import GenreReach
 from cinetally.jobs.totals import MovieTotals
 from cinetally.sources.deliveries import delivery_cutoffs
 from cinetally.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
@@ -133,3 +134,10 @@ def refresh_movie_totals(spark: SparkSession, data_dir: str, runs: int = 3) -> D
     for cutoff in delivery_cutoffs(lines, runs):
         stored.refresh(lines, through=cutoff)
     return stored.totals()
+
+
+def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch per genre and year, and estimate from these each genre's liked movies and fans."""
+    stored = GenreReach(spark, _output_dir(spark))
+    stored.add(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return stored.estimates()

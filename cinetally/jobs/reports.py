@@ -92,6 +92,7 @@ class TupleFile(Report):
         text.write_tuple_report(answer, self.path(output_dir), self.template, self.columns, order)
 
 
+# The standard reports, under the file and folder names that their readers expect.
 MOST_RATED = TitleFolder("mostRatedMovies", reports.most_rated_movies, "num_ratings")
 COMEDIES = CountFile("comedies", reports.count_rated_in_genre)
 ROMANCES = TitleFolder("romances", reports.top_rated_in_genre_month, "avg_rating")

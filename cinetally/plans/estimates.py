@@ -52,15 +52,21 @@ def genre_reach_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def approx_genre_reach(sketches: DataFrame) -> DataFrame:
-    """Distinct liked movies and fans per genre and year, and as year 0 for all years, from sketches alone.
+def merge_reach_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per genre and year. A movie or fan that is in several of its sketches counts once."""
+    return sketches.groupBy("genre", "year").agg(
+        F.theta_union_agg("movies", PRECISION).alias("movies"), F.theta_union_agg("fans", PRECISION).alias("fans")
+    )
 
-    Several rows for a genre and year are merged, so the sketches of new ratings can just be appended.
-    """
+
+def approx_genre_reach(sketches: DataFrame) -> DataFrame:
+    """Distinct liked movies and fans per genre and year, and as year 0 for all years, from sketches alone."""
     with_total = sketches.withColumn("year", F.explode(F.array("year", F.lit(ALL_YEARS))))
-    return with_total.groupBy("genre", "year").agg(
-        F.theta_sketch_estimate(F.theta_union_agg("movies", PRECISION)).alias("approx_movies"),
-        F.theta_sketch_estimate(F.theta_union_agg("fans", PRECISION)).alias("approx_fans"),
+    return merge_reach_sketches(with_total).select(
+        "genre",
+        "year",
+        F.theta_sketch_estimate("movies").alias("approx_movies"),
+        F.theta_sketch_estimate("fans").alias("approx_fans"),
     )
 
 

@@ -12,7 +12,6 @@ from cinetally.sources.tables import (
     read_ratings,
     read_report_requests,
 )
-from cinetally.storage.scratch import materialize
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +163,6 @@ def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_movie_audience(read_ratings(spark, data_dir))
 
 
-def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many liked movies and fans each genre has, per year and in all, from stored sketches."""
-    sketches = estimates.genre_reach_sketches(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    return estimates.approx_genre_reach(materialize(sketches))
-
-
 def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many fans any two genres have in common."""
     return estimates.approx_genre_audience_overlap(read_ratings(spark, data_dir), read_movies(spark, data_dir))

@@ -20,6 +20,15 @@ def test_a_query_result_can_be_kept(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 10
 
 
+@pytest.mark.parametrize(
+    ("table", "shown"), [("current-ratings", "inserted"), ("catalogue", "kept"), ("genre-reach", "approx_fans")]
+)
+def test_a_table_is_created_and_brought_up_to_date(spark, small_dir, tmp_path, capsys, table, shown):
+    main(["maintain", table, small_dir, str(tmp_path)])
+    assert shown in capsys.readouterr().out
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 2
+
+
 def test_ingest_takes_the_month_in_the_given_zone(spark, tmp_path, capsys):
     (tmp_path / "log").write_text("1::7::4::-1\n")
     main(["ingest", "ratings", str(tmp_path / "log"), str(tmp_path / "out"), "--time-zone", "Asia/Tokyo"])

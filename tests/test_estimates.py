@@ -8,6 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.jobs.queries import approx_genre_reach
+from cinetally.jobs.reach import GenreReach
 from cinetally.operators.histories import MISS_CHANCE, band_layout
 from cinetally.plans import estimates, queries, similarity
 from cinetally.session import temporary_settings
@@ -58,7 +60,7 @@ def test_large_audience_is_close_and_unmoved_by_repeats_and_order(spark):
 
 
 def test_genre_reach(spark, data_dir):
-    got = by_key(tuples(queries.approx_genre_reach(spark, data_dir)), 2)
+    got = by_key(tuples(approx_genre_reach(spark, data_dir)), 2)
     statement = """SELECT genre, coalesce(year, 0), count(DISTINCT movie_id), count(DISTINCT user_id)
                    FROM (SELECT *, year(rated_at) AS year FROM dated) JOIN movie_genres USING (movie_id)
                    WHERE user_id IS NOT NULL AND isfinite(rating) AND rating >= 3
@@ -68,18 +70,20 @@ def test_genre_reach(spark, data_dir):
     assert_near([(estimate, true, true) for key in truth for estimate, true in zip(got[key], truth[key])])
 
 
-def test_stored_reach_sketches_are_bounded_and_can_be_appended_to(spark):
-    movies = frame(spark, MOVIES, [(1, "Alpha", "Drama")])
+def test_stored_reach_stays_small_and_counts_a_returning_fan_once(spark, tmp_path):
+    stored = GenreReach(spark, str(tmp_path))
 
-    def sketches(first_user: int, last_user: int):
+    def add(first_user: int, last_user: int) -> list[tuple]:
         fans = spark.range(first_user, last_user)
         likes = fans.selectExpr("id AS user_id", "1L AS movie_id", "4F AS rating", "1L AS ts")
-        return estimates.genre_reach_sketches(likes, movies)
-
-    stored = sketches(0, 200_000).union(sketches(100_000, 300_000))
-    assert stored.agg(F.max(F.length("fans"))).first()[0] < 100_000
-    reach = tuples(estimates.approx_genre_reach(stored))
-    assert sorted(row[:3] for row in reach) == [("Drama", 0, 1), ("Drama", 1970, 1)]
+        stored.add(likes, frame(spark, MOVIES, [(1, "Alpha", "Drama")]))
+        return sorted(tuples(stored.estimates()))
+
+    add(0, 200_000)
+    reach = add(100_000, 300_000)
+    assert add(0, 200_000) == reach
+    assert stored.sketches.read().agg(F.sum(F.length("fans"))).first()[0] < 100_000
+    assert [row[:3] for row in reach] == [("Drama", 0, 1), ("Drama", 1970, 1)]
     assert_near([(row[3], 300_000, 300_000) for row in reach])
 
 
