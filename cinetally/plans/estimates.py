@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import is_dated, utc_date
@@ -25,6 +25,11 @@ ALL_YEARS = 0
 _MERGE_LANES = 256
 
 
+def _lane() -> Column:
+    """A key for a first merge, so that the sketches of all tasks do not meet in the one task of their group."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 def _likes_by_genre(ratings: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     likes = ratings.where(has_ids() & is_liked()).select("user_id", "movie_id", *columns)
     return balanced_join(likes, genre_sets(movies), "movie_id").withColumn("genre", F.explode("genre_set"))
@@ -41,14 +46,16 @@ def approx_movie_audience(ratings: DataFrame) -> DataFrame:
 
 
 def genre_reach_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Sketches of the liked ``movies`` and of their ``fans`` per genre and UTC year, made to be stored."""
+    """Sketches of the liked ``movies`` and of their ``fans``, several per genre and UTC year, to be merged."""
     return (
         _likes_by_genre(ratings.where(is_dated()), movies, "ts")
-        .groupBy("genre", F.year(utc_date()).alias("year"))
+        .select("*", _lane())
+        .groupBy("genre", F.year(utc_date()).alias("year"), "lane")
         .agg(
             F.theta_sketch_agg("movie_id", PRECISION).alias("movies"),
             F.theta_sketch_agg("user_id", PRECISION).alias("fans"),
         )
+        .drop("lane")
     )
 
 
@@ -72,7 +79,14 @@ def approx_genre_reach(sketches: DataFrame) -> DataFrame:
 
 def approx_genre_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimated common fans of every two genres, by intersecting one sketch per genre."""
-    fans = _likes_by_genre(ratings, movies).groupBy("genre").agg(F.theta_sketch_agg("user_id", PRECISION).alias("fans"))
+    fans = (
+        _likes_by_genre(ratings, movies)
+        .select("*", _lane())
+        .groupBy("genre", "lane")
+        .agg(F.theta_sketch_agg("user_id", PRECISION).alias("fans"))
+        .groupBy("genre")
+        .agg(F.theta_union_agg("fans", PRECISION).alias("fans"))
+    )
     # The answer has a row for every two genres. Sketches are large, so the tiles are small.
     pairs = tiled_pairs(materialize(fans.withColumn("pool", F.lit(0))), "pool", ["genre", "fans"], block_size=8)
     return pairs.select(
@@ -91,10 +105,9 @@ def approx_most_rated_movies(ratings: DataFrame, min_share: float = 0.005, error
     cut_off = min_share - error_share
     # The sketch errs by less than 3.5 / (items tracked) of the rows it has seen.
     tracked = math.ceil(3.5 / error_share)
-    # Merging in two steps keeps the sketches of all tasks from meeting in the one task of their year.
     years = (
         ratings.where(has_movie() & is_dated())
-        .select("movie_id", F.year(utc_date()).alias("year"), (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .select("movie_id", F.year(utc_date()).alias("year"), _lane())
         .groupBy("year", "lane")
         .agg(F.expr(f"approx_top_k_accumulate(movie_id, {tracked}) AS sketch"), F.count("*").alias("year_ratings"))
         .groupBy("year")

@@ -46,14 +46,23 @@ class VersionedTable:
         """The number that the next write gets; 0 for a table that was never written."""
         return next((version.number + 1 for version in self._newest_first()), 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the table as it is, or as it was before a version."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the table as it is, or as it was before a version.
+
+        ``matching`` holds values of some key columns and keeps only their rows. That is done at the
+        scan, so a few keys are looked up without shuffling the table.
+        """
+
+        def scan(wanted: Sequence[Version]) -> DataFrame:
+            rows = self._scan(wanted)
+            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+
         versions = list(self._newest_first(before))
         changes = [version for version in versions if not version.is_full]
         if not (self.key and changes):
-            return self._scan(versions).select(self.columns)
-        changed = self._scan(changes)
-        untouched = self._scan(versions[len(changes):]).join(changed.select(self.key), self.key, "left_anti")
+            return scan(versions).select(self.columns)
+        changed = scan(changes)
+        untouched = scan(versions[len(changes) :]).join(changed.select(self.key), self.key, "left_anti")
         if len(changes) > 1:
             newest = F.max("_version").over(Window.partitionBy(self.key))
             changed = changed.withColumn("_newest", newest).where("_version = _newest")

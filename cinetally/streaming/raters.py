@@ -13,6 +13,7 @@ from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import has_user
 from cinetally.operators.aggregates import current_votes, sums
 from cinetally.operators.timelines import SESSION_GAP_SECONDS, activity_spans, with_session_start
+from cinetally.session import run_together
 from cinetally.sources.lines import logged_ratings
 from cinetally.sources.tables import RATINGS
 from cinetally.streaming.job import StreamJob
@@ -37,7 +38,7 @@ class CurrentMovieMeans(StreamJob):
         return logged_ratings(lines)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        standing = self.votes.read(before=batch).selectExpr(
+        standing = self.votes.read(before=batch, matching=rows.select(self.votes.key)).selectExpr(
             *self.votes.key, "rating AS replaced_rating", "ts AS old_ts"
         )
         winners = (
@@ -47,7 +48,7 @@ class CurrentMovieMeans(StreamJob):
             .persist()
         )
         moves = winners.selectExpr("movie_id", "stack(2, rating, 1L, replaced_rating, -1L) AS (rating, votes)")
-        earlier = self.tallies.read(before=batch).join(winners.select("movie_id").distinct(), "movie_id", "left_semi")
+        earlier = self.tallies.read(before=batch, matching=winners.select("movie_id"))
         tallies = earlier.union(moves.where("rating IS NOT NULL")).groupBy("movie_id", "rating").agg(*sums("votes"))
         means = (
             tallies.where("votes > 0")
@@ -60,8 +61,11 @@ class CurrentMovieMeans(StreamJob):
         )
         try:
             self.votes.upsert(winners, batch)
-            self.tallies.upsert(tallies, batch, remove_if="votes = 0")
-            self.means.upsert(means, batch)
+            run_together(
+                self.spark,
+                lambda: self.tallies.upsert(tallies, batch, remove_if="votes = 0"),
+                lambda: self.means.upsert(means, batch),
+            )
         finally:
             winners.unpersist()
 
@@ -83,7 +87,7 @@ class RatingSessions(StreamJob):
         return logged_ratings(lines, ["user_id", "ts"]).where(has_user() & is_dated())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        stored = self.sessions.read(before=batch).join(rows.select("user_id").distinct(), "user_id", "left_semi")
+        stored = self.sessions.read(before=batch, matching=rows.select("user_id"))
         arrived = activity_spans(rows, self.gap_seconds).select(self.sessions.columns)
         spans = stored.withColumn("is_stored", F.lit(True)).union(arrived.withColumn("is_stored", F.lit(False)))
         # A span adds to the row of its session. A stored span that no longer opens one also retires its own row.

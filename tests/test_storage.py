@@ -41,6 +41,7 @@ def test_upserts_and_removals_survive_being_folded_into_a_full_copy(spark, tmp_p
         table.upsert(frame(spark, SCHEMA, changes.items()), remove_if="value IS NULL")
         state |= changes
         assert_rows(table.read(), [row for row in state.items() if row[1]])
+        assert_rows(table.read(matching=spark.range(2, 3)), [(2, state[2])] if state[2] else [])
     folders = sorted(tmp_path.iterdir())
     assert [folder.name.split("-")[1] for folder in folders] == ["full", "change", "change", "full", "change"]
     assert table.unused_folders() == [str(folder) for folder in folders[:3]]
