@@ -6,7 +6,6 @@ rows to their own aggregate, the usual case here, does not qualify, so hot keys
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -33,15 +32,12 @@ class HotKeys:
         digest = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
         self._tasks = task_count(rows)
         slices = SLICES_PER_TASK * self._tasks
-        sizes = rows.select(F.expr(digest).alias("digest")).rollup("digest").count()
-        # The first row is the total.
-        largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("digest")).take(slices)
+        sizes = rows.groupBy(F.expr(digest).alias("digest")).count()
+        slices_held = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * slices).alias("slices")
         digests_by_ways = defaultdict(list)
-        for key, size in largest[1:]:
-            share = math.ceil(size * slices / largest[0]["count"])
-            if share > 1:
-                # Powers of two keep the lookup below to a handful of set tests per row.
-                digests_by_ways[1 << (share - 1).bit_length()].append(f"{key}L")
+        for key, held in sizes.select("digest", slices_held).where("slices > 1").collect():
+            # Powers of two keep the lookup below to a handful of set tests per row.
+            digests_by_ways[1 << (held - 1).bit_length()].append(f"{key}L")
         cases = [f"WHEN {digest} IN ({', '.join(found)}) THEN {ways}" for ways, found in digests_by_ways.items()]
         self._ways: Column | None = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 

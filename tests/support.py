@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -102,9 +101,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """The text that ``explain`` prints, taken without redirecting the output that all threads share."""
+    return rows._jdf.queryExecution().simpleString()
 
 
 class Stopped(Exception):
