@@ -17,6 +17,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
