@@ -8,20 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import UTC
+from cinetally.operators.aggregates import sums
 from cinetally.operators.times import with_month
-from cinetally.sources.lines import (
-    VERDICT_COLUMNS,
-    parse_movie_lines,
-    parse_rating_lines,
-    rejected,
-    sorted_out,
-    with_verdict,
-)
+from cinetally.sources.lines import parse_movie_lines, parse_rating_lines, rejected, sorted_out, with_verdict
 from cinetally.sources.tables import MOVIES
 from cinetally.sources.text import scan_text_lines
 from cinetally.storage.versioned import VersionedTable
@@ -45,16 +40,15 @@ def line_counts_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/line_counts", schema)
 
 
-def count_copies(bad_lines: DataFrame) -> DataFrame:
-    """Each bad line once, with its number of ``copies``."""
-    return bad_lines.groupBy(*VERDICT_COLUMNS).agg(F.count("*").alias("copies"))
+def set_aside(spark: SparkSession, output_dir: str, bad_rows: Mapping[str, DataFrame]) -> None:
+    """Store the bad rows of each named input, single or condensed, as the table of rejected lines."""
 
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        copies = "copies" if "copies" in rows.columns else "1L AS copies"
+        return _from_input(name, rows.selectExpr("bad_line AS line", "reason", copies))
 
-def set_aside(spark: SparkSession, output_dir: str, counted: Mapping[str, DataFrame]) -> None:
-    """Store the counted bad lines of each named input as the table of rejected lines."""
-    parts = (_from_input(name, lines.select(*VERDICT_COLUMNS, "copies")) for name, lines in counted.items())
-    bad_lines = reduce(lambda first, second: first.union(second), parts)
-    rejected_lines_table(spark, output_dir).replace(bad_lines.withColumnRenamed("bad_line", "line"))
+    lines = reduce(lambda first, second: first.union(second), starmap(counted, bad_rows.items()))
+    rejected_lines_table(spark, output_dir).replace(lines.groupBy("input_name", "line", "reason").agg(*sums("copies")))
 
 
 def _from_input(input_name: str, lines: DataFrame) -> DataFrame:
@@ -88,7 +82,7 @@ def _load(parsed: DataFrame, input_name: str, output_dir: str, schema: str) -> D
     spark = parsed.sparkSession
     table = VersionedTable(spark, f"{output_dir}/accepted", schema)
     with sorted_out(with_verdict(parsed, table.columns)) as (good, bad):
-        set_aside(spark, output_dir, {input_name: count_copies(bad)})
+        set_aside(spark, output_dir, {input_name: bad})
         table.replace(good)
     return table.read()
 

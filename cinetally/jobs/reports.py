@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import UTC, check_zone
-from cinetally.jobs.ingest import count_copies, set_aside
+from cinetally.jobs.ingest import set_aside
 from cinetally.operators.aggregates import condense
 from cinetally.operators.ranking import rank_order
 from cinetally.operators.times import with_month
@@ -164,7 +164,7 @@ def publish_reports(
             return answer
 
         # This write goes first and alone, because it fills the caches that the reports then share.
-        set_aside(spark, output_dir, {RATINGS_FILE: bad_ratings, MOVIES_FILE: count_copies(bad_movies)})
+        set_aside(spark, output_dir, {RATINGS_FILE: bad_ratings, MOVIES_FILE: bad_movies})
         return run_together(spark, *(partial(publish, report) for report in wanted))
 
 

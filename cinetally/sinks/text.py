@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.operators.sizes import fits_broadcast
 from cinetally.storage import files
 
 # Line formats of the published reports.
@@ -34,9 +35,11 @@ def write_titles(rows: DataFrame, path: str, order: Sequence[Column | str] = ())
     """
     spark = rows.sparkSession
     check_free(spark, path)
-    ordered = rows.orderBy(*order) if order else rows
+    if order:
+        # A small result needs no sampling and no shuffle to be sorted.
+        rows = rows.coalesce(1).sortWithinPartitions(*order) if fits_broadcast(rows) else rows.orderBy(*order)
     with files.OwnFolder(spark, files.parent(spark, path), ".draft") as draft:
-        ordered.select("title").write.text(f"{draft}/titles")
+        rows.select("title").write.text(f"{draft}/titles")
         files.move(spark, f"{draft}/titles", path)
 
 

@@ -11,8 +11,9 @@ from cinetally.cli import main
 from cinetally.jobs import ingest
 from cinetally.jobs.reports import run_genre_reports, run_line_match_reports
 from cinetally.plans import reports
+from cinetally.session import temporary_settings
 from cinetally.sinks import text
-from tests.support import assert_rows, frame, tuples
+from tests.support import NO_BROADCAST, assert_rows, frame, tuples
 
 MOVIE_LINES = """\
 1::Alpha (1995)::Comedy|Romance
@@ -130,6 +131,14 @@ def test_other_genres_months_and_thresholds(loaded):
     assert tuples(reports.top_rated_in_genre_month(*loaded, genre="Comedy", month=6, k=1).select("title")) == [(ZETA,)]
 
 
+def test_a_large_ranking_of_titles_runs_on_from_file_to_file(spark, tmp_path):
+    titles = spark.range(2000).selectExpr("-id AS place", "string(id) AS title")
+    with temporary_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        text.write_titles(titles, str(tmp_path / "titles"), ["place"])
+    assert len(list(tmp_path.glob("titles/part-*"))) > 1
+    assert titles_in(tmp_path / "titles") == [str(number) for number in reversed(range(2000))]
+
+
 def test_no_sink_replaces_a_folder(spark, tmp_path):
     (tmp_path / "taken").mkdir()
     (tmp_path / "taken" / "keep").write_text("mine")

@@ -22,6 +22,16 @@ def delivered(spark, *lines_by_day: list[str]):
     return frame(spark, RATING_LINES, [(line_id, *row) for line_id, row in enumerate(rows)])
 
 
+def test_a_second_load_replaces_both_tables_of_the_first(spark, tmp_path):
+    source, out = tmp_path / "movies.dat", str(tmp_path / "out")
+    # Made-up catalogues with broken lines.
+    source.write_text("1::A\n2\n")
+    ingest.ingest_movie_titles(spark, str(source), out)
+    source.write_text("3::C\nx::D\nx::D\n")
+    assert_rows(ingest.ingest_movie_titles(spark, str(source), out), [(3, "C")])
+    assert_rows(ingest.rejected_lines_table(spark, out).read(), [(str(source), "x::D", "bad_movie_id", 2)])
+
+
 def test_quarantine_accounts_for_every_line(spark, tmp_path):
     # Made-up lines, two of them broken.
     lines = delivered(spark, ["1::2::3::4", "1::2::x::4", ""])
