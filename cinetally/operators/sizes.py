@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.session import shuffle_partitions
 
@@ -10,10 +10,14 @@ from cinetally.session import shuffle_partitions
 _BYTES_PER_TASK = 2 * 1024 * 1024
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts by itself; negative if broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _plan(rows).stats().sizeInBytes() <= threshold
+    return _plan(rows).stats().sizeInBytes() <= broadcast_threshold(rows.sparkSession)
 
 
 def task_count(rows: DataFrame) -> int:

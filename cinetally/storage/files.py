@@ -28,6 +28,12 @@ def parent(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).getParent().toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
     file_system, location = _locate(spark, folder)

@@ -33,39 +33,70 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, shared_root(spark), f"cinetally-{label}")
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+class Scratch:
+    """Intermediate tables that are released together, at the latest when the application ends.
+
+    Used in a ``with`` block, they go at its end; whatever is still needed must be stored elsewhere.
+    """
+
+    def __init__(self):
+        self._folders: list[OwnFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, once, and return them as read from a shared table."""
+        folder = new_folder(rows.sparkSession, "table")
+        self._folders.append(folder)
+        rows.write.mode("append").parquet(folder.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+    def store_measured(self, rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+        """``store``, and the values of SQL aggregates over all the rows, taken while they are written."""
+        observation = Observation()
+        named = (F.expr(measure).alias(f"measure_{index}") for index, measure in enumerate(measures))
+        stored = self.store(rows.observe(observation, *named))
+        return stored, list(observation.get.values())
+
+    def release(self) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and return them as read from a shared table."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    """Store the rows in a shared table that lasts until the application ends."""
+    return Scratch().store(rows)
 
 
 def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
-    """``materialize``, and the values of SQL aggregates over all the rows, taken while they are written."""
-    return LoopState().advance_measured(rows, *measures)
+    """``materialize``, and the values of SQL aggregates over all the rows, at no extra job."""
+    return Scratch().store_measured(rows, *measures)
 
 
 class LoopState:
     """The table that a loop rewrites in every step. Only the newest copy is kept."""
 
     def __init__(self):
-        self._folder: OwnFolder | None = None
+        self._current = Scratch()
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state, which may be computed from the last one, and drop the last one."""
-        folder = new_folder(rows.sparkSession, "state")
-        stored = _write_and_read(rows, folder)
-        if self._folder:
-            self._folder.remove()
-        self._folder = folder
-        return stored
+        with self._replace():
+            return self._current.store(rows)
 
     def advance_measured(self, rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
         """``advance``, and the values of SQL aggregates over the new state, at no extra job."""
-        observation = Observation()
-        named = (F.expr(measure).alias(f"measure_{index}") for index, measure in enumerate(measures))
-        stored = self.advance(rows.observe(observation, *named))
-        return stored, list(observation.get.values())
+        with self._replace():
+            return self._current.store_measured(rows, *measures)
+
+    def release(self) -> None:
+        """Drop the newest state too."""
+        self._current.release()
+
+    def _replace(self) -> Scratch:
+        last, self._current = self._current, Scratch()
+        return last
