@@ -1,4 +1,4 @@
-"""A stored table of decisions that is joined to many, or wide, rows."""
+"""Joins to a stored table whose size was measured, such as a list of decisions about many, or wide, rows."""
 
 from __future__ import annotations
 
@@ -16,24 +16,32 @@ _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 40
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str, count: int, extra_bytes: int = 0
+) -> DataFrame:
+    """Join to a lookup of ``count`` rows, few per key, whose strings and arrays take ``extra_bytes`` in all.
+
+    It is broadcast only if its size in memory is within ``MAX_BROADCAST_BYTES``. Beyond that, or if
+    the session has broadcasting off, the join is a salted shuffle.
+    """
+    size = count * (_HASH_ENTRY_BYTES + _FIELD_BYTES * len(lookup.columns)) + extra_bytes
+    if size <= MAX_BROADCAST_BYTES and broadcast_threshold(rows.sparkSession) >= 0:
+        return rows.join(F.broadcast(lookup), keys if isinstance(keys, str) else list(keys), how)
+    return balanced_join(rows, lookup, keys, how)
+
+
 class Lookup:
-    """Rows with few repeats per key, stored at once and measured while they are written.
+    """Rows that are stored at once and measured while they are written, ready for a ``measured_join``.
 
-    They are broadcast only if their measured size in memory is within ``MAX_BROADCAST_BYTES``;
-    beyond it, or if the session has broadcasting off, the join is a salted shuffle. ``extra_bytes``
-    is SQL for the size of a row's strings and arrays. The values of further SQL aggregates,
-    ``measures``, are kept in ``measured``.
+    ``extra_bytes`` is SQL for the size of a row's strings and arrays. The values of further SQL
+    aggregates, ``measures``, are kept in ``measured``.
     """
 
     def __init__(self, rows: DataFrame, *measures: str, scratch: Scratch | None = None, extra_bytes: str = "0"):
-        self.rows, (self.count, extra, *self.measured) = (scratch or Scratch()).store_measured(
+        self.rows, (self.count, self._extra_bytes, *self.measured) = (scratch or Scratch()).store_measured(
             rows, "count(*)", f"coalesce(sum({extra_bytes}), 0)", *measures
         )
-        size = self.count * (_HASH_ENTRY_BYTES + _FIELD_BYTES * len(rows.columns)) + extra
-        self.is_small = size <= MAX_BROADCAST_BYTES and broadcast_threshold(rows.sparkSession) >= 0
 
     def join_to(self, rows: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)``, where any key may hold a large share of ``rows``."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), keys if isinstance(keys, str) else list(keys), how)
-        return balanced_join(rows, self.rows, keys, how)
+        return measured_join(rows, self.rows, keys, how, self.count, self._extra_bytes)

@@ -78,20 +78,40 @@ class HotKeys:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
 
+class Skew:
+    """The hot keys of one table, each set of columns counted at most once and only if a join needs it."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._counted: dict[tuple[str, ...], HotKeys] = {}
+
+    def of(self, *keys: str) -> HotKeys:
+        if keys not in self._counted:
+            self._counted[keys] = HotKeys(self._rows, keys)
+        return self._counted[keys]
+
+
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", *, costly: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    *,
+    costly: bool = False,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     A side within the broadcast threshold is left for Spark to broadcast, and then skew does no
-    harm. Beyond it, the hot keys of ``rows`` are counted right away and salted. That reads the rows
-    twice, so they are stored first if they are ``costly`` to compute.
+    harm. Beyond it, the hot keys are salted. They are taken from the ``skew`` of the table that the
+    rows come from, or else counted right away. That reads the rows twice, so they are stored first
+    if they are ``costly`` to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as {how!r} asks")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(lookup, keys, how)
-    rows = materialize(rows) if costly else rows
-    hot = HotKeys(rows, keys)
+    rows = materialize(rows) if costly and not skew else rows
+    hot = (skew or Skew(rows)).of(*keys)
     return hot.split(rows).join(hot.repeat(lookup), hot.join_keys, how).drop(SALT)

@@ -39,12 +39,13 @@ class Scratch:
     Used in a ``with`` block, they go at its end; whatever is still needed must be stored elsewhere.
     """
 
-    def __init__(self):
+    def __init__(self, label: str = "table"):
+        self._label = label
         self._folders: list[OwnFolder] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as read from a shared table."""
-        folder = new_folder(rows.sparkSession, "table")
+        folder = new_folder(rows.sparkSession, self._label)
         self._folders.append(folder)
         rows.write.mode("append").parquet(folder.path)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -98,5 +99,5 @@ class LoopState:
         self._current.release()
 
     def _replace(self) -> Scratch:
-        last, self._current = self._current, Scratch()
+        last, self._current = self._current, Scratch("state")
         return last
