@@ -2,57 +2,73 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinetally.operators.aggregates import rated_pairs
 from cinetally.operators.genres import movie_genres
+from cinetally.operators.ranking import with_running_totals
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import Scratch, materialize
 
-MAX_DIMENSIONS = 1024
+log = logging.getLogger(__name__)
 
 
-def genre_profiles(
-    ratings: DataFrame, movies: DataFrame, min_movies: int = 10, max_dimensions: int = MAX_DIMENSIONS
-) -> DataFrame:
-    """For each user with enough movies that have a genre, the ``profile`` of the share that has each genre."""
-    genres = movie_genres(movies)
-    dimension, width = _dimensions(genres, max_dimensions)
-    # Dimension -1 is on every movie, and so counts them.
-    axes = genres.groupBy("movie_id").agg(F.array_append(F.collect_set(dimension), -1).alias("axes"))
-    counts = (
-        balanced_join(rated_pairs(ratings), axes, "movie_id")
-        .select("user_id", F.explode("axes").alias("axis"))
-        .groupBy("user_id", "axis")
-        .count()
-        .groupBy("user_id")
-        .agg(F.expr("max(count) AS num_movies"), F.expr("map_from_entries(collect_list((axis, count))) AS counts"))
-    )
-    return counts.where(F.col("num_movies") >= min_movies).selectExpr(
-        "user_id",
-        "num_movies",
-        f"transform(sequence(0, {width - 1}), axis -> coalesce(counts[axis], 0) / num_movies) AS profile",
-    )
+def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 10) -> DataFrame:
+    """For each user with enough movies that have a genre, the ``profile`` of the share that has each genre.
+
+    A profile is a sparse vector with a dimension for every genre of a rated movie, however many there are.
+    """
+    with Scratch() as scratch:
+        pairs = scratch.store(rated_pairs(ratings))
+        genres = scratch.store(movie_genres(movies).join(pairs.select("movie_id").distinct(), "movie_id"))
+        numbered = with_running_totals(genres.select("genre").distinct(), ["genre"], {"axis": F.lit(1)})
+        numbered, (width,) = scratch.store_measured(numbered, "count(*)")
+        # Axis 0 is on every movie, and so counts them.
+        axes = balanced_join(genres, numbered, "genre").groupBy("movie_id")
+        axes = scratch.store(axes.agg(F.expr("array_append(collect_list(int(axis)), 0) AS axes")))
+        counts = (
+            balanced_join(pairs, axes, "movie_id")
+            .select("user_id", F.explode("axes").alias("axis"))
+            .groupBy("user_id", "axis")
+            .count()
+            .groupBy("user_id")
+            .agg(
+                F.max("count").alias("num_movies"),
+                F.expr("sort_array(collect_list((axis, count)) FILTER (WHERE axis > 0)) AS counts"),
+            )
+        )
+        profile = _sparse_vector(
+            width, "transform(counts.axis, axis -> axis - 1)", "transform(counts.count, n -> n / num_movies)"
+        )
+        active = counts.where(F.col("num_movies") >= min_movies)
+        return materialize(active.select("user_id", "num_movies", profile.alias("profile")))
 
 
 def cluster_raters_by_genre(
-    ratings: DataFrame, movies: DataFrame, segments: int = 8, min_movies: int = 10, seed: int = 1
+    ratings: DataFrame, movies: DataFrame, segments: int = 8, min_movies: int = 10, seed: int = 1, max_steps: int = 100
 ) -> DataFrame:
-    """The ``segment`` of each user who has a genre profile."""
-    profiles = materialize(genre_profiles(ratings, movies, min_movies))
+    """The ``segment`` of each user who has a genre profile. Fewer distinct profiles make fewer segments.
+
+    The search ends once no centre moves by a thousandth, or with a warning after ``max_steps``.
+    """
+    profiles = genre_profiles(ratings, movies, min_movies)
     if profiles.isEmpty():
         return profiles.selectExpr("user_id", "num_movies", "0 AS segment")
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=20, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select("user_id", "num_movies", "segment")
+    # The block solver fails when it finds fewer centres than were asked for.
+    search = KMeans(k=segments, seed=seed, maxIter=max_steps, tol=1e-3, solver="row")
+    model = search.setFeaturesCol("profile").setPredictionCol("segment").fit(profiles)
+    if model.summary.numIter >= max_steps:
+        log.warning("The segments had not settled after %d steps", max_steps)
+    return model.transform(profiles).select("user_id", "num_movies", "segment")
 
 
-def _dimensions(genres: DataFrame, at_most: int) -> tuple[Column, int]:
-    """The dimension of a ``genre``, and how many there are: one per genre, or shared by hash if they are too many."""
-    names = sorted(row.genre for row in genres.select("genre").distinct().take(at_most + 1))
-    if not 0 < len(names) <= at_most:
-        return F.pmod(F.hash("genre"), F.lit(at_most)), at_most
-    return (F.array_position(F.lit(names), F.col("genre")) - 1).cast("int"), len(names)
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """MLlib has no SQL function that makes one, but reads its stored form from JSON."""
+    stored = F.expr(f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values}) AS vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
