@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.graph.components import connected_components
-from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import rated_pairs
-from cinetally.operators.overlap import audience_overlaps
+from cinetally.operators.lookup import measured_join
+from cinetally.operators.neighbours import connecting_links
+from cinetally.operators.overlap import Audiences
 from cinetally.operators.skew import balanced_join
 from cinetally.storage.scratch import LoopState, materialize
 
@@ -19,8 +20,8 @@ def movie_families(ratings: DataFrame, min_common: int = 3, min_similarity: floa
     A family is named after its least id. A movie without links is a family of one.
     """
     pairs = materialize(rated_pairs(ratings))
-    links = audience_overlaps(pairs, min_common, min_similarity=min_similarity)
-    members = connected_components(links.selectExpr("movie_a AS a", "movie_b AS b")).toDF("movie_id", "component")
+    links = connecting_links(Audiences(pairs, min_common), min_similarity)
+    members = connected_components(links).toDF("movie_id", "component")
     families = members.groupBy("component").agg(F.min("movie_id").alias("least_id"), F.count("*").alias("size"))
     linked = balanced_join(members, families, "component")
     return (
@@ -35,28 +36,51 @@ def dense_rating_core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     """The largest set of users and movies in which everyone has ``min_degree`` partners inside the set.
 
     Members who fall short are peeled off until none does. Only their own edges are followed, to lower
-    their partners' degrees, so the many late passes that remove few members shuffle little.
+    their partners' degrees; while they are few, they are broadcast and no edge is shuffled. Whenever
+    half of the stored edges have gone, the rest are stored anew, so late peels read only survivors.
     """
-    stays = F.col("degree") >= min_degree
-
-    def degrees(edges: DataFrame, node: str) -> DataFrame:
-        return edges.groupBy(node).agg(F.count("*").alias("degree"))
-
-    def weakened(nodes: DataFrame, lost_edges: DataFrame, node: str) -> DataFrame:
-        losses = degrees(lost_edges, node).toDF(node, "lost")
-        return nodes.where(stays).join(losses, node, "left").selectExpr(node, "degree - coalesce(lost, 0) AS degree")
-
-    with RatingNetwork(rated_pairs(ratings)) as network:
-        user_state, movie_state = LoopState(), LoopState()
-        users = user_state.advance(degrees(network.edges, "user_id"))
-        movies = degrees(network.from_users(users.where(stays).select("user_id")), "movie_id")
-        while True:
-            movies, (leaving,) = movie_state.advance_measured(movies, f"count_if(degree < {min_degree})")
-            if not leaving:
-                return as_members(users, movies).where(stays)
-            lost = network.from_movies(movies.where(~stays).select("movie_id"))
-            users = user_state.advance(weakened(users, lost, "user_id"))
-            movies = weakened(movies, network.from_users(users.where(~stays).select("user_id")), "movie_id")
+    edge_state = LoopState()
+    edges, (stored,) = edge_state.advance_measured(rated_pairs(ratings), "count(*)")
+    users, movies = _Side("user_id", min_degree), _Side("movie_id", min_degree)
+    users.store(users.degrees(edges))
+    movies.store(movies.degrees(users.edges_of_leavers(edges, "left_anti")))
+    peeled, other = movies, users
+    while peeled.leaving:
+        other.lose(peeled.edges_of_leavers(edges))
+        if other.leaving and 2 * peeled.remaining_edges <= stored:
+            survivors = other.edges_of_members(peeled.edges_of_members(edges, staying=True))
+            edges, (stored,) = edge_state.advance_measured(survivors, "count(*)")
+        peeled, other = other, peeled
+    edge_state.release()
+    return as_members(users.members, movies.members).where(F.col("degree") >= min_degree)
+
+
+class _Side:
+    """The users or the movies that the last peel left in the core, of whom some are now ``leaving``."""
+
+    def __init__(self, node: str, min_degree: int):
+        self._node, self._stays, self._state = node, f"degree >= {min_degree}", LoopState()
+
+    def degrees(self, edges: DataFrame) -> DataFrame:
+        return edges.groupBy(self._node).agg(F.count("*").alias("degree"))
+
+    def store(self, degrees: DataFrame) -> None:
+        self.members, (self._count, self.leaving, self.remaining_edges) = self._state.advance_measured(
+            degrees, "count(*)", f"count_if(NOT {self._stays})", f"sum(IF({self._stays}, degree, 0))"
+        )
+
+    def lose(self, edges: DataFrame) -> None:
+        changes = self.members.where(self._stays).union(edges.select(self._node, F.lit(-1)))
+        # An earlier leaver has only losses, and so comes out below zero.
+        self.store(changes.groupBy(self._node).agg(F.sum("degree").alias("degree")).where("degree >= 0"))
+
+    def edges_of_leavers(self, edges: DataFrame, how: str = "left_semi") -> DataFrame:
+        leavers = self.members.where(f"NOT {self._stays}").select(self._node)
+        return measured_join(edges, leavers, self._node, how, self.leaving)
+
+    def edges_of_members(self, edges: DataFrame, staying: bool = False) -> DataFrame:
+        members = self.members.where(self._stays) if staying else self.members
+        return measured_join(edges, members.select(self._node), self._node, "left_semi", self._count)
 
 
 def as_members(users: DataFrame, movies: DataFrame) -> DataFrame:

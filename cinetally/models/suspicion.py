@@ -34,7 +34,8 @@ def suspicious_raters(
     """Every user's ``score`` from 0 to 1, the signals behind it, each from 0 to 1, and the ``main_signal``.
 
     * ``campaign``: extreme votes on the side of a one-sided burst of ratings for a movie.
-    * ``copied``: the similarity of their movies to those of the most alike account, if that is high.
+    * ``copied``: the similarity of their movies to those of the most alike account, if that is high. It
+      needs 20 movies, and is approximate: up to one in 500 of the least alike copies goes unnoticed.
     * ``haste``: votes cast within moments of another.
     * ``dissent``: votes far from the movie's mean.
     * ``extremes``: votes at the ends of the scale, or beyond.

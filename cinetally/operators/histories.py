@@ -44,13 +44,14 @@ class Histories:
         first_holders = self.users.where("user_id = history").select("history", "size")
         self._contents = balanced_join(pairs.selectExpr("user_id AS history", "movie_id"), first_holders, "history")
 
-    def similar(self, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    def similar(self, min_similarity: float = MIN_SIMILARITY, band_width: int | None = None) -> DataFrame:
         """Histories ``a`` < ``b`` that reach a Jaccard ``similarity``, with it and their ``common_movies``.
 
         MinHash bands (Broder, 1997) propose the pairs, and each is checked in full. A pair right at
-        the threshold is missed with ``MISS_CHANCE``, and a closer one more rarely.
+        the threshold is missed with ``MISS_CHANCE``, and a closer one more rarely. Which pairs those
+        are depends on the ``band_width``, which follows the number of histories unless it is given.
         """
-        buckets = materialize(self._buckets(*band_layout(self.count, min_similarity)))
+        buckets = materialize(self._buckets(*band_layout(self.count, min_similarity, band_width)))
         crowded, (largest,) = materialize_measured(
             buckets.groupBy("bucket").count().where("count > 1"), "coalesce(max(count), 0)"
         )
@@ -86,12 +87,12 @@ class Histories:
         )
 
 
-def band_layout(num_histories: int, min_similarity: float) -> tuple[int, int]:
+def band_layout(num_histories: int, min_similarity: float, width: int | None = None) -> tuple[int, int]:
     """The number of MinHash bands and of hashes in each.
 
     Bands widen with the number of histories, so that a bucket keeps holding about one unrelated
     history and the chance pairs do not grow quadratically. More bands then make up for the misses.
     """
-    width = max(4, math.ceil(math.log(max(num_histories, 1), 1 / _BACKGROUND_SIMILARITY)))
+    width = width or max(4, math.ceil(math.log(max(num_histories, 1), 1 / _BACKGROUND_SIMILARITY)))
     one_band_misses = max(1 - min_similarity**width, MISS_CHANCE)
     return math.ceil(math.log(MISS_CHANCE, one_band_misses)), width

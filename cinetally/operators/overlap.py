@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.pairs import BLOCK_SIZE, partner_lists, unfold
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.sizes import task_count
-from cinetally.operators.skew import balanced_join
+from cinetally.operators.skew import Skew, balanced_join
 from cinetally.session import run_together
 from cinetally.storage.scratch import materialize
 
@@ -37,62 +37,83 @@ Figures = Mapping[str, tuple[str, str]]
 _PAIR = ("movie_a", "movie_b", "audience_a", "audience_b")
 
 
-def audience_overlaps(
-    edges: DataFrame,
-    min_common: int,
-    *,
-    min_similarity: float = 0.0,
-    figures: Figures | None = None,
-    block_size: int = BLOCK_SIZE,
-    raters_per_lane: int = RATERS_PER_LANE,
-) -> DataFrame:
-    """Each qualifying pair once, with both audiences, ``common`` users, Jaccard ``similarity`` and any ``figures``.
+class Audiences:
+    """The raters of the movies that have ``min_common`` or more, with the heavy accounts among them told apart.
 
-    ``movie_a`` is the less rated of the two. ``edges`` is a stored table with one row per ``user_id``
-    and ``movie_id``, and a ``score`` if the figures need one. The last two arguments set how finely
-    long histories and large audiences are divided; they change the cost, not the result.
+    ``edges`` is a stored table with one row per ``user_id`` and ``movie_id``, and a ``score`` if figures
+    need one. The last two arguments set how finely long histories and large audiences are divided;
+    they change the cost, not the result.
     """
-    spark = edges.sparkSession
-    figures = {"common": ("sum", "1L"), **(figures or {})}
-    values = [column for column in edges.columns if column not in ("user_id", "movie_id")]
-    audiences = edges.groupBy("movie_id").agg(F.count("*").alias("audience")).where(f"audience >= {min_common}")
-    histories = edges.groupBy("user_id").agg(F.count("*").alias("history"))
-    movies, (longest, num_edges) = run_together(
-        spark,
-        lambda: materialize(audiences),
-        histories.selectExpr("coalesce(max(history), 0)", "coalesce(sum(history), 0)").first,
-    )
-    edges = balanced_join(edges, movies, "movie_id")
-
-    # A user is heavy if their pairs alone outnumber all edges.
-    heavy_from = max(block_size, math.isqrt(2 * num_edges)) + 1
-    held = None
-    if longest >= heavy_from:
-        held = _held_back(edges, histories.where(f"history >= {heavy_from}"), values, min_common - 1)
-        edges = balanced_join(edges, held, "movie_id", "left").selectExpr(
-            *edges.columns,
-            "coalesce(array_size(held), 0) AS num_held",
-            "coalesce(array_contains(held.user_id, user_id), false) AS is_held",
+
+    def __init__(
+        self, edges: DataFrame, min_common: int, block_size: int = BLOCK_SIZE, raters_per_lane: int = RATERS_PER_LANE
+    ):
+        self.min_common, self._block_size, self._per_lane = min_common, block_size, raters_per_lane
+        self._values = [column for column in edges.columns if column not in ("user_id", "movie_id")]
+        audiences = edges.groupBy("movie_id").agg(F.count("*").alias("audience")).where(f"audience >= {min_common}")
+        histories = edges.groupBy("user_id").agg(F.count("*").alias("history"))
+        self.movies, (self._longest, num_edges) = run_together(
+            edges.sparkSession,
+            lambda: materialize(audiences),
+            histories.selectExpr("coalesce(max(history), 0)", "coalesce(sum(history), 0)").first,
         )
-    lists = partner_lists(
-        edges.withColumn("num_held", F.lit(0)) if held is None else edges,
-        "user_id",
-        ["audience", "movie_id", "num_held", *values],
-        passive=None if held is None else "is_held",
-        largest=longest,
-        block_size=block_size,
-    )
-    met = _gathered(lists, values, raters_per_lane).where(f"a.audience / b.audience >= {min_similarity}D")
+        self.skew = Skew(edges)
+        self._edges = balanced_join(edges, self.movies, "movie_id", skew=self.skew)
+
+        # A user is heavy if their pairs alone outnumber all edges, so there are fewer of them than the root of that.
+        heavy_from = max(block_size, math.isqrt(2 * num_edges)) + 1
+        self.heavy_edges = None
+        if self._longest >= heavy_from:
+            heavy = materialize(histories.where(f"history >= {heavy_from}"))
+            self.heavy_edges = materialize(balanced_join(self._edges, heavy, "user_id", skew=self.skew))
+
+    def overlaps(
+        self, min_similarity: float = 0.0, figures: Figures | None = None, *, hold_back_all: bool = False
+    ) -> DataFrame:
+        """Each qualifying pair once, with both audiences, ``common`` users, Jaccard ``similarity`` and any ``figures``.
+
+        ``movie_a`` is the less rated of the two. With ``hold_back_all``, heavy users count but form no
+        pairs, which leaves out the pairs that only they have in common.
+        """
+        figures = {"common": ("sum", "1L"), **(figures or {})}
+        edges, held = self._edges.withColumn("num_held", F.lit(0)), None
+        if self.heavy_edges is not None:
+            held = _held_back(self.heavy_edges, self._values, None if hold_back_all else self.min_common - 1)
+            counts = held.selectExpr("movie_id", "size(held) AS num_held", "lightest")
+            heavy = materialize(self.heavy_edges.select("user_id", "history").distinct())
+            edges = balanced_join(self._edges, counts, "movie_id", "left", skew=self.skew)
+            edges = balanced_join(edges, heavy, "user_id", "left", skew=self.skew).selectExpr(
+                *self._edges.columns,
+                "coalesce(num_held, 0) AS num_held",
+                "history IS NOT NULL AND ((history, user_id) >= lightest) IS TRUE AS is_held",
+            )
+        lists = partner_lists(
+            edges,
+            "user_id",
+            ["audience", "movie_id", "num_held", *self._values],
+            passive=None if held is None else "is_held",
+            largest=self._longest,
+            block_size=self._block_size,
+        )
+        met = _gathered(lists, self._values, self._per_lane).where(f"a.audience / b.audience >= {min_similarity}D")
+
+        def qualifies(common: str) -> str:
+            return f"{common} >= {self.min_common} AND {_similarity(common)} >= {min_similarity}D"
+
+        tallies = _tallied(met, figures, qualifies("least(common + may_gain, audience_a)"), self._per_lane)
+        if held is not None:
+            tallies = materialize(tallies)
+            gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*_PAIR, *_terms(figures))
+            tallies = tallies.drop("may_gain").unionByName(gains).groupBy(*_PAIR).agg(*_merged(figures))
+        qualifying = tallies.where(qualifies("common"))
+        return qualifying.selectExpr(*_PAIR, *figures, f"{_similarity('common')} AS similarity")
 
-    def qualifies(common: str) -> str:
-        return f"{common} >= {min_common} AND {_similarity(common)} >= {min_similarity}D"
 
-    tallies = _tallied(met, figures, qualifies("least(common + may_gain, audience_a)"), raters_per_lane)
-    if held is not None:
-        tallies = materialize(tallies)
-        gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*_PAIR, *_terms(figures))
-        tallies = tallies.drop("may_gain").unionByName(gains).groupBy(*_PAIR).agg(*_merged(figures))
-    return tallies.where(qualifies("common")).selectExpr(*_PAIR, *figures, f"{_similarity('common')} AS similarity")
+def audience_overlaps(
+    edges: DataFrame, min_common: int, *, min_similarity: float = 0.0, figures: Figures | None = None, **division: int
+) -> DataFrame:
+    """All ``overlaps`` of the ``Audiences`` of these edges."""
+    return Audiences(edges, min_common, **division).overlaps(min_similarity, figures)
 
 
 def both_directions(overlaps: DataFrame) -> DataFrame:
@@ -145,18 +166,20 @@ def _merged(figures: Figures) -> list[Column]:
     return [F.expr(f"{aggregate}({name}) AS {name}") for name, (aggregate, _) in figures.items()]
 
 
-def _held_back(edges: DataFrame, heavy: DataFrame, values: list[str], at_most: int) -> DataFrame:
-    """Per movie, the array ``held`` of its heaviest raters."""
-    heavy_edges = balanced_join(edges, materialize(heavy), "user_id")
-    heaviest = top_k_per_group(heavy_edges, ["movie_id"], [F.desc("history"), "user_id"], at_most)
-    return materialize(heaviest.groupBy("movie_id").agg(F.collect_list(F.struct("user_id", *values)).alias("held")))
+def _held_back(heavy_edges: DataFrame, values: list[str], at_most: int | None) -> DataFrame:
+    """Per movie, the array ``held`` of its heaviest raters, and the history and id of the ``lightest`` of these."""
+    if at_most is not None:
+        heavy_edges = top_k_per_group(heavy_edges, ["movie_id"], [F.desc("history"), F.desc("user_id")], at_most)
+    held = F.collect_list(F.struct("user_id", *values)).alias("held")
+    return materialize(heavy_edges.groupBy("movie_id").agg(held, F.expr("min((history, user_id)) AS lightest")))
 
 
 def _held_in_both(pairs: DataFrame, held: DataFrame) -> DataFrame:
     """One row, with structs ``a`` and ``b``, per pair and user whom both of its movies hold back."""
+    skew = Skew(pairs)
     for side in "ab":
-        lookup = held.selectExpr(f"movie_id AS movie_{side}", f"held AS held_{side}")
-        pairs = balanced_join(pairs, lookup, f"movie_{side}")
-    return pairs.selectExpr("*", "explode(held_a) AS a").selectExpr(
-        "*", "explode(filter(held_b, b -> b.user_id = a.user_id)) AS b"
+        lookup = held.selectExpr(f"movie_id AS movie_{side}", f"held AS held_{side}", f"held.user_id AS users_{side}")
+        pairs = balanced_join(pairs, lookup, f"movie_{side}", skew=skew)
+    return pairs.selectExpr("*", "explode(array_intersect(users_a, users_b)) AS user_id").selectExpr(
+        "*", *(f"element_at(held_{side}, int(array_position(users_{side}, user_id))) AS {side}" for side in "ab")
     )

@@ -8,57 +8,76 @@ from pyspark.sql import functions as F
 from cinetally.functions.ratings import LIKED_FROM
 from cinetally.operators.aggregates import liked_pairs, rated_pairs, user_scores
 from cinetally.operators.histories import MIN_MOVIES, MIN_SIMILARITY, Histories
-from cinetally.operators.overlap import audience_overlaps, both_directions
+from cinetally.operators.neighbours import nearest_audiences
+from cinetally.operators.overlap import Audiences
 from cinetally.operators.pairs import tiled_pairs
-from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import materialize, materialize_measured
+
+# A variance that is this share of the mean square has lost three of its sixteen digits.
+_LEAST_SPREAD = 1e-3
 
 
 def also_liked_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """For each movie, the ``k`` others whose fans overlap most with its own, by Jaccard similarity."""
-    neighbours = both_directions(audience_overlaps(materialize(liked_pairs(ratings)), min_common))
-    return top_k_per_group(neighbours, ["movie_id"], [F.desc("similarity"), "other_movie_id"], k).selectExpr(
-        "movie_id", "place", "other_movie_id", "common AS common_fans", "similarity"
-    )
+    nearest = nearest_audiences(Audiences(materialize(liked_pairs(ratings)), min_common), k)
+    return nearest.selectExpr("movie_id", "place", "other_movie_id", "common AS common_fans", "similarity")
 
 
 def movie_pair_correlations(ratings: DataFrame, min_common: int = 10) -> DataFrame:
     """Pearson's correlation of the scores that the same users gave two movies.
 
     It is null if either movie got one and the same score from all of them. That is read from the
-    lowest and highest score, since a variance computed from sums is rarely exactly zero.
+    lowest and highest score, since a variance computed from sums is rarely exactly zero. Where the
+    scores lie so close together that those sums would cancel, the pair's scores are read again and
+    measured from its own lowest ones.
     """
-    figures = {"product": ("sum", "a.score * b.score")}
-    for side in "ab":
-        score = f"{side}.score"
+    # A shift changes no correlation, and sums of small numbers lose fewer digits.
+    shifted = {side: f"({side}.score - {LIKED_FROM}D)" for side in "ab"}
+    figures = {"product": ("sum", " * ".join(shifted.values()))}
+    for side, score in shifted.items():
         figures[f"sum_{side}"] = ("sum", score)
         figures[f"squares_{side}"] = ("sum", f"{score} * {score}")
-        figures[f"low_{side}"] = ("min", score)
-        figures[f"high_{side}"] = ("max", score)
-    pearson = """try_divide(
-        common * product - sum_a * sum_b,
-        sqrt(common * squares_a - sum_a * sum_a) * sqrt(common * squares_b - sum_b * sum_b))"""
-    # A shift changes no correlation, and sums of small numbers lose fewer digits.
-    centred = user_scores(ratings).withColumn("score", F.col("score") - LIKED_FROM)
-    return audience_overlaps(materialize(centred), min_common, figures=figures).selectExpr(
+        figures[f"low_{side}"] = ("min", f"{side}.score")
+        figures[f"high_{side}"] = ("max", f"{side}.score")
+    scores = materialize(user_scores(ratings))
+    audiences = Audiences(scores, min_common)
+    spreads = {f"spread_{side}": F.expr(f"common * squares_{side} - sum_{side} * sum_{side}") for side in "ab"}
+    is_sound = " AND ".join(f"spread_{side} > {_LEAST_SPREAD}D * common * squares_{side}" for side in "ab")
+    summed = audiences.overlaps(figures=figures).withColumns(spreads).selectExpr(
+        *("movie_a", "movie_b", "common", "low_a", "low_b", "low_a < high_a AND low_b < high_b AS varies"),
+        f"IF({is_sound}, (common * product - sum_a * sum_b) / sqrt(spread_a) / sqrt(spread_b), NULL) AS correlation",
+    )
+    pairs, (doubtful,) = materialize_measured(summed, "count_if(varies AND correlation IS NULL)")
+    correlations = pairs.where("NOT varies OR correlation IS NOT NULL")["movie_a", "movie_b", "common", "correlation"]
+    if doubtful:
+        wanted = pairs.where("varies AND correlation IS NULL").withColumn("movie_id", F.col("movie_a"))
+        others = scores.selectExpr("user_id", "movie_id AS movie_b", "score AS score_b")
+        both = balanced_join(scores, wanted, "movie_id", skew=audiences.skew).join(others, ["user_id", "movie_b"])
+        exact = both.groupBy("movie_a", "movie_b", "common").agg(F.expr("corr(score - low_a, score_b - low_b)"))
+        correlations = correlations.union(exact)
+    return correlations.selectExpr(
         "least(movie_a, movie_b) AS movie_a",
         "greatest(movie_a, movie_b) AS movie_b",
         "common AS common_raters",
-        f"IF(low_a < high_a AND low_b < high_b, round({pearson}, 9), NULL) AS correlation",
+        "round(correlation, 9) AS correlation",
     )
 
 
 def approx_copied_accounts(
-    ratings: DataFrame, min_similarity: float = MIN_SIMILARITY, min_movies: int = MIN_MOVIES
+    ratings: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    min_movies: int = MIN_MOVIES,
+    band_width: int | None = None,
 ) -> DataFrame:
     """Pairs of users who rated nearly the same movies, by Jaccard similarity.
 
     Every reported figure is exact. Identical histories are always found; at most one in 500
-    of the pairs right at the threshold is missed.
+    of the pairs right at the threshold is missed. A set ``band_width``, the number of hashes in a
+    MinHash band, keeps those misses the same as the table grows.
     """
     histories = Histories(materialize(rated_pairs(ratings)), min_movies)
-    users, similar = histories.users, histories.similar(min_similarity)
+    users, similar = histories.users, histories.similar(min_similarity, band_width)
     for side in "ab":
         similar = balanced_join(users.selectExpr(f"history AS {side}", f"user_id AS user_{side}"), similar, side)
     near_copies = similar.selectExpr(

@@ -95,6 +95,17 @@ def test_core_follows_a_cascade_of_removals(spark):
     assert_rows(groups.dense_rating_core(ratings, min_degree=3), [])
 
 
+def test_late_peels_read_only_the_surviving_edges(spark, monkeypatch):
+    square = [(user, movie) for user in (1, 2) for movie in (1, 2)]
+    tail = [(10 + link, 2 + link + end) for link in range(2) for end in (0, 1)]
+    loners = [(100 + user, 1) for user in range(500)]
+    read, join = [], groups.measured_join
+    monkeypatch.setattr(groups, "measured_join", lambda edges, *rest: read.append(edges.count()) or join(edges, *rest))
+    ratings = frame(spark, RATINGS, [(*pair, None, None) for pair in square + tail + loners])
+    assert groups.dense_rating_core(ratings, min_degree=2).count() == 4
+    assert read[0] == 508 and read[-1] <= 7
+
+
 def test_communities_recover_planted_tastes_despite_a_movie_that_all_like(spark):
     rng = random.Random(3)
     rows = [(user, 100 * (user % 4) + movie, 4.0, 1) for user in range(240) for movie in rng.sample(range(15), 6)]
