@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import Scratch
 
 
-def hold_out_latest(pairs: DataFrame, min_movies: int = 5) -> tuple[DataFrame, DataFrame]:
+def hold_out_latest(pairs: DataFrame, scratch: Scratch, min_movies: int = 5) -> tuple[DataFrame, DataFrame]:
     """Split rows that are unique by user and movie into those to learn from and those to test on.
 
     A user with ``min_movies`` or more gives up the row with the greatest ``ts``, then ``movie_id``.
     """
-    pairs = materialize(pairs)
+    pairs = scratch.store(pairs)
     others = [column for column in pairs.columns if column not in ("user_id", "ts", "movie_id")]
     last_row = F.max(F.struct("ts", "movie_id", *others)).alias("row")
     latest = pairs.groupBy("user_id").agg(F.count("*").alias("movies"), last_row)
-    held_out = materialize(latest.where(F.col("movies") >= min_movies).select("user_id", "row.*"))
+    held_out = scratch.store(latest.where(F.col("movies") >= min_movies).select("user_id", "row.*"))
     return pairs.join(held_out, ["user_id", "movie_id"], "left_anti"), held_out

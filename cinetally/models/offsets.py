@@ -8,46 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import HIGHEST_RATING, LOWEST_RATING
-from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import materialize
+from cinetally.operators.skew import Skew, balanced_join
+from cinetally.storage.scratch import LoopState
 
 
 @dataclass(frozen=True)
 class OffsetModel:
-    """Stored tables of ``user_offset`` and ``movie_offset``, each with the ``weight`` of its evidence."""
+    """Stored tables of ``user_offset`` and ``movie_offset``, each with the ``weight`` of its evidence.
+
+    They also hold the plain mean rating, as ``user_mean`` and ``movie_mean``.
+    """
 
     mean: float
     users: DataFrame
     movies: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, shrinkage: float = 3.0, sweeps: int = 2) -> OffsetModel:
+    def fit(cls, ratings: DataFrame, skew: Skew, shrinkage: float = 3.0, sweeps: int = 2) -> OffsetModel:
         """Fit the two sides in turn. Every offset is pulled to zero as if by ``shrinkage`` neutral ratings."""
         mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
+        states = {"user": LoopState(), "movie": LoopState()}
 
         def offsets(rows: DataFrame, side: str, other: str) -> DataFrame:
             weight = F.count("*") + shrinkage
             offset = F.sum(F.col("rating") - mean - F.col(f"{other}_offset")) / weight
-            fitted = rows.groupBy(f"{side}_id").agg(offset.alias(f"{side}_offset"), weight.alias(f"{side}_weight"))
-            return materialize(fitted)
+            figures = {"offset": offset, "weight": weight, "mean": F.avg("rating")}
+            named = (figure.alias(f"{side}_{name}") for name, figure in figures.items())
+            return states[side].advance(rows.groupBy(f"{side}_id").agg(*named))
 
         def sweep(with_user_offsets: DataFrame) -> tuple[DataFrame, DataFrame]:
             fitted = offsets(with_user_offsets, "movie", "user")
-            return offsets(balanced_join(ratings, fitted, "movie_id"), "user", "movie"), fitted
+            return offsets(balanced_join(ratings, fitted, "movie_id", skew=skew), "user", "movie"), fitted
 
         users, movies = sweep(ratings.withColumn("user_offset", F.lit(0.0)))
         for _ in range(sweeps - 1):
-            users, movies = sweep(balanced_join(ratings, users, "user_id"))
+            users, movies = sweep(balanced_join(ratings, users, "user_id", skew=skew))
         return cls(mean, users, movies)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, skew: Skew) -> DataFrame:
         """Add both offsets and the ``expected`` rating. A user or movie that is new has offset 0."""
-        known = balanced_join(rows, self.movies, "movie_id", "left")
-        known = balanced_join(known, self.users, "user_id", "left", costly=True)
+        known = balanced_join(rows, self.movies, "movie_id", "left", skew=skew)
+        known = balanced_join(known, self.users, "user_id", "left", skew=skew)
         filled = known.fillna(0.0, ["user_offset", "movie_offset"])
         return filled.withColumn("expected", self.mean + F.col("user_offset") + F.col("movie_offset"))
 
-    def leave_one_out(self, training: DataFrame) -> DataFrame:
+    def leave_one_out(self, training: DataFrame, skew: Skew) -> DataFrame:
         """The training rows with offsets from which each row's own pull is taken out again.
 
         These look like the offsets of an unseen rating, so a second model can learn how far to trust them.
@@ -57,4 +62,4 @@ class OffsetModel:
             f"{side}_offset": F.col(f"{side}_offset") - error / (F.col(f"{side}_weight") - 1)
             for side in ("user", "movie")
         }
-        return self.transform(training).withColumns(own_removed).drop("expected")
+        return self.transform(training, skew).withColumns(own_removed).drop("expected")

@@ -1,46 +1,34 @@
-"""The models, each trained and applied on the tables of a data folder. Test figures are logged."""
+"""The models, each trained and applied on the tables of a data folder."""
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.models import forecast, genres, ratings, recommend, segments, suspicion, vectors
+from cinetally.models import evaluation, forecast, genres, ratings, segments, suspicion, vectors
 from cinetally.plans.reports import COMEDY
 from cinetally.sources.tables import read_movies, read_ratings
-from cinetally.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
 
-
-def predict_held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each user's latest rating without having seen it, and log the error beside that of the movie mean."""
-    predictions = materialize(ratings.predict_held_out_ratings(read_ratings(spark, data_dir)))
-    log.info("Rating predictions: %s", ratings.prediction_errors(predictions).first().asDict())
-    return predictions.drop("baseline")
+def predict_held_out_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict each user's latest rating without having seen it; the error is stored beside that of the movie mean."""
+    return evaluation.evaluate_rating_model(read_ratings(spark, data_dir), output_dir).result.drop("baseline")
 
 
 def rating_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of the rating model and of the movie mean, as one row to track over time."""
-    return ratings.prediction_errors(ratings.predict_held_out_ratings(read_ratings(spark, data_dir)))
+    return evaluation.evaluate_rating_model(read_ratings(spark, data_dir)).figures
 
 
-def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unseen movies for every user; logs how often they hold the user's next movie, beside plain popularity."""
-    training, held_out = recommend.split_histories(read_ratings(spark, data_dir))
-    model = recommend.Recommender(training)
-    lists = materialize(model.recommend())
-    log.info("Recommendations: %s", model.hits(lists, held_out).first().asDict())
-    return lists
+def recommend_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ten unseen movies for every user; how often they hold the next movie is stored beside plain popularity."""
+    return evaluation.evaluate_recommender(read_ratings(spark, data_dir), output_dir).result
 
 
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out hits of the recommender and of plain popularity, as one row to track over time."""
-    training, held_out = recommend.split_histories(read_ratings(spark, data_dir))
-    model = recommend.Recommender(training)
-    return model.hits(model.recommend(), held_out)
+    return evaluation.evaluate_recommender(read_ratings(spark, data_dir)).figures
 
 
 def predict_liked_ratings(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:

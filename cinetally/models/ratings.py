@@ -13,22 +13,27 @@ from cinetally.functions.dates import epoch_seconds, is_dated
 from cinetally.functions.ratings import HIGHEST_RATING, LOWEST_RATING, has_ids, is_liked, within_scale
 from cinetally.models.holdout import hold_out_latest
 from cinetally.models.offsets import OffsetModel
-from cinetally.operators.aggregates import avg_rating_by_movie, current_votes
-from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import materialize
+from cinetally.operators.aggregates import current_votes
+from cinetally.operators.skew import Skew
+from cinetally.storage.scratch import Scratch, materialize
 
 
-def predict_held_out_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's held-out latest rating, with the model's ``prediction`` and the movie mean as ``baseline``."""
-    training, held_out = hold_out_latest(current_votes(ratings.where(within_scale())))
-    training = materialize(training.drop("ts"))
-    model = OffsetModel.fit(training)
-    return balanced_join(model.transform(held_out), avg_rating_by_movie(training), "movie_id", "left").select(
+def predict_held_out_ratings(ratings: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Each user's held-out latest rating, with the model's ``prediction`` and the movie mean as ``baseline``.
+
+    The votes are stored in ``scratch``, which may be released once the result has been written.
+    """
+    scratch = scratch or Scratch()
+    training, held_out = hold_out_latest(current_votes(ratings.where(within_scale())), scratch)
+    training = scratch.store(training.drop("ts"))
+    skew = Skew(training.unionByName(held_out.drop("ts")))
+    model = OffsetModel.fit(training, skew)
+    return model.transform(held_out, skew).select(
         "user_id",
         "movie_id",
         "rating",
         F.least(F.greatest("expected", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("prediction"),
-        F.coalesce("avg_rating", F.lit(model.mean)).alias("baseline"),
+        F.coalesce("movie_mean", F.lit(model.mean)).alias("baseline"),
     )
 
 
@@ -49,10 +54,10 @@ def predict_liked_ratings(ratings: DataFrame, cutoff: date) -> DataFrame:
     """
     used = ratings.where(has_ids() & within_scale() & is_dated())
     is_earlier = F.col("ts") < epoch_seconds(cutoff)
-    training = used.where(is_earlier).drop("ts")
-    model = OffsetModel.fit(training)
-    probability = _fit_probability(model.leave_one_out(training), ["user_offset", "movie_offset"])
-    return model.transform(used.where(~is_earlier)).select(
+    training, skew = used.where(is_earlier).drop("ts"), Skew(used)
+    model = OffsetModel.fit(training, skew)
+    probability = _fit_probability(model.leave_one_out(training, skew), ["user_offset", "movie_offset"])
+    return model.transform(used.where(~is_earlier), skew).select(
         "user_id", "movie_id", "ts", is_liked().alias("liked"), probability.alias("probability")
     )
 

@@ -9,36 +9,54 @@ from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import has_ids
 from cinetally.models.holdout import hold_out_latest
 from cinetally.operators.overlap import audience_overlaps, both_directions
-from cinetally.operators.ranking import with_running_totals
-from cinetally.operators.skew import HotKeys, balanced_join
+from cinetally.operators.ranking import top_k_per_group, with_running_totals
+from cinetally.operators.skew import Skew, balanced_join
 from cinetally.operators.unseen import best_unseen
-from cinetally.storage.scratch import materialize, materialize_measured
+from cinetally.storage.scratch import Scratch, materialize, materialize_measured
 
 
-def split_histories(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_histories(ratings: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The dated user-movie pairs to learn from, and each seasoned user's latest pair to test on."""
     pairs = ratings.where(has_ids() & is_dated()).groupBy("user_id", "movie_id").agg(F.max("ts").alias("ts"))
-    training, held_out = hold_out_latest(pairs)
+    training, held_out = hold_out_latest(pairs, scratch)
     return training.drop("ts"), held_out.drop("ts")
 
 
 class Recommender:
-    """Learns from distinct pairs of ``user_id`` and ``movie_id``.
+    """Learns from distinct pairs of ``user_id`` and ``movie_id``, at a cost in proportion to their number.
 
-    A rule leads from one movie to another if ``min_common`` users rated both and these are
-    ``min_confidence`` of the first one's audience. The audience is padded by ``shrinkage``, so that
-    a few raters prove little. A movie's score for a user adds up the rules from their history.
+    A history is dealt into baskets of about ``basket_size`` movies, so every rating counts, but meets
+    a bounded number of others. A rule leads from one movie to another if ``min_common`` baskets hold
+    both and these are ``min_confidence`` of the first one's audience. The audience is padded by
+    ``shrinkage``, so that a few raters prove little. The model is each movie's ``max_rules`` strongest
+    rules, and a movie's score for a user adds up the rules from their history.
     """
 
-    def __init__(self, pairs: DataFrame, min_common: int = 6, min_confidence: float = 0.1, shrinkage: int = 50):
+    def __init__(
+        self,
+        pairs: DataFrame,
+        min_common: int = 6,
+        min_confidence: float = 0.1,
+        shrinkage: int = 50,
+        basket_size: int = 128,
+        max_rules: int = 32,
+    ):
         self.pairs = materialize(pairs)
+        self._skew = Skew(self.pairs)
+        self._users = materialize(self.pairs.groupBy("user_id").agg(F.count("*").alias("num_seen")))
         audiences = self.pairs.groupBy("movie_id").agg(F.count("*").alias("audience"))
         ranked = with_running_totals(audiences, [F.desc("audience"), "movie_id"], {"position": F.lit(1)})
         self.popularity, (self.num_movies,) = materialize_measured(ranked.drop("audience"), "count(*)")
-        rules = both_directions(audience_overlaps(self.pairs, min_common)).selectExpr(
-            "movie_id", "other_movie_id", f"common / (audience + {shrinkage}) AS confidence"
-        )
-        self.rules = materialize(rules.where(F.col("confidence") >= min_confidence))
+        basket = f"xxhash64(user_id, pmod(xxhash64(user_id, movie_id), ceil(num_seen / {basket_size})))"
+        with Scratch() as scratch:
+            sized = balanced_join(self.pairs, self._users, "user_id", skew=self._skew)
+            baskets = scratch.store(sized.selectExpr(f"{basket} AS user_id", "movie_id"))
+            rules = both_directions(audience_overlaps(baskets, min_common)).selectExpr(
+                "movie_id", "other_movie_id", f"common / (audience + {shrinkage}) AS confidence"
+            )
+            confident = rules.where(F.col("confidence") >= min_confidence)
+            order = [F.desc("confidence"), "other_movie_id"]
+            self.rules = materialize(top_k_per_group(confident, ["movie_id"], order, max_rules).drop("place"))
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` best unseen movies. Where the rules suggest too few, the most rated follow."""
@@ -49,18 +67,18 @@ class Recommender:
             .groupBy("movie_id")
             .agg(F.collect_list(boost).alias("boosts"))
         )
-        seen = balanced_join(self.pairs, materialize(self.popularity.join(boosts, "movie_id", "left")), "movie_id")
-        users = self.pairs.groupBy("user_id").agg(F.count("*").alias("num_seen"))
-        users = users.selectExpr("*", "1L AS first_position", f"{self.num_movies}L AS last_position")
-        picks = best_unseen(self.popularity, users, seen.drop("movie_id"), k, HotKeys(self.pairs, ["user_id"]))
+        movies = materialize(self.popularity.join(boosts, "movie_id", "left"))
+        seen = balanced_join(self.pairs, movies, "movie_id", skew=self._skew)
+        users = self._users.selectExpr("*", "1L AS first_position", f"{self.num_movies}L AS last_position")
+        picks = best_unseen(self.popularity, users, seen.drop("movie_id"), k, self._skew.of("user_id"))
         return picks.select("user_id", "place", "movie_id")
 
     def hits(self, recommendations: DataFrame, held_out: DataFrame, k: int = 10) -> DataFrame:
         """One row: the held-out pairs, those that were recommended, and those among the ``k`` most rated unseen."""
         wanted = balanced_join(held_out, self.popularity.selectExpr("movie_id", "position AS wanted"), "movie_id")
-        seen = balanced_join(self.pairs, self.popularity, "movie_id").select("user_id", "position")
+        seen = balanced_join(self.pairs, self.popularity, "movie_id", skew=self._skew).select("user_id", "position")
         skipped = (
-            balanced_join(seen, materialize(wanted.drop("movie_id")), "user_id", costly=True)
+            balanced_join(seen, materialize(wanted.drop("movie_id")), "user_id", skew=self._skew)
             .groupBy("user_id", "wanted")
             .agg(F.expr("count_if(position < wanted) AS seen_before"))
         )
