@@ -4,25 +4,28 @@ A user leans to a genre as far as their other movies have it more often than usu
 signal is the mean leaning of its audience, and a linear discriminant makes that a probability.
 
 Movies are dealt into folds. Each fold is scored by a model for which none of the fold's labels
-exist: not in the leanings, the usual share or the discriminant. All models share the same two
-passes over the ratings, as one set of columns each.
+exist: not in the leanings, the usual share, the discriminant or the choice of its two settings. All
+models share the same two passes over the ratings, as one set of columns each.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cinetally.operators.aggregates import rated_pairs, sums
-from cinetally.operators.skew import balanced_join
+from cinetally.operators.skew import Skew, balanced_join
 from cinetally.storage.scratch import materialize
 
-# A movie with this many raters says half as much about each of them as a rare one does.
-_HALF_WEIGHT_AUDIENCE = 500
+# Each model picks one of each. A movie with this many raters says half as much about each as a rare one does.
+_HALF_WEIGHT_AUDIENCES = (100, 1000)
 # Neutral observations added to every user's history and every movie's audience.
-_SHRINKAGE = 5
+_SHRINKAGES = (1, 10)
+_SETTINGS = tuple(product(_HALF_WEIGHT_AUDIENCES, _SHRINKAGES))
 
 
 def infer_genre(ratings: DataFrame, movies: DataFrame, genre: str, folds: int = 5) -> DataFrame:
@@ -41,56 +44,63 @@ def infer_genre(ratings: DataFrame, movies: DataFrame, genre: str, folds: int =
 
 
 def _evidence(labelled: DataFrame, folds: int) -> dict[str, Column]:
-    """For each model, the ``weight`` of a movie's label and its weighted ``excess`` over the usual share."""
-    rarity = f"{_HALF_WEIGHT_AUDIENCE} / ({_HALF_WEIGHT_AUDIENCE} + num_raters)"
-    weights = [f"IF(fold <> {model} AND has_genre IS NOT NULL, {rarity}, 0)" for model in range(folds)]
+    """For each model and half-weight audience, a label's ``weight`` and weighted ``excess`` over the usual share."""
+    weights = {
+        f"{model}_{half}": f"IF(fold <> {model} AND has_genre IS NOT NULL, {half} / ({half} + num_raters), 0)"
+        for model, half in product(range(folds), _HALF_WEIGHT_AUDIENCES)
+    }
     label = "IF(has_genre, 1, 0)"
     usual_shares = labelled.selectExpr(
-        *(f"try_divide(sum({weight} * num_raters * {label}), sum({weight} * num_raters))" for weight in weights)
+        *(f"try_divide(sum({each} * num_raters * {label}), sum({each} * num_raters))" for each in weights.values())
     ).first()
     columns = {}
-    for model, (weight, usual) in enumerate(zip(weights, usual_shares)):
-        columns[f"weight_{model}"] = F.expr(weight)
-        columns[f"excess_{model}"] = F.expr(f"{weight} * ({label} - {usual or 0.0}D)")
+    for (name, weight), usual in zip(weights.items(), usual_shares):
+        columns[f"weight_{name}"] = F.expr(weight)
+        columns[f"excess_{name}"] = F.expr(f"{weight} * ({label} - {usual or 0.0}D)")
     return columns
 
 
 def _audience_signals(pairs: DataFrame, labelled: DataFrame, folds: int) -> DataFrame:
-    """The movies with ``signals``, one per model. A movie's own label is taken out of its raters' leanings."""
+    """The movies with ``signals``, by model and then setting. A movie's own label is taken out of the leanings."""
     evidence = _evidence(labelled, folds)
-    edges = balanced_join(pairs, labelled, "movie_id").withColumns(evidence)
-    users = edges.groupBy("user_id").agg(F.struct(*sums(*evidence)).alias("rater"))
+    skew = Skew(pairs)
+    edges = balanced_join(pairs, labelled, "movie_id", skew=skew)
+    users = edges.withColumns(evidence).groupBy("user_id").agg(F.struct(*sums(*evidence)).alias("rater"))
 
-    def signal(model: int) -> Column:
-        leaning = f"(rater.excess_{model} - excess_{model}) / (rater.weight_{model} - weight_{model} + {_SHRINKAGE})"
-        return F.expr(f"sum({leaning}) / (count(*) + {_SHRINKAGE})")
+    def signal(name: str, shrinkage: int) -> Column:
+        leaning = f"(rater.excess_{name} - excess_{name}) / (rater.weight_{name} - weight_{name} + {shrinkage})"
+        return F.expr(f"sum({leaning}) / (count(*) + {shrinkage})")
 
-    signals = F.array(*map(signal, range(folds))).alias("signals")
-    return balanced_join(edges, materialize(users), "user_id", costly=True).groupBy(labelled.columns).agg(signals)
+    signals = [signal(f"{model}_{half}", shrinkage) for model in range(folds) for half, shrinkage in _SETTINGS]
+    with_raters = balanced_join(edges, materialize(users), "user_id", skew=skew).withColumns(evidence)
+    return with_raters.groupBy(labelled.columns).agg(F.array(*signals).alias("signals"))
 
 
 def _discriminants(scored: DataFrame, folds: int) -> list[Column]:
-    """Each model's log odds for a movie, fitted on the movies of the other folds."""
+    """Each model's log odds for a movie, from the setting that best separates the movies of the other folds."""
     moments = (
-        scored.selectExpr("has_genre", "fold", "posexplode(signals) AS (model, signal)")
-        .where("model <> fold")
-        .groupBy("model", "has_genre")
+        scored.selectExpr("has_genre", "fold", "posexplode(signals) AS (number, signal)")
+        .where(f"number DIV {len(_SETTINGS)} <> fold")
+        .groupBy("number", "has_genre")
         .agg(F.count("*").alias("size"), F.avg("signal").alias("centre"), F.var_pop("signal").alias("variance"))
     )
-    # At most three rows per fold.
-    classes = {(row.model, row.has_genre): row for row in moments.collect()}
-    return [
-        _log_odds(classes.get((model, True)), classes.get((model, False)), F.col("signals")[model])
-        for model in range(folds)
+    # At most three rows per fold and setting.
+    classes = {(row.number, row.has_genre): row for row in moments.collect()}
+    fitted = [
+        _discriminant(classes.get((number, True)), classes.get((number, False)), F.col("signals")[number])
+        for number in range(folds * len(_SETTINGS))
     ]
+    choices = (fitted[first : first + len(_SETTINGS)] for first in range(0, len(fitted), len(_SETTINGS)))
+    return [max(settings, key=itemgetter(0))[1] for settings in choices]
 
 
-def _log_odds(within: Row | None, outside: Row | None, signal: Column) -> Column:
-    """Fisher's discriminant, from the moments of the signal within the genre and outside it."""
+def _discriminant(within: Row | None, outside: Row | None, signal: Column) -> tuple[float, Column]:
+    """Fisher's separation and log odds, from the moments of the signal within the genre and outside it."""
     sizes = [moments.size if moments else 0 for moments in (within, outside)]
     prior = math.log((sizes[0] + 1) / (sizes[1] + 1))
     if not all(sizes):
-        return F.lit(prior)
+        return 0.0, F.lit(prior)
     variance = (within.size * within.variance + outside.size * outside.variance) / sum(sizes)
-    slope = (within.centre - outside.centre) / max(variance, 1e-9)
-    return prior + slope * (signal - (within.centre + outside.centre) / 2)
+    gap = within.centre - outside.centre
+    slope = gap / max(variance, 1e-9)
+    return gap * slope, prior + slope * (signal - (within.centre + outside.centre) / 2)
