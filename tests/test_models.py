@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import DAY_SECONDS, epoch_seconds
-from cinetally.models import forecast, genres, queries, ratings, recommend, segments, suspicion, vectors
+from cinetally.models import evaluation, forecast, genres, queries, ratings, recommend, segments, suspicion, vectors
 from cinetally.registry import named_queries
 from cinetally.session import temporary_settings
 from cinetally.sources.tables import MOVIES, RATINGS, read_movies, read_ratings
@@ -61,11 +61,11 @@ def test_without_any_ratings(spark, empty_dir, query):
     assert tuples(query(spark, empty_dir)) == summaries.get(query, [])
 
 
-def test_held_out_ratings_beat_the_movie_mean(spark, data_dir, has_patterns, caplog):
+def test_held_out_ratings_beat_the_movie_mean(spark, data_dir, has_patterns, caplog, tmp_path):
     columns = ["user", "movie", "rating", "held"]
     split = pd.DataFrame(exact(data_dir, SPLIT_SQL.format(usable=ON_SCALE)), columns=columns)
-    with caplog.at_level(logging.INFO, queries.__name__):
-        result = queries.predict_held_out_ratings(spark, data_dir)
+    with caplog.at_level(logging.INFO, evaluation.__name__):
+        result = queries.predict_held_out_ratings(spark, data_dir, str(tmp_path))
     assert_rows(result.drop("prediction"), [row[:3] for row in split[split.held].itertuples(index=False)])
     _, movies, true, predicted = zip(*tuples(result))
     assert all(0.5 <= prediction <= 5 for prediction in predicted)
@@ -75,6 +75,7 @@ def test_held_out_ratings_beat_the_movie_mean(spark, data_dir, has_patterns, cap
     baseline = rmse([means.get(movie, training.rating.mean()) for movie in movies], true)
     reported = {"held_out": len(true), "model_rmse": rmse(predicted, true), "baseline_rmse": baseline}
     assert caplog.records[-1].args == pytest.approx(reported)
+    assert spark.read.parquet(str(tmp_path / "figures")).first().asDict() == pytest.approx(reported)
     assert not has_patterns or rmse(predicted, true) <= 0.94 * baseline
 
 
@@ -100,7 +101,7 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, data_dir, has_pat
     popular = sorted(audiences, key=lambda movie: (-audiences[movie], movie))
 
     lists = defaultdict(list)
-    with caplog.at_level(logging.INFO, queries.__name__):
+    with caplog.at_level(logging.INFO, evaluation.__name__):
         for user, place, movie in sorted(tuples(queries.recommend_movies(spark, data_dir))):
             lists[user].append(movie)
             assert place == len(lists[user]) and movie in audiences and movie not in seen[user]
@@ -199,11 +200,15 @@ def test_segments_are_tight_and_stable(spark, data_dir, has_patterns):
     assert not has_patterns or to_own.sum() <= 0.7 * ((points - points.mean(0)) ** 2).sum()
 
 
-def test_profiles_share_dimensions_when_genres_are_too_many(spark, small_dir):
-    tables = read_ratings(spark, small_dir), read_movies(spark, small_dir)
-    profiles = segments.genre_profiles(*tables, max_dimensions=4).collect()
-    assert len(profiles) == segments.genre_profiles(*tables).count()
-    assert all(len(row.profile) == 4 and max(row.profile) <= 1 <= sum(row.profile) + 1e-9 for row in profiles)
+@pytest.mark.parametrize(("users", "tastes", "other_genres"), [(1, 1, 1), (30, 3, 1), (160, 8, 1100)])
+def test_each_pure_taste_gets_a_segment_however_many_genres_there_are(spark, users, tastes, other_genres):
+    movies = [(10 * taste + at, None, f"Taste {taste}") for taste in range(tastes) for at in range(10)]
+    movies += [(1000 + at, None, f"G{at}") for at in range(other_genres)]
+    rows = [(user, 10 * (user % tastes) + at, None, None) for user in range(users) for at in range(10)]
+    rows += [(1000 + at, 1000 + at, None, None) for at in range(1, other_genres)]
+    found = tuples(segments.cluster_raters_by_genre(frame(spark, RATINGS, rows), frame(spark, MOVIES, movies)))
+    assert len(found) == users
+    assert len({(user % tastes, segment) for user, _, segment in found}) == len({row[2] for row in found}) == tastes
 
 
 def test_december_forecast_beats_repeating_november(spark, data_dir, has_patterns):
@@ -245,9 +250,19 @@ def test_movies_with_close_vectors_share_genres(spark, data_dir, has_patterns):
         assert np.take_along_axis(alike, nearest, 1).mean() > 1.5 * alike.mean()
 
 
+def test_the_nearest_movies_hardly_depend_on_the_seed(spark, medium_dir, caplog):
+    def nearest(seed: int) -> np.ndarray:
+        known = vectors.movie_taste_vectors(read_ratings(spark, medium_dir), seed=seed).where("num_raters >= 20")
+        points = np.array([row[2] for row in sorted(tuples(known))])
+        return np.argsort(-points @ points.T)[:, 1:11]
+
+    assert np.mean([len(set(one) & set(other)) for one, other in zip(nearest(1), nearest(2))]) >= 8
+    assert "not settled" not in caplog.text
+
+
 def test_vectors_are_zero_when_there_is_no_taste_to_find(spark):
     rows = frame(spark, RATINGS, [(user, movie, 4.0, None) for user in range(3) for movie in range(2)])
-    assert_rows(vectors.movie_taste_vectors(rows, size=2, passes=2), [(0, 3, [0.0, 0.0]), (1, 3, [0.0, 0.0])])
+    assert_rows(vectors.movie_taste_vectors(rows, size=2), [(0, 3, [0.0, 0.0]), (1, 3, [0.0, 0.0])])
 
 
 def test_every_user_gets_a_suspicion_score_and_few_a_high_one(spark, data_dir, has_patterns):
