@@ -28,6 +28,12 @@ def parent(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).getParent().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """A path as a full URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinetally.operators.sizes import task_count
+from cinetally.session import temporary_settings
 from cinetally.storage import files
+from cinetally.storage.buckets import read_bucketed, write_bucketed
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(full|change)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(\d+)-(full|change)-[0-9a-f]+(?:-(\d+)buckets)?")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Version(NamedTuple):
     number: int
     is_full: bool
     path: str
+    buckets: int
 
 
 class VersionedTable:
@@ -32,15 +38,30 @@ class VersionedTable:
 
     A change costs only its own rows to write. A table with a ``key`` has one row per key, none of
     them null, and is folded into a new full copy after ``max_changes`` changes to keep reading cheap.
+    Its full copies are bucketed by the key, or by the part of it that rows are ``looked_up_by``, so
+    joins on those columns leave the stored rows where they are. ``partition_by`` names columns with
+    a handful of values, whose rows are kept in files of their own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        max_changes: int = 16,
+        *,
+        looked_up_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self._stored = StructType.fromDDL(f"{schema}, _version BIGINT, _removed BOOLEAN")
         self.columns = self._stored.names[:-2]
         self.key = list(key)
         self.max_changes = max_changes
+        self._bucket_by = list(looked_up_by or key)
+        self._partition_by = list(partition_by)
 
     def next_version(self) -> int:
         """The number that the next write gets; 0 for a table that was never written."""
@@ -49,8 +70,8 @@ class VersionedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of the table as it is, or as it was before a version.
 
-        ``matching`` holds values of some key columns and keeps only their rows. That is done at the
-        scan, so a few keys are looked up without shuffling the table.
+        ``matching`` holds values of some key columns and keeps only their rows. If these are the
+        bucketed columns, the full copy is scanned but not shuffled, however many keys are wanted.
         """
 
         def scan(wanted: Sequence[Version]) -> DataFrame:
@@ -97,7 +118,9 @@ class VersionedTable:
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(Version(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names)
+        return sorted(
+            Version(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}", int(name[3] or 0)) for name in names
+        )
 
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
         """Finished versions, one per number, back to the newest full copy."""
@@ -120,10 +143,20 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         stored = rows.withColumn("_version", F.lit(number).cast("bigint"))
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{number:010d}-{kind}-{uuid.uuid4().hex}")
+        path = f"{self.path}/v{number:010d}-{kind}-{uuid.uuid4().hex}"
+        if kind == "full" and self._bucket_by:
+            buckets = task_count(rows)
+            write_bucketed(stored, f"{path}-{buckets}buckets", self._bucket_by, buckets, _MARK_SUCCESS)
+        elif self._partition_by:
+            # With a file open for each value, the rows need not be sorted by it first.
+            with temporary_settings(rows.sparkSession, _OPEN_FILES):
+                stored.write.options(**_MARK_SUCCESS).parquet(path, partitionBy=self._partition_by)
+        else:
+            stored.write.options(**_MARK_SUCCESS).parquet(path)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if len(versions) == 1 and versions[0].buckets:
+            return read_bucketed(self.spark, versions[0].path, self._stored, self._bucket_by, versions[0].buckets)
         if versions:
             return self.spark.read.schema(self._stored).parquet(*(version.path for version in versions))
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored)

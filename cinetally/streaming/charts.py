@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import DECEMBER, UTC, is_dated, utc_date
-from cinetally.operators.aggregates import count_by_movie, finite_totals, mean_rating
+from cinetally.operators.aggregates import count_by_movie, finite_totals, mean_rating, sums
 from cinetally.operators.filters import filter_month
 from cinetally.operators.genres import ids_in_genre
 from cinetally.operators.joins import join_movie_stats
@@ -51,11 +51,11 @@ class MostRatedMovies(StreamJob):
 class TopRatedInGenreMonth(StreamJob):
     """The ``k`` movies of a genre with the best mean of finite ratings in a month of any year.
 
-    A mean can fall and let in a movie that the batch never named, so every batch ranks all totals.
+    A batch is added up per movie, cut to the genre, and only then added to the stored ``totals``. These
+    hold no other movie, so one that joins the genre later counts from then on. A mean can fall and
+    let in a movie that the batch never named, so every batch ranks all of them.
     """
 
-    output_mode = "complete"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -71,14 +71,19 @@ class TopRatedInGenreMonth(StreamJob):
         self.month = month
         self.k = k
         self.time_zone = time_zone
+        self.totals = self.table("totals", "movie_id BIGINT, num_ratings BIGINT, rating_sum DOUBLE", ["movie_id"])
         self.leaders = self.table("leaders", "place INT, movie_id BIGINT, num_ratings BIGINT, avg_rating DOUBLE")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         ratings = with_month(logged_ratings(lines, ["movie_id", "rating", "ts"]), self.time_zone)
-        return finite_totals(filter_month(ratings, self.month)).select("movie_id", "num_ratings", mean_rating())
+        return filter_month(ratings, self.month).select("movie_id", "rating")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.leaders.replace(top_k_with_place(rows.join(self.entrants, "movie_id"), "avg_rating", self.k), batch)
+        arrived = finite_totals(rows).join(self.entrants, "movie_id")
+        earlier = self.totals.read(before=batch, matching=arrived.select("movie_id"))
+        self.totals.upsert(earlier.union(arrived).groupBy("movie_id").agg(*sums("num_ratings", "rating_sum")), batch)
+        means = self.totals.read().select("movie_id", "num_ratings", mean_rating())
+        self.leaders.replace(top_k_with_place(means, "avg_rating", self.k), batch)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

@@ -77,9 +77,11 @@ class StreamJob(ABC):
                 self.start(lines, partitions=partitions).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), looked_up_by: Sequence[str] = ()
+    ) -> VersionedTable:
         """A table in the job's folder."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, looked_up_by=looked_up_by)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Spark commits a batch's state as its rows are read. Filling a cache reads every partition

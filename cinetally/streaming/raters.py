@@ -1,7 +1,7 @@
 """Streams in which a new line can undo an older one: current votes, and sittings.
 
-Their state is a stored table with a key. A batch looks up the rows that it touches and writes only
-what changes.
+Their state is a stored table with a key. A batch shuffles only the stored rows that it touches, and
+writes only what changes.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ class CurrentMovieMeans(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.votes = self.table("votes", f"{RATINGS}, replaced_rating FLOAT", ["user_id", "movie_id"])
-        self.tallies = self.table("tallies", "movie_id BIGINT, rating FLOAT, votes BIGINT", ["movie_id", "rating"])
+        self.tallies = self.table(
+            "tallies", "movie_id BIGINT, rating FLOAT, votes BIGINT", ["movie_id", "rating"], looked_up_by=["movie_id"]
+        )
         self.means = self.table(
             "means", "movie_id BIGINT, num_raters BIGINT, avg_rating DOUBLE, max_rating FLOAT", ["movie_id"]
         )
@@ -79,16 +81,16 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self.sessions = self.table(
-            "sessions", "user_id BIGINT, start_ts BIGINT, end_ts BIGINT, num_ratings BIGINT", ["user_id", "start_ts"]
-        )
+        schema = "user_id BIGINT, start_ts BIGINT, end_ts BIGINT, num_ratings BIGINT"
+        self.sessions = self.table("sessions", schema, ["user_id", "start_ts"], looked_up_by=["user_id"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return logged_ratings(lines, ["user_id", "ts"]).where(has_user() & is_dated())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        stored = self.sessions.read(before=batch, matching=rows.select("user_id"))
-        arrived = activity_spans(rows, self.gap_seconds).select(self.sessions.columns)
+        slots = activity_spans(rows, self.gap_seconds)
+        stored = self._within_reach(self.sessions.read(before=batch, matching=rows.select("user_id")), slots)
+        arrived = slots.select(self.sessions.columns)
         spans = stored.withColumn("is_stored", F.lit(True)).union(arrived.withColumn("is_stored", F.lit(False)))
         # A span adds to the row of its session. A stored span that no longer opens one also retires its own row.
         keys = F.expr("array_distinct(array(session_start, IF(is_stored, start_ts, session_start)))")
@@ -103,3 +105,9 @@ class RatingSessions(StreamJob):
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+    def _within_reach(self, sessions: DataFrame, slots: DataFrame) -> DataFrame:
+        """The sessions in or next to a ``slot`` with new ratings. No other one can change."""
+        first, last = (F.floor(F.col(end) / self.gap_seconds) for end in ("start_ts", "end_ts"))
+        reach = sessions.withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+        return reach.join(slots, ["user_id", "slot"], "left_semi").select(sessions.columns).distinct()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -12,7 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,6 +106,40 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().simpleString()
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """The plan of everything that is written during the ``with`` block, by session."""
+    plans = defaultdict(list)
+
+    def recording(write):
+        def record_and_write(writer: DataFrameWriter, *arguments, **options):
+            plans[writer._spark].append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    with ExitStack() as patches:
+        for name in ("parquet", "text", "saveAsTable"):
+            patches.enter_context(patch.object(DataFrameWriter, name, recording(getattr(DataFrameWriter, name))))
+        yield plans
+
+
+def assert_full_copies_are_not_shuffled(plans: Iterable[str]) -> None:
+    """Going up from each scan of a versioned table's full copy, a join comes before any exchange."""
+    scans = 0
+    for plan in plans:
+        above: dict[int, str] = {}
+        for line in plan.splitlines():
+            node = line.lstrip(" :+-")
+            above = {depth: parent for depth, parent in above.items() if depth < len(line) - len(node)}
+            if "FileScan" in node and ".cinetally_" in node:
+                steps = [parent for parent in above.values() if "Join" in parent or "Exchange" in parent]
+                assert not steps or "Join" in steps[-1], plan
+                scans += 1
+            above[len(line) - len(node)] = node
+    assert scans
+
+
 class Stopped(Exception):
     """Stands for the end of the application in the middle of a job."""
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 
 from cinetally.graph.network import RatingNetwork
+from cinetally.jobs.queries import upsert_current_ratings
 from cinetally.operators import queries as steps
 from cinetally.operators.aggregates import rated_pairs
 from cinetally.plans import queries, reports
 from cinetally.session import temporary_settings
 from cinetally.sources.lines import logged_ratings
 from cinetally.sources.tables import read_movies, read_rating_lines, read_ratings
-from tests.support import NO_BROADCAST, plan_of
+from tests.support import NO_BROADCAST, assert_full_copies_are_not_shuffled, plan_of, written_plans
 
 
 def test_most_rated_reads_one_column_combines_early_and_sorts_nothing_large(spark, small_dir):
@@ -53,3 +54,9 @@ def test_a_pass_over_a_large_network_shuffles_values_but_not_edges(spark, small_
         network.from_movies(values).count()
         plan = plan_of(network.from_movies(values))
     assert plan.count("ENSURE_REQUIREMENTS") == 1 and "Broadcast" not in plan
+
+
+def test_a_merge_does_not_shuffle_the_stored_table(spark, small_dir):
+    with temporary_settings(spark, NO_BROADCAST), written_plans() as written:
+        merged = plan_of(upsert_current_ratings(spark, small_dir))
+    assert_full_copies_are_not_shuffled([merged, *written[spark]])

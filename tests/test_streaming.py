@@ -12,11 +12,22 @@ from pyspark.errors import StreamingQueryException
 from cinetally.cli import CATALOGUE_STREAMS, main
 from cinetally.crosscheck import duckdb_sql
 from cinetally.functions.dates import epoch_seconds
+from cinetally.session import temporary_settings
 from cinetally.sources.deliveries import redeliver, stream_deliveries
 from cinetally.sources.tables import MOVIES, RATING_LINES, read_movies, read_rating_lines
 from cinetally.streaming import charts, genres, intake, queries, raters
 from cinetally.streaming.job import StreamJob
-from tests.support import assert_matches_sql, assert_rows, exact, frame, stop_at_write, write_table
+from tests.support import (
+    NO_BROADCAST,
+    assert_full_copies_are_not_shuffled,
+    assert_matches_sql,
+    assert_rows,
+    exact,
+    frame,
+    stop_at_write,
+    write_table,
+    written_plans,
+)
 
 JOBS = {
     intake.IngestRatings: queries.stream_ingest_ratings,
@@ -128,3 +139,22 @@ def test_repeats_are_still_known_in_a_later_run_from_the_command_line(spark, tmp
     assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog")), "the state is not in RocksDB"
     stored = intake.DedupRatings(spark, str(tmp_path / "job")).result()
     assert_rows(stored, [(None, 7, float("nan"), 0), (1, 7, 0.0, 5), (1, 7, 0.0, 6)])
+
+
+@pytest.mark.parametrize("job_class", [raters.CurrentMovieMeans, raters.RatingSessions])
+def test_a_batch_does_not_shuffle_the_stored_state(spark, tmp_path, inbox, job_class):
+    job = job_class(spark, str(tmp_path / "the job's folder"))
+    with temporary_settings(spark, NO_BROADCAST), written_plans() as written:
+        for line in ("1::1::3::100", "1::1::4::200"):
+            deliver(inbox, line)
+            catch_up(job, inbox)
+    assert_full_copies_are_not_shuffled(plan for plans in written.values() for plan in plans)
+    assert job.result().count() == 1
+
+
+def test_the_state_of_a_genre_ranking_holds_only_that_genre(spark, tmp_path, inbox):
+    job = charts.TopRatedInGenreMonth(spark, str(tmp_path), frame(spark, MOVIES, [(1, "", "Romance"), (2, "", "War")]))
+    deliver(inbox, "1::1::3::-1", "1::2::5::-1", "1::3::5::-1")
+    catch_up(job, inbox)
+    assert_rows(job.totals.read(), [(1, 1, 3.0)])
+    assert not (tmp_path / "checkpoint" / "state").exists()
