@@ -1,7 +1,8 @@
 """Loading raw lines into typed tables, with the malformed ones set aside.
 
-A load reads its text once, writes the tables ``accepted`` and ``rejected`` in its output folder in
-place of those of an earlier load, and returns the accepted rows as read back.
+A load reads its text once and caches nothing. One write puts the accepted and the rejected lines in
+separate files of the table ``loaded``, so both take the place of an earlier load at the same moment.
+It returns the accepted rows as read back.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinetally.functions.dates import UTC
 from cinetally.operators.aggregates import sums
 from cinetally.operators.times import with_month
-from cinetally.sources.lines import parse_movie_lines, parse_rating_lines, rejected, sorted_out, with_verdict
+from cinetally.sources.lines import parse_movie_lines, parse_rating_lines, rejected, with_verdict
 from cinetally.sources.tables import MOVIES
 from cinetally.sources.text import scan_text_lines
 from cinetally.storage.versioned import VersionedTable
 
 
 def rejected_lines_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The text lines that the latest run into an output folder could not use, and how often each occurred."""
+    """The text lines that the latest reports in an output folder could not use, and how often each occurred."""
     schema = "input_name STRING, line STRING, reason STRING, copies BIGINT"
     return VersionedTable(spark, f"{output_dir}/rejected", schema)
 
@@ -58,33 +60,41 @@ def _from_input(input_name: str, lines: DataFrame) -> DataFrame:
 def ingest_ratings(spark: SparkSession, path: str, output_dir: str, time_zone: str = UTC) -> DataFrame:
     """Load the complete lines of a rating log, each with its month in the time zone."""
     parsed = with_month(parse_rating_lines(scan_text_lines(spark, path)), time_zone)
-    return _load(parsed, path, output_dir, "movie_id BIGINT, rating FLOAT, ts BIGINT, month INT")
+    return _load(parsed, output_dir, "movie_id BIGINT, rating FLOAT, ts BIGINT, month INT")
 
 
 def ingest_rating_pairs(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Load movie and rating from a rating log, whether or not a line's time can be read."""
     parsed = parse_rating_lines(scan_text_lines(spark, path), complete=False)
-    return _load(parsed, path, output_dir, "movie_id BIGINT, rating FLOAT")
+    return _load(parsed, output_dir, "movie_id BIGINT, rating FLOAT")
 
 
 def ingest_movies(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Load the complete lines of a catalogue, with their text exactly as written."""
-    return _load(parse_movie_lines(scan_text_lines(spark, path)), path, output_dir, MOVIES)
+    return _load(parse_movie_lines(scan_text_lines(spark, path)), output_dir, MOVIES)
 
 
 def ingest_movie_titles(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Load id and title from a catalogue, whether or not a line has genres."""
     parsed = parse_movie_lines(scan_text_lines(spark, path), complete=False)
-    return _load(parsed, path, output_dir, "movie_id BIGINT, title STRING")
+    return _load(parsed, output_dir, "movie_id BIGINT, title STRING")
 
 
-def _load(parsed: DataFrame, input_name: str, output_dir: str, schema: str) -> DataFrame:
-    spark = parsed.sparkSession
-    table = VersionedTable(spark, f"{output_dir}/accepted", schema)
-    with sorted_out(with_verdict(parsed, table.columns)) as (good, bad):
-        set_aside(spark, output_dir, {input_name: bad})
-        table.replace(good)
-    return table.read()
+def _load(parsed: DataFrame, output_dir: str, schema: str) -> DataFrame:
+    table = _loaded_table(parsed.sparkSession, output_dir, schema)
+    typed = StructType.fromDDL(schema).names
+    table.replace(with_verdict(parsed, typed).withColumn("is_accepted", F.isnull("reason")))
+    return table.read().where("is_accepted").select(typed)
+
+
+def _loaded_table(spark: SparkSession, output_dir: str, *typed: str) -> VersionedTable:
+    schema = ", ".join((*typed, "bad_line STRING, reason STRING, is_accepted BOOLEAN"))
+    return VersionedTable(spark, f"{output_dir}/loaded", schema, partition_by=["is_accepted"])
+
+
+def rejected_in_load(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each ``line`` that the latest load into an output folder set aside, with its ``reason``."""
+    return _loaded_table(spark, output_dir).read().where("NOT is_accepted").selectExpr("bad_line AS line", "reason")
 
 
 def quarantine_bad_lines(rating_lines: DataFrame, movie_lines: DataFrame, output_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ WITH leaders AS (
     ORDER BY num_ratings DESC, movie_id
     LIMIT 25
 )
-SELECT concat('(', movie_id, ',(', num_ratings, ',', coalesce(title, 'null'), '))') AS line
+SELECT concat('(', movie_id, ',(', num_ratings, ',', regexp_replace(coalesce(title, ''), '[\r\n]+', ' ', 'g'), '))') AS line
 FROM leaders JOIN movies USING (movie_id)
 ORDER BY num_ratings DESC, movie_id, title NULLS FIRST
 LIMIT 25

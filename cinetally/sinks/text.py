@@ -1,4 +1,8 @@
-"""Text reports: folders of titles, and single files of formatted lines."""
+"""Text reports: folders of titles, and single files of formatted lines.
+
+A row always gives exactly one line: each run of line breaks in a text becomes a space, and a null
+text is written as an empty one.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.sizes import fits_broadcast
+from cinetally.sources.text import write_text_lines
 from cinetally.storage import files
 
 # Line formats of the published reports.
@@ -18,7 +23,13 @@ TITLE_MEAN = "(%s,%s)"
 
 def format_report_lines(rows: DataFrame, template: str, columns: Sequence[str]) -> DataFrame:
     """One ``line`` per row, from a printf template. Under ``%s`` a float reads 5.0 or 4.3333335."""
-    return rows.select(F.format_string(template, *columns).alias("line"))
+    types = dict(rows.dtypes)
+    values = (_on_one_line(name) if types[name] == "string" else name for name in columns)
+    return rows.select(F.format_string(template, *values).alias("line"))
+
+
+def _on_one_line(text: str) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\r\n]+", " ")
 
 
 def check_free(spark: SparkSession, path: str) -> None:
@@ -31,7 +42,7 @@ def write_titles(rows: DataFrame, path: str, order: Sequence[Column | str] = ())
     """Write one title per line into a new folder; fail if the path is taken.
 
     The folder appears only once it is whole, so a failed write does not stand in the way of the next.
-    With an ``order``, the part files follow it when read by name. A null title is an empty line.
+    With an ``order``, the part files follow it when read by name.
     """
     spark = rows.sparkSession
     check_free(spark, path)
@@ -39,7 +50,7 @@ def write_titles(rows: DataFrame, path: str, order: Sequence[Column | str] = ())
         # A small result needs no sampling and no shuffle to be sorted.
         rows = rows.coalesce(1).sortWithinPartitions(*order) if fits_broadcast(rows) else rows.orderBy(*order)
     with files.OwnFolder(spark, files.parent(spark, path), ".draft") as draft:
-        rows.select("title").write.text(f"{draft}/titles")
+        write_text_lines(rows.select(_on_one_line("title").alias("line")), f"{draft}/titles")
         files.move(spark, f"{draft}/titles", path)
 
 

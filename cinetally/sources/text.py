@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinetally.session import run_together
 from cinetally.sources.tables import read_movie_lines, read_rating_lines
@@ -14,6 +15,9 @@ RATINGS_FILE = "ratings.dat"
 MOVIES_FILE = "movies.dat"
 
 _ARCHIVED_AS = {RATINGS_FILE: read_rating_lines, MOVIES_FILE: read_movie_lines}
+_BYTE_ORDER_MARK = "\ufeff"
+# Where ``monotonically_increasing_id`` starts counting again.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +28,17 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line STRING").text(path)
 
 
+def write_text_lines(lines: DataFrame, path: str) -> None:
+    """Write a ``line`` column without line breaks so that ``scan_text_lines`` reads the very same lines.
+
+    Readers take U+FEFF at the start of a file for a byte-order mark and drop it. So a part file whose
+    first line starts with that character is given a mark of its own.
+    """
+    opens_part = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    mark = F.when(opens_part & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(mark, "line")).write.option("maxRecordsPerFile", 0).text(path)
+
+
 def restore_input_folder(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Write archived raw lines back, unchanged, as the text files they came from, and return the folder.
 
@@ -33,7 +48,7 @@ def restore_input_folder(spark: SparkSession, data_dir: str, *names: str) -> str
     folder = scratch.new_folder(spark, "input").path
 
     def restore(name: str) -> None:
-        _ARCHIVED_AS[name](spark, data_dir).select("line").write.text(f"{folder}/{name}")
+        write_text_lines(_ARCHIVED_AS[name](spark, data_dir), f"{folder}/{name}")
 
     run_together(spark, *(partial(restore, name) for name in names or _ARCHIVED_AS))
     return folder

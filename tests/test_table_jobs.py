@@ -12,7 +12,7 @@ from cinetally.crosscheck import duckdb_sql
 from cinetally.jobs import archive, ingest, queries, upserts
 from cinetally.jobs.totals import MovieTotals
 from cinetally.sources.tables import MOVIE_LINES, MOVIES, RATING_LINES, RATINGS
-from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop_at_write
+from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop_at_write, write_data_folder
 
 JANUARY, FEBRUARY, MARCH = 1_000_000, 3_000_000, 6_000_000
 
@@ -29,7 +29,17 @@ def test_a_second_load_replaces_both_tables_of_the_first(spark, tmp_path):
     ingest.ingest_movie_titles(spark, str(source), out)
     source.write_text("3::C\nx::D\nx::D\n")
     assert_rows(ingest.ingest_movie_titles(spark, str(source), out), [(3, "C")])
-    assert_rows(ingest.rejected_lines_table(spark, out).read(), [(str(source), "x::D", "bad_movie_id", 2)])
+    assert_rows(ingest.rejected_in_load(spark, out), [("x::D", "bad_movie_id")] * 2)
+    source.write_text("4::E\ny::F\n")
+    with stop_at_write(1), pytest.raises(Stopped):
+        ingest.ingest_movie_titles(spark, str(source), out)
+    assert_rows(ingest.rejected_in_load(spark, out), [("x::D", "bad_movie_id")] * 2)
+
+
+def test_a_load_and_the_quarantine_agree_on_lines_that_start_like_a_byte_order_mark(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, movie_lines=enumerate(["\ufeff1::A::B", "\ufeff2::C::D", "3::E::F"]))
+    assert_rows(queries.ingest_movies(spark, data_dir), [(3, "E", "F")])
+    assert_rows(queries.quarantine_bad_lines(spark, data_dir).select("line_id"), [(0,), (1,)])
 
 
 def test_quarantine_accounts_for_every_line(spark, tmp_path):
