@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from cinetally.crosscheck import duckdb_sql
 from cinetally.registry import Query, named_queries
 from cinetally.session import temporary_settings
-from tests.support import NO_BROADCAST, assert_matches_sql, plan_of
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, written_plans
 
 EXACT = {name: query for name, query in named_queries().items() if duckdb_sql(query)}
 
@@ -19,10 +19,10 @@ EXACT = {name: query for name, query in named_queries().items() if duckdb_sql(qu
 SCENARIOS = {"small_dir": {"spark.sql.ansi.enabled": "false"}, "awkward_dir": NO_BROADCAST, "empty_dir": {}}
 
 
-def compare(spark: SparkSession, query: Query, data_dir: str, settings: dict[str, str]) -> None:
+def compare(spark: SparkSession, query: Query, data_dir: str, settings: dict[str, str], written: dict) -> None:
     with temporary_settings(spark, settings):
         result = query(spark, data_dir)
-        plan = plan_of(result)
+        plan = "\n".join([plan_of(result), *written.pop(spark, [])])
         assert not re.search("Cartesian|NestedLoop|Python", plan)
         assert settings != NO_BROADCAST or "Broadcast" not in plan
         assert_matches_sql(result, duckdb_sql(query), data_dir)
@@ -35,10 +35,12 @@ def comparisons(request, spark):
     pool = ThreadPoolExecutor(max_workers=5)
 
     def start(folder: str, name: str):
-        return pool.submit(compare, spark.newSession(), EXACT[name], request.getfixturevalue(folder), SCENARIOS[folder])
+        data_dir = request.getfixturevalue(folder)
+        return pool.submit(compare, spark.newSession(), EXACT[name], data_dir, SCENARIOS[folder], written)
 
-    yield {(case["folder"], case["name"]): start(**case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as written:
+        yield {(case["folder"], case["name"]): start(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
