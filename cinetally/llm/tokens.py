@@ -103,11 +103,10 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     is unknown and counts as one token. Every row stays, repeated or not; a null or empty text counts
     0; columns that already have those names are replaced. Nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf(", ".join(f"{name} BIGINT" for name in COUNT_COLUMNS))
     def piece_counts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_count(texts[part], shared.value) for part in text_slices(texts, _SLICE_BYTES)])
+        return pa.concat_arrays([_count(texts[part], automaton) for part in text_slices(texts, _SLICE_BYTES)])
 
     counts = piece_counts(F.make_valid_utf8("text"))
     return documents.withColumns({name: counts[name] for name in COUNT_COLUMNS})
