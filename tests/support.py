@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -160,3 +161,28 @@ def stop_at_write(number: int, *, finished: bool = False) -> Iterator[None]:
 
     with patch.object(VersionedTable, "_write", interrupted):
         yield
+
+
+@contextmanager
+def losing_executor_data(spark: SparkSession) -> Iterator[None]:
+    """Drop all shuffle output and cached blocks again and again, at growing intervals so that any job can end."""
+    context = spark._jsc.sc()
+    blocks = context.env().blockManager()
+    finished = threading.Event()
+
+    def lose_repeatedly() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            context.dagScheduler().workerRemoved("worker", blocks.blockManagerId().host(), "lost for the test")
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                blocks.master().removeRdd(rdd_id, False)
+            pause *= 1.15
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    try:
+        yield
+        assert thread.is_alive(), "the losses stopped early"
+    finally:
+        finished.set()
+        thread.join()

@@ -2,42 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
-from pyspark.sql import SparkSession
 
 from cinetally.crosscheck import duckdb_sql
 from cinetally.registry import named_queries
 from cinetally.session import temporary_settings
-from tests.support import NO_BROADCAST, assert_matches_sql
-
-
-@contextmanager
-def losing_executor_data(spark: SparkSession) -> Iterator[None]:
-    """Drop all shuffle output and cached blocks again and again, at growing intervals so that any job can end."""
-    context = spark._jsc.sc()
-    blocks = context.env().blockManager()
-    finished = threading.Event()
-
-    def lose_repeatedly() -> None:
-        pause = 0.2
-        while not finished.wait(pause):
-            context.dagScheduler().workerRemoved("worker", blocks.blockManagerId().host(), "lost for the test")
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                blocks.master().removeRdd(rdd_id, False)
-            pause *= 1.15
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    try:
-        yield
-        assert thread.is_alive(), "the losses stopped early"
-    finally:
-        finished.set()
-        thread.join()
+from tests.support import NO_BROADCAST, assert_matches_sql, losing_executor_data
 
 
 @pytest.mark.parametrize(
