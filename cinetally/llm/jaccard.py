@@ -2,11 +2,13 @@
 
 1. Documents with the same n-grams become one set, so exact copies cost nothing further.
 2. The chosen-path search connects the sets that may be similar into neighbourhoods.
-3. Only the texts in a neighbourhood are read again, and their exact similarities decide. A large
-   neighbourhood is dealt into blocks of bounded size, and each task compares two blocks.
+3. Only the texts in a neighbourhood are read again. In a large one, those close to its centre form a
+   core, whose members are provably similar and are not compared with each other.
+4. For all other pairs the exact similarity decides. A neighbourhood is dealt into blocks of bounded
+   size, and each task compares two blocks.
 
 A task reports how many links each set has and which sets hang together, never the pairs. The time
-for the exact counts still grows with the square of a neighbourhood's distinct texts.
+for the exact counts grows with a neighbourhood's distinct texts times those outside its core.
 """
 
 from __future__ import annotations
@@ -17,19 +19,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import text_slices
 from cinetally.llm.chosen_path import candidate_links, signatures
 from cinetally.llm.components import least_connected, unite
+from cinetally.llm.crowds import links_within_cores, mark_cores
 from cinetally.llm.rows import ROW_KEY, keyed_rows, keyed_texts, without_rows
-from cinetally.llm.words import Words, shingle_hashes
+from cinetally.llm.words import shingle_sets
 from cinetally.operators.lookup import Lookup
 from cinetally.storage.scratch import Scratch, materialize
 
 _FINGERPRINT_BYTES = "16"
 _COLUMNS_AT_ONCE = 4096
+_TILE = ["neighbourhood", "low", "high", "block", "fingerprint", "doc_id", "copies", "text"]
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,8 @@ def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         sets = scratch.store(_distinct_sets(sketches))
         candidates = candidate_links(sets, join.threshold, join.recall, join.bucket_size, join.seed, scratch)
         neighbours = least_connected(candidates, scratch).toDF("set_id", "neighbourhood")
-        tiles = _tiles(texts, scratch.store(sets.drop("signature").join(neighbours, "set_id")), join, scratch)
-        compared = scratch.store(_compare(tiles, join))
+        members = scratch.store(sets.drop("signature").join(neighbours, "set_id"))
+        compared = scratch.store(_exact_links(texts, members, join, scratch))
 
         classes = least_connected(compared.selectExpr("doc_id AS a", "root AS b"), scratch).toDF("doc_id", "class_id")
         outer_links = compared.groupBy("fingerprint").agg(F.sum("links").alias("links"))
@@ -101,21 +105,6 @@ def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         return materialize(by_row)
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text; at least one."""
-    words = Words(texts)
-    shingles = shingle_hashes(words.hashes, shingle_words)
-    sets = []
-    for text, first, count in zip(words.texts, words.firsts.tolist(), words.counts.tolist()):
-        if count >= shingle_words:
-            ordered = np.sort(shingles[first : first + count - shingle_words + 1])
-            sets.append(ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))])
-        else:
-            whole = words.phrase(first, first + count) if count else text
-            sets.append(np.array([xxhash.xxh3_64_intdigest(whole)], np.uint64))
-    return sets
-
-
 def _sketch(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Replace each text by the ``fingerprint``, ``size`` and ``signature`` of its set."""
 
@@ -143,19 +132,44 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select(F.xxhash64("fingerprint").alias("set_id"), "fingerprint", "copies", "first.*")
 
 
-def _tiles(texts: DataFrame, members: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
-    """Each member's text, once for every pair of blocks ``low``, ``high`` that its own ``block`` is in."""
-    needed = F.ceil(F.greatest(F.count("*") / join.block_sets, F.sum("size") / join.block_shingles))
-    blocks = Lookup(members.groupBy("neighbourhood").agg(needed.alias("blocks")), scratch=scratch)
-    dealt = blocks.join_to(members, "neighbourhood").selectExpr(
-        *ROW_KEY, "fingerprint", "copies", "neighbourhood", "blocks", "pmod(set_id, blocks) AS block"
-    )
-    wanted = Lookup(dealt, scratch=scratch, extra_bytes=_FINGERPRINT_BYTES)
-    with_text = wanted.join_to(texts, ROW_KEY).dropDuplicates(["fingerprint"])
-    return with_text.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).selectExpr(
-        *("neighbourhood", "least(block, other) AS low", "greatest(block, other) AS high"),
-        *("block", "fingerprint", "doc_id", "copies", "text"),
+def _blocks_needed(join: JaccardJoin, among: str = "true") -> Column:
+    """Aggregate: the number of blocks for the sets that meet a condition."""
+    sets, shingles = F.expr(f"count_if({among})"), F.expr(f"sum(if({among}, size, 0))")
+    return F.ceil(F.greatest(sets / join.block_sets, shingles / join.block_shingles))
+
+
+def _exact_links(texts: DataFrame, members: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
+    """Rows of ``fingerprint``, ``doc_id``, ``links`` and ``root``, which add up to all links of each member."""
+    needed = members.groupBy("neighbourhood").agg(_blocks_needed(join).alias("blocks"))
+    sizes = Lookup(needed, "any(blocks > 1)", scratch=scratch)
+    sized = sizes.join_to(members.drop("doc_id"), "neighbourhood")
+    wanted = Lookup(sized, scratch=scratch, extra_bytes=_FINGERPRINT_BYTES)
+    with_text = wanted.join_to(texts, ROW_KEY).dropDuplicates(["fingerprint"]).drop(*ROW_KEY)
+    in_one_tile = dict.fromkeys(("block", "low", "high"), F.lit(0))
+    if not sizes.measured[0]:
+        return _compare(with_text.withColumns(in_one_tile), join)
+
+    with_text = scratch.store(with_text)
+    crowds = scratch.store(mark_cores(with_text.where("blocks > 1"), join.shingle_words, join.threshold, scratch))
+    small = with_text.where("blocks = 1").withColumns(in_one_tile)
+    tiles = small.select(_TILE).union(_tiles(crowds, join, scratch).select(_TILE))
+    return _compare(tiles, join).union(links_within_cores(crowds, scratch))
+
+
+def _tiles(crowds: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
+    """Each member, once for every pair of blocks ``low``, ``high`` that its own ``block`` is in.
+
+    The blocks of the rim, which is all that lies outside the core, come first. Two blocks of the core are no pair.
+    """
+    needed = crowds.groupBy("neighbourhood").agg(
+        _blocks_needed(join, "NOT in_core").alias("rim"), _blocks_needed(join, "in_core").alias("core")
     )
+    dealt = Lookup(needed.where("rim > 0"), scratch=scratch).join_to(crowds, "neighbourhood")
+    return dealt.selectExpr(
+        "*",
+        "if(in_core, rim + pmod(set_id, core), pmod(set_id, rim)) AS block",
+        "explode(sequence(0, if(in_core, rim, rim + core) - 1)) AS other",
+    ).selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 
 
 def _compare(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -176,7 +190,7 @@ def _compare(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
         return pa.table(found).filter(links > 0)
 
     schema = "fingerprint BINARY, doc_id BIGINT, links BIGINT, root BIGINT"
-    return tiles.groupBy("neighbourhood", "low", "high").applyInArrow(compare_tile, schema)
+    return tiles.select(_TILE).groupBy("neighbourhood", "low", "high").applyInArrow(compare_tile, schema)
 
 
 def _similar_pairs(

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from cinetally.llm import components, queries
+from cinetally.llm import components, jaccard, queries
 from cinetally.llm.chosen_path import RecallBound
 from cinetally.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from cinetally.session import temporary_settings
@@ -54,6 +54,24 @@ def test_crowds_chains_and_boilerplate_with_small_buckets_and_blocks(spark):
     assert_rows(found, brute_force(rows))
 
 
+def test_the_core_of_a_crowd_is_linked_without_comparing_its_members(spark):
+    original, size = prose(5, 120), 20_000
+    crowd = [(seed, " ".join([*original, f"copy{seed}"])) for seed in range(size)]
+    # The first of these is outside the core, yet similar to all of it. The second is similar only to the first.
+    rim = [(size, " ".join(original[:102])), (size + 1, " ".join(original[:88]))]
+    compare, compared = jaccard._compare, []
+
+    def counting(tiles, join):
+        compared.append(tiles.count())
+        return compare(tiles, join)
+
+    with patch.object(jaccard, "_compare", counting):
+        found = similarity_classes(documents(spark, [*crowd, crowd[7], *rim]))
+    expected = [*((doc_id, 0, size + 1) for doc_id in (*range(size), 7)), (size, 0, size + 2), (size + 1, 0, 1)]
+    assert_rows(found, expected)
+    assert sum(compared) < 1.01 * size
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     rows = []
     for pair in range(400):
