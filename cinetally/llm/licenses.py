@@ -41,7 +41,7 @@ def scan_licenses(
     of the span, whichever is longer. One edit may add or drop up to ``max_drift`` words. Of inexact
     templates that match mostly the same words, only those with the best score are reported.
 
-    A null or empty text has no words and no matches. Rows that repeat both id and text give one row;
+    A null or empty text has no words and no matches. A repeated row is reported as often as it occurs;
     a null id is an id like any other. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
@@ -52,11 +52,13 @@ def scan_licenses(
     found = spans.groupBy(_DOCUMENT).agg(
         F.expr("collect_list(match) FILTER (WHERE template.min_score >= 1) AS exact"),
         F.expr("collect_list(match) FILTER (WHERE template.min_score < 1) AS inexact"),
+        F.sum("rows").alias("rows"),
     )
     outdone = """exists(inexact, rival -> rival.score > own.score AND
         2 * (least(rival.end_word, own.end_word) - greatest(rival.first_word, own.first_word))
         > own.end_word - own.first_word)"""
-    return found.selectExpr("doc_id", "n_words", f"sort_array(exact || filter(inexact, own -> NOT {outdone})) matches")
+    by_row = found.withColumn("copy", F.expr("explode(sequence(1, rows))"))
+    return by_row.selectExpr("doc_id", "n_words", f"sort_array(exact || filter(inexact, own -> NOT {outdone})) matches")
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -85,17 +87,20 @@ def _hits(documents: DataFrame, index: DataFrame) -> DataFrame:
     expected = [f"get(gram, {shift})" for shift in range(sizes[-1])]
     same_hash = f"xxhash64({', '.join(word)}) = xxhash64({', '.join(expected)})"
     joined = sized.join(F.broadcast(index), F.expr(same_hash), "left")
-    return joined.where("if(template IS NULL, at < 0, slice(words, at + 1, k) = gram AND k = template.k)")
+    marked = joined.withColumn("opens_row", F.expr(f"at < 0 AND k = {sizes[0]}"))
+    return marked.where("if(template IS NULL, opens_row, slice(words, at + 1, k) = gram AND k = template.k)")
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """The ``votes`` of each ``diagonal``.
+    """The ``votes`` of each ``diagonal``. The row without a template counts the ``rows`` that hold the document.
 
     A gram that stands twice in a template also votes for a false diagonal. Such votes count only
     beside one of a unique gram, or where the whole template is there.
     """
     diagonals = hits.groupBy(*_DOCUMENT, "template", F.expr("at - place AS diagonal")).agg(
-        F.expr("collect_set(struct(at, place)) AS votes"), F.expr("any(is_unique) AS anchored")
+        F.expr("collect_set(struct(at, place)) AS votes"),
+        F.expr("any(is_unique) AS anchored"),
+        F.expr("count_if(opens_row) AS rows"),
     )
     return diagonals.where("template IS NULL OR anchored OR size(votes) > template.length - template.k")
 
@@ -106,7 +111,9 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
     drift = F.expr(f"least({max_drift}, floor(template.length * (1 - template.min_score)))")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > drift
     banded = diagonals.withColumn("is_apart", is_apart).withColumn("band", F.count_if("is_apart").over(in_order))
-    return banded.groupBy(*_DOCUMENT, "template", "band").agg(F.expr("sort_array(flatten(collect_list(votes))) votes"))
+    return banded.groupBy(*_DOCUMENT, "template", "band").agg(
+        F.expr("sort_array(flatten(collect_list(votes))) AS votes"), F.sum("rows").alias("rows")
+    )
 
 
 def _verify(bands: DataFrame) -> DataFrame:

@@ -78,5 +78,5 @@ def test_odd_rows(spark):
     rows = [(None, "MIT License"), (0, "MIT License"), (0, "MIT License"), (0, "other text too"), (2, None)]
     table = with_clashing_columns(documents(spark, rows), "words", "template", "at", "k")
     found = scan_licenses(table).selectExpr("doc_id", "n_words", "size(matches)")
-    assert_rows(found, [(None, 2, 1), (0, 2, 1), (0, 3, 0), (2, 0, 0)])
+    assert_rows(found, [(None, 2, 1), (0, 2, 1), (0, 2, 1), (0, 3, 0), (2, 0, 0)])
     assert scan_licenses(documents(spark, [])).collect() == []
