@@ -32,6 +32,8 @@ _QUERIES_AT_ONCE = 256
 _ROWS_AT_ONCE = 1024
 _VALUES_AT_ONCE = 2**20
 _REFINEMENT = 4
+# The share of live pairs below which picking them out is cheaper than a matrix product.
+_FEW_PAIRS = 1 / 64
 # A bound is widened by this share of the two squared norms, far more than rounding can move it.
 _SLACK = 1e-9
 _LARGEST_SCORE = np.iinfo(np.int64).max
@@ -133,14 +135,20 @@ def _segment_statistics(vectors: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def survivors(queries: Summaries, rows: Summaries, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bound reaches the query's floor at every level."""
-    query, row = np.arange(len(queries.ids)), np.arange(len(rows.ids))
-    for of_queries, of_rows in zip(queries.levels, rows.levels):
-        alive = ~(of_queries[query] @ of_rows[row].T < floors[query, None])
-        live_queries, live_rows = alive.any(axis=1), alive.any(axis=0)
-        query, row = query[live_queries], row[live_rows]
-    one, other = np.nonzero(alive[live_queries][:, live_rows])
-    return query[one], row[other]
+    """The pairs whose bound reaches the query's floor at every level.
+
+    While many pairs are alive, one matrix product bounds them all. After that only the live ones are looked at.
+    """
+    levels = zip(queries.levels, rows.levels)
+    for of_queries, of_rows in levels:
+        alive = ~(of_queries @ of_rows.T < floors[:, None])
+        if np.count_nonzero(alive) <= _FEW_PAIRS * alive.size:
+            break
+    query, row = np.nonzero(alive)
+    for of_queries, of_rows in levels:
+        alive = ~(np.einsum("ij,ij->i", of_queries[query], of_rows[row]) < floors[query])
+        query, row = query[alive], row[alive]
+    return query, row
 
 
 def _exact_scores(queries: np.ndarray, rows: np.ndarray, metric: str) -> np.ndarray:
