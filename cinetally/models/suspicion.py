@@ -16,7 +16,7 @@ from cinetally.operators.times import with_rating_date
 from cinetally.plans.charts import rating_bursts
 from cinetally.session import run_together
 from cinetally.sources.lines import RATING_COLUMNS
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import Scratch, materialize
 
 # The score that each signal gives by itself at full strength. Honest users often show the last three.
 SIGNAL_WEIGHTS = {"campaign": 0.95, "copied": 0.8, "haste": 0.7, "dissent": 0.4, "extremes": 0.2, "unlisted": 0.1}
@@ -34,7 +34,7 @@ def suspicious_raters(
     """Every user's ``score`` from 0 to 1, the signals behind it, each from 0 to 1, and the ``main_signal``.
 
     * ``campaign``: extreme votes on the side of a one-sided burst of ratings for a movie.
-    * ``copied``: the similarity of their movies to those of the most alike account, if that is high. It
+    * ``copied``: the similarity of their movies to those of a very alike account, if there is one. It
       needs 20 movies, and is approximate: up to one in 500 of the least alike copies goes unnoticed.
     * ``haste``: votes cast within moments of another.
     * ``dissent``: votes far from the movie's mean.
@@ -44,8 +44,11 @@ def suspicious_raters(
     The signals combine like independent pieces of evidence. The score orders accounts for a closer
     look; it is not a probability. Exact repeats are put down to delivery and count once.
     """
-    votes = materialize(ratings.where(has_ids()).select(*RATING_COLUMNS).distinct())
-    habits, copying = run_together(votes.sparkSession, lambda: _voting_habits(votes, movies), lambda: _copying(votes))
+    with Scratch() as scratch:
+        votes = scratch.store(ratings.where(has_ids()).select(*RATING_COLUMNS).distinct())
+        habits, copying = run_together(
+            votes.sparkSession, lambda: materialize(_voting_habits(votes, movies, scratch)), lambda: _copying(votes)
+        )
     signals = habits.join(copying, "user_id", "left").fillna({"copied": 0.0})
     evidence = {name: f"{weight}D * {name}" for name, weight in weights.items()}
     score = "1 - " + " * ".join(f"(1 - {amount})" for amount in evidence.values())
@@ -59,10 +62,10 @@ def suspicious_raters(
     )
 
 
-def _voting_habits(votes: DataFrame, movies: DataFrame) -> DataFrame:
+def _voting_habits(votes: DataFrame, movies: DataFrame, scratch: Scratch) -> DataFrame:
     listed = movies.where(has_movie()).selectExpr("movie_id", "true AS is_listed").distinct()
-    about_movies = materialize(avg_rating_by_movie(votes.where(within_scale())).join(listed, "movie_id", "full"))
-    bursts = materialize(rating_bursts(votes).selectExpr("movie_id", "rating_date", "avg_rating AS burst_mean"))
+    about_movies = scratch.store(avg_rating_by_movie(votes.where(within_scale())).join(listed, "movie_id", "full"))
+    bursts = scratch.store(rating_bursts(votes).selectExpr("movie_id", "rating_date", "avg_rating AS burst_mean"))
     placed = with_rating_date(votes).withColumn("rating", F.when(is_finite(), F.col("rating")))
     placed = balanced_join(placed, about_movies, "movie_id", "left")
     placed = balanced_join(placed, bursts, ["movie_id", "rating_date"], "left")
@@ -93,12 +96,7 @@ def _voting_habits(votes: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _copying(votes: DataFrame) -> DataFrame:
     """``copied`` for the users with long histories. Pairs of users are never listed."""
-    histories = Histories(materialize(rated_pairs(votes)))
-    closest = (
-        histories.similar()
-        .selectExpr("explode(array(a, b)) AS history", "similarity")
-        .groupBy("history")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    users = balanced_join(histories.users, closest, "history", "left")
+    with Scratch() as scratch:
+        histories = Histories(scratch.store(rated_pairs(votes)))
+        users = balanced_join(histories.users, histories.resemblance(), "history", "left")
     return users.selectExpr("user_id", "IF(holders > 1, 1D, similarity) AS copied")

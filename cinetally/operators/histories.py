@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.pairs import tiled_pairs
+from cinetally.operators.pairs import partner_lists, tiled_pairs, unfold
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import materialize, materialize_measured
+from cinetally.storage.scratch import Scratch, materialize, materialize_measured
 
 MIN_MOVIES = 20
 MIN_SIMILARITY = 0.7
@@ -19,6 +19,7 @@ MISS_CHANCE = 0.002
 _BACKGROUND_SIMILARITY = 0.07
 # Signatures are computed this many bands to a row, which keeps the aggregate narrow enough to compile.
 _BANDS_PER_ROW = 8
+_MEMBER = ["history", "size"]
 
 
 class Histories:
@@ -51,18 +52,43 @@ class Histories:
         the threshold is missed with ``MISS_CHANCE``, and a closer one more rarely. Which pairs those
         are depends on the ``band_width``, which follows the number of histories unless it is given.
         """
-        buckets = materialize(self._buckets(*band_layout(self.count, min_similarity, band_width)))
-        crowded, (largest,) = materialize_measured(
-            buckets.groupBy("bucket").count().where("count > 1"), "coalesce(max(count), 0)"
-        )
-        proposed = materialize(
-            tiled_pairs(balanced_join(buckets, crowded, "bucket"), "bucket", ["history", "size"], largest=largest)
-            .where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
+        with Scratch() as scratch:
+            members, largest = self._shared_buckets(min_similarity, band_width, scratch)
+            proposed = tiled_pairs(members, "bucket", _MEMBER, largest=largest)
+            return materialize(self._checked(proposed, min_similarity, scratch))
+
+    def resemblance(self, min_similarity: float = MIN_SIMILARITY, band_width: int | None = None) -> DataFrame:
+        """Each ``history`` that is in a pair of ``similar``, with its ``similarity`` to one such partner.
+
+        Members are first checked against their bucket's leader. Two that have both found a partner need
+        not meet, so a farm of near copies costs in proportion to its size. All other pairs are checked.
+        """
+        with Scratch() as scratch:
+            members, _ = self._shared_buckets(min_similarity, band_width, scratch)
+            followers = scratch.store(members.where("history <> leader.history"))
+            with_leaders = followers.select(F.struct(*_MEMBER).alias("a"), F.col("leader").alias("b"))
+            settled = scratch.store(_best_of_each(self._checked(with_leaders, min_similarity, scratch)))
+            marked = followers.join(settled, "history", "left").withColumn("is_settled", F.isnotnull("similarity"))
+            others = unfold(partner_lists(marked, "bucket", _MEMBER, passive="is_settled"))
+            found = settled.union(_best_of_each(self._checked(others, min_similarity, scratch)))
+            return materialize(found.groupBy("history").agg(F.max("similarity").alias("similarity")))
+
+    def _shared_buckets(self, min_similarity: float, band_width: int | None, scratch: Scratch) -> tuple[DataFrame, int]:
+        """The members of the buckets that hold several histories, with the least as ``leader``; and the most in one."""
+        buckets = scratch.store(self._buckets(*band_layout(self.count, min_similarity, band_width)))
+        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("count"), F.min(F.struct(*_MEMBER)).alias("leader"))
+        crowded, (largest,) = scratch.store_measured(sizes.where("count > 1"), "coalesce(max(count), 0)")
+        return balanced_join(buckets, crowded, "bucket"), largest
+
+    def _checked(self, pairs: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+        """Those of the members ``a`` and ``b`` whose whole histories are similar."""
+        proposed = scratch.store(
+            pairs.where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
             .selectExpr("a.history AS a", "b.history AS b", "a.size + b.size AS sizes")
             .distinct()
         )
         of_a, of_b = (self._contents.selectExpr(f"history AS {side}", "movie_id") for side in "ab")
-        return materialize(
+        return (
             balanced_join(of_a, proposed, "a")
             .join(of_b, ["b", "movie_id"])
             .groupBy("a", "b", "sizes")
@@ -87,6 +113,11 @@ class Histories:
         )
 
 
+def _best_of_each(pairs: DataFrame) -> DataFrame:
+    ends = pairs.selectExpr("explode(array(a, b)) AS history", "similarity")
+    return ends.groupBy("history").agg(F.max("similarity").alias("similarity"))
+
+
 def band_layout(num_histories: int, min_similarity: float, width: int | None = None) -> tuple[int, int]:
     """The number of MinHash bands and of hashes in each.
 
