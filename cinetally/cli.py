@@ -107,7 +107,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = CATALOGUE_STREAMS[args.job](spark, args.folder, read_movies(spark, args.data_dir))
     else:
         job = STREAMS[args.job](spark, args.folder)
-    job.start(stream_deliveries(spark, args.inbox), every=args.every).awaitTermination()
+    job.start(stream_deliveries(spark, args.inbox, args.max_batch_bytes), every=args.every).awaitTermination()
     return job.result()
 
 
@@ -168,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="folder of the job's checkpoint and tables")
     stream.add_argument("--data-dir", help="data folder with the catalogue")
     stream.add_argument("--every", help="keep running and look for deliveries this often, such as '5 minutes'")
+    stream.add_argument("--max-batch-bytes", type=int, help="take a backlog in batches of this size, oldest first")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")

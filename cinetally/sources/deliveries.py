@@ -12,13 +12,17 @@ from cinetally.sources.tables import RATING_LINES
 from cinetally.storage import files
 
 
-def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_deliveries(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The lines of the Parquet files that appear in a folder or its subfolders.
 
     A file or subfolder must be whole when it appears, so write it elsewhere and move it in.
+
+    With ``max_batch_bytes``, a backlog is taken in several batches of whole files, those written first
+    coming first. A job that depends on the order of lines then needs the files written in that order.
     """
     # By default Spark silently skips a file that was written a week before the newest one it has seen.
-    return spark.readStream.schema(RATING_LINES).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+    reader = spark.readStream.schema(RATING_LINES).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(inbox)
 
 
 def delivery_cutoffs(rating_lines: DataFrame, parts: int) -> list[date]:

@@ -78,10 +78,12 @@ class TopRatedInGenreMonth(StreamJob):
         ratings = with_month(logged_ratings(lines, ["movie_id", "rating", "ts"]), self.time_zone)
         return filter_month(ratings, self.month).select("movie_id", "rating")
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return finite_totals(rows).join(self.entrants, "movie_id")
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = finite_totals(rows).join(self.entrants, "movie_id")
-        earlier = self.totals.read(before=batch, matching=arrived.select("movie_id"))
-        self.totals.upsert(earlier.union(arrived).groupBy("movie_id").agg(*sums("num_ratings", "rating_sum")), batch)
+        earlier = self.totals.read(before=batch, matching=rows.select("movie_id"))
+        self.totals.upsert(earlier.union(rows).groupBy("movie_id").agg(*sums("num_ratings", "rating_sum")), batch)
         means = self.totals.read().select("movie_id", "num_ratings", mean_rating())
         self.leaders.replace(top_k_with_place(means, "avg_rating", self.k), batch)
 

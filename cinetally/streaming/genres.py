@@ -15,13 +15,14 @@ from cinetally.plans.reports import COMEDY
 from cinetally.session import run_together
 from cinetally.sources.lines import RATING_COLUMNS, logged_ratings
 from cinetally.sources.tables import RATINGS
-from cinetally.streaming.job import StreamJob, first_sightings
+from cinetally.streaming.job import StreamJob
 
 
 class GenreThreshold(StreamJob):
     """Announce each movie of a genre once, with the first line that gives it a high enough rating.
 
-    ``total`` holds the number of announcements so far.
+    A batch is cut to each movie's first such line, then to the genre, and only then compared with the
+    ids that are ``announced`` already. ``total`` holds the number of announcements so far.
     """
 
     def __init__(
@@ -33,17 +34,25 @@ class GenreThreshold(StreamJob):
         self.announcements = self.table(
             "announcements", "movie_id BIGINT, file_date DATE, line_id BIGINT, rating FLOAT"
         )
+        self.announced = self.table("announced", "movie_id BIGINT", ["movie_id"])
         self.total = self.table("total", "num_movies BIGINT")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        reaching = filter_min_rating(logged_ratings(lines, self.announcements.columns), self.min_rating)
-        earliest = F.min(F.struct("file_date", "line_id", "rating")).alias("earliest")
-        return first_sightings(reaching, ["movie_id"], earliest).select("movie_id", "earliest.*")
+        return filter_min_rating(logged_ratings(lines, self.announcements.columns), self.min_rating)
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        earliest = rows.groupBy("movie_id").agg(F.min(F.struct("file_date", "line_id", "rating")).alias("earliest"))
+        return earliest.join(self.watched, "movie_id").select("movie_id", "earliest.*")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        news = rows.join(self.watched, "movie_id")
-        self.announcements.append(news, batch)
-        self.total.replace(self.total.read(before=batch).union(count_rows(news)).agg(*sums("num_movies")), batch)
+        news = rows.join(self.announced.read(before=batch, matching=rows.select("movie_id")), "movie_id", "left_anti")
+        total = self.total.read(before=batch).union(count_rows(news)).agg(*sums("num_movies"))
+        run_together(
+            self.spark,
+            lambda: self.announcements.append(news, batch),
+            lambda: self.announced.upsert(news, batch),
+            lambda: self.total.replace(total, batch),
+        )
 
     def result(self) -> DataFrame:
         return self.announcements.read()

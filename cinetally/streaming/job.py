@@ -11,7 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, lines: DataFrame) -> DataFrame:
-        """The streaming part of the job, from delivered lines to the rows that ``store`` gets."""
+        """The streaming part of the job, from delivered lines to the rows of each batch."""
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """Cut a batch down to what ``store`` needs, before it is cached."""
+        return rows
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -86,7 +90,7 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Spark commits a batch's state as its rows are read. Filling a cache reads every partition
         # once, whether ``store`` then looks at the rows many times or, on a repeat, not at all.
-        rows.persist()
+        rows = self.condense(rows).persist()
         try:
             rows.write.format("noop").mode("append").save()
             self.store(rows, batch)
@@ -94,11 +98,11 @@ class StreamJob(ABC):
             rows.unpersist()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Each key once, in the batch that first has it, with figures over its rows in that batch.
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, in the batch that first has it.
 
     ``dropDuplicates`` would send all copies of a key to one task. An aggregate merges them before
     the shuffle. The time used is the batch's own, which Spark logs and reuses on a repeat.
     """
     seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys)
-    return seen.agg(F.expr("min(_batch) = max(_batch)").alias("_is_new"), *figures).where("_is_new").drop("_is_new")
+    return seen.agg(F.expr("min(_batch) = max(_batch)").alias("_is_new")).where("_is_new").drop("_is_new")

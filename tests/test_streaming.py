@@ -158,3 +158,15 @@ def test_the_state_of_a_genre_ranking_holds_only_that_genre(spark, tmp_path, inb
     catch_up(job, inbox)
     assert_rows(job.totals.read(), [(1, 1, 3.0)])
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_backlog_is_taken_in_order_and_only_the_genre_is_remembered(spark, tmp_path, inbox):
+    job = genres.GenreThreshold(spark, str(tmp_path), frame(spark, MOVIES, [(1, "", "Comedy"), (2, "", "War")]))
+    deliver(inbox, "1::1::2::100", "1::2::5::100", "2::1::3::100")
+    deliver(inbox, "3::1::5::100", "1::3::5::100")
+    os.utime(inbox / "0.parquet", (1, 1))
+    job.start(stream_deliveries(spark, str(inbox), max_batch_bytes=1)).awaitTermination()
+    assert job.total.next_version() == 2
+    assert_rows(job.result(), [(1, FIRST_DAY, 2, 3.0)])
+    assert_rows(job.announced.read(), [(1,)])
+    assert not (tmp_path / "checkpoint" / "state").exists()
