@@ -37,11 +37,14 @@ def _likes_by_genre(ratings: DataFrame, movies: DataFrame, *columns: str) -> Dat
 
 def approx_movie_audience(ratings: DataFrame) -> DataFrame:
     """Each movie's exact number of ratings and the estimated number of different users behind them."""
-    raters = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", PRECISION))
+    raters = F.theta_sketch_estimate(F.theta_union_agg("raters", PRECISION))
     return (
         ratings.where(has_ids())
+        .select("movie_id", "user_id", _lane())
+        .groupBy("movie_id", "lane")
+        .agg(F.count("*").alias("num_ratings"), F.theta_sketch_agg("user_id", PRECISION).alias("raters"))
         .groupBy("movie_id")
-        .agg(F.count("*").alias("num_ratings"), raters.alias("approx_raters"))
+        .agg(*sums("num_ratings"), raters.alias("approx_raters"))
     )
 
 

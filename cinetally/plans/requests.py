@@ -68,8 +68,8 @@ def requested_top_rated(ratings: DataFrame, movies: DataFrame, requests: DataFra
         .agg(*sums("num_ratings", "rating_sum"))
         .select("movie_id", "time_zone", "month", "num_ratings", mean_rating())
     )
-    matching = means.join(_entries_by_term(movies, valid).drop("num_entries"), "movie_id")
-    entrants = balanced_join(matching, questions, question, costly=True)
+    terms = _entries_by_term(movies, valid).drop("num_entries")
+    entrants = means.join(balanced_join(terms, questions, "term", costly=True), ["movie_id", "time_zone", "month"])
     longest = max((row.longest for row in calendars), default=1)
     # One very long request must not lift the cut from all the others.
     length = longest if longest <= early_cut_limit(ratings) else F.col("longest")
