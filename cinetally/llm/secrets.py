@@ -49,6 +49,11 @@ _DIGESTS_AND_IDENTIFIERS = (
 _HARMLESS = re.compile("|".join(_DIGESTS_AND_IDENTIFIERS))
 _DIGEST_LABEL = re.compile(r"(?i)\b(?:md5|sha-?\d+|checksum|commit|digest|etag|uuid)\W{1,4}$")
 _LABEL_REACH = 16
+# Code spells out the alphabets of its encodings.
+_ALPHABET = "abcdefgh"
+# Words are rarely this long, and drawn-out sounds and gene sequences never this varied, so the tokenizer decides.
+_LONG_LETTERS = re.compile(r"[a-z]{24,}|[A-Z]{24,}")
+_MANY_LETTERS = 10
 
 # How byte-level vocabularies split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,8 +110,11 @@ def _decoded(text: pa.Scalar) -> str:
 
 
 def _is_harmless(match: re.Match) -> bool:
-    start = match.start()
-    return bool(_HARMLESS.fullmatch(match[0]) or _DIGEST_LABEL.search(match.string, start - _LABEL_REACH, start))
+    string, start = match[0], match.start()
+    if _ALPHABET in string.lower() or _DIGEST_LABEL.search(match.string, start - _LABEL_REACH, start):
+        return True
+    is_unlike_a_word = _LONG_LETTERS.fullmatch(string) and len(set(string)) >= _MANY_LETTERS
+    return not is_unlike_a_word and bool(_HARMLESS.fullmatch(string))
 
 
 def _scan_column(

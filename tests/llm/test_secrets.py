@@ -64,6 +64,13 @@ def test_random_strings_are_found_without_any_hint(spark):
     assert found.count(["random"]) >= 0.97 * len(keys)
 
 
+def test_long_random_strings_of_letters_in_one_case_are_found(spark):
+    draw, alphabets = random.Random(3), (string.ascii_lowercase, string.ascii_uppercase)
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(24, 60))) for alphabet in alphabets for _ in range(100)]
+    found = kinds_found(spark, [f"see {key} for more" for key in keys])
+    assert found.count(["random"]) >= 0.97 * len(keys)
+
+
 def test_digests_identifiers_and_long_words_are_left_alone(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
@@ -74,6 +81,8 @@ def test_digests_identifiers_and_long_words_are_left_alone(spark):
         "4868701055796358 2024-01-31T120000Z",
         "getElementsByTagName XMLHttpRequestEventTarget max_retry_count_v2 src/main/java/org/example",
         "Donaudampfschifffahrtsgesellschaft ENPFTZSCHCHTZKEITPFTZ",
+        "donaudampfschifffahrtsgesellschaft konstantynopolitanczykowianeczka ACGTTGCAAGCTTAGCCGATACGTTAGC",
+        f"{string.ascii_lowercase} {string.ascii_uppercase}{string.ascii_lowercase}{string.digits}+/",
     ]
     assert kinds_found(spark, harmless) == [[]] * len(harmless)
 
