@@ -1,6 +1,6 @@
 """Tables with one current row per key: each user's rating of each movie, and the catalogue.
 
-A merge shuffles only the stored rows that it touches and writes only those that change,
+A merge leaves the table's full copy unshuffled and writes only the rows that change,
 as one new version of the table.
 """
 
@@ -14,7 +14,6 @@ from cinetally.operators.aggregates import current_votes
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.sources.lines import MOVIE_COLUMNS, accepted, logged_ratings, parse_movie_lines
 from cinetally.sources.tables import MOVIES, RATINGS
-from cinetally.storage.scratch import Scratch
 from cinetally.storage.versioned import VersionedTable
 
 # Each row records the version that last changed it, and whether that inserted or updated it.
@@ -70,11 +69,8 @@ def upsert_catalogue(movie_lines: DataFrame, path: str) -> DataFrame:
 def _merge(table: VersionedTable, offered: DataFrame, replaces: str) -> DataFrame:
     """Store the offered rows whose key is new or that meet ``replaces`` against the stored row ``old``."""
     version = table.next_version()
-    with Scratch() as scratch:
-        offered = scratch.store(offered)
-        stored = table.read(matching=offered.select(table.key)).select(*table.key, F.struct("*").alias("old"))
-        changes = offered.join(stored, table.key, "left").where(f"old IS NULL OR {replaces}")
-        table.upsert(_stamped(changes, version, "IF(old IS NULL, 'inserted', 'updated')"), version)
+    changes = table.with_stored(offered, "old").where(f"old IS NULL OR {replaces}")
+    table.upsert(_stamped(changes, version, "IF(old IS NULL, 'inserted', 'updated')"), version)
     outcome = F.expr(f"IF(changed_in = {version}, last_change, 'unchanged')")
     return table.read().withColumn("outcome", outcome).drop("changed_in", "last_change")
 

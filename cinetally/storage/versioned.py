@@ -78,16 +78,27 @@ class VersionedTable:
             rows = self._scan(wanted)
             return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
 
-        versions = list(self._newest_first(before))
-        changes = [version for version in versions if not version.is_full]
+        full, changes = self._layers(before)
         if not (self.key and changes):
-            return scan(versions).select(self.columns)
+            return scan(changes + full).select(self.columns)
         changed = scan(changes)
-        untouched = scan(versions[len(changes) :]).join(changed.select(self.key), self.key, "left_anti")
-        if len(changes) > 1:
-            newest = F.max("_version").over(Window.partitionBy(self.key))
-            changed = changed.withColumn("_newest", newest).where("_version = _newest")
-        return untouched.select(self.columns).union(changed.where("NOT _removed").select(self.columns))
+        untouched = scan(full).join(changed.select(self.key), self.key, "left_anti")
+        present = self._last_changes(changed, len(changes)).where("NOT _removed")
+        return untouched.select(self.columns).union(present.select(self.columns))
+
+    def with_stored(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the stored row with the same key, or null, as a struct. The rows are read once and have few per key."""
+
+        def beside(left: DataFrame, stored: DataFrame, alias: str) -> DataFrame:
+            return left.join(stored.select(*self.key, F.struct("*").alias(alias)), self.key, "left")
+
+        full, changes = self._layers()
+        with_full = beside(rows, self._scan(full), name)
+        if not changes:
+            return with_full
+        with_both = beside(with_full, self._last_changes(self._scan(changes), len(changes)), "_change")
+        newest = F.expr(f"CASE WHEN _change IS NULL THEN {name} WHEN NOT _change._removed THEN _change END")
+        return with_both.withColumn(name, newest).drop("_change")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -131,6 +142,18 @@ class VersionedTable:
                     return
                 before = version.number
 
+    def _layers(self, before: int | None = None) -> tuple[list[Version], list[Version]]:
+        """The newest full copy, if there is one, and the changes since."""
+        versions = list(self._newest_first(before))
+        changes = [version for version in versions if not version.is_full]
+        return versions[len(changes) :], changes
+
+    def _last_changes(self, changed: DataFrame, versions: int) -> DataFrame:
+        if versions == 1:
+            return changed
+        newest = F.max("_version").over(Window.partitionBy(self.key))
+        return changed.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
     def _pending(self, version: int | None) -> int | None:
         """The number to write under, or None if that step is stored already."""
         upcoming = self.next_version()

@@ -47,6 +47,17 @@ def test_upserts_and_removals_survive_being_folded_into_a_full_copy(spark, tmp_p
     assert table.unused_folders() == [str(folder) for folder in folders[:3]]
 
 
+def test_rows_meet_the_newest_stored_row_of_their_key(spark, tmp_path):
+    schema = "id BIGINT, value STRING"
+    table = VersionedTable(spark, str(tmp_path), schema, ["id"])
+    assert_rows(table.with_stored(spark.range(1), "old").select("id", "old.value"), [(0, None)])
+    table.replace(frame(spark, schema, [(0, "kept"), (1, "first"), (2, "removed")]))
+    table.upsert(frame(spark, schema, [(1, "second"), (3, "new")]))
+    table.upsert(frame(spark, schema, [(1, "third"), (2, "gone")]), remove_if="value = 'gone'")
+    found = table.with_stored(spark.range(5), "old").select("id", "old.value")
+    assert_rows(found, [(0, "kept"), (1, "third"), (2, None), (3, "new"), (4, None)])
+
+
 def test_a_loop_keeps_one_state_in_the_configured_folder_and_touches_nothing_else(spark, tmp_path):
     (tmp_path / "foreign").write_text("keep")
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
