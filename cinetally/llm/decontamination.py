@@ -30,7 +30,7 @@ from cinetally.llm.bloom import build_filter, possible_members
 from cinetally.llm.rows import ROW_KEY, keyed_texts, without_rows
 from cinetally.llm.words import Words, shingle_hashes, words_of
 from cinetally.operators.lookup import Lookup
-from cinetally.storage.scratch import Scratch, materialize
+from cinetally.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -61,18 +61,19 @@ def find_contamination(
     often as it occurs, and a null ``doc_id`` is kept. Repeated items count once, and an item without an
     id hits words but is not listed. Other columns are ignored; an empty benchmark hits nothing.
     """
-    return _judge(documents, benchmark, rule).drop(*ROW_KEY)
+    return _judge(documents, benchmark, rule, Scratch()).drop(*ROW_KEY)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` does not call contaminated."""
-    contaminated = _judge(documents, benchmark, rule).where("contaminated").select(ROW_KEY)
-    return without_rows(documents, Lookup(contaminated.distinct()))
+    with Scratch() as scratch:
+        judged = _judge(documents, benchmark, rule, scratch)
+        return without_rows(documents, Lookup(judged.where("contaminated").select(ROW_KEY).distinct()))
 
 
-def _judge(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+def _judge(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule, results: Scratch) -> DataFrame:
     if not 0 < rule.min_containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1")
     texts = keyed_texts(documents)
@@ -84,11 +85,12 @@ def _judge(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule)
         frequencies = _count_in_corpus(texts, build_filter(shingles.select("token"), count), sizes)
         prefixes = Lookup(_prefixes(shingles, frequencies), scratch=scratch, extra_bytes="24 * size(words)")
         wanted = build_filter(prefixes.rows.select("token"), prefixes.count)
-        probed = materialize(_probe(texts, wanted, sizes, longest))
+        probed = results.store(_probe(texts, wanted, sizes, longest))
         occurrences = scratch.store(_verify(probed, prefixes).distinct())
         items = Lookup(windows.select("window", "item_id").distinct(), scratch=scratch, extra_bytes="64")
         item_ids = items.join_to(occurrences, "window").groupBy(ROW_KEY).agg(F.collect_set("item_id").alias("items"))
-        hits = Lookup(_merge_spans(occurrences).join(item_ids, ROW_KEY), extra_bytes="32 * (size(spans) + size(items))")
+        by_document = _merge_spans(occurrences).join(item_ids, ROW_KEY)
+        hits = Lookup(by_document, scratch=results, extra_bytes="32 * (size(spans) + size(items))")
     judged = hits.join_to(probed.drop("probes"), ROW_KEY, "left").selectExpr(
         *(*ROW_KEY, "doc_id", "n_words", "coalesce(spans, array()) AS spans", "coalesce(n_hit, 0) AS n_hit"),
         "sort_array(coalesce(items, array())) AS item_ids",

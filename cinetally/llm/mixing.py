@@ -22,7 +22,7 @@ from cinetally.llm.rows import ROW_KEY, keyed_rows, row_key
 from cinetally.llm.words import spaced_word_count
 from cinetally.operators.lookup import Lookup
 from cinetally.operators.ranking import with_running_totals
-from cinetally.storage.scratch import Scratch, materialize
+from cinetally.storage.scratch import Scratch
 
 # Takes a table with a row per ``source`` and its ``source_size``, and adds a ``weight``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -71,7 +71,8 @@ def plan_mix(documents: DataFrame, mixture: Mixture, size: Column | None = None)
     id are planned like any other. Other columns are ignored, and no rows give no rows. The plan
     depends on the rows and the seed alone.
     """
-    return _plan(documents, mixture, size).select("doc_id", "source", "size", "source_size", "target", "copies")
+    plan = _plan(documents, mixture, size, Scratch())
+    return plan.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
@@ -80,8 +81,10 @@ def mix_documents(documents: DataFrame, mixture: Mixture, size: Column | None =
     A column that is already called ``epoch`` is replaced.
     """
     key = [*ROW_KEY, "source_key"]
-    by_key = _plan(documents, mixture, size).groupBy(key).agg(F.sum("copies").alias("copies"), F.expr("count(*) rows"))
-    plan = Lookup(by_key.where("copies > 0"), "any(rows > 1)", extra_bytes=_SOURCE_BYTES)
+    with Scratch() as scratch:
+        by_row = _plan(documents, mixture, size, scratch)
+        by_key = by_row.groupBy(key).agg(F.sum("copies").alias("copies"), F.expr("count(*) rows"))
+        plan = Lookup(by_key.where("copies > 0"), "any(rows > 1)", extra_bytes=_SOURCE_BYTES)
     taken = plan.join_to(keyed_rows(documents).withColumn("source_key", _source_key("row.source")), key)
     if plan.measured[0]:
         # One of the rows that are alike stands for them all.
@@ -96,18 +99,19 @@ def _source_key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
-def _plan(documents: DataFrame, mixture: Mixture, size: Column | None) -> DataFrame:
+def _plan(documents: DataFrame, mixture: Mixture, size: Column | None, results: Scratch) -> DataFrame:
     size = spaced_word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     turn = F.xxhash64(*ROW_KEY, F.lit(mixture.seed))
-    sized = materialize(documents.select(*row_key(), "doc_id", "source", size.alias("size"))).withColumns(
+    sized = results.store(documents.select(*row_key(), "doc_id", "source", size.alias("size"))).withColumns(
         {"source_key": _source_key("source"), "turn": turn, "lane": F.pmod(turn, F.lit(_LANES))}
     )
     with Scratch() as scratch:
         sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
-        targets = Lookup(_targets(mixture.weigh(scratch.store(sources)), mixture, scratch), extra_bytes=_SOURCE_BYTES)
+        weighted = mixture.weigh(scratch.store(sources))
+        targets = Lookup(_targets(weighted, mixture, scratch), scratch=results, extra_bytes=_SOURCE_BYTES)
         histograms = targets.join_to(sized.where("size > 0").groupBy("source_key", "size").count(), "source_key")
         quotas = Lookup(_quotas(histograms, mixture.seed), scratch=scratch, extra_bytes=_SOURCE_BYTES)
-        cuts = Lookup(_cuts(sized, quotas), extra_bytes=_SOURCE_BYTES)
+        cuts = Lookup(_cuts(sized, quotas), scratch=results, extra_bytes=_SOURCE_BYTES)
 
     # Lanes before the cut are taken whole, so only the documents of the last lane need an order.
     placed = cuts.join_to(targets.join_to(sized, "source_key"), ["source_key", "size"], "left")
