@@ -71,10 +71,11 @@ class RecallBound:
 def candidate_links(
     sets: DataFrame, threshold: float, recall: float, bucket_size: int, seed: int, scratch: Scratch
 ) -> DataFrame:
-    """Links ``a``-``b`` that connect two similar sets, directly or not, with probability ``recall`` or more.
+    """Stars of links, from sets ``a`` to a hub ``b``. Two similar sets share one with probability ``recall`` or more.
 
-    ``sets`` has a ``set_id`` and a ``signature``. A bucket gives a spanning forest of its plausible
-    pairs, not the pairs, so there are never more links than places in buckets.
+    ``sets`` has a ``set_id`` and a ``signature``. A bucket gives a star for each group that its plausible
+    pairs connect, not the pairs, so there are never more links than places in buckets. A star is known
+    by its hub and its bucket's ``path``.
     """
     bound = RecallBound(threshold, recall)
     sets = sets.select("set_id", "signature")
@@ -120,14 +121,14 @@ def _set_crowds_apart(members: DataFrame, threshold: float, scratch: Scratch) ->
     centres = members.groupBy("path").agg(F.when(is_crowd, F.min("set_id")).alias("centre"))
     buckets = Lookup(centres, "any(centre IS NULL)", scratch=scratch)
     judged = buckets.join_to(members, "path")
-    stars = judged.where("centre IS NOT NULL").selectExpr("set_id AS a", "centre AS b")
+    stars = judged.where("centre IS NOT NULL").selectExpr("set_id AS a", "centre AS b", "path")
     return stars, judged.where("centre IS NULL").drop("centre") if buckets.measured[0] else None
 
 
 def _brute_force(members: DataFrame, min_agreement: int) -> DataFrame:
     in_buckets = members.select("path", "set_id", "signature").repartition("path")
     compare = partial(_compare_within_buckets, min_agreement)
-    return in_buckets.sortWithinPartitions("path", "set_id").mapInArrow(compare, "a BIGINT, b BIGINT")
+    return in_buckets.sortWithinPartitions("path", "set_id").mapInArrow(compare, "a BIGINT, b BIGINT, path BIGINT")
 
 
 def _compare_within_buckets(min_agreement: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,4 +146,4 @@ def _compare_within_buckets(min_agreement: int, batches: Iterable[pa.RecordBatch
             close = apart[agreement >= min_agreement]
             roots = unite(roots, close, close + gap)
         linked = ids != ids[roots]
-        yield pa.record_batch({"a": ids[linked], "b": ids[roots][linked]})
+        yield pa.record_batch({"a": ids[linked], "b": ids[roots][linked], "path": path[linked]})

@@ -1,15 +1,24 @@
-"""Link a crowd of near copies without comparing its members with one another.
+"""Settle most pairs of a large neighbourhood, such as near copies or pages of one template, without comparing them.
 
-The Jaccard distance obeys the triangle inequality. So two sets that each lie within half of the allowed
-distance of one centre are similar, whatever set that centre is. Such sets form the crowd's core, and their
-links to each other are counted by a sum. The centre only decides how much work is saved, never a result.
+A set differs from the neighbourhood's centre C in that it lacks d of its shingles and has a others. At the
+threshold t, its *excess* is d + t * a - (1 - t) * |C| / 2. Two sets that have x differences in common are
+similar exactly if their excesses add up to (1 + t) * x or less. Hence
+
+* a pair whose excesses add up to 0 or less is surely similar, and such links are counted by running sums;
+* a pair is surely not similar if that sum is beyond the *reach* of either set, which is 1 + t times the
+  number of its differences that any other set has too.
+
+Only the sets with a partner between these bounds are left to be compared. The centre decides how much work
+is saved, never a result. Excess and reach are scaled to whole numbers, so no pair depends on rounding.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import text_slices
@@ -17,15 +26,32 @@ from cinetally.llm.words import shingle_sets
 from cinetally.operators.lookup import Lookup
 from cinetally.storage.scratch import Scratch
 
-# Keeps rounding from letting a set into the core.
-_MARGIN = 1e-9
+# How many levels a neighbourhood has is bounded by its longest text, not by its number of sets.
+LEVEL = ["neighbourhood", "excess"]
 
 
-def mark_cores(crowds: DataFrame, shingle_words: int, threshold: float, scratch: Scratch) -> DataFrame:
-    """Add ``in_core`` to rows of ``set_id``, ``text``, their ``neighbourhood`` and its number of ``blocks``.
+def settle_by_centre(
+    crowds: DataFrame, shingle_words: int, threshold: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The sure links, and the sets that may have others.
 
-    The centre is the shingles that most sets of the first block have, which is close to the text that all copy.
+    ``crowds`` has a row per set, with its ``text``, its ``neighbourhood`` and that one's number of ``blocks``.
+    The first result says how many rows of other sets each set surely ``links`` to, and gives an id in their
+    class, the ``root``. The second has the undecided sets, with ``excess`` and ``reach`` in place of the text.
     """
+    ratio = Fraction(threshold).limit_denominator()
+    with Scratch() as passing:
+        centres = Lookup(_centres(crowds, shingle_words), scratch=passing, extra_bytes="octet_length(centre)")
+        gaps = centres.join_to(crowds, "neighbourhood").withColumn("gap", _gap_to_centre(shingle_words, ratio))
+        numbered = gaps.select("*", "gap.*", F.monotonically_increasing_id().alias("member"))
+        sets = scratch.store(_with_reach(passing.store(numbered.drop("text", "centre", "gap")), ratio))
+    judged = Lookup(_levels(sets), scratch=scratch).join_to(sets, LEVEL)
+    sure = judged.selectExpr("fingerprint", "doc_id", "sure_rows - if(excess <= 0, copies, 0) AS links", "root")
+    return sure.where("links > 0"), judged.where("excess + next_excess <= reach").select(sets.columns)
+
+
+def _centres(crowds: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles that most sets of one block have, which is close to the text that all of them copy."""
 
     def majority_shingles(block: pa.Table) -> pa.Table:
         sets = shingle_sets(block["text"].combine_chunks(), shingle_words)
@@ -33,27 +59,59 @@ def mark_cores(crowds: DataFrame, shingle_words: int, threshold: float, scratch:
         centre = shingles[2 * holders > len(sets)].tobytes()
         return pa.table({"neighbourhood": block["neighbourhood"][:1], "centre": [centre]})
 
-    @F.arrow_udf("double")
-    def distance_to_centre(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        sets = (members for part in text_slices(texts) for members in shingle_sets(texts[part], shingle_words))
-        return pa.array(list(map(_distance, sets, centres)), pa.float64())
+    # A neighbourhood is named after one of its sets, so this block is never empty.
+    one_block = crowds.where("pmod(set_id, blocks) = pmod(neighbourhood, blocks)").select("neighbourhood", "text")
+    return one_block.groupBy("neighbourhood").applyInArrow(majority_shingles, "neighbourhood BIGINT, centre BINARY")
 
-    first_blocks = crowds.where("pmod(set_id, blocks) = 0").select("neighbourhood", "text").groupBy("neighbourhood")
-    centres = first_blocks.applyInArrow(majority_shingles, "neighbourhood BIGINT, centre BINARY")
-    centres = Lookup(centres, scratch=scratch, extra_bytes="octet_length(centre)")
-    in_core = distance_to_centre("text", "centre") <= (1 - threshold) / 2 - _MARGIN
-    return centres.join_to(crowds, "neighbourhood", "left").withColumn("in_core", in_core).drop("centre")
 
+def _gap_to_centre(shingle_words: int, threshold: Fraction) -> Column:
+    """The ``excess`` of a ``text``, and the shingles that are its ``differences`` from the ``centre``."""
+    part, whole = threshold.as_integer_ratio()
 
-def links_within_cores(crowds: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each set in a core: how many rows of the core's other sets it ``links`` to, and their least id ``root``."""
-    in_core = crowds.where("in_core").select("neighbourhood", "fingerprint", "doc_id", "copies")
-    cores = in_core.groupBy("neighbourhood").agg(F.sum("copies").alias("rows"), F.min("doc_id").alias("root"))
-    linked = Lookup(cores, scratch=scratch).join_to(in_core, "neighbourhood")
-    return linked.selectExpr("fingerprint", "doc_id", "rows - copies AS links", "root")
+    @F.arrow_udf("excess BIGINT, differences ARRAY<BIGINT>")
+    def gap_to_centre(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sets = (members for rows in text_slices(texts) for members in shingle_sets(texts[rows], shingle_words))
+        excesses, differences = [], []
+        for members, packed in zip(sets, centres):
+            centre = np.frombuffer(packed.as_py(), np.uint64)
+            differing = np.setxor1d(members, centre, assume_unique=True)
+            added = (len(differing) + len(members) - len(centre)) // 2
+            excesses.append(2 * whole * (len(differing) - added) + 2 * part * added - (whole - part) * len(centre))
+            differences.append(differing.view(np.int64))
+        fields = [pa.array(excesses, pa.int64()), pa.array(differences, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["excess", "differences"])
 
+    return gap_to_centre("text", "centre")
 
-def _distance(members: np.ndarray, centre: pa.BinaryScalar) -> float:
-    shingles = np.frombuffer(centre.as_py() or b"", np.uint64)
-    common = len(np.intersect1d(members, shingles, assume_unique=True))
-    return 1 - common / (len(members) + len(shingles) - common)
+
+def _with_reach(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace each ``member``'s ``differences`` by its ``reach``."""
+    differences = sets.select("neighbourhood", "member", F.explode("differences").alias("shingle"))
+    holders = differences.groupBy("neighbourhood", "shingle").agg(F.min("member").alias("member"), F.expr("count(*) n"))
+    unshared = holders.where("n = 1").groupBy("member").agg(F.count("*").alias("unshared"))
+    shared = F.col("differences") - F.coalesce("unshared", F.lit(0))
+    counted = sets.withColumn("differences", F.size("differences")).join(unshared, "member", "left")
+    reach = 2 * (threshold.numerator + threshold.denominator) * shared
+    return counted.withColumn("reach", reach).drop("member", "differences", "unshared")
+
+
+def _levels(sets: DataFrame) -> DataFrame:
+    """What all sets of one ``LEVEL`` have in common.
+
+    ``sure_rows`` counts the rows whose excess adds up with theirs to 0 or less, and ``next_excess`` is the
+    least of the other excesses that has a reach. The ``root`` has the least excess of all, so it is a sure
+    partner of every set that has any.
+    """
+    levels = sets.groupBy(LEVEL).agg(
+        F.sum("copies").alias("copies"), F.min("doc_id").alias("doc_id"), F.max("reach").alias("reach")
+    )
+    # A level stands in line twice: at its own excess, and at the opposite one, where it asks for partners.
+    in_line = levels.selectExpr("*", "stack(2, false, excess, true, -excess) AS (asks, place)")
+    crowd = Window.partitionBy("neighbourhood")
+    upwards, downwards = crowd.orderBy("place", "asks"), crowd.orderBy(F.desc("place"), F.desc("asks"))
+    answers = {
+        "sure_rows": F.expr("sum(if(asks, 0, copies))").over(upwards),
+        "next_excess": F.expr("min(if(NOT asks AND reach > 0, excess, NULL))").over(downwards),
+        "root": F.min_by("doc_id", "excess").over(crowd),
+    }
+    return in_line.withColumns(answers).where("asks").select(*LEVEL, *answers)

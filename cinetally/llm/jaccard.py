@@ -2,13 +2,14 @@
 
 1. Documents with the same n-grams become one set, so exact copies cost nothing further.
 2. The chosen-path search connects the sets that may be similar into neighbourhoods.
-3. Only the texts in a neighbourhood are read again. In a large one, those close to its centre form a
-   core, whose members are provably similar and are not compared with each other.
-4. For all other pairs the exact similarity decides. A neighbourhood is dealt into blocks of bounded
-   size, and each task compares two blocks.
-
-A task reports how many links each set has and which sets hang together, never the pairs. The time
-for the exact counts grows with a neighbourhood's distinct texts times those outside its core.
+3. Only the texts in a neighbourhood are read again. A small one is compared in one task. In a large
+   one, each set's differences from a common centre settle most pairs, as similar or not.
+4. The sets that are left are dealt into blocks of bounded size, and a task compares a tile of two
+   blocks. A set goes only to the tiles where the search found an unsettled candidate for it.
+
+A task reports how many links each set has and which sets hang together, never the pairs. Close copies,
+a template filled with unique words, and long chains of revisions take linear time. A crowd whose pairs
+lie so near the threshold that shared edits could decide them still takes quadratic time.
 """
 
 from __future__ import annotations
@@ -19,21 +20,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import text_slices
 from cinetally.llm.chosen_path import candidate_links, signatures
 from cinetally.llm.components import least_connected, unite
-from cinetally.llm.crowds import links_within_cores, mark_cores
+from cinetally.llm.crowds import LEVEL, settle_by_centre
 from cinetally.llm.rows import ROW_KEY, keyed_rows, keyed_texts, without_rows
 from cinetally.llm.words import shingle_sets
 from cinetally.operators.lookup import Lookup
-from cinetally.storage.scratch import Scratch, materialize
+from cinetally.storage.scratch import Scratch
 
 _FINGERPRINT_BYTES = "16"
 _COLUMNS_AT_ONCE = 4096
-_TILE = ["neighbourhood", "low", "high", "block", "fingerprint", "doc_id", "copies", "text"]
+_TILE = ["neighbourhood", "low", "high", "block", "fingerprint", "doc_id", "copies", "excess", "text"]
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
     same text, and null is the empty text. Rows without an id take no part, other columns are
     ignored, and an empty table gives an empty result.
     """
-    return _classify(documents, join).select("doc_id", "class_id", "n_links")
+    return _classify(documents, join, Scratch()).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -72,9 +73,10 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
     If that id and text stand in several rows, one of them stays. Rows without an id all stay.
     """
-    linked = _classify(documents, join).where("n_links > 0")
-    tallied = linked.groupBy(*ROW_KEY, F.expr("doc_id = class_id AS stays")).count()
-    surplus = Lookup(tallied.where("NOT stays OR count > 1").drop("count"), "any(stays)")
+    with Scratch() as scratch:
+        linked = _classify(documents, join, scratch).where("n_links > 0")
+        tallied = linked.groupBy(*ROW_KEY, F.expr("doc_id = class_id AS stays")).count()
+        surplus = Lookup(tallied.where("NOT stays OR count > 1").drop("count"), "any(stays)")
     kept = without_rows(documents, surplus)
     if not surplus.measured[0]:
         return kept
@@ -82,7 +84,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     return kept.union(repeated.dropDuplicates(ROW_KEY).select("row.*"))
 
 
-def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classify(documents: DataFrame, join: JaccardJoin, results: Scratch) -> DataFrame:
     texts = keyed_texts(documents.where(F.col("doc_id").isNotNull()))
     with Scratch() as scratch:
         sketches = scratch.store(_sketch(texts, join))
@@ -90,7 +92,7 @@ def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         candidates = candidate_links(sets, join.threshold, join.recall, join.bucket_size, join.seed, scratch)
         neighbours = least_connected(candidates, scratch).toDF("set_id", "neighbourhood")
         members = scratch.store(sets.drop("signature").join(neighbours, "set_id"))
-        compared = scratch.store(_exact_links(texts, members, join, scratch))
+        compared = scratch.store(_exact_links(texts, members, candidates, join, scratch))
 
         classes = least_connected(compared.selectExpr("doc_id AS a", "root AS b"), scratch).toDF("doc_id", "class_id")
         outer_links = compared.groupBy("fingerprint").agg(F.sum("links").alias("links"))
@@ -102,7 +104,7 @@ def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         by_row = linked.join_to(sketches.drop("signature"), "fingerprint", "left").selectExpr(
             *ROW_KEY, "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
         )
-        return materialize(by_row)
+        return results.store(by_row)
 
 
 def _sketch(texts: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -132,56 +134,79 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select(F.xxhash64("fingerprint").alias("set_id"), "fingerprint", "copies", "first.*")
 
 
-def _blocks_needed(join: JaccardJoin, among: str = "true") -> Column:
-    """Aggregate: the number of blocks for the sets that meet a condition."""
-    sets, shingles = F.expr(f"count_if({among})"), F.expr(f"sum(if({among}, size, 0))")
-    return F.ceil(F.greatest(sets / join.block_sets, shingles / join.block_shingles))
+def _load(join: JaccardJoin) -> Column:
+    """Aggregate: the room that sets take in blocks, in n-grams. A small set counts as its share of a full block."""
+    return F.sum(F.greatest("size", F.lit(join.block_shingles // join.block_sets)))
 
 
-def _exact_links(texts: DataFrame, members: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
+def _exact_links(
+    texts: DataFrame, members: DataFrame, candidates: DataFrame, join: JaccardJoin, scratch: Scratch
+) -> DataFrame:
     """Rows of ``fingerprint``, ``doc_id``, ``links`` and ``root``, which add up to all links of each member."""
-    needed = members.groupBy("neighbourhood").agg(_blocks_needed(join).alias("blocks"))
+    needed = members.groupBy("neighbourhood").agg(F.ceil(_load(join) / join.block_shingles).alias("blocks"))
     sizes = Lookup(needed, "any(blocks > 1)", scratch=scratch)
     sized = sizes.join_to(members.drop("doc_id"), "neighbourhood")
     wanted = Lookup(sized, scratch=scratch, extra_bytes=_FINGERPRINT_BYTES)
     with_text = wanted.join_to(texts, ROW_KEY).dropDuplicates(["fingerprint"]).drop(*ROW_KEY)
-    in_one_tile = dict.fromkeys(("block", "low", "high"), F.lit(0))
+    # With a positive excess, no pair counts as settled.
+    in_one_tile = dict.fromkeys(("block", "low", "high"), F.lit(0)) | {"excess": F.lit(1)}
     if not sizes.measured[0]:
         return _compare(with_text.withColumns(in_one_tile), join)
 
     with_text = scratch.store(with_text)
-    crowds = scratch.store(mark_cores(with_text.where("blocks > 1"), join.shingle_words, join.threshold, scratch))
-    small = with_text.where("blocks = 1").withColumns(in_one_tile)
-    tiles = small.select(_TILE).union(_tiles(crowds, join, scratch).select(_TILE))
-    return _compare(tiles, join).union(links_within_cores(crowds, scratch))
-
-
-def _tiles(crowds: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
-    """Each member, once for every pair of blocks ``low``, ``high`` that its own ``block`` is in.
-
-    The blocks of the rim, which is all that lies outside the core, come first. Two blocks of the core are no pair.
+    crowds = with_text.where("blocks > 1")
+    sure_links, undecided = settle_by_centre(crowds, join.shingle_words, join.threshold, scratch)
+    tiles = with_text.where("blocks = 1").withColumns(in_one_tile).select(_TILE)
+    if dealt := _deal(undecided, join, scratch):
+        places = Lookup(_tile_places(dealt, candidates, scratch), scratch=scratch, extra_bytes=_FINGERPRINT_BYTES)
+        tiles = tiles.union(places.join_to(crowds, "fingerprint").select(_TILE))
+    return _compare(tiles, join).union(sure_links)
+
+
+def _deal(sets: DataFrame, join: JaccardJoin, scratch: Scratch) -> Lookup | None:
+    """Each set's ``block``, if there are any sets. A neighbourhood fills its blocks in the order of the excess."""
+    filled = F.sum("load").over(Window.partitionBy("neighbourhood").orderBy("excess"))
+    levels = Lookup(sets.groupBy(LEVEL).agg(_load(join).alias("load")).withColumn("filled", filled), scratch=scratch)
+    if not levels.count:
+        return None
+    block = f"(filled - 1 - pmod(set_id, load)) DIV {join.block_shingles} AS block"
+    dealt = levels.join_to(sets, LEVEL).selectExpr("set_id", "fingerprint", "excess", "reach", block)
+    return Lookup(dealt, scratch=scratch, extra_bytes=_FINGERPRINT_BYTES)
+
+
+def _tile_places(dealt: Lookup, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each set with the tiles ``low``, ``high`` that pair its own ``block`` with one that may hold a partner.
+
+    A partner lies in one star of the candidate links with it, is not a sure partner, and is within reach.
     """
-    needed = crowds.groupBy("neighbourhood").agg(
-        _blocks_needed(join, "NOT in_core").alias("rim"), _blocks_needed(join, "in_core").alias("core")
+    stars = candidates.selectExpr("explode(array(a, b)) AS set_id", "xxhash64(path, b) AS star")
+    members = scratch.store(dealt.join_to(stars, "set_id").distinct()).withColumn("is_inner", F.col("excess") <= 0)
+    shares = members.groupBy("star", F.col("block").alias("other")).agg(
+        F.min("excess").alias("least_excess"), F.max("excess").alias("most_excess"), F.max("reach").alias("most_reach")
     )
-    dealt = Lookup(needed.where("rim > 0"), scratch=scratch).join_to(crowds, "neighbourhood")
-    return dealt.selectExpr(
-        "*",
-        "if(in_core, rim + pmod(set_id, core), pmod(set_id, rim)) AS block",
-        "explode(sequence(0, if(in_core, rim, rim + core) - 1)) AS other",
-    ).selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    # Two inner sets are sure partners, so an inner set is not even joined to the blocks that have only such sets.
+    offers = shares.withColumn("is_inner", F.expr("explode(if(most_excess > 0, array(false, true), array(false)))"))
+    met = Lookup(offers, scratch=scratch).join_to(members, ["star", "is_inner"])
+    unsettled = met.where("excess + most_excess > 0 AND excess + least_excess <= least(reach, most_reach)")
+    return unsettled.selectExpr(
+        "fingerprint", "excess", "block", "least(block, other) AS low", "greatest(block, other) AS high"
+    ).distinct()
 
 
 def _compare(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each set with links in a tile: how many rows it ``links`` to, and the least id that it reaches there."""
+    """For each set with links in a tile: how many rows it ``links`` to, and the least id that it reaches there.
+
+    Sure partners are left out, as they have been counted already.
+    """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         ids, copies, block, low, high = (tile[name].to_numpy() for name in ("doc_id", "copies", "block", "low", "high"))
         sets = shingle_sets(tile["text"].combine_chunks(), join.shingle_words)
         left, right = _similar_pairs(sets, np.flatnonzero(block == low), np.flatnonzero(block == high), join.threshold)
-        if low[0] == high[0]:
-            left, right = left[left < right], right[left < right]
+        excess = tile["excess"].to_numpy()
+        is_new = (excess[left] + excess[right] > 0) & ((low[0] != high[0]) | (left < right))
+        left, right = left[is_new], right[is_new]
         links = np.zeros(len(ids), np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from cinetally.llm import components, jaccard, queries
 from cinetally.llm.chosen_path import RecallBound
@@ -36,6 +37,17 @@ def edited(words: list[str], edits: int, seed: int) -> str:
     return " ".join(f"edit{seed}" if at in changed else word for at, word in enumerate(words))
 
 
+def classes_and_compared_texts(table: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[DataFrame, int]:
+    compare, compared = jaccard._compare, []
+
+    def counting(tiles, join):
+        compared.append(tiles.count())
+        return compare(tiles, join)
+
+    with patch.object(jaccard, "_compare", counting):
+        return similarity_classes(table, join), sum(compared)
+
+
 def test_the_report_equals_brute_force(spark, medium_dir):
     expected = brute_force(stored_rows(medium_dir, "documents", "doc_id", "text"))
     assert_rows(queries.near_duplicate_classes(spark, medium_dir), expected)
@@ -59,17 +71,30 @@ def test_the_core_of_a_crowd_is_linked_without_comparing_its_members(spark):
     crowd = [(seed, " ".join([*original, f"copy{seed}"])) for seed in range(size)]
     # The first of these is outside the core, yet similar to all of it. The second is similar only to the first.
     rim = [(size, " ".join(original[:102])), (size + 1, " ".join(original[:88]))]
-    compare, compared = jaccard._compare, []
-
-    def counting(tiles, join):
-        compared.append(tiles.count())
-        return compare(tiles, join)
-
-    with patch.object(jaccard, "_compare", counting):
-        found = similarity_classes(documents(spark, [*crowd, crowd[7], *rim]))
+    found, compared = classes_and_compared_texts(documents(spark, [*crowd, crowd[7], *rim]))
     expected = [*((doc_id, 0, size + 1) for doc_id in (*range(size), 7)), (size, 0, size + 2), (size + 1, 0, 1)]
     assert_rows(found, expected)
-    assert sum(compared) < 1.01 * size
+    assert compared < 1.01 * size
+
+
+def test_pages_of_one_template_are_told_apart_without_being_compared(spark):
+    template, pages_per_length = [f"fixed{at}" for at in range(104)], 50
+    lengths = [1 + page % 30 for page in range(30 * pages_per_length)]
+    texts = (" ".join([*template, *(f"p{page}x{at}" for at in range(own))]) for page, own in enumerate(lengths))
+    found, compared = classes_and_compared_texts(documents(spark, enumerate(texts)))
+    # Two pages share 100 shingles, so they are similar if they have up to 25 words of their own between them.
+    links = [max(25 - own, 0) * pages_per_length - (2 * own <= 25) for own in lengths]
+    assert_rows(found, [(page, 0 if count else page, count) for page, count in enumerate(links)])
+    assert compared == 0
+
+
+def test_a_revision_in_a_long_chain_meets_only_the_blocks_of_its_candidates(spark):
+    size, blocks = 600, 60
+    rows = [(step, " ".join(f"w{at}" for at in range(8 * step, 8 * step + 100))) for step in range(size)]
+    found, compared = classes_and_compared_texts(documents(spark, rows), JaccardJoin(block_sets=size // blocks))
+    assert_rows(found, [(step, 0, 1 if step in (0, size - 1) else 2) for step in range(size)])
+    # Each shares a shingle with 22 others at most.
+    assert compared <= 23 * size
 
 
 def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
