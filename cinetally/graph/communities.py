@@ -15,7 +15,7 @@ from cinetally.graph.groups import as_members
 from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, sums
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import LoopState, materialize, materialize_measured
+from cinetally.storage.scratch import LoopState, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +28,11 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
     ends with the first pass that gains less than ``min_gain``. A higher ``resolution`` gives more
     and smaller communities. Each is named after the id of the movie it grew from.
     """
-    likes, (num_likes,) = materialize_measured(liked_pairs(ratings), "greatest(count(*), 1)")
+    with Scratch() as scratch:
+        likes, (num_likes,) = scratch.store_measured(liked_pairs(ratings), "greatest(count(*), 1)")
+        network = RatingNetwork(_with_degrees(likes))
     chance = resolution / num_likes
-    with RatingNetwork(_with_degrees(likes)) as network:
+    with network, Scratch() as scratch:
         label_state, user_state, vote_state, movie_state, flow_state, volume_state = (LoopState() for _ in range(6))
         labels = network.edges.selectExpr("movie_id", "movie_id AS community", "movie_degree AS volume").distinct()
         best = -resolution
@@ -47,9 +49,11 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
             if modularity < best + min_gain:
                 break
             best = modularity
-            moved = balanced_join(movies, _mergers(flows, volumes, chance), "community", "left")
+            moved = balanced_join(movies, _mergers(flows, volumes, chance, scratch), "community", "left")
             merged = moved.selectExpr("movie_id", "degree", "coalesce(host, community) AS community")
-            labels = _with_volume(materialize(merged))
+            labels = _with_volume(scratch.store(merged))
+    for state in (label_state, vote_state, flow_state, volume_state):
+        state.release()
 
     members = as_members(users, movies).withColumnRenamed("community", "community_id")
     sizes = members.groupBy("community_id").agg(
@@ -102,7 +106,7 @@ def _volumes(flows: DataFrame) -> DataFrame:
     return ends.groupBy("community").agg(*sums("given", "received", "inside"))
 
 
-def _mergers(flows: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
+def _mergers(flows: DataFrame, volumes: DataFrame, chance: float, scratch: Scratch) -> DataFrame:
     """The larger ``host`` that each community gains most by joining. One that is itself chosen stays."""
     ties = (
         flows.where("source <> target")
@@ -111,8 +115,9 @@ def _mergers(flows: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
         .agg(*sums("likes"))
     )
     hosts = volumes.selectExpr("community AS host", "given AS host_given", "received AS host_received")
-    choices = materialize(
-        balanced_join(balanced_join(ties, volumes, "community"), hosts, "host", costly=True)
+    with_volumes = scratch.store(balanced_join(ties, volumes, "community"))
+    choices = scratch.store(
+        balanced_join(with_volumes, hosts, "host")
         .where("array(host_given + host_received, host) > array(given + received, community)")
         .withColumn("loss", F.expr(f"{chance}D * given * host_received + {chance}D * host_given * received - likes"))
         .where("loss < 0")

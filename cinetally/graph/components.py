@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.skew import balanced_join
-from cinetally.storage.scratch import LoopState, materialize
+from cinetally.storage.scratch import LoopState, Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, and nodes of one name become one. That removes a quarter of the nodes or more on
     average, so even a long chain takes only logarithmically many, ever smaller steps.
     """
-    state = LoopState()
+    state, steps = LoopState(), Scratch()
     edges, (remaining,) = state.advance_measured(links.select("a", "b"), "count(*)")
     renamings = []
     while remaining or not renamings:
         seed = len(renamings)
         lesser_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS name")
-        names = materialize(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({seed}, name)) AS name")))
+        names = steps.store(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({seed}, name)) AS name")))
         renamings.append(names)
         for end in "ab":
             edges = balanced_join(edges, names.toDF(end, f"new_{end}"), end)
@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, (remaining,) = state.advance_measured(merged.where("a <> b").distinct(), "count(*)")
 
     # Going backwards, from the smallest graph, touches the full set of nodes only once.
-    components = renamings.pop().toDF("node", "component")
+    components = state.advance(renamings.pop().toDF("node", "component"))
     while renamings:
         followed = balanced_join(renamings.pop(), components.toDF("name", "component"), "name", "left")
         components = state.advance(followed.selectExpr("node", "coalesce(component, name) AS component"))
+    steps.release()
     return components

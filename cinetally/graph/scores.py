@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.graph.linear import solve
 from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, user_scores
-from cinetally.storage.scratch import LoopState, materialize
+from cinetally.storage.scratch import LoopState, Scratch
 
 
 def debiased_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> DataFrame:
@@ -18,7 +18,7 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: f
     squares with ``penalty`` on the squared offsets. The best user offsets follow from the movie
     offsets in closed form, which leaves one equation per movie.
     """
-    with RatingNetwork(user_scores(ratings)) as network:
+    with RatingNetwork(user_scores(ratings)) as network, Scratch() as scratch:
         overall = network.edges.agg(F.avg("score")).first()[0] or 0.0
         shrunk_count = F.count("*") + penalty
         users = network.edges.groupBy("user_id").agg(
@@ -41,7 +41,7 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: f
             absorbed = per_user.agg((F.sum("value") / shrunk_count).alias("value"))
             return network.from_users(absorbed).groupBy("movie_id").agg(F.sum("value").alias("coupled"))
 
-        solved = solve(materialize(system), through_raters, tolerance, base=overall)
+        solved = solve(scratch.store(system), through_raters, tolerance, base=overall)
     return solved.selectExpr("movie_id", "num_raters", "plain_mean", "solution AS debiased_score")
 
 
@@ -72,8 +72,8 @@ def movie_walk_scores(ratings: DataFrame, damping: float = 0.85, tolerance: floa
     With chance ``damping`` the walker goes from a movie to one of its fans and on to a movie that
     the fan likes; otherwise to any liked movie. In terms of score per fan the equations are symmetric.
     """
-    with RatingNetwork(liked_pairs(ratings)) as network:
-        fans = materialize(network.edges.groupBy("movie_id").agg(F.count("*").alias("num_fans")))
+    with RatingNetwork(liked_pairs(ratings)) as network, Scratch() as scratch:
+        fans = scratch.store(network.edges.groupBy("movie_id").agg(F.count("*").alias("num_fans")))
         system = fans.selectExpr("*", "num_fans AS diagonal", f"{1 - damping}D * num_fans AS margin", "1D AS target")
 
         def through_fans(per_fan: DataFrame) -> DataFrame:

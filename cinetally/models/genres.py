@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.aggregates import rated_pairs, sums
 from cinetally.operators.skew import Skew, balanced_join
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import Scratch, materialize
 
 # Each model picks one of each. A movie with this many raters says half as much about each as a rare one does.
 _HALF_WEIGHT_AUDIENCES = (100, 1000)
@@ -30,15 +30,16 @@ _SETTINGS = tuple(product(_HALF_WEIGHT_AUDIENCES, _SHRINKAGES))
 
 def infer_genre(ratings: DataFrame, movies: DataFrame, genre: str, folds: int = 5) -> DataFrame:
     """Every rated movie with ``has_genre``, null if it has no genres, and the ``probability`` of the genre."""
-    pairs = materialize(rated_pairs(ratings))
     has_genre = F.bool_or(F.col("genres").contains(genre)).alias("has_genre")
-    labelled = materialize(
-        pairs.groupBy("movie_id")
-        .agg(F.count("*").alias("num_raters"))
-        .join(movies.where("genres <> ''").groupBy("movie_id").agg(has_genre), "movie_id", "left")
-        .withColumn("fold", F.pmod(F.xxhash64("movie_id"), F.lit(folds)))
-    )
-    scored = materialize(_audience_signals(pairs, labelled, folds))
+    with Scratch() as scratch:
+        pairs = scratch.store(rated_pairs(ratings))
+        labelled = scratch.store(
+            pairs.groupBy("movie_id")
+            .agg(F.count("*").alias("num_raters"))
+            .join(movies.where("genres <> ''").groupBy("movie_id").agg(has_genre), "movie_id", "left")
+            .withColumn("fold", F.pmod(F.xxhash64("movie_id"), F.lit(folds)))
+        )
+        scored = materialize(_audience_signals(pairs, labelled, folds, scratch))
     log_odds = F.array(*_discriminants(scored, folds))[F.col("fold")]
     return scored.select("movie_id", "num_raters", "has_genre", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
@@ -60,7 +61,7 @@ def _evidence(labelled: DataFrame, folds: int) -> dict[str, Column]:
     return columns
 
 
-def _audience_signals(pairs: DataFrame, labelled: DataFrame, folds: int) -> DataFrame:
+def _audience_signals(pairs: DataFrame, labelled: DataFrame, folds: int, scratch: Scratch) -> DataFrame:
     """The movies with ``signals``, by model and then setting. A movie's own label is taken out of the leanings."""
     evidence = _evidence(labelled, folds)
     skew = Skew(pairs)
@@ -72,7 +73,7 @@ def _audience_signals(pairs: DataFrame, labelled: DataFrame, folds: int) -> Data
         return F.expr(f"sum({leaning}) / (count(*) + {shrinkage})")
 
     signals = [signal(f"{model}_{half}", shrinkage) for model in range(folds) for half, shrinkage in _SETTINGS]
-    with_raters = balanced_join(edges, materialize(users), "user_id", skew=skew).withColumns(evidence)
+    with_raters = balanced_join(edges, scratch.store(users), "user_id", skew=skew).withColumns(evidence)
     return with_raters.groupBy(labelled.columns).agg(F.array(*signals).alias("signals"))
 
 

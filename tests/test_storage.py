@@ -7,7 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from cinetally.session import temporary_settings
+from cinetally.graph.communities import taste_communities
+from cinetally.graph.components import connected_components
+from cinetally.graph.scores import debiased_movie_scores, movie_walk_scores, trust_weighted_means
+from cinetally.models.genres import infer_genre
+from cinetally.models.vectors import movie_taste_vectors
+from cinetally.session import run_together, temporary_settings
+from cinetally.sources.tables import MOVIES, RATINGS
 from cinetally.storage import scratch
 from cinetally.storage.versioned import VersionedTable
 from tests.support import assert_rows, frame
@@ -58,16 +64,40 @@ def test_rows_meet_the_newest_stored_row_of_their_key(spark, tmp_path):
     assert_rows(found, [(0, "kept"), (1, "third"), (2, None), (3, "new"), (4, None)])
 
 
-def test_a_loop_keeps_one_state_in_the_configured_folder_and_touches_nothing_else(spark, tmp_path):
-    (tmp_path / "foreign").write_text("keep")
+@pytest.fixture
+def shared_folder(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with temporary_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
-            state = scratch.LoopState()
-            rows = state.advance(spark.range(3))
-            rows, totals = state.advance_measured(rows.selectExpr("id + 1 AS id"), "sum(id)", "count(*)")
+            yield tmp_path
+
+
+def test_a_loop_keeps_one_state_in_the_configured_folder_and_touches_nothing_else(spark, shared_folder):
+    (shared_folder / "foreign").write_text("keep")
+    state = scratch.LoopState()
+    rows = state.advance(spark.range(3))
+    rows, totals = state.advance_measured(rows.selectExpr("id + 1 AS id"), "sum(id)", "count(*)")
     assert_rows(rows, [(1,), (2,), (3,)])
     assert totals == [6, 3]
-    assert sorted(path.name[:15] for path in tmp_path.iterdir()) == ["cinetally-state", "foreign"]
+    assert sorted(path.name[:15] for path in shared_folder.iterdir()) == ["cinetally-state", "foreign"]
+
+
+def test_jobs_of_many_passes_leave_only_the_tables_that_their_results_read(spark, shared_folder):
+    ratings = frame(spark, RATINGS, [(user, movie, 4.0, 1) for user in range(2) for movie in range(2)])
+    movies = frame(spark, MOVIES, [(0, "First", "Comedy"), (1, "Second", "Drama")])
+    links = frame(spark, "a BIGINT, b BIGINT", [(1, 2)])
+    results = run_together(
+        spark,
+        lambda: taste_communities(ratings),
+        lambda: debiased_movie_scores(ratings),
+        lambda: trust_weighted_means(ratings, iterations=2),
+        lambda: movie_walk_scores(ratings),
+        lambda: movie_taste_vectors(ratings, size=1),
+        lambda: infer_genre(ratings, movies, "Comedy", folds=2),
+        lambda: connected_components(links),
+    )
+    assert [len(result.collect()) for result in results] == [4, 2, 2, 2, 2, 2, 2]
+    read = {Path(file).parent.name for result in results for file in result.inputFiles()}
+    assert {path.name for path in shared_folder.iterdir()} == read
 
 
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
