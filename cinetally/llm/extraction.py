@@ -18,11 +18,15 @@ from cinetally.llm.arrays import row_tuples, text_slices
 from cinetally.llm.dom import FLOW_TAGS, Element, Page
 from cinetally.llm.style_tree import host_of, site_style_trees
 from cinetally.operators.lookup import Lookup
+from cinetally.storage.scratch import Scratch
 
 MIN_IMPORTANCE = 0.4
 # A branch with more of its site's information than this is the content, however many pages are copies.
 MAX_NOISE_SHARE = 0.25
 
+# Up to so many noisy nodes, each page is handed its host's whole list; beyond that, those that it has itself.
+_SHORT_LIST = 512
+_HOST_BYTES = "octet_length(host)"
 _SLICE_BYTES = 4 * 1024 * 1024
 
 
@@ -39,14 +43,42 @@ def extract_main_text(
     markup alone. Repeated rows stay and count as pages of their own, other columns are ignored, and
     no rows give no rows. The html is not shuffled while the lists of noisy nodes can be broadcast.
     """
-    trees = site_style_trees(pages) if trees is None else trees
-    noisy = trees.where(f"importance < {min_importance} AND information_share < {MAX_NOISE_SHARE}")
-    by_host = noisy.groupBy("host").agg(F.collect_list("node").alias("noise"))
     sited = pages.select("page_id", "url", host_of("url").alias("host"), F.make_valid_utf8("html").alias("html"))
-    with_noise = Lookup(by_host, extra_bytes="octet_length(host) + 8 * size(noise)").join_to(sited, "host", "left")
+    with Scratch() as scratch:
+        trees = site_style_trees(pages, scratch=scratch) if trees is None else trees
+        noisy = trees.where(f"importance < {min_importance} AND information_share < {MAX_NOISE_SHARE}")
+        with_noise = _with_noise(sited, noisy.select("host", "node"), scratch)
     return with_noise.mapInArrow(_extract, pages.select("page_id", "url").schema.add("text", StringType()))
 
 
+def _with_noise(sited: DataFrame, noisy: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``noise``, which holds all of a page's noisy nodes and does not grow with its host's tree."""
+    long_lists = noisy.groupBy("host").count().where(f"count > {_SHORT_LIST}")
+    varied = Lookup(long_lists.select("host"), scratch=scratch, extra_bytes=_HOST_BYTES)
+    by_host = varied.join_to(noisy, "host", "left_anti").groupBy("host").agg(F.collect_list("node").alias("noise"))
+    with_noise = Lookup(by_host, extra_bytes=f"{_HOST_BYTES} + 8 * size(noise)").join_to(sited, "host", "left")
+    if not varied.count:
+        return with_noise
+
+    key, digest = ["host", "digest"], F.xxhash64("html").alias("digest")
+    sources = varied.join_to(sited, "host", "left_semi").select("host", digest, "html")
+    listed = sources.mapInArrow(_list_nodes, "host STRING, digest BIGINT, nodes ARRAY<BIGINT>")
+    places = scratch.store(listed).selectExpr(*key, "explode(nodes) AS node")
+    found = Lookup(noisy, scratch=scratch, extra_bytes=_HOST_BYTES).join_to(places, ["host", "node"], "left_semi")
+    by_page = found.groupBy(key).agg(F.collect_set("node").alias("own"))
+    own = Lookup(by_page, extra_bytes=f"{_HOST_BYTES} + 8 * size(own)")
+    with_own = own.join_to(with_noise.select("*", digest), key, "left")
+    return with_own.select(*sited.columns, F.coalesce("own", "noise").alias("noise"))
+
+
+def _list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["html"], _SLICE_BYTES):
+            rows = row_tuples([batch[part].select(["html"])])
+            nodes = [sorted({element.node for element in Page(html).elements}) for (html,) in rows]
+            yield batch[part].select(["host", "digest"]).append_column("nodes", pa.array(nodes, pa.list_(pa.int64())))
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["html"], _SLICE_BYTES):

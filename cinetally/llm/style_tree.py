@@ -6,8 +6,8 @@ entropy log(f) / log(m), and what is left of 1 is its information. A node's pres
 far as the layout of its children varies, again by entropy to the base m. Importance combines the
 two from the leaves upwards.
 
-Pages are merged by partial aggregation, so no task sees all pages of a host. Only the nodes that a
-share of them have meet in one task, and their number is bounded by the size of a page over that share.
+Pages are merged and branches are summed by partial aggregation, so no task sees all pages or all
+nodes of a host.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cinetally.llm.arrays import record_batch, row_tuples, text_slices
 from cinetally.llm.dom import Page, signed_hash, without_digits
-from cinetally.operators.lookup import Lookup
+from cinetally.operators.skew import balanced_join
+from cinetally.storage.scratch import LoopState, Scratch
 
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.01
 # With l layouts, a node's children weigh this to the power l, and its own presentation the rest.
 ATTENUATION = 0.9
 
@@ -33,9 +33,6 @@ _NODE = {"host": pa.string(), "node": pa.int64(), "parent": pa.int64(), "depth":
 _TALLIES = pa.schema(
     _NODE | {"is_layout": pa.bool_()} | dict.fromkeys(("feature", "pages", "chars", "unlinked_chars"), pa.int64())
 )
-_TREE = pa.schema(
-    _NODE | {"pages": pa.int64()} | dict.fromkeys(("presentation", "importance", "information_share"), pa.float64())
-)
 _SLICE_BYTES = 4 * 1024 * 1024
 
 
@@ -45,15 +42,15 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def site_style_trees(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_PAGE_SHARE) -> DataFrame:
-    """One row per ``host`` and ``node`` that ``min_pages``, at least 2, and ``min_share`` of its pages have.
+def site_style_trees(pages: DataFrame, min_pages: int = MIN_PAGES, scratch: Scratch | None = None) -> DataFrame:
+    """One row per ``host`` and ``node`` that ``min_pages`` of its pages have, and at least 2.
 
     ``presentation`` and ``importance`` run from 0 to 1. ``information_share`` is the part of the
     host's informative text that lies in the node's branch. Link text informs of nothing, and rarer
-    nodes count as wholly informative. Pages without a host or without text are left out.
+    nodes count as wholly informative. Pages without a host or without text are left out. The
+    result is stored, in ``scratch`` if one is given.
     """
     sited = pages.select(host_of("url").alias("host"), F.make_valid_utf8("html").alias("html")).dropna(subset="host")
-    sites = Lookup(sited.groupBy("host").count().where(f"count >= {min_pages}"), extra_bytes="octet_length(host)")
     tallies = sited.mapInArrow(_tally_pages, from_arrow_schema(_TALLIES))
     features = tallies.groupBy(*_NODE, "is_layout", "feature").agg(
         *(F.sum(name).alias(name) for name in ("pages", "chars", "unlinked_chars"))
@@ -67,9 +64,28 @@ def site_style_trees(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
         F.expr(f"1 - try_divide(sum(if(is_layout, pages * ln(pages), 0)), {m} * ln({m})) AS presentation"),
         F.expr(f"sum(unlinked_chars) - try_divide(sum(unlinked_chars * ln(pages)), ln({m})) AS information"),
     )
-    frequent = sites.join_to(nodes.where(f"node_pages >= {max(min_pages, 2)}"), "host")
-    frequent = frequent.where(f"node_pages >= {min_share} * count").withColumnRenamed("node_pages", "pages")
-    return frequent.groupBy("host").applyInArrow(_weigh_tree, from_arrow_schema(_TREE))
+    shared = nodes.where(f"node_pages >= {max(min_pages, 2)}").selectExpr(
+        "*", f"pow({ATTENUATION}, layouts) AS weight", "own_chars - bigint(rint(information)) AS repeated"
+    )
+    # Counting the characters that do not matter lets the rarer nodes, which have none, stay out of the sums.
+    unimportant = F.expr("(1 - weight) * (1 - presentation) * branch_chars + weight * repeated AS unimportant")
+    state = LoopState()
+    try:
+        own = shared.select(*_NODE, "node_pages", "presentation", "branch_chars", "weight", "repeated", unimportant)
+        branches = _sum_branches(own, state)
+        totals = branches.where("parent IS NULL").selectExpr("host", "branch_chars - repeated AS total")
+        trees = balanced_join(branches, totals, "host").selectExpr(
+            *_NODE,
+            "node_pages AS pages",
+            "presentation",
+            # Rounding hides the order in which the sums were taken.
+            "round(1 - unimportant / branch_chars, 10) AS importance",
+            # Where all pages are alike, nothing tells the template from the content, and all of it counts.
+            "coalesce(try_divide(branch_chars - repeated, total), 1) AS information_share",
+        )
+        return (scratch or Scratch()).store(trees)
+    finally:
+        state.release()
 
 
 def _tally_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,21 +116,26 @@ def _page_features(page: Page) -> Iterator[tuple]:
         yield *places[node], False, feature, 1, *lengths
 
 
-def _weigh_tree(site: pa.Table) -> pa.Table:
-    """Pass importance up one host's tree. Children weigh by the length of their text."""
-    nodes = site.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
-    chars_below, importance_below, information_below = Counter(), Counter(), Counter()
-    for node in nodes:
-        rare_chars = node["branch_chars"] - node["own_chars"] - chars_below[node["node"]]
-        own = round(node["information"]) + rare_chars
-        weight = ATTENUATION ** node["layouts"]
-        children = (own + importance_below[node["node"]]) / node["branch_chars"]
-        node["importance"] = (1 - weight) * node["presentation"] + weight * children
-        node["information"] = own + information_below[node["node"]]
-        chars_below[node["parent"]] += node["branch_chars"]
-        importance_below[node["parent"]] += node["importance"] * node["branch_chars"]
-        information_below[node["parent"]] += node["information"]
-    # Where all pages are alike, nothing tells the template from the content, and all of it counts.
-    total = information_below[None]
-    shares = [{"information_share": node["information"] / total if total else 1.0} for node in nodes]
-    return pa.Table.from_pylist([node | share for node, share in zip(nodes, shares)], _TREE)
+def _sum_branches(nodes: DataFrame, state: LoopState) -> DataFrame:
+    """Add to each node's ``repeated`` and ``unimportant`` characters those of all nodes below it.
+
+    The unimportant ones are multiplied by the ``weight`` of each node that they rise to. In each step
+    a node hands its sums to an ``ancestor`` and then points twice as far up, so even a very deep tree
+    takes few steps. ``damping`` is the product of the weights between the two.
+    """
+    pointed = nodes.selectExpr("*", "parent AS ancestor", "1D AS damping")
+    nodes, (depth,) = state.advance_measured(pointed, "coalesce(max(depth), 0)")
+    for _ in range(depth.bit_length()):
+        below = nodes.groupBy("host", F.col("ancestor").alias("node")).agg(
+            F.expr("sum(repeated) AS repeated_below"), F.expr("sum(damping * unimportant) AS unimportant_below")
+        )
+        above = nodes.selectExpr("host", "node AS ancestor", "ancestor AS further", "weight * damping AS damping_above")
+        joined = balanced_join(nodes, above, ["host", "ancestor"], "left").join(below, ["host", "node"], "left")
+        step = {
+            "repeated": F.expr("repeated + coalesce(repeated_below, 0)"),
+            "unimportant": F.expr("unimportant + weight * coalesce(unimportant_below, 0)"),
+            "ancestor": F.col("further"),
+            "damping": F.expr("damping * damping_above"),
+        }
+        nodes = state.advance(joined.withColumns(step).select(nodes.columns))
+    return nodes

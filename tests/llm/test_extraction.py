@@ -80,6 +80,29 @@ def test_entropy_alone_removes_a_template_even_if_most_pages_are_copies(spark):
     assert_rows(found, [*((at, "\n".join(story(seed))) for at, seed in seeds.items()), (99, "The Daily Example")])
 
 
+@pytest.mark.parametrize(("layouts", "settings"), [(120, {}), (600, {}), (600, NO_BROADCAST)])
+def test_templates_go_however_few_of_a_hosts_pages_have_them(spark, layouts, settings):
+    rows, expected = [], []
+    for at in range(3 * layouts):
+        name = "x" + "".join("bcfghjklmn"[int(digit)] for digit in str(at % layouts))
+        text = " ".join(prose(at, 25))
+        rows.append((at, "http://a.example/", f'<div class="{name}"><div>Slogan of {name}</div><p>{text}</div>'))
+        expected.append((at, text))
+    rows += [(-at, "http://b.example/", f"<div>Slogan</div><p>{story(at)[0]}") for at in (1, 2, 3)]
+    expected += [(-at, story(at)[0]) for at in (1, 2, 3)]
+    with temporary_settings(spark, settings):
+        assert_rows(extract_main_text(frame(spark, PAGES, rows)).drop("url"), expected)
+
+
+def test_importance_rises_through_every_level_of_a_deep_tree(spark):
+    tree = site_style_trees(frame(spark, PAGES, [(1, "http://a.example/", "<div>" * 16 + "same")] * 3)).collect()
+    expected = {depth: 0.9 ** (17 - depth) for depth in range(17)}
+    assert {row.depth: row.importance for row in tree} == dict.fromkeys(expected, 0)
+    rows = [(1, "http://a.example/", "<div>" * 16 + text) for text in "abc"]
+    tree = site_style_trees(frame(spark, PAGES, rows)).collect()
+    assert {row.depth: row.importance for row in tree} == pytest.approx(expected)
+
+
 def test_importance_follows_the_entropies(spark):
     rows = [
         (at, "http://a.example/", f"<div id=same>aa</div><div id=half>{'bc'[at % 2]}</div><div id=own><{tag}>{tag[0]}")
