@@ -8,6 +8,7 @@ For those the page's own markup is believed: ``nav``, ``footer``, ``class="ad"``
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Set
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cinetally.llm.arrays import row_tuples, text_slices
-from cinetally.llm.dom import FLOW_TAGS, Element, Page
+from cinetally.llm.dom import FLOW_TAGS, Block, Element, Page
 from cinetally.llm.style_tree import host_of, site_style_trees
 from cinetally.operators.lookup import Lookup
 from cinetally.storage.scratch import Scratch
@@ -90,28 +91,47 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_text(page: Page, noise: Set[int] = frozenset()) -> str:
     """What is left of a page without the branches of the ``noise`` nodes and those it marks as furniture.
 
-    If any of that lies in an ``article``, or else in ``main``, the rest goes too. Otherwise blocks
-    that are mostly links go.
+    If ``article`` elements, or else ``main``, hold at least half of the informative text that is left,
+    the rest goes too. Otherwise only the blocks outside them that are mostly links go.
     """
-    frame, removed = _frame_of_content(page), set()
+    left = _blocks_left(page, noise)
+    informative = [block for block in left if block.element.node not in noise and not _is_mostly_links(block)]
+    for is_inside in (attrgetter("element.in_article"), attrgetter("element.in_main")):
+        inside = list(filter(is_inside, left))
+        if inside and 2 * _length(filter(is_inside, informative)) >= _length(informative):
+            return "\n".join(block.text for block in inside)
+    return "\n".join(
+        block.text
+        for block in _blocks_left(page, noise, trust_articles=False)
+        if block.element.in_article or block.element.in_main or not _is_mostly_links(block)
+    )
+
+
+def _blocks_left(page: Page, noise: Set[int], trust_articles: bool = True) -> list[Block]:
+    """A frame that would go is spared for what it encloses, but loses its own text unless it is marked as content."""
+    frame, removed, emptied = _frame_of_content(page), set(), set()
     for element in page.elements:
-        is_noise = element.node in noise and not _is_authored(element)
-        if element.parent in removed or element.is_hidden or (
-            (is_noise or element.is_furniture) and element not in frame
-        ):
+        is_noise = element.node in noise and not _is_authored(element, trust_articles)
+        is_unwanted = is_noise or element.is_furniture
+        if element.parent in removed or element.is_hidden or (is_unwanted and element not in frame):
             removed.add(element)
-    left = [block for block in page.blocks if block.element not in removed]
-    blocks = (
-        [block for block in left if block.element.in_article]
-        or [block for block in left if block.element.in_main]
-        or [block for block in left if 2 * block.unlinked_chars >= len(block.text)]
-    )
-    return "\n".join(block.text for block in blocks)
+        elif is_unwanted and not (element.in_article or element.is_main):
+            emptied.add(element)
+    return [block for block in page.blocks if block.element not in removed and block.element not in emptied]
+
+
+def _is_mostly_links(block: Block) -> bool:
+    return 2 * block.unlinked_chars < len(block.text)
+
+
+def _length(blocks: Iterable[Block]) -> int:
+    """The characters outside links, and a line feed for each block."""
+    return sum(block.unlinked_chars + 1 for block in blocks)
 
 
-def _is_authored(element: Element) -> bool:
+def _is_authored(element: Element, trust_articles: bool) -> bool:
     """Whether this is the plain markup of a writer, which is no template even where articles repeat it."""
-    return not element.is_named and (element.tag in FLOW_TAGS or element.in_article)
+    return not element.is_named and (element.tag in FLOW_TAGS or (trust_articles and element.in_article))
 
 
 def _frame_of_content(page: Page) -> set[Element]:

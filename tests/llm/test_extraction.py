@@ -103,6 +103,18 @@ def test_importance_rises_through_every_level_of_a_deep_tree(spark):
     assert {row.depth: row.importance for row in tree} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("layout", ["{}<article>{}</article>", "{}<main>{}</main>", "<main>{}<article>{}</main>out"])
+def test_a_marked_teaser_does_not_displace_an_unmarked_story(layout):
+    source = layout.format(f"<div><p>{'<p>'.join(story(1))}</div>", "Read this next")
+    assert main_text(Page(source)) == "\n".join([*story(1), "Read this next"])
+
+
+def test_the_tree_removes_a_repeated_teaser_in_an_article(spark):
+    sources = [f"<div><p>{'<p>'.join(story(at))}</div><article><p>Read this next</article>" for at in range(6)]
+    found = extract_main_text(frame(spark, PAGES, [(at, "http://a.example/", page) for at, page in enumerate(sources)]))
+    assert_rows(found.drop("url"), [(at, "\n".join(story(at))) for at in range(6)])
+
+
 def test_importance_follows_the_entropies(spark):
     rows = [
         (at, "http://a.example/", f"<div id=same>aa</div><div id=half>{'bc'[at % 2]}</div><div id=own><{tag}>{tag[0]}")
