@@ -51,8 +51,8 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
     {name} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
     later version."""
 
-# The opening words of the notices that the licences ask to be attached to a work, by label.
-_NOTICES = {
+# The first paragraphs of the notices that the licences ask to be attached to a work, by label.
+_OPENINGS = {
     "agpl": _GNU_NOTICE.format(name="GNU Affero General Public License"),
     "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
@@ -69,12 +69,79 @@ _NOTICES = {
         of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions:""",
     "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-        was not distributed with this file, You can obtain one at""",
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
         modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
         binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+_GNU_PARAGRAPHS = (
+    """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.""",
+    """You should have received a copy of the {name} along with this program. If not, see
+    <https://www.gnu.org/licenses/>.""",
+)
+
+# All further paragraphs of those notices.
+_LATER_PARAGRAPHS = {
+    "agpl": [text.format(name="GNU Affero General Public License") for text in _GNU_PARAGRAPHS],
+    "apache": [
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        """Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
+        the License for the specific language governing permissions and limitations under the License.""",
+    ],
+    "bsd": [
+        """2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution.""",
+        """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission.""",
+        """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+        WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+        PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+        DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+        PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+        CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+        OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+        DAMAGE.""",
+    ],
+    "gpl": [text.format(name="GNU General Public License") for text in _GNU_PARAGRAPHS],
+    "isc": [
+        """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+        SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
+        OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    ],
+    "lgpl": [text.format(name="GNU Lesser General Public License") for text in _GNU_PARAGRAPHS],
+    "mit": [
+        """The above copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software.""",
+        """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+        SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+        ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+        OTHER DEALINGS IN THE SOFTWARE.""",
+    ],
+    "unlicense": [
+        """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+        copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+        at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+        relinquishment in perpetuity of all present and future rights to this software under copyright law.""",
+        """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+        LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+        SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+        OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE. For more information, please refer to <https://unlicense.org/>""",
+    ],
+}
+
+# Each whole notice as its label and paragraphs. The BSD licence also comes without its third clause.
+_NOTICES = (
+    *((label, [_OPENINGS[label], *later]) for label, later in _LATER_PARAGRAPHS.items()),
+    ("bsd", [_OPENINGS["bsd"], _LATER_PARAGRAPHS["bsd"][0], _LATER_PARAGRAPHS["bsd"][-1]]),
+)
+
 TEMPLATES = (
     *LICENSE_NAMES,
     *(Template(label, name) for label, names in _OTHER_NAMES.items() for name in names),
@@ -84,5 +151,7 @@ TEMPLATES = (
         for name in (f"CC {short}", f"Creative Commons {spelled}")
         for version in _COMMONS_VERSIONS
     ),
-    *(Template(label, notice, NOTICE_SCORE) for label, notice in _NOTICES.items()),
+    *(Template(label, "\n\n".join(paragraphs), NOTICE_SCORE) for label, paragraphs in _NOTICES),
+    *(Template(label, text, NOTICE_SCORE) for label, later in _LATER_PARAGRAPHS.items() for text in later),
+    *(Template(label, text, NOTICE_SCORE) for label, text in _OPENINGS.items()),
 )

@@ -39,7 +39,8 @@ def scan_licenses(
     A match has a ``first_word`` and an exclusive ``end_word``, counted from 0, the number of its
     ``template``, its ``label``, and a ``score``: the words lined up, over the length of the template or
     of the span, whichever is longer. One edit may add or drop up to ``max_drift`` words. Of inexact
-    templates that match mostly the same words, only those with the best score are reported.
+    templates that match mostly the same words, only the labels with the best score are reported, each by
+    its fullest match. So a whole notice is one match, and a paragraph is one where it stands alone.
 
     A null or empty text has no words and no matches. A repeated row is reported as often as it occurs;
     a null id is an id like any other. Other columns are ignored, and no rows give no rows.
@@ -54,11 +55,19 @@ def scan_licenses(
         F.expr("collect_list(match) FILTER (WHERE template.min_score < 1) AS inexact"),
         F.sum("rows").alias("rows"),
     )
-    outdone = """exists(inexact, rival -> rival.score > own.score AND
-        2 * (least(rival.end_word, own.end_word) - greatest(rival.first_word, own.first_word))
-        > own.end_word - own.first_word)"""
-    by_row = found.withColumn("copy", F.expr("explode(sequence(1, rows))"))
-    return by_row.selectExpr("doc_id", "n_words", f"sort_array(exact || filter(inexact, own -> NOT {outdone})) matches")
+    best = _unbeaten("inexact", "rival.label <> own.label AND rival.score > own.score")
+    fullest = _unbeaten(
+        "best", "rival.score * (rival.end_word - rival.first_word) > own.score * (own.end_word - own.first_word)"
+    )
+    by_row = found.withColumn("best", F.expr(best)).withColumn("copy", F.expr("explode(sequence(1, rows))"))
+    return by_row.selectExpr("doc_id", "n_words", f"sort_array(exact || {fullest}) matches")
+
+
+def _unbeaten(matches: str, beats: str) -> str:
+    """SQL for an array of matches without each ``own`` one that lies mostly within a ``rival`` that beats it."""
+    overlap = "least(rival.end_word, own.end_word) - greatest(rival.first_word, own.first_word)"
+    is_covered = f"2 * ({overlap}) > own.end_word - own.first_word"
+    return f"filter({matches}, own -> NOT exists({matches}, rival -> {beats} AND {is_covered}))"
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:

@@ -56,6 +56,27 @@ def test_each_notice_is_found_whole_and_outdoes_its_relatives(spark):
         assert inexact == [(17, 17 + len(plain_words(notice)), label, 1.0)]
 
 
+def test_a_licence_is_found_without_its_opening_and_spanned_to_its_end(spark):
+    condition = """The above copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software."""
+    warranty = """The software is provided "as is", without warranty of any kind, express or implied, including but not
+        limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event
+        shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an
+        action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or
+        other dealings in the software."""
+    whole = f"{NOTICES['mit']} {condition} {warranty}"
+    texts = [condition, warranty, whole, whole.replace("substantial", "very large")]
+    for text, found in zip(texts, matches(spark, texts)):
+        assert [(match.label, *match[:2]) for match in found] == [("mit", 0, len(plain_words(text)))]
+
+
+def test_every_notice_and_every_paragraph_alone_is_one_match(spark):
+    wordings = [template for template in TEMPLATES if template.min_score < 1]
+    for wording, found in zip(wordings, matches(spark, [wording.text for wording in wordings])):
+        inexact = [(*match[:2], *match[3:]) for match in found if TEMPLATES[match.template].min_score < 1]
+        assert inexact == [(0, len(plain_words(wording.text)), wording.label, 1.0)]
+
+
 def test_edits_move_a_notice_to_neighbouring_diagonals(spark):
     words = plain_words(NOTICES["mit"])
     edited = [*words[:10], "three", "more", "words", *words[10:30], *words[32:45], "changed", *words[46:]]
