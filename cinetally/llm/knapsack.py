@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# The last so many tokens of a budget are fitted exactly.
+# The last so many tokens of a budget are fitted first, which mostly suffices to meet it.
 FITTED_TOKENS = 2**16
 
 
@@ -13,8 +13,17 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.
 
     Most of a large budget is spread over the lengths in proportion, so the choice favours neither
     short nor long documents. A bounded knapsack then comes as near to the rest as the documents left
-    allow, from below in a tie. Its table grows with the longest document, not with the budget.
+    allow. If that misses the budget, documents that were taken are exchanged for others. So no choice
+    comes nearer than the result, which lies below the budget in a tie.
     """
+    if budget >= counts @ lengths:
+        return counts.copy()
+    taken = _spread_and_fit(lengths, counts, budget, random)
+    return taken + _exchange(lengths, taken, counts - taken, budget - int(taken @ lengths), random)
+
+
+def _spread_and_fit(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
+    """A choice within half the longest length of the budget. Its table grows with that length, not with the budget."""
     taken = _spread(lengths, counts, max(budget - FITTED_TOKENS, 0), random)
     counts, rest = counts - taken, budget - int(taken @ lengths)
     lengths_needed = _reachable_sums(lengths, counts, rest + min(rest, int(lengths.max(initial=0))))
@@ -30,6 +39,81 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.
     return taken
 
 
+def _exchange(
+    lengths: np.ndarray, taken: np.ndarray, spare: np.ndarray, gap: int, random: np.random.Generator
+) -> np.ndarray:
+    """How many more or fewer to take of each length, so that the sum changes as nearly as possible by ``gap``.
+
+    This is a knapsack in which a document that is put back has a negative length. Only the sums that
+    are reached are held, and only within a range that widens until the answer is certain.
+    """
+    unit = int(np.gcd.reduce(lengths))
+    change, longest = np.zeros_like(taken), int(lengths[-1])
+    if -unit < 2 * gap <= unit:
+        return change
+    # Among more changes than this, some add up to zero and can be left out.
+    most = 2 * longest // unit
+    bundles = _bundles(np.minimum(taken, most), np.minimum(spare, most), random)
+    steps = [number * int(lengths[at]) for at, number in bundles]
+    ideal = _nearest_by_remainders(steps, lengths[np.argsort((taken + spare) * lengths)[-3:]], gap)
+    if not ideal:
+        return change
+    enough = min(sum(step for step in steps if step > 0), -sum(step for step in steps if step < 0)) + longest
+    reach = 2 * longest
+    while True:
+        sums, last_steps = _signed_sums(steps, reach, ideal)
+        rest = int(sums[np.argmin(np.abs(sums - gap))])
+        if rest == ideal or reach >= enough:
+            break
+        reach *= 4
+    while rest:
+        step = last_steps[np.searchsorted(sums, rest)]
+        at, number = bundles[step]
+        change[at] += number
+        rest -= steps[step]
+    return change
+
+
+def _bundles(taken: np.ndarray, spare: np.ndarray, random: np.random.Generator) -> list[tuple[int, int]]:
+    """The place of a length and 1, 2, 4, ... documents to put back or to add; small ones first, and else by lot."""
+    bundles, left, size = [], np.concatenate((-taken, spare)), 1
+    while left.any():
+        numbers = np.clip(left, -size, size)
+        bundles += [(at % len(taken), int(numbers[at])) for at in random.permutation(np.flatnonzero(numbers))]
+        left, size = left - numbers, 2 * size
+    return bundles
+
+
+def _nearest_by_remainders(steps: list[int], divisors: np.ndarray, gap: int) -> int:
+    """The number nearest to ``gap`` whose remainders sums of the steps can have, so no such sum is nearer.
+
+    This spares a long search in vain where all but a few lengths have a common divisor.
+    """
+    candidates = np.arange(gap - abs(gap), gap + abs(gap) + 1)
+    for divisor in divisors.tolist():
+        reached = np.arange(divisor) == 0
+        for step in steps:
+            reached |= np.roll(reached, step)
+            if reached.all():
+                break
+        candidates = candidates[reached[candidates % divisor]]
+    return int(candidates[np.argmin(np.abs(candidates - gap))])
+
+
+def _signed_sums(steps: list[int], reach: int, goal: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending sums of steps that stay within ``reach`` of 0, and the last step of each, until one is the goal."""
+    sums, last_steps = np.zeros(1, np.int64), np.zeros(1, np.int32)
+    for number, step in enumerate(steps):
+        moved = sums[np.searchsorted(sums, -reach - step) : np.searchsorted(sums, reach - step, "right")] + step
+        places = np.searchsorted(sums, moved)
+        is_new = sums.take(places, mode="clip") != moved
+        moved, places = moved[is_new], places[is_new]
+        sums, last_steps = np.insert(sums, places, moved), np.insert(last_steps, places, number)
+        if goal in moved:
+            break
+    return sums, last_steps
+
+
 def _fair_count(count: int, budget: int, pool: int, random: np.random.Generator) -> int:
     """``count`` times the budget's share of the pool, rounded up or down by lot."""
     return int(count * budget / max(pool, 1) + random.random())

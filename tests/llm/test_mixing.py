@@ -54,6 +54,25 @@ def test_a_small_budget_is_met_as_nearly_as_any_choice_could(histogram, budget):
     assert abs(taken @ lengths - budget) == best and (0 <= taken).all() and (taken <= counts).all()
 
 
+def test_a_long_document_is_put_back_if_others_meet_the_budget():
+    for seed in range(20):
+        taken = fit_budget(np.array([200_000, 300_000]), np.array([2, 1]), 400_000, np.random.default_rng(seed))
+        assert taken.tolist() == [2, 0]
+
+
+@pytest.mark.parametrize("unit", [1, 10_000])
+def test_a_budget_of_long_documents_is_met_as_nearly_as_any_choice_could(unit):
+    draw = np.random.default_rng(unit)
+    for _ in range(60):
+        lengths = np.unique(draw.integers(1, 300_000 // unit, 5)) * unit
+        counts = draw.integers(1, 5, len(lengths))
+        budget = int(draw.integers(counts @ lengths)) // 5000 * 5000
+        sums = np.array(list(product(*(range(count + 1) for count in counts)))) @ lengths
+        taken = fit_budget(lengths, counts, budget, draw)
+        assert taken @ lengths == min(sums.tolist(), key=lambda total: (abs(total - budget), total))
+        assert (0 <= taken).all() and (taken <= counts).all()
+
+
 def test_a_huge_budget_is_met_exactly_without_favouring_a_length():
     lengths = np.arange(5, 20_000)
     counts, budget = 10**10 // lengths**2, 3 * 10**10 + 7
