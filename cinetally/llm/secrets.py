@@ -44,9 +44,10 @@ _DIGESTS_AND_IDENTIFIERS = (
     rf"{_HEX}{{8}}(?:-{_HEX}{{4}}){{3}}-{_HEX}{{12}}",  # UUIDs
     r"0[0-9A-HJKMNP-TV-Z]{25}",  # ULIDs
     r"[0-9TZ+/_-]+",  # numbers, dates and times
-    rf"[+/_-]*{_NAME_PART}(?:[+/_-]+{_NAME_PART})*[+/_=-]*",  # words, names in code, paths
 )
 _HARMLESS = re.compile("|".join(_DIGESTS_AND_IDENTIFIERS))
+# Words, names in code, and paths.
+_NAME = re.compile(rf"[+/_-]*{_NAME_PART}(?:[+/_-]+{_NAME_PART})*[+/_=-]*")
 _DIGEST_LABEL = re.compile(r"(?i)\b(?:md5|sha-?\d+|checksum|commit|digest|etag|uuid)\W{1,4}$")
 _LABEL_REACH = 16
 # Code spells out the alphabets of its encodings.
@@ -91,6 +92,12 @@ class _Scanner:
                 continue
             if (ratio := self._chars_per_token(match[0])) <= self._max_chars_per_token:
                 found[row].append(Secret("random", *match.span(), ratio))
+                continue
+            # The words around a key can lift the ratio of the whole string, so such runs are also judged alone.
+            for run in _runs_unlike_words(match):
+                ratio = self._chars_per_token(run[0])
+                if ratio <= self._max_chars_per_token and (row, *run.span()) not in known:
+                    found[row].append(Secret("random", *run.span(), ratio))
         return [sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind))) for secrets in found]
 
     def _chars_per_token(self, string: str) -> float:
@@ -113,8 +120,11 @@ def _is_harmless(match: re.Match) -> bool:
     string, start = match[0], match.start()
     if _ALPHABET in string.lower() or _DIGEST_LABEL.search(match.string, start - _LABEL_REACH, start):
         return True
-    is_unlike_a_word = _LONG_LETTERS.fullmatch(string) and len(set(string)) >= _MANY_LETTERS
-    return not is_unlike_a_word and bool(_HARMLESS.fullmatch(string))
+    return bool(_HARMLESS.fullmatch(string) or (not any(_runs_unlike_words(match)) and _NAME.fullmatch(string)))
+
+
+def _runs_unlike_words(match: re.Match) -> Iterator[re.Match]:
+    return (run for run in _LONG_LETTERS.finditer(match.string, *match.span()) if len(set(run[0])) >= _MANY_LETTERS)
 
 
 def _scan_column(

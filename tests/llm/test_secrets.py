@@ -71,6 +71,17 @@ def test_long_random_strings_of_letters_in_one_case_are_found(spark):
     assert found.count(["random"]) >= 0.97 * len(keys)
 
 
+def test_letters_in_one_case_are_redacted_whatever_is_attached_to_them(spark):
+    draw, alphabets = random.Random(4), (string.ascii_lowercase, string.ascii_uppercase)
+    forms = ("key_{}", "{}7", "{}==", "sk-live-{}-2", "production/configuration/authentication/credentials/{}")
+    keys = ["".join(draw.choices(alphabet, k=40)) for alphabet in alphabets for _ in range(10)]
+    cases = [(key, form.format(key)) for key in keys for form in forms]
+    redacted = tuples(redact_secrets(documents(spark, [(at, f"see {text} now") for at, (_, text) in enumerate(cases)])))
+    assert len(redacted) == len(cases) and [text for at, text in redacted if cases[at][0] in text] == []
+    harmless = ["die_donaudampfschifffahrtsgesellschaft_2", "seq_ACGTTGCAAGCTTAGCCGATACGTTAGC", f"sha256-{keys[0]}="]
+    assert kinds_found(spark, harmless) == [[]] * len(harmless)
+
+
 def test_digests_identifiers_and_long_words_are_left_alone(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
