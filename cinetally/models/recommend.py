@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import has_ids
 from cinetally.models.holdout import hold_out_latest
-from cinetally.operators.overlap import audience_overlaps, both_directions
-from cinetally.operators.ranking import top_k_per_group, with_running_totals
+from cinetally.operators.neighbours import nearest_audiences
+from cinetally.operators.overlap import Audiences, both_directions
+from cinetally.operators.ranking import with_running_totals
 from cinetally.operators.skew import Skew, balanced_join
 from cinetally.operators.unseen import best_unseen
 from cinetally.storage.scratch import Scratch, materialize, materialize_measured
 
+# A movie's rules travel in arrays of at most this length.
+_RULES_PER_ROW = 4096
+
 
 def split_histories(ratings: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The dated user-movie pairs to learn from, and each seasoned user's latest pair to test on."""
@@ -23,13 +27,13 @@ def split_histories(ratings: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
 
 
 class Recommender:
-    """Learns from distinct pairs of ``user_id`` and ``movie_id``, at a cost in proportion to their number.
+    """Learns from distinct pairs of ``user_id`` and ``movie_id``, counting every common rater of two movies.
 
-    A history is dealt into baskets of about ``basket_size`` movies, so every rating counts, but meets
-    a bounded number of others. A rule leads from one movie to another if ``min_common`` baskets hold
-    both and these are ``min_confidence`` of the first one's audience. The audience is padded by
-    ``shrinkage``, so that a few raters prove little. The model is each movie's ``max_rules`` strongest
-    rules, and a movie's score for a user adds up the rules from their history.
+    A rule leads from one movie to another if ``min_common`` users rated both, however long their
+    histories, and these are ``min_confidence`` of the first one's audience. The audience is padded by
+    ``shrinkage``, so that a few raters prove little. A movie's score for a user adds up all the rules
+    from their history. Where many accounts share a huge list, the rules grow with the square of its
+    length; a caller can then ask for only each movie's ``max_rules`` strongest.
     """
 
     def __init__(
@@ -38,8 +42,7 @@ class Recommender:
         min_common: int = 6,
         min_confidence: float = 0.1,
         shrinkage: int = 50,
-        basket_size: int = 128,
-        max_rules: int = 32,
+        max_rules: int | None = None,
     ):
         self.pairs = materialize(pairs)
         self._skew = Skew(self.pairs)
@@ -47,16 +50,15 @@ class Recommender:
         audiences = self.pairs.groupBy("movie_id").agg(F.count("*").alias("audience"))
         ranked = with_running_totals(audiences, [F.desc("audience"), "movie_id"], {"position": F.lit(1)})
         self.popularity, (self.num_movies,) = materialize_measured(ranked.drop("audience"), "count(*)")
-        basket = f"xxhash64(user_id, pmod(xxhash64(user_id, movie_id), ceil(num_seen / {basket_size})))"
-        with Scratch() as scratch:
-            sized = balanced_join(self.pairs, self._users, "user_id", skew=self._skew)
-            baskets = scratch.store(sized.selectExpr(f"{basket} AS user_id", "movie_id"))
-            rules = both_directions(audience_overlaps(baskets, min_common)).selectExpr(
-                "movie_id", "other_movie_id", f"common / (audience + {shrinkage}) AS confidence"
-            )
-            confident = rules.where(F.col("confidence") >= min_confidence)
-            order = [F.desc("confidence"), "other_movie_id"]
-            self.rules = materialize(top_k_per_group(confident, ["movie_id"], order, max_rules).drop("place"))
+        raters = Audiences(self.pairs, min_common)
+        if max_rules is None:
+            overlaps = both_directions(raters.overlaps())
+        else:
+            # The rules of a movie share its audience, so the strongest are those with the most common raters.
+            nearest = nearest_audiences(raters, max_rules, by="common")
+            overlaps = balanced_join(nearest, raters.movies, "movie_id", costly=True)
+        rules = overlaps.selectExpr("movie_id", "other_movie_id", f"common / (audience + {shrinkage}) AS confidence")
+        self.rules = materialize(rules.where(F.col("confidence") >= min_confidence))
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` best unseen movies. Where the rules suggest too few, the most rated follow."""
@@ -64,8 +66,9 @@ class Recommender:
         boost = F.expr("struct(position, bigint(confidence * 1e6) AS score)")
         boosts = (
             balanced_join(self.rules, self.popularity.toDF("other_movie_id", "position"), "other_movie_id")
-            .groupBy("movie_id")
+            .groupBy("movie_id", F.expr(f"position DIV {_RULES_PER_ROW}"))
             .agg(F.collect_list(boost).alias("boosts"))
+            .select("movie_id", "boosts")
         )
         movies = materialize(self.popularity.join(boosts, "movie_id", "left"))
         seen = balanced_join(self.pairs, movies, "movie_id", skew=self._skew)

@@ -4,7 +4,7 @@ Such accounts alone make every two of those movies a qualifying pair, but a top
 links needs few of them. Pairs that have an ordinary user in common are found through that user. The
 others depend only on the two movies' heavy raters and audience sizes. So movies with the same heavy
 raters form a class, classes are paired instead of movies, and each class offers only its members
-with the smallest audiences, which are the most similar to anything.
+that rank first: for similarity, those with the smallest audiences, which are the most similar to anything.
 """
 
 from __future__ import annotations
@@ -20,17 +20,19 @@ from cinetally.storage.scratch import materialize
 
 # The movies of one class and audience size get the same offers.
 _KIND = ["class_id", "audience"]
+# For each measure of closeness, how the movies of one class rank as partners of any other.
+_CLASS_ORDER = {"similarity": ["audience", "movie_id"], "common": ["movie_id"]}
 
 
-def nearest_audiences(audiences: Audiences, k: int) -> DataFrame:
-    """Each ``movie_id``'s k most similar: ``place``, ``other_movie_id``, ``common`` and ``similarity``."""
-    order = [F.desc("similarity"), "other_movie_id"]
+def nearest_audiences(audiences: Audiences, k: int, by: str = "similarity") -> DataFrame:
+    """Each ``movie_id``'s k nearest ``by`` ``common`` or ``similarity``: both, ``place`` and ``other_movie_id``."""
+    order = [F.desc(by), "other_movie_id"]
     pairs = both_directions(audiences.overlaps(hold_back_all=True)).drop("audience")
     nearest = top_k_per_group(pairs, ["movie_id"], order, k)
     if audiences.heavy_edges is None:
         return nearest
     # One more than k, because a movie may be offered to itself.
-    members, offers = _class_offers(audiences, k + 1)
+    members, offers = _class_offers(audiences, k + 1, by)
     best = materialize(top_k_per_group(offers, _KIND, order, k + 1))
     offered = balanced_join(members, best, _KIND).where("movie_id <> other_movie_id").select(pairs.columns)
     # A pair that both ways find has its whole count where the ordinary users are included.
@@ -51,7 +53,7 @@ def connecting_links(audiences: Audiences, min_similarity: float) -> DataFrame:
     return links.union(balanced_join(ends, centres, _KIND).select("movie_id", "centre"))
 
 
-def _class_offers(audiences: Audiences, per_class: int) -> tuple[DataFrame, DataFrame]:
+def _class_offers(audiences: Audiences, per_class: int, by: str = "similarity") -> tuple[DataFrame, DataFrame]:
     """The movies with their kind, and for each kind the figures, by heavy users alone, of the movies on offer."""
     turned = audiences.heavy_edges.selectExpr("movie_id AS user_id", "user_id AS movie_id")
     classed = Histories(turned, audiences.min_common).users.toDF("movie_id", "class_id", "heavy_raters", "members")
@@ -62,7 +64,7 @@ def _class_offers(audiences: Audiences, per_class: int) -> tuple[DataFrame, Data
     partners = across.selectExpr("movie_id AS class_id", "other_movie_id AS other_class", "common").union(
         classes.select("class_id", "class_id", "heavy_raters")
     )
-    leaders = top_k_per_group(members, ["class_id"], ["audience", "movie_id"], per_class).selectExpr(
+    leaders = top_k_per_group(members, ["class_id"], _CLASS_ORDER[by], per_class).selectExpr(
         "class_id AS other_class", "movie_id AS other_movie_id", "audience AS other_audience"
     )
     offers = balanced_join(materialize(partners), materialize(leaders), "other_class")

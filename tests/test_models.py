@@ -122,6 +122,13 @@ def test_recommendations_follow_rules_then_popularity_until_movies_run_out(spark
     assert_rows(lists.where("user_id >= 200"), expected)
 
 
+def test_all_rules_of_a_movie_count_however_they_are_packed(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "_RULES_PER_ROW", 7)
+    pairs = [(user, movie) for user in range(10) for movie in range(41)] + [(user, 99) for user in range(100, 140)]
+    lists = recommend.Recommender(frame(spark, "user_id BIGINT, movie_id BIGINT", [*pairs, (200, 0)])).recommend(41)
+    assert_rows(lists.where("user_id = 200"), [*((200, movie, movie) for movie in range(1, 41)), (200, 41, 99)])
+
+
 def test_summaries_of_a_case_that_can_be_checked_by_hand(spark, tmp_path):
     """Ten users rate five movies alike; the last of them is held out, and known only from an eleventh user."""
     rows = [(user, movie, 4.0 if movie == 5 else 3.0, movie) for user in range(10) for movie in range(1, 6)]

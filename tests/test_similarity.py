@@ -77,6 +77,25 @@ def test_the_rules_from_heavy_accounts_follow_their_ratings_in_number(heavy_acco
     assert model.recommend().count() == 3 * 10
 
 
+@pytest.mark.parametrize(("length", "max_rules"), [(500, None), (1500, 32)])
+def test_rules_count_every_common_rater_however_long_the_histories(spark, length, max_rules):
+    rng = random.Random(0)
+    histories = [{0, 1, *rng.sample(range(2 * length), length)} for _ in range(8)]
+    histories += [rng.sample(range(30), 5) for _ in range(40)]
+    edges = [(user, movie) for user, movies in enumerate(histories) for movie in movies]
+    raters = defaultdict(set)
+    for user, movie in edges:
+        raters[movie].add(user)
+    expected = []
+    for movie, own in raters.items():
+        if len(own) >= 6:
+            best = sorted((-len(own & raters[other]), other) for other in raters if other != movie)[:max_rules]
+            expected += [(movie, other, -common / (len(own) + 50)) for common, other in best if -common >= 6]
+    pairs = frame(spark, "user_id BIGINT, movie_id BIGINT", edges)
+    model = Recommender(pairs, max_rules=max_rules) if max_rules else Recommender(pairs)
+    assert_rows(model.rules, [rule for rule in expected if rule[2] >= 0.1])
+
+
 def test_correlations_of_scores_that_lie_close_together(spark):
     levels = [(4.9999, 5.0), (5.0, 4.9995), (100_000.0, 100_000.01), (1e-20, 2e-20), (1.0, 5.0)]
     rows = [
