@@ -76,23 +76,29 @@ def candidate_links(
     ``sets`` has a ``set_id`` and a ``signature``. A bucket gives a star for each group that its plausible
     pairs connect, not the pairs, so there are never more links than places in buckets. A star is known
     by its hub and its bucket's ``path``.
+
+    A set has dozens of paths, so buckets are found from ids alone. Its signature then joins it once,
+    and only one byte of each token goes on to the buckets that it shares with another set.
     """
     bound = RecallBound(threshold, recall)
     sets = sets.select("set_id", "signature")
     links, runs, deepest = [], 0, _PLANNED_DEPTH
     while runs < (needed := bound.runs_needed(deepest)):
         roots = F.array(*(F.xxhash64(F.lit(seed), F.lit(run)) for run in range(runs, needed)))
-        members, runs = sets.withColumn("path", F.explode(roots)), needed
+        searching, members, runs = sets, sets.withColumn("path", F.explode(roots)), needed
         for depth in count(1):
             deepest = max(deepest, depth)
             children = _split(members, threshold)
             sizes = children.groupBy("path").count().where("count > 1")
             buckets = Lookup(sizes.selectExpr("path", f"count > {bucket_size} AS large"), "any(large)", scratch=scratch)
-            placed = buckets.join_to(children, "path")
-            links.append(scratch.store(_brute_force(placed.where("NOT large"), bound.min_agreement)))
+            placed = _with_buckets(searching, buckets.join_to(children, "path"), scratch)
+            in_small = placed.withColumn("path", F.explode("small"))
+            links.append(scratch.store(_brute_force(in_small, bound.min_agreement)))
             if not buckets.measured[0]:
                 break
-            stars, members = _set_crowds_apart(scratch.store(placed.where("large").drop("large")), threshold, scratch)
+            searching = placed.where("size(large) > 0")
+            in_large = searching.selectExpr("set_id", "signature", "explode(large) AS path")
+            stars, members = _set_crowds_apart(in_large, threshold, scratch)
             links.append(stars)
             if members is None:
                 break
@@ -104,7 +110,24 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     draw = F.pmod(F.xxhash64("path"), F.lit(2**30)) / 2**30
     branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(draw + 1 / threshold))))
     token = F.get("signature", F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int"))
-    return branches.select("set_id", "signature", F.xxhash64("path", "branch", token).alias("path"))
+    return branches.select("set_id", F.xxhash64("path", "branch", token).alias("path"))
+
+
+def _with_buckets(sets: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each set that shares a bucket, once, with the paths of its ``small`` and of its ``large`` buckets.
+
+    The small ones are searched by ``token_bytes``. The whole ``signature`` stays only if there are large ones.
+    """
+    paths = places.groupBy("set_id").agg(
+        F.expr("collect_list(IF(large, NULL, path)) AS small"), F.expr("collect_list(IF(large, path, NULL)) AS large")
+    )
+    by_set = Lookup(paths, scratch=scratch, extra_bytes="32 + 8 * (size(small) + size(large))")
+    # One byte of a token is enough: it can only overstate an agreement.
+    token_bytes = "transform(signature, token -> tinyint((token & 255) - 128)) AS token_bytes"
+    placed = by_set.join_to(sets.select("set_id", "signature"), "set_id")
+    return scratch.store(
+        placed.selectExpr("set_id", "small", "large", token_bytes, "IF(size(large) > 0, signature, NULL) AS signature")
+    )
 
 
 def _set_crowds_apart(members: DataFrame, threshold: float, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
@@ -126,7 +149,7 @@ def _set_crowds_apart(members: DataFrame, threshold: float, scratch: Scratch) ->
 
 
 def _brute_force(members: DataFrame, min_agreement: int) -> DataFrame:
-    in_buckets = members.select("path", "set_id", "signature").repartition("path")
+    in_buckets = members.select("path", "set_id", "token_bytes").repartition("path")
     compare = partial(_compare_within_buckets, min_agreement)
     return in_buckets.sortWithinPartitions("path", "set_id").mapInArrow(compare, "a BIGINT, b BIGINT, path BIGINT")
 
@@ -134,8 +157,7 @@ def _brute_force(members: DataFrame, min_agreement: int) -> DataFrame:
 def _compare_within_buckets(min_agreement: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "path"):
         path, ids = batch["path"].to_numpy(), batch["set_id"].to_numpy()
-        # One byte of a token is enough: it can only overstate an agreement.
-        tokens = batch["signature"].flatten().to_numpy().astype(np.uint8).reshape(-1, TOKENS)
+        tokens = batch["token_bytes"].flatten().to_numpy().astype(np.uint8).reshape(-1, TOKENS)
         rows, roots = np.arange(len(ids)), np.arange(len(ids))
         rest_of_bucket = np.searchsorted(path, path, side="right") - rows
         # All buckets of a batch advance together: each row meets the one that is ``gap`` rows on.

@@ -27,7 +27,7 @@ from cinetally.llm.arrays import text_slices
 from cinetally.llm.chosen_path import candidate_links, signatures
 from cinetally.llm.components import least_connected, unite
 from cinetally.llm.crowds import LEVEL, settle_by_centre
-from cinetally.llm.rows import ROW_KEY, keyed_rows, keyed_texts, without_rows
+from cinetally.llm.rows import ROW_KEY, keyed_rows, keyed_texts, listed_rows, without_rows
 from cinetally.llm.words import shingle_sets
 from cinetally.operators.lookup import Lookup
 from cinetally.storage.scratch import Scratch
@@ -80,7 +80,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     kept = without_rows(documents, surplus)
     if not surplus.measured[0]:
         return kept
-    repeated = surplus.join_to(keyed_rows(documents), ROW_KEY).where("stays")
+    repeated = listed_rows(keyed_rows(documents), surplus).where("stays")
     return kept.union(repeated.dropDuplicates(ROW_KEY).select("row.*"))
 
 

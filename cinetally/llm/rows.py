@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.llm.bloom import build_filter, possible_members
 from cinetally.operators.lookup import Lookup
 
 ROW_KEY = ["id_key", "text_key"]
@@ -26,6 +29,33 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(*row_key(), F.struct("*").alias("row"))
 
 
+def _sift(rows: DataFrame, listed: Lookup) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``ROW_KEY`` may be listed, and, if they were told apart, those whose key surely is not.
+
+    A join to a list that is too long to broadcast would shuffle every text. A Bloom filter keeps the
+    texts that it does not concern out of that shuffle.
+    """
+    if listed.is_broadcast:
+        return rows, None
+    digest = F.xxhash64(*ROW_KEY)
+    cells = build_filter(listed.rows.select(digest), listed.count)
+
+    @F.arrow_udf("BOOLEAN")
+    def may_be_listed(digests: pa.Array) -> pa.Array:
+        passes = np.zeros(len(digests), bool)
+        passes[possible_members(cells.value, digests.to_numpy().view(np.uint64))] = True
+        return pa.array(passes)
+
+    return rows.where(may_be_listed(digest)), rows.where(~may_be_listed(digest))
+
+
 def without_rows(documents: DataFrame, unwanted: Lookup) -> DataFrame:
     """The rows whose ``ROW_KEY`` is not listed."""
-    return unwanted.join_to(keyed_rows(documents), ROW_KEY, "left_anti").select("row.*")
+    doubtful, clear = _sift(keyed_rows(documents), unwanted)
+    kept = unwanted.join_to(doubtful, ROW_KEY, "left_anti").select("row.*")
+    return kept if clear is None else kept.union(clear.select("row.*"))
+
+
+def listed_rows(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """The rows whose ``ROW_KEY`` is listed, with the other columns of the list."""
+    return wanted.join_to(_sift(rows, wanted)[0], ROW_KEY)

@@ -24,12 +24,16 @@ def measured_join(
     It is broadcast only if its size in memory is within ``MAX_BROADCAST_BYTES``. Beyond that, or if
     the session has broadcasting off, the join is a salted shuffle.
     """
-    size = count * (_HASH_ENTRY_BYTES + _FIELD_BYTES * len(lookup.columns)) + extra_bytes
-    if size <= MAX_BROADCAST_BYTES and broadcast_threshold(rows.sparkSession) >= 0:
+    if _is_broadcast(lookup, count, extra_bytes):
         return rows.join(F.broadcast(lookup), keys if isinstance(keys, str) else list(keys), how)
     return balanced_join(rows, lookup, keys, how)
 
 
+def _is_broadcast(lookup: DataFrame, count: int, extra_bytes: int) -> bool:
+    size = count * (_HASH_ENTRY_BYTES + _FIELD_BYTES * len(lookup.columns)) + extra_bytes
+    return size <= MAX_BROADCAST_BYTES and broadcast_threshold(lookup.sparkSession) >= 0
+
+
 class Lookup:
     """Rows that are stored at once and measured while they are written, ready for a ``measured_join``.
 
@@ -42,6 +46,11 @@ class Lookup:
             rows, "count(*)", f"coalesce(sum({extra_bytes}), 0)", *measures
         )
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether ``join_to`` leaves the other side where it is."""
+        return _is_broadcast(self.rows, self.count, self._extra_bytes)
+
     def join_to(self, rows: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)``, where any key may hold a large share of ``rows``."""
         return measured_join(rows, self.rows, keys, how, self.count, self._extra_bytes)

@@ -14,7 +14,7 @@ from cinetally.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_
 from cinetally.session import temporary_settings
 from cinetally.storage.scratch import Scratch
 from tests.llm.support import documents, plain_words, prose, stored_rows, with_clashing_columns
-from tests.support import NO_BROADCAST, assert_rows, frame
+from tests.support import NO_BROADCAST, assert_rows, frame, shuffled_columns
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -138,3 +138,12 @@ def test_components_are_the_same_in_one_task_and_across_the_cluster(spark):
     for most in (components.LINKS_PER_TASK, 0):
         with patch.object(components, "LINKS_PER_TASK", most), Scratch() as scratch:
             assert_rows(components.least_connected(links, scratch), expected)
+
+
+def test_signatures_are_not_shuffled_once_for_each_path(spark):
+    rows = [(seed, edited(prose(seed // 2, 200), 1, seed)) for seed in range(20)]
+    with temporary_settings(spark, NO_BROADCAST), shuffled_columns() as shuffles:
+        kept = drop_near_duplicates(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows[::2])
+    by_path = [columns for columns in shuffles if "path" in columns]
+    assert by_path and not any("signature" in columns for columns in by_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import threading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -125,6 +126,20 @@ def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
         yield plans
 
 
+@contextmanager
+def shuffled_columns() -> Iterator[list[set[str]]]:
+    """The column names in each shuffle behind the Parquet tables that are written during the ``with`` block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options):
+        plan = writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        shuffles.extend(set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput (.*)", plan))
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield shuffles
+
+
 def assert_full_copies_are_not_shuffled(plans: Iterable[str]) -> None:
     """Going up from each scan of a versioned table's full copy, a join comes before any exchange."""
     scans = 0
