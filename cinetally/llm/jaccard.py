@@ -147,7 +147,7 @@ def _exact_links(
     sizes = Lookup(needed, "any(blocks > 1)", scratch=scratch)
     sized = sizes.join_to(members.drop("doc_id"), "neighbourhood")
     wanted = Lookup(sized, scratch=scratch, extra_bytes=_FINGERPRINT_BYTES)
-    with_text = wanted.join_to(texts, ROW_KEY).dropDuplicates(["fingerprint"]).drop(*ROW_KEY)
+    with_text = listed_rows(texts, wanted).dropDuplicates(["fingerprint"]).drop(*ROW_KEY)
     # With a positive excess, no pair counts as settled.
     in_one_tile = dict.fromkeys(("block", "low", "high"), F.lit(0)) | {"excess": F.lit(1)}
     if not sizes.measured[0]:

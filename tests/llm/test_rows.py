@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from cinetally.llm.jaccard import similarity_classes
 from cinetally.llm.rows import ROW_KEY, keyed_texts, without_rows
 from cinetally.operators import lookup
 from cinetally.session import temporary_settings
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support import NO_BROADCAST, assert_rows
 
 
@@ -29,3 +30,10 @@ def test_dropping_a_few_rows_does_not_shuffle_the_others(spark, shuffled_texts):
     unwanted = lookup.Lookup(keyed_texts(documents(spark, rows[:10])).select(ROW_KEY))
     assert_rows(without_rows(documents(spark, rows), unwanted).select("doc_id", "text"), rows[10:])
     assert 10 <= sum(shuffled_texts) < 20
+
+
+def test_only_texts_with_a_candidate_are_shuffled_to_be_compared(spark, shuffled_texts):
+    rows = [(seed, " ".join(prose(seed, 60))) for seed in range(200)]
+    found = similarity_classes(documents(spark, [*rows, (200, f"{rows[0][1]} more")]))
+    assert_rows(found, [(0, 0, 1), (200, 0, 1), *((at, at, 0) for at in range(1, 200))])
+    assert 2 <= sum(shuffled_texts) < 10
