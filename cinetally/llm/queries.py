@@ -13,7 +13,7 @@ from cinetally.llm.licenses import scan_licenses
 from cinetally.llm.mixing import Mixture, cyclic_weights, plan_mix
 from cinetally.llm.quality import MIN_SCORE, fit_quality_model, is_held_out, score_quality, training_labels
 from cinetally.llm.search import exact_top_k, usable_vectors
-from cinetally.llm.secrets import PATTERN_KINDS, find_secrets
+from cinetally.llm.secrets import KINDS, PATTERN_KINDS, find_secrets
 from cinetally.llm.tables import read_table
 from cinetally.llm.tokens import count_tokens, from_rank_file
 from cinetally.llm.warc import read_archive, write_archive
@@ -26,9 +26,13 @@ QUANTISATION_STEPS = 256
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that fixed patterns find."""
+    """Each document's matches as ``kind:start:end``, with counts and a digest of those that fixed patterns find."""
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    spans = found.selectExpr("*", "transform(secrets, span -> concat_ws(':', span.kind, span.start, span.end)) spans")
+    kinds = ", ".join(map(repr, KINDS))
+    match = f"struct(span.match_start, array_position(array({kinds}), span.kind), span.kind, span.end)"
+    written = "concat_ws(':', span.kind, span.match_start, span.end)"
+    in_order = f"sort_array(transform(secrets, span -> {match}))"
+    spans = found.selectExpr("*", f"transform({in_order}, span -> {written}) AS spans")
     return spans.selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets.kind, kind -> kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),

@@ -61,16 +61,25 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Merging is quadratic in the length of a piece, so long strings are tokenized in parts.
 _PART_LENGTH = 512
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "chars_per_token": pa.float64()})
+_SPAN = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "chars_per_token": pa.float64(),
+        "match_start": pa.int64(),
+    }
+)
 
 
 class Secret(NamedTuple):
-    """A span in code points from 0, its end excluded."""
+    """A span in code points from 0, its end excluded. The match of an ``assign`` starts earlier, at its keyword."""
 
     kind: str
     start: int
     end: int
     chars_per_token: float
+    match_start: int
 
 
 class _Scanner:
@@ -85,19 +94,19 @@ class _Scanner:
         for kind, pattern, least in self._patterns:
             for row, match in _matches(pattern, texts):
                 if len(match[1]) >= least:
-                    found[row].append(Secret(kind, *match.span(1), self._chars_per_token(match[1])))
+                    found[row].append(Secret(kind, *match.span(1), self._chars_per_token(match[1]), match.start()))
         known = {(row, secret.start, secret.end) for row, secrets in enumerate(found) for secret in secrets}
         for row, match in _matches(self._candidate, texts):
             if (row, *match.span()) in known or _is_harmless(match):
                 continue
             if (ratio := self._chars_per_token(match[0])) <= self._max_chars_per_token:
-                found[row].append(Secret("random", *match.span(), ratio))
+                found[row].append(Secret("random", *match.span(), ratio, match.start()))
                 continue
             # The words around a key can lift the ratio of the whole string, so such runs are also judged alone.
             for run in _runs_unlike_words(match):
                 ratio = self._chars_per_token(run[0])
                 if ratio <= self._max_chars_per_token and (row, *run.span()) not in known:
-                    found[row].append(Secret("random", *run.span(), ratio))
+                    found[row].append(Secret("random", *run.span(), ratio, run.start()))
         return [sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind))) for secrets in found]
 
     def _chars_per_token(self, string: str) -> float:

@@ -28,7 +28,7 @@ def pattern_spans(text: str | None) -> list[str]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,14 @@ def test_the_report_matches_plain_regular_expressions(spark, medium_dir, tmp_pat
         assert doc_id < len(ODD_TEXTS) or "random" not in spans
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = [f'é token = "{HEX_KEY}"', f"{'0' * 24}apikey=abcdef", "token=short"]
+    write_table(tmp_path / "documents.parquet", TEXTS, enumerate(texts))
+    spans = ["assign:2:51,hex:11:51", "hex:0:25,assign:24:37", ""]
+    expected = [(doc_id, hashlib.sha256(listed.encode()).hexdigest()) for doc_id, listed in enumerate(spans)]
+    assert_rows(queries.secret_scan(spark, str(tmp_path)).select("doc_id", "base_sha256"), expected)
+
+
 def test_random_strings_are_found_without_any_hint(spark):
     draw, letters_and_digits = random.Random(1), string.ascii_letters + string.digits
     alphabets = (letters_and_digits, letters_and_digits + "+/", letters_and_digits + "-_", letters_and_digits.lower())
