@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.lookup import Lookup
 from cinetally.operators.pairs import partner_lists, tiled_pairs, unfold
-from cinetally.operators.skew import balanced_join
+from cinetally.operators.skew import HotKeys, balanced_join
 from cinetally.storage.scratch import Scratch, materialize, materialize_measured
 
 MIN_MOVIES = 20
@@ -19,7 +20,9 @@ MISS_CHANCE = 0.002
 _BACKGROUND_SIMILARITY = 0.07
 # Signatures are computed this many bands to a row, which keeps the aggregate narrow enough to compile.
 _BANDS_PER_ROW = 8
-_MEMBER = ["history", "size"]
+# Each movie flips one bit of these words, so two histories differ in at least as many movies as bits.
+_PARITIES = [f"parity_{word}" for word in range(4)]
+_MEMBER = ["history", "size", *_PARITIES]
 
 
 class Histories:
@@ -42,8 +45,7 @@ class Histories:
             "count_if(user_id = history)",
             "coalesce(max(holders), 0)",
         )
-        first_holders = self.users.where("user_id = history").select("history", "size")
-        self._contents = balanced_join(pairs.selectExpr("user_id AS history", "movie_id"), first_holders, "history")
+        self._contents = pairs.selectExpr("user_id AS history", "movie_id")
 
     def similar(self, min_similarity: float = MIN_SIMILARITY, band_width: int | None = None) -> DataFrame:
         """Histories ``a`` < ``b`` that reach a Jaccard ``similarity``, with it and their ``common_movies``.
@@ -65,7 +67,8 @@ class Histories:
         """
         with Scratch() as scratch:
             members, _ = self._shared_buckets(min_similarity, band_width, scratch)
-            followers = scratch.store(members.where("history <> leader.history"))
+            leaders = scratch.store(members.groupBy("bucket").agg(F.min(F.struct(*_MEMBER)).alias("leader")))
+            followers = scratch.store(balanced_join(members, leaders, "bucket").where("history <> leader.history"))
             with_leaders = followers.select(F.struct(*_MEMBER).alias("a"), F.col("leader").alias("b"))
             settled = scratch.store(_best_of_each(self._checked(with_leaders, min_similarity, scratch)))
             marked = followers.join(settled, "history", "left").withColumn("is_settled", F.isnotnull("similarity"))
@@ -74,20 +77,30 @@ class Histories:
             return materialize(found.groupBy("history").agg(F.max("similarity").alias("similarity")))
 
     def _shared_buckets(self, min_similarity: float, band_width: int | None, scratch: Scratch) -> tuple[DataFrame, int]:
-        """The members of the buckets that hold several histories, with the least as ``leader``; and the most in one."""
-        buckets = scratch.store(self._buckets(*band_layout(self.count, min_similarity, band_width)))
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("count"), F.min(F.struct(*_MEMBER)).alias("leader"))
+        """The members of the buckets that hold several histories, and the most in one."""
+        sketches = scratch.store(self._sketches(*band_layout(self.count, min_similarity, band_width)))
+        buckets = sketches.selectExpr("history", "explode(buckets) AS bucket")
+        sizes = buckets.groupBy("bucket").count()
         crowded, (largest,) = scratch.store_measured(sizes.where("count > 1"), "coalesce(max(count), 0)")
-        return balanced_join(buckets, crowded, "bucket"), largest
+        shared = balanced_join(buckets, crowded.select("bucket"), "bucket")
+        return scratch.store(shared.join(sketches.where("part = 1").select(_MEMBER), "history")), largest
 
     def _checked(self, pairs: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
-        """Those of the members ``a`` and ``b`` whose whole histories are similar."""
+        """Those of the members ``a`` and ``b`` whose whole histories are similar.
+
+        Most chance pairs are ruled out where they are formed, by exact bounds from their sizes and parities.
+        """
+        differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITIES)
         proposed = scratch.store(
             pairs.where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_similarity}D")
-            .selectExpr("a.history AS a", "b.history AS b", "a.size + b.size AS sizes")
+            .selectExpr("a.history AS a", "b.history AS b", "a.size + b.size AS sizes", f"{differing} AS differing")
+            .where(f"(sizes - differing) / (sizes + differing) >= {min_similarity}D")
+            .drop("differing")
             .distinct()
         )
-        of_a, of_b = (self._contents.selectExpr(f"history AS {side}", "movie_id") for side in "ab")
+        involved = Lookup(proposed.selectExpr("explode(array(a, b)) AS history").distinct(), scratch=scratch)
+        contents = scratch.store(involved.join_to(self._contents, "history"))
+        of_a, of_b = (contents.selectExpr(f"history AS {side}", "movie_id") for side in "ab")
         return (
             balanced_join(of_a, proposed, "a")
             .join(of_b, ["b", "movie_id"])
@@ -97,19 +110,28 @@ class Histories:
             .where(F.col("similarity") >= min_similarity)
         )
 
-    def _buckets(self, bands: int, width: int) -> DataFrame:
-        """One ``bucket`` per history and band: a digest of ``width`` minimum hashes of its movies."""
+    def _sketches(self, bands: int, width: int) -> DataFrame:
+        """Each history's parities and ``buckets``: per band, a digest of ``width`` minimum hashes of its movies."""
 
         def bucket(band: int) -> str:
             minima = (f"min(xxhash64(scrambled ^ xxhash64({band}, {index})))" for index in range(width))
             return f"xxhash64({', '.join(minima)})"
 
+        bit = f"pmod(xxhash64(movie_id), {64 * len(_PARITIES)})"
+        parities = (
+            F.expr(f"bit_xor(IF({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L)) AS {name}")
+            for word, name in enumerate(_PARITIES)
+        )
+        # A history's movies meet first. Scattered over tasks, each would be shuffled with hundreds of hashes.
+        hot = HotKeys(self._contents, ["history"])
+        first_holders = self.users.where("user_id = history").select("history", "size")
         return (
-            self._contents.selectExpr("*", f"explode(sequence(1, {math.ceil(bands / _BANDS_PER_ROW)})) AS part")
+            hot.partition(self._contents)
+            .join(hot.repeat(first_holders), hot.join_keys)
+            .selectExpr("*", f"explode(sequence(1, {math.ceil(bands / _BANDS_PER_ROW)})) AS part")
             .withColumn("scrambled", F.xxhash64("part", "movie_id"))
             .groupBy("history", "size", "part")
-            .agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_ROW)))}) AS buckets"))
-            .selectExpr("history", "size", "explode(buckets) AS bucket")
+            .agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_ROW)))}) AS buckets"), *parities)
         )
 
 
