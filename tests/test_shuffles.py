@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from operator import mul
+
 import pytest
 
+from cinetally.graph.blocks import Relay, UserBlocks
+from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
 from cinetally.session import temporary_settings
 from cinetally.sources import tables
@@ -28,3 +33,23 @@ def test_partial_minimum_hashes_are_not_shuffled(spark):
     with shuffled_columns() as shuffles:
         assert_rows(histories.Histories(pairs).resemblance(), [])
     assert shuffles and not any("part" in columns for columns in shuffles)
+
+
+def test_blocks_give_the_same_sums_as_single_edges_despite_a_huge_history(spark):
+    edges = [row[:3] for row in ROWS] + [(99, movie, 2.0) for movie in range(400)]
+    own, raters_of, totals = Counter(), Counter(movie for _, movie, _ in edges), Counter()
+    for user, movie, score in edges:
+        own[user] += movie * score / sum(other == user for other, *_ in edges)
+    for user, movie, score in edges:
+        totals[movie] += own[user] * score
+    table = frame(spark, "user_id BIGINT, movie_id BIGINT, score DOUBLE", edges)
+    values = spark.range(400).selectExpr("id AS movie_id", "id AS value")
+    with temporary_settings(spark, NO_BROADCAST), UserBlocks(table, edges_per_block=100) as blocks:
+        found = blocks.relay(values, Relay("value", mul, lambda total, count: total / count, {"total": mul}))
+        assert_rows(found, [(movie, raters_of[movie], total) for movie, total in totals.items()])
+
+
+def test_taste_vectors_of_users_are_not_shuffled(ratings):
+    with shuffled_columns() as shuffles:
+        assert movie_taste_vectors(ratings, size=2, max_passes=1).count() == 6
+    assert shuffles and not any(map(holds_sums_per_user, shuffles))
