@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from operator import mul
 
@@ -10,6 +11,7 @@ import pytest
 from cinetally.graph.blocks import Relay, UserBlocks
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
+from cinetally.plans import similarity
 from cinetally.session import temporary_settings
 from cinetally.sources import tables
 from cinetally.storage.scratch import materialize
@@ -53,3 +55,18 @@ def test_taste_vectors_of_users_are_not_shuffled(ratings):
     with shuffled_columns() as shuffles:
         assert movie_taste_vectors(ratings, size=2, max_passes=1).count() == 6
     assert shuffles and not any(map(holds_sums_per_user, shuffles))
+
+
+def test_chance_pairs_of_accounts_are_not_compared_movie_by_movie(spark, monkeypatch):
+    draw, compared, join = random.Random(0), [], histories.balanced_join
+    lists = [[*range(12), *draw.sample(range(100, 10_000), 12)] for _ in range(200)]
+    rows = [(user, movie, None, None) for user, movies in enumerate([*lists, [*lists[0], 50]]) for movie in movies]
+
+    def counting(rows, lookup, keys, *arguments):
+        if keys == "a":
+            compared.append(lookup.count())
+        return join(rows, lookup, keys, *arguments)
+
+    monkeypatch.setattr(histories, "balanced_join", counting)
+    assert_rows(similarity.approx_copied_accounts(frame(spark, tables.RATINGS, rows)), [(0, 200, 24, 24 / 25)])
+    assert compared == [1]
