@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.graph.blocks import Relay, UserBlocks, as_it_is
 from cinetally.graph.linear import solve
 from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, user_scores
@@ -72,13 +73,13 @@ def movie_walk_scores(ratings: DataFrame, damping: float = 0.85, tolerance: floa
     With chance ``damping`` the walker goes from a movie to one of its fans and on to a movie that
     the fan likes; otherwise to any liked movie. In terms of score per fan the equations are symmetric.
     """
-    with RatingNetwork(liked_pairs(ratings)) as network, Scratch() as scratch:
+    with UserBlocks(liked_pairs(ratings)) as network, Scratch() as scratch:
         fans = scratch.store(network.edges.groupBy("movie_id").agg(F.count("*").alias("num_fans")))
         system = fans.selectExpr("*", "num_fans AS diagonal", f"{1 - damping}D * num_fans AS margin", "1D AS target")
+        passed_on = Relay("value", as_it_is, lambda total, count: total / count, {"arriving": as_it_is})
 
         def through_fans(per_fan: DataFrame) -> DataFrame:
-            passed_on = network.from_movies(per_fan).groupBy("user_id").agg(F.avg("value").alias("value"))
-            return network.from_users(passed_on).groupBy("movie_id").agg((damping * F.sum("value")).alias("coupled"))
+            return network.relay(per_fan, passed_on).selectExpr("movie_id", f"{damping}D * arriving AS coupled")
 
         # Dividing by the total can double the error.
         solved = solve(system, through_fans, tolerance / 2)

@@ -8,6 +8,7 @@ from operator import mul
 
 import pytest
 
+from cinetally.graph import scores
 from cinetally.graph.blocks import Relay, UserBlocks
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
@@ -70,3 +71,9 @@ def test_chance_pairs_of_accounts_are_not_compared_movie_by_movie(spark, monkeyp
     monkeypatch.setattr(histories, "balanced_join", counting)
     assert_rows(similarity.approx_copied_accounts(frame(spark, tables.RATINGS, rows)), [(0, 200, 24, 24 / 25)])
     assert compared == [1]
+
+
+def test_a_walk_does_not_shuffle_the_values_of_fans(ratings):
+    with shuffled_columns() as shuffles:
+        assert_rows(scores.movie_walk_scores(ratings.where("movie_id < 2")), [(0, 40, 0.5), (1, 40, 0.5)])
+    assert shuffles and not any(map(holds_sums_per_user, shuffles))
