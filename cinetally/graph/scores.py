@@ -52,18 +52,19 @@ def trust_weighted_means(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     Trust starts at 1. After each new set of means it becomes ``n / (2 + s)``, for a user with ``n``
     scores whose squared distances from those means add up to ``s``.
     """
-    with RatingNetwork(user_scores(ratings)) as network:
+    trust = Relay(
+        "trusted_mean",
+        inward=lambda mean, score: (score - mean) * (score - mean),
+        settle=lambda squares, count: count / (2 + squares),
+        outward={"weighted": lambda own, score: own * score, "trust": as_it_is},
+    )
+    with UserBlocks(user_scores(ratings)) as network:
         state = LoopState()
         raters = F.count("*").alias("num_raters")
         means = state.advance(network.edges.groupBy("movie_id").agg(raters, F.avg("score").alias("trusted_mean")))
         for _ in range(iterations - 1):
-            trust = (
-                network.from_movies(means.drop("num_raters"))
-                .groupBy("user_id")
-                .agg(F.expr("count(*) / (2 + sum((score - trusted_mean) * (score - trusted_mean))) AS trust"))
-            )
-            weighted = F.expr("sum(trust * score) / sum(trust) AS trusted_mean")
-            means = state.advance(network.from_users(trust).groupBy("movie_id").agg(raters, weighted))
+            totals = network.relay(means, trust)
+            means = state.advance(totals.selectExpr("movie_id", "num_raters", "weighted / trust AS trusted_mean"))
     return means
 
 

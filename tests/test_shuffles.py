@@ -77,3 +77,9 @@ def test_a_walk_does_not_shuffle_the_values_of_fans(ratings):
     with shuffled_columns() as shuffles:
         assert_rows(scores.movie_walk_scores(ratings.where("movie_id < 2")), [(0, 40, 0.5), (1, 40, 0.5)])
     assert shuffles and not any(map(holds_sums_per_user, shuffles))
+
+
+def test_trust_is_not_shuffled(ratings):
+    with shuffled_columns() as shuffles:
+        assert_rows(scores.trust_weighted_means(ratings, iterations=2).where("movie_id = 0"), [(0, 40, 3.0)])
+    assert shuffles and not any(map(holds_sums_per_user, shuffles))
