@@ -1,6 +1,6 @@
 """Exact figures for the movie pairs that share enough of their audience.
 
-This is a sparse matrix product, done row by row: each movie receives, as compact arrays, the more
+This is a sparse matrix product, done row by row: each movie receives, in compressed packets, the more
 popular movies of its raters, and counts them where they arrive. Only pairs that can qualify are
 ever shuffled, and the most rated movie, having no partner above it, does no work at all.
 
@@ -22,9 +22,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.meetings import count_meetings
 from cinetally.operators.pairs import BLOCK_SIZE, partner_lists, unfold
-from cinetally.operators.ranking import top_k_per_group
-from cinetally.operators.sizes import task_count
+from cinetally.operators.ranking import top_k_per_group, with_running_totals
 from cinetally.operators.skew import Skew, balanced_join
 from cinetally.session import run_together
 from cinetally.storage.scratch import materialize
@@ -35,6 +35,7 @@ RATERS_PER_LANE = 20_000
 Figures = Mapping[str, tuple[str, str]]
 
 _PAIR = ("movie_a", "movie_b", "audience_a", "audience_b")
+_NUM_PAIRS = "sum(history / 2 * (history - 1))"
 
 
 class Audiences:
@@ -52,13 +53,15 @@ class Audiences:
         self._values = [column for column in edges.columns if column not in ("user_id", "movie_id")]
         audiences = edges.groupBy("movie_id").agg(F.count("*").alias("audience")).where(f"audience >= {min_common}")
         histories = edges.groupBy("user_id").agg(F.count("*").alias("history"))
-        self.movies, (self._longest, num_edges) = run_together(
+        order, totals = [F.desc("audience"), F.desc("movie_id")], ("max(history)", "sum(history)", _NUM_PAIRS)
+        self._ranked, (self._longest, num_edges, self._num_pairs) = run_together(
             edges.sparkSession,
-            lambda: materialize(audiences),
-            histories.selectExpr("coalesce(max(history), 0)", "coalesce(sum(history), 0)").first,
+            lambda: materialize(with_running_totals(audiences, order, {"rank": F.lit(1)})),
+            histories.selectExpr(*(f"coalesce({total}, 0)" for total in totals)).first,
         )
+        self.movies = self._ranked.drop("rank")
         self.skew = Skew(edges)
-        self._edges = balanced_join(edges, self.movies, "movie_id", skew=self.skew)
+        self._edges = balanced_join(edges, self._ranked, "movie_id", skew=self.skew)
 
         # A user is heavy if their pairs alone outnumber all edges, so there are fewer of them than the root of that.
         heavy_from = max(block_size, math.isqrt(2 * num_edges)) + 1
@@ -75,12 +78,14 @@ class Audiences:
         ``movie_a`` is the less rated of the two. With ``hold_back_all``, heavy users count but form no
         pairs, which leaves out the pairs that only they have in common.
         """
-        figures = {"common": ("sum", "1L"), **(figures or {})}
-        edges, held = self._edges.withColumn("num_held", F.lit(0)), None
+        figures = {"common": ("sum", "users"), **(figures or {})}
+        edges, held, num_pairs = self._edges.withColumn("num_held", F.lit(0)), None, self._num_pairs
         if self.heavy_edges is not None:
             held = _held_back(self.heavy_edges, self._values, None if hold_back_all else self.min_common - 1)
             counts = held.selectExpr("movie_id", "size(held) AS num_held", "lightest")
             heavy = materialize(self.heavy_edges.select("user_id", "history").distinct())
+            idle = heavy if hold_back_all else heavy.orderBy(F.desc("history")).limit(self.min_common - 1)
+            num_pairs -= idle.selectExpr(_NUM_PAIRS).first()[0] or 0
             edges = balanced_join(self._edges, counts, "movie_id", "left", skew=self.skew)
             edges = balanced_join(edges, heavy, "user_id", "left", skew=self.skew).selectExpr(
                 *self._edges.columns,
@@ -90,17 +95,17 @@ class Audiences:
         lists = partner_lists(
             edges,
             "user_id",
-            ["audience", "movie_id", "num_held", *self._values],
+            ["audience", "movie_id", "rank", "num_held", *self._values],
             passive=None if held is None else "is_held",
             largest=self._longest,
             block_size=self._block_size,
         )
-        met = _gathered(lists, self._values, self._per_lane).where(f"a.audience / b.audience >= {min_similarity}D")
+        met = unfold(count_meetings(self._addressed(lists, min_similarity), self._values, num_pairs, min_similarity))
 
         def qualifies(common: str) -> str:
             return f"{common} >= {self.min_common} AND {_similarity(common)} >= {min_similarity}D"
 
-        tallies = _tallied(met, figures, qualifies("least(common + may_gain, audience_a)"), self._per_lane)
+        tallies = self._tallied(met, figures).where(qualifies("least(common + may_gain, audience_a)"))
         if held is not None:
             tallies = materialize(tallies)
             gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*_PAIR, *_terms(figures))
@@ -108,6 +113,36 @@ class Audiences:
         qualifying = tallies.where(qualifies("common"))
         return qualifying.selectExpr(*_PAIR, *figures, f"{_similarity('common')} AS similarity")
 
+    def _addressed(self, lists: DataFrame, min_similarity: float) -> DataFrame:
+        """Address the lists to their movie, or to one ``lane`` of a much rated movie."""
+        # A movie with one lane gets its final counts there. Those with several must first add theirs up.
+        needed = f"greatest({self.min_common}, floor({min_similarity}D * a.audience)) - a.num_held"
+        return lists.selectExpr(
+            "bigint(a.movie_id) AS movie_a",
+            f"pmod(xxhash64(user_id), ceil(a.audience / {self._per_lane})) AS lane",
+            "a.audience AS audience_a",
+            "bigint(a.num_held) AS may_gain",
+            f"IF(a.audience > {self._per_lane}, 1, {needed}) AS needed",
+            "partners.rank AS ranks",
+            "partners.audience AS audiences",
+            *(f"double(a.{name}) AS a_{name}" for name in self._values),
+            *(f"CAST(partners.{name} AS ARRAY<DOUBLE>) AS b_{name}" for name in self._values),
+        )
+
+    def _tallied(self, met: DataFrame, figures: Figures) -> DataFrame:
+        """The figures of the pairs with enough common users, once up to ``may_gain`` held-back ones are added."""
+        has_enough = f"common + may_gain >= {self.min_common}"
+        entries = met.select("movie_a", "audience_a", "may_gain", "b.*")
+        contenders = entries.where(f"{has_enough} OR audience_a > {self._per_lane}")
+        sides = {side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in self._values)) for side in "ab"}
+        pair = ["movie_a", "audience_a", "rank", "may_gain"]
+        terms = contenders.withColumns(sides).selectExpr(*pair, *_terms(figures))
+        tallies = terms.groupBy(pair).agg(*_merged(figures)).where(has_enough)
+        partners = self._ranked.selectExpr("rank", "movie_id AS movie_b", "audience AS audience_b")
+        named = balanced_join(tallies, partners, "rank", costly=True)
+        as_given = F.col("movie_a").cast(partners.schema["movie_b"].dataType)
+        return named.withColumn("movie_a", as_given).select(*_PAIR, "may_gain", *figures)
+
 
 def audience_overlaps(
     edges: DataFrame, min_common: int, *, min_similarity: float = 0.0, figures: Figures | None = None, **division: int
@@ -125,35 +160,6 @@ def both_directions(overlaps: DataFrame) -> DataFrame:
     )
 
 
-def _gathered(lists: DataFrame, values: list[str], per_lane: int) -> DataFrame:
-    """Send the lists to their movie, or to one ``lane`` of a much rated movie, and only there unfold them."""
-    needed = ", ".join(f"partners.{name} AS {name}" for name in ["movie_id", "audience", *values])
-    addressed = lists.selectExpr(
-        "a",
-        "a.movie_id AS movie_a",
-        f"pmod(xxhash64(user_id), ceil(a.audience / {per_lane})) AS lane",
-        f"struct({needed}) AS partners",
-    )
-    return unfold(addressed.repartition(task_count(lists), "movie_a", "lane"))
-
-
-def _tallied(met: DataFrame, figures: Figures, may_qualify: str, per_lane: int) -> DataFrame:
-    """The figures of the pairs that qualify, or that may once up to ``may_gain`` held-back users are added."""
-    terms = met.selectExpr(
-        "movie_a",
-        "lane",
-        "b.movie_id AS movie_b",
-        "a.audience AS audience_a",
-        "b.audience AS audience_b",
-        "a.num_held AS may_gain",
-        *_terms(figures),
-    )
-    in_lanes = terms.groupBy(*_PAIR, "may_gain", "lane").agg(*_merged(figures))
-    # A movie with one lane has its final counts here. Those with several must first add theirs up.
-    contenders = in_lanes.where(f"({may_qualify}) OR audience_a > {per_lane}")
-    return contenders.groupBy(*_PAIR, "may_gain").agg(*_merged(figures)).where(may_qualify)
-
-
 def _similarity(common: str) -> str:
     return f"{common} / (audience_a + audience_b - {common})"
 
@@ -180,6 +186,6 @@ def _held_in_both(pairs: DataFrame, held: DataFrame) -> DataFrame:
     for side in "ab":
         lookup = held.selectExpr(f"movie_id AS movie_{side}", f"held AS held_{side}", f"held.user_id AS users_{side}")
         pairs = balanced_join(pairs, lookup, f"movie_{side}", skew=skew)
-    return pairs.selectExpr("*", "explode(array_intersect(users_a, users_b)) AS user_id").selectExpr(
+    return pairs.selectExpr("*", "1L AS users", "explode(array_intersect(users_a, users_b)) AS user_id").selectExpr(
         "*", *(f"element_at(held_{side}, int(array_position(users_{side}, user_id))) AS {side}" for side in "ab")
     )

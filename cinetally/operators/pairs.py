@@ -47,7 +47,7 @@ def partner_lists(
             .groupBy(group, "low", "high")
             .agg(
                 F.expr("sort_array(collect_list(IF(block = low, member, NULL)), false) AS lows"),
-                F.expr("collect_list(IF(block > low, member, NULL)) AS highs"),
+                F.expr("sort_array(collect_list(IF(block > low, member, NULL)), false) AS highs"),
             )
         )
     # Within a block the partners are a slice of a plain array, which is far cheaper than picking structs.

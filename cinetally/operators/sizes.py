@@ -8,6 +8,8 @@ from cinetally.session import shuffle_partitions
 
 # Low, because the steps that ask unfold compressed input many times over.
 _BYTES_PER_TASK = 2 * 1024 * 1024
+# A step asks for more tasks than this only if the session does.
+MAX_TASKS = 4096
 
 
 def broadcast_threshold(spark: SparkSession) -> int:

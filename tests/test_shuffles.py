@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 from operator import mul
 
 import pytest
@@ -83,3 +84,13 @@ def test_trust_is_not_shuffled(ratings):
     with shuffled_columns() as shuffles:
         assert_rows(scores.trust_weighted_means(ratings, iterations=2).where("movie_id = 0"), [(0, 40, 3.0)])
     assert shuffles and not any(map(holds_sums_per_user, shuffles))
+
+
+def test_partners_with_scores_travel_packed_in_shards_of_bounded_size(ratings, monkeypatch):
+    monkeypatch.setattr("cinetally.operators.meetings.PAIRS_PER_SHARD", 7)
+    with shuffled_columns() as shuffles:
+        found = materialize(similarity.movie_pair_correlations(ratings))
+    common = Counter(pair for user in range(40) for pair in combinations(range(2 + user % 5), 2))
+    assert_rows(found.drop("correlation"), [(*pair, count) for pair, count in common.items() if count >= 10])
+    assert_rows(found.where("movie_a = 1 AND movie_b = 4").select("correlation"), [(1.0,)])
+    assert shuffles and not any("partners" in columns for columns in shuffles)
