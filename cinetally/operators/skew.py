@@ -23,7 +23,7 @@ class HotKeys:
     """The keys that hold more than one slice of the rows, and how many ways each must be split.
 
     Finding them takes one counting job. Fewer keys than slices can exceed a slice, so what is
-    collected is bounded by the session's shuffle partitions, not by the data.
+    collected is bounded by the number of tasks, not by the rows.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -52,6 +52,11 @@ class HotKeys:
             return rows, None
         return rows.where(self._ways == 1), rows.where(self._ways > 1)
 
+    def gather(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """``set_apart``, with the ordinary rows shuffled by key into partitions that Spark does not merge."""
+        ordinary, hot = self.set_apart(rows)
+        return ordinary.repartition(self._tasks, *self.keys), hot
+
     def split(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its salts.
 

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.skew import HotKeys, balanced_join
 
+# Task code travels with each job, so executors need the third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Positions are shuffled as stretches of at most this length, and unfolded afterwards.
 _STRETCH = 4096
 
@@ -29,12 +39,26 @@ def best_unseen(ranking: DataFrame, users: DataFrame, seen: DataFrame, k: int, h
         .selectExpr("user_id", "position", f"least(last, position + {_STRETCH - 1}) AS until", "false AS is_seen")
     )
     visits = seen.selectExpr("*", "position AS until", "true AS is_seen")
-    marks = hot_users.partition(visits.unionByName(stretches, allowMissingColumns=True))
+    marks = visits.unionByName(stretches, allowMissingColumns=True)
     if "boosts" in seen.columns:
+        marks = marks.selectExpr("*", "boosts.position AS boosted", "boosts.score AS scores").drop("boosts")
+        ordinary, hot = hot_users.gather(marks)
+        schema = "user_id BIGINT, position BIGINT, place INT"
+        best = ordinary.sortWithinPartitions("user_id").mapInArrow(partial(_best_in_turn, k), schema)
+        best = best.withColumn("user_id", F.col("user_id").cast(marks.schema["user_id"].dataType))
+        best = best if hot is None else best.union(_best_by_grouping(hot_users.partition(hot), k))
+    else:
+        best = _best_by_grouping(hot_users.partition(marks), k)
+    return balanced_join(best, ranking, "position", costly=True)
+
+
+def _best_by_grouping(marks: DataFrame, k: int) -> DataFrame:
+    """The best positions of users whose marks may lie in many tasks."""
+    if "boosted" in marks.columns:
         # A seen position comes first among its entries, followed by those that it boosts.
         entries = marks.selectExpr(
-            "*", "posexplode(concat(sequence(position, until), coalesce(boosts.position, array()))) AS (index, entry)"
-        ).selectExpr("user_id", "entry", "is_seen AND index = 0", "coalesce(get(boosts, index - 1).score, 0)")
+            "*", "posexplode(concat(sequence(position, until), coalesce(boosted, array()))) AS (index, entry)"
+        ).selectExpr("user_id", "entry", "is_seen AND index = 0", "coalesce(get(scores, index - 1), 0)")
     else:
         entries = marks.selectExpr("user_id", "explode(sequence(position, until))", "is_seen", "0")
     totals = (
@@ -43,4 +67,38 @@ def best_unseen(ranking: DataFrame, users: DataFrame, seen: DataFrame, k: int, h
         .agg(F.bool_or("is_seen").alias("is_seen"), F.sum("score").alias("score"))
     )
     best = top_k_per_group(totals.where("NOT is_seen"), ["user_id"], [F.desc("score"), "position"], k)
-    return balanced_join(best.select("user_id", "position", "place"), ranking, "position", costly=True)
+    return best.select("user_id", "position", "place")
+
+
+def _best_in_turn(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best positions from marks that are sorted by user. Only the last user's totals outlast a batch."""
+    carried = np.empty((4, 0), np.int64)
+    for marks in filter(len, batches):
+        users, first, until = (marks[name].to_numpy() for name in ("user_id", "position", "until"))
+        rows = np.repeat(np.arange(len(marks)), until - first + 1)
+        positions = first[rows] + np.arange(len(rows)) - np.searchsorted(rows, rows)
+        listed = users[rows], positions, np.zeros_like(rows), np.asarray(marks["is_seen"])[rows]
+        boosted, scores = (marks[name].flatten().to_numpy() for name in ("boosted", "scores"))
+        owners = np.repeat(users, marks["boosted"].value_lengths().fill_null(0).to_numpy())
+        totals = _totals(np.hstack((carried, listed, (owners, boosted, scores, np.zeros_like(scores)))))
+        finished, carried = np.split(totals, [np.searchsorted(totals[0], users[-1])], axis=1)
+        yield _first_places(finished, k)
+    yield _first_places(carried, k)
+
+
+def _totals(entries: np.ndarray) -> np.ndarray:
+    """Add up entries of user, position, score and times seen, in the order of the first two."""
+    users, positions = pa.array(entries[0]).dictionary_encode(), entries[1]
+    turns = np.argsort(np.argsort(users.dictionary.to_numpy()))[users.indices.to_numpy()]
+    keys = turns * (np.ptp(positions) + 1) + positions - positions.min()
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return np.vstack((entries[:2, order[firsts]], *(np.add.reduceat(amount[order], firsts) for amount in entries[2:])))
+
+
+def _first_places(totals: np.ndarray, k: int) -> pa.RecordBatch:
+    users, positions, scores = (column[totals[3] == 0] for column in totals[:3])
+    places = np.arange(1, len(users) + 1) - np.searchsorted(users, users)
+    best = np.lexsort((-scores, users))[places <= k]
+    found = {"user_id": users[best], "position": positions[best], "place": places[places <= k].astype(np.int32)}
+    return pa.record_batch(found)

@@ -13,11 +13,13 @@ from cinetally.graph import scores
 from cinetally.graph.blocks import Relay, UserBlocks
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
+from cinetally.operators.skew import HotKeys
+from cinetally.operators.unseen import best_unseen
 from cinetally.plans import similarity
 from cinetally.session import temporary_settings
 from cinetally.sources import tables
 from cinetally.storage.scratch import materialize
-from tests.support import NO_BROADCAST, assert_rows, frame, shuffled_columns
+from tests.support import NO_BROADCAST, assert_rows, frame, plan_of, shuffled_columns
 
 ROWS = [(user, movie, 3.0 + user * movie % 3, 1000 * movie + 1) for user in range(40) for movie in range(2 + user % 5)]
 
@@ -94,3 +96,18 @@ def test_partners_with_scores_travel_packed_in_shards_of_bounded_size(ratings, m
     assert_rows(found.drop("correlation"), [(*pair, count) for pair, count in common.items() if count >= 10])
     assert_rows(found.where("movie_a = 1 AND movie_b = 4").select("correlation"), [(1.0,)])
     assert shuffles and not any("partners" in columns for columns in shuffles)
+
+
+def test_boosts_add_up_across_batches_without_a_row_for_each(spark):
+    visits = [(user, position) for user in range(100) for position in range(1, 4)]
+    visits += [(100, position) for position in range(1, 61)]
+    rows = [(*visit, [{"position": 70 + visit[1] % 2, "score": 5}, {"position": 2, "score": 9}]) for visit in visits]
+    seen = frame(spark, "user_id BIGINT, position BIGINT, boosts ARRAY<STRUCT<position: INT, score: INT>>", rows)
+    counts = seen.groupBy("user_id").count()
+    users = counts.selectExpr("user_id", "1L AS first_position", "99L AS last_position", "count AS num_seen")
+    best = best_unseen(spark.range(1, 100).toDF("position"), users, seen, 3, HotKeys(seen, ["user_id"]))
+    lists = {user: (71, 70, 4) for user in range(100)} | {100: (70, 71, 61)}
+    expected = [(user, position, place) for user, picks in lists.items() for place, position in enumerate(picks, 1)]
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_rows(best.select("user_id", "position", "place"), expected)
+    assert "MapInArrow" in plan_of(best)
