@@ -10,6 +10,7 @@ from cinetally.session import shuffle_partitions
 _BYTES_PER_TASK = 2 * 1024 * 1024
 # A step asks for more tasks than this only if the session does.
 MAX_TASKS = 4096
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -27,9 +28,18 @@ def task_count(rows: DataFrame) -> int:
     most, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
     if most <= cores:
         return most
+    return min(most, max(cores, sum(_input_sizes(rows)) // _BYTES_PER_TASK))
+
+
+def bounded_task_count(rows: DataFrame) -> int:
+    """``task_count``, or more where the session's partitions would leave each task a growing share of the input."""
+    known_bytes = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
+    return max(task_count(rows), min(known_bytes // (2 * _BYTES_PER_TASK), MAX_TASKS))
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
     inputs = _plan(rows).collectLeaves()
-    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return min(most, max(cores, input_bytes // _BYTES_PER_TASK))
+    return [inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())]
 
 
 def _plan(rows: DataFrame):

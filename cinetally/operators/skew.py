@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.sizes import fits_broadcast, task_count
+from cinetally.operators.sizes import bounded_task_count, fits_broadcast
 from cinetally.storage.scratch import materialize
 
 SALT = "_salt"
@@ -30,7 +30,7 @@ class HotKeys:
         self.keys = list(keys)
         types = dict(rows.dtypes)
         digest = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
-        self._tasks = task_count(rows)
+        self._tasks = bounded_task_count(rows)
         slices = SLICES_PER_TASK * self._tasks
         sizes = rows.groupBy(F.expr(digest).alias("digest")).count()
         slices_held = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * slices).alias("slices")

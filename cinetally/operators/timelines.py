@@ -79,7 +79,7 @@ def activity_spans(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
 
 def sessions(ratings: DataFrame, *figures: Column, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Aggregate the ratings of each sitting, which is known by ``user_id`` and ``session_start``."""
-    ordinary, hot = HotKeys(ratings, ["user_id"]).set_apart(ratings)
+    ordinary, hot = HotKeys(ratings, ["user_id"]).gather(ratings)
     instants = ordinary.selectExpr("*", "ts AS start_ts", "ts AS end_ts")
     result = with_session_start(instants, gap_seconds).groupBy("user_id", "session_start").agg(*figures)
     if hot is None:

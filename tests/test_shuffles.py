@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 from operator import mul
@@ -16,6 +17,7 @@ from cinetally.operators import histories
 from cinetally.operators.skew import HotKeys
 from cinetally.operators.unseen import best_unseen
 from cinetally.plans import similarity
+from cinetally.plans.raters import rating_sessions
 from cinetally.session import temporary_settings
 from cinetally.sources import tables
 from cinetally.storage.scratch import materialize
@@ -111,3 +113,10 @@ def test_boosts_add_up_across_batches_without_a_row_for_each(spark):
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_rows(best.select("user_id", "position", "place"), expected)
     assert "MapInArrow" in plan_of(best)
+
+
+def test_sessions_use_more_tasks_as_the_ratings_grow(ratings, monkeypatch):
+    monkeypatch.setattr("cinetally.operators.sizes._BYTES_PER_TASK", 100)
+    plans = (plan_of(rating_sessions(rows)) for rows in (ratings, ratings.union(ratings)))
+    few, many = (int(re.search(r"\(user_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) for plan in plans)
+    assert many >= 2 * few > 8
