@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinetally.graph.blocks import Relay, UserBlocks, as_it_is
 from cinetally.graph.linear import solve
-from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, user_scores
 from cinetally.storage.scratch import LoopState, Scratch
 
@@ -19,28 +18,28 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: f
     squares with ``penalty`` on the squared offsets. The best user offsets follow from the movie
     offsets in closed form, which leaves one equation per movie.
     """
-    with RatingNetwork(user_scores(ratings)) as network, Scratch() as scratch:
+    with UserBlocks(user_scores(ratings)) as network, Scratch() as scratch:
         overall = network.edges.agg(F.avg("score")).first()[0] or 0.0
-        shrunk_count = F.count("*") + penalty
-        users = network.edges.groupBy("user_id").agg(
-            (F.sum(F.col("score") - overall) / shrunk_count).alias("kindness"), (penalty / shrunk_count).alias("doubt")
+        kindness = Relay(
+            "overall",
+            inward=lambda mean, score: score - mean,
+            settle=lambda total, count: total / (count + penalty),
+            outward={"target": lambda own, score: score - overall - own, "total": lambda _, score: score},
         )
-        system = (
-            network.from_users(users)
-            .groupBy("movie_id")
-            .agg(
-                F.count("*").alias("num_raters"),
-                F.avg("score").alias("plain_mean"),
-                shrunk_count.alias("diagonal"),
-                (F.sum("doubt") + penalty).alias("margin"),
-                F.sum(F.col("score") - overall - F.col("kindness")).alias("target"),
-            )
+        doubt = kindness._replace(settle=lambda _, count: penalty / (count + penalty), outward={"doubt": as_it_is})
+        movies = network.edges.select("movie_id").distinct().withColumn("overall", F.lit(overall))
+        system = network.relay(movies, kindness, doubt).selectExpr(
+            "movie_id",
+            "num_raters",
+            "total / num_raters AS plain_mean",
+            f"num_raters + {penalty}D AS diagonal",
+            f"doubt + {penalty}D AS margin",
+            "target",
         )
+        absorbed = Relay("value", as_it_is, kindness.settle, {"coupled": as_it_is})
 
         def through_raters(offsets: DataFrame) -> DataFrame:
-            per_user = network.from_movies(offsets).groupBy("user_id")
-            absorbed = per_user.agg((F.sum("value") / shrunk_count).alias("value"))
-            return network.from_users(absorbed).groupBy("movie_id").agg(F.sum("value").alias("coupled"))
+            return network.relay(offsets, absorbed).drop("num_raters")
 
         solved = solve(scratch.store(system), through_raters, tolerance, base=overall)
     return solved.selectExpr("movie_id", "num_raters", "plain_mean", "solution AS debiased_score")

@@ -120,3 +120,9 @@ def test_sessions_use_more_tasks_as_the_ratings_grow(ratings, monkeypatch):
     plans = (plan_of(rating_sessions(rows)) for rows in (ratings, ratings.union(ratings)))
     few, many = (int(re.search(r"\(user_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) for plan in plans)
     assert many >= 2 * few > 8
+
+
+def test_offsets_of_users_are_not_shuffled(ratings):
+    with shuffled_columns() as shuffles:
+        assert_rows(scores.debiased_movie_scores(ratings.where("movie_id = 0")), [(0, 40, 3.0, 3.0)])
+    assert shuffles and not any(map(holds_sums_per_user, shuffles))
