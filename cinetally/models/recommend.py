@@ -62,8 +62,10 @@ class Recommender:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` best unseen movies. Where the rules suggest too few, the most rated follow."""
+        # Rules are shuffled once for each rater of their movie, so their numbers are as narrow as they can be.
+        position = "int(position)" if self.num_movies < 2**31 else "position"
         # Whole millionths add up to the same score in any order, so reruns give the same lists.
-        boost = F.expr("struct(position, bigint(confidence * 1e6) AS score)")
+        boost = F.expr(f"struct({position} AS position, int(confidence * 1e6) AS score)")
         boosts = (
             balanced_join(self.rules, self.popularity.toDF("other_movie_id", "position"), "other_movie_id")
             .groupBy("movie_id", F.expr(f"position DIV {_RULES_PER_ROW}"))

@@ -12,6 +12,7 @@ import pytest
 
 from cinetally.graph import scores
 from cinetally.graph.blocks import Relay, UserBlocks
+from cinetally.models.recommend import Recommender
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
 from cinetally.operators.skew import HotKeys
@@ -126,3 +127,10 @@ def test_offsets_of_users_are_not_shuffled(ratings):
     with shuffled_columns() as shuffles:
         assert_rows(scores.debiased_movie_scores(ratings.where("movie_id = 0")), [(0, 40, 3.0, 3.0)])
     assert shuffles and not any(map(holds_sums_per_user, shuffles))
+
+
+def test_rules_are_learned_and_applied_without_shuffling_lists_of_records(ratings):
+    with shuffled_columns() as shuffles:
+        picks = Recommender(ratings.select("user_id", "movie_id")).recommend(1)
+    assert_rows(picks, [(user, 1, 2 + user % 5) for user in range(40) if user % 5 < 4])
+    assert shuffles and not any("partners" in columns or {"user_id", "boosts"} <= columns for columns in shuffles)
