@@ -7,6 +7,7 @@ there. Unlike a plain majority vote, it keeps a movie that everybody likes from
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cinetally.graph.groups import as_members
 from cinetally.graph.network import RatingNetwork
 from cinetally.operators.aggregates import liked_pairs, sums
-from cinetally.operators.skew import balanced_join
+from cinetally.operators.skew import HotKeys, balanced_join
 from cinetally.storage.scratch import LoopState, Scratch
 
 log = logging.getLogger(__name__)
@@ -28,18 +29,22 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
     ends with the first pass that gains less than ``min_gain``. A higher ``resolution`` gives more
     and smaller communities. Each is named after the id of the movie it grew from.
     """
-    with Scratch() as scratch:
-        likes, (num_likes,) = scratch.store_measured(liked_pairs(ratings), "greatest(count(*), 1)")
-        network = RatingNetwork(_with_degrees(likes))
-    chance = resolution / num_likes
-    with network, Scratch() as scratch:
+    with RatingNetwork(liked_pairs(ratings)) as network, Scratch() as scratch:
+        degree = F.count("*").alias("degree")
+        fans = scratch.store(network.edges.groupBy("user_id").agg(degree))
+        liked, (num_likes,) = scratch.store_measured(
+            network.edges.groupBy("movie_id").agg(degree), "coalesce(sum(degree), 1)"
+        )
+        chance = resolution / num_likes
         label_state, user_state, vote_state, movie_state, flow_state, volume_state = (LoopState() for _ in range(6))
-        labels = network.edges.selectExpr("movie_id", "movie_id AS community", "movie_degree AS volume").distinct()
+        labels = liked.selectExpr("movie_id", "movie_id AS community", "degree AS volume")
         best = -resolution
         while True:
-            votes = _votes(network.from_movies(label_state.advance(labels)), "user")
-            users = user_state.advance(_best_communities(votes, "user", chance))
-            votes = vote_state.advance(_votes(network.from_users(_with_volume(users)), "movie"))
+            shares = _votes(network.from_movies(label_state.advance(labels)), fans, network.skew.of("user_id"))
+            choices = (_best_communities(votes, "user", chance) for votes in shares)
+            users = user_state.advance(reduce(DataFrame.union, choices))
+            shares = _votes(network.from_users(_with_volume(users)), liked, network.skew.of("movie_id"))
+            votes = vote_state.advance(reduce(DataFrame.union, shares))
             movies = movie_state.advance(_best_communities(votes, "movie", chance))
             flows = flow_state.advance(_flows(votes, movies))
             volumes, (modularity,) = volume_state.advance_measured(
@@ -64,24 +69,20 @@ def taste_communities(ratings: DataFrame, resolution: float = 1.0, min_gain: flo
     )
 
 
-def _with_degrees(likes: DataFrame) -> DataFrame:
-    edges = likes
-    for side in ("movie", "user"):
-        degrees = likes.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
-        edges = balanced_join(edges, degrees, f"{side}_id")
-    return edges
-
-
 def _with_volume(nodes: DataFrame) -> DataFrame:
     """Nodes of one side with the ``volume`` of their community: the likes of its members on that side."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     return balanced_join(nodes.drop("degree"), volumes, "community")
 
 
-def _votes(edges: DataFrame, side: str) -> DataFrame:
-    """The number of ``likes`` that tie each node of a side to each community."""
-    node = [f"{side}_id", F.col(f"{side}_degree").alias("degree")]
-    return edges.groupBy(*node, "community", "volume").agg(F.count("*").alias("likes"))
+def _votes(edges: DataFrame, degrees: DataFrame, hot: HotKeys) -> list[DataFrame]:
+    """The number of ``likes`` that tie each node of a side to each community: for ordinary nodes, then any hot ones.
+
+    An ordinary node's likes are shuffled once, and counted and compared where they arrive.
+    """
+    shares = (share for share in hot.gather(edges.select(*hot.keys, "community", "volume")) if share is not None)
+    counted = (share.groupBy(share.columns).agg(F.count("*").alias("likes")) for share in shares)
+    return [votes.join(own, hot.keys) for votes, own in zip(counted, hot.set_apart(degrees))]
 
 
 def _best_communities(votes: DataFrame, side: str, chance: float) -> DataFrame:
@@ -110,15 +111,17 @@ def _mergers(flows: DataFrame, volumes: DataFrame, chance: float, scratch: Scrat
     """The larger ``host`` that each community gains most by joining. One that is itself chosen stays."""
     ties = (
         flows.where("source <> target")
-        .selectExpr("stack(2, source, target, target, source) AS (community, host)", "likes")
-        .groupBy("community", "host")
+        .selectExpr("least(source, target) AS a", "greatest(source, target) AS b", "likes")
+        .groupBy("a", "b")
         .agg(*sums("likes"))
     )
-    hosts = volumes.selectExpr("community AS host", "given AS host_given", "received AS host_received")
-    with_volumes = scratch.store(balanced_join(ties, volumes, "community"))
+    for end in "ab":
+        figures = f"struct(given + received AS size, community, given, received) AS of_{end}"
+        ties = balanced_join(scratch.store(ties), volumes.selectExpr(f"community AS {end}", figures), end).drop(end)
     choices = scratch.store(
-        balanced_join(with_volumes, hosts, "host")
-        .where("array(host_given + host_received, host) > array(given + received, community)")
+        ties.selectExpr("least(of_a, of_b) AS guest", "greatest(of_a, of_b) AS host", "likes")
+        .selectExpr("guest.*", "likes", "host.given AS host_given", "host.received AS host_received", "host")
+        .withColumn("host", F.col("host.community"))
         .withColumn("loss", F.expr(f"{chance}D * given * host_received + {chance}D * host_given * received - likes"))
         .where("loss < 0")
         .groupBy("community")

@@ -12,6 +12,7 @@ import pytest
 
 from cinetally.graph import scores
 from cinetally.graph.blocks import Relay, UserBlocks
+from cinetally.graph.communities import taste_communities
 from cinetally.models.recommend import Recommender
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
@@ -134,3 +135,12 @@ def test_rules_are_learned_and_applied_without_shuffling_lists_of_records(rating
         picks = Recommender(ratings.select("user_id", "movie_id")).recommend(1)
     assert_rows(picks, [(user, 1, 2 + user % 5) for user in range(40) if user % 5 < 4])
     assert shuffles and not any("partners" in columns or {"user_id", "boosts"} <= columns for columns in shuffles)
+
+
+def test_votes_of_ordinary_users_are_shuffled_once(spark):
+    rows = [(user, 2 * (user % 2) + movie, 4.0, 1) for user in range(60) for movie in range(2)]
+    with temporary_settings(spark, NO_BROADCAST), shuffled_columns() as shuffles:
+        members = taste_communities(frame(spark, tables.RATINGS, rows), min_gain=2)
+    assert_rows(members.select("community_users", "community_movies").distinct(), [(30, 2)])
+    votes = [columns for columns in shuffles if "user_id" in columns and columns & {"min", "count"}]
+    assert votes and all(columns == {"user_id", "count"} for columns in votes)
