@@ -13,6 +13,7 @@ import pytest
 from cinetally.graph import scores
 from cinetally.graph.blocks import Relay, UserBlocks
 from cinetally.graph.communities import taste_communities
+from cinetally.graph.groups import movie_families
 from cinetally.models.recommend import Recommender
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
@@ -144,3 +145,10 @@ def test_votes_of_ordinary_users_are_shuffled_once(spark):
     assert_rows(members.select("community_users", "community_movies").distinct(), [(30, 2)])
     votes = [columns for columns in shuffles if "user_id" in columns and columns & {"min", "count"}]
     assert votes and all(columns == {"user_id", "count"} for columns in votes)
+
+
+def test_families_are_linked_without_shuffling_lists_of_partners(ratings):
+    with shuffled_columns() as shuffles:
+        families = movie_families(ratings, min_similarity=0.8)
+    assert_rows(families, [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1), (4, 4, 1), (5, 5, 1)])
+    assert shuffles and not any("partners" in columns for columns in shuffles)
