@@ -19,7 +19,7 @@ from cinetally.storage.scratch import materialize
 def rater_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: movies scored, their own mean, the others' mean for the same movies, and favourite genre."""
     # Scores are added up in bands of like magnitude, so that taking out a huge one does not erase the rest.
-    scores = user_scores(ratings).withColumn("band", F.expr("int(log(256, greatest(abs(score), 1)))"))
+    scores = materialize(user_scores(ratings)).withColumn("band", F.expr("int(log(256, greatest(abs(score), 1)))"))
     bands = scores.groupBy("movie_id", "band").agg(F.count("*").alias("raters"), F.sum("score").alias("total"))
     in_order = Window.partitionBy("movie_id").orderBy("band")
     below, above = (
@@ -28,10 +28,13 @@ def rater_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     crowd = bands.withColumns({"raters": F.sum("raters").over(Window.partitionBy("movie_id")), "rest": below + above})
     about_movies = materialize(crowd.join(genre_sets(movies), "movie_id", "left"))
-    # A score is repeated for each genre of its movie, and counts for the means only the first time.
-    per_genre = balanced_join(scores, about_movies, ["movie_id", "band"]).selectExpr(
-        "*", "try_divide(total - score + rest, raters - 1) AS others", "posexplode_outer(genre_set) AS (index, genre)"
+    compared = balanced_join(scores, about_movies, ["movie_id", "band"]).selectExpr(
+        "user_id", "score", "try_divide(total - score + rest, raters - 1) AS others", "genre_set"
     )
+    # Genres are unfolded only where a user's scores have met, so a task tallies a bounded number of users.
+    by_user = HotKeys(scores, ["user_id"]).partition(compared)
+    # A score is repeated for each genre of its movie, and counts for the means only the first time.
+    per_genre = by_user.selectExpr("*", "posexplode_outer(genre_set) AS (index, genre)")
     once = per_genre.selectExpr(
         "user_id", "genre", "IF(index > 0, NULL, score) AS own", "IF(index > 0, NULL, others) AS others"
     )

@@ -20,7 +20,7 @@ from cinetally.operators import histories
 from cinetally.operators.skew import HotKeys
 from cinetally.operators.unseen import best_unseen
 from cinetally.plans import similarity
-from cinetally.plans.raters import rating_sessions
+from cinetally.plans.raters import rater_profiles, rating_sessions
 from cinetally.session import temporary_settings
 from cinetally.sources import tables
 from cinetally.storage.scratch import materialize
@@ -152,3 +152,12 @@ def test_families_are_linked_without_shuffling_lists_of_partners(ratings):
         families = movie_families(ratings, min_similarity=0.8)
     assert_rows(families, [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1), (4, 4, 1), (5, 5, 1)])
     assert shuffles and not any("partners" in columns for columns in shuffles)
+
+
+def test_profiles_tally_genres_where_the_scores_of_a_user_meet(spark, ratings):
+    movies = frame(spark, tables.MOVIES, [(0, "a", "Drama|War"), (1, "b", "War")])
+    with shuffled_columns() as shuffles:
+        profiles = materialize(rater_profiles(ratings, movies))
+    expected = [(user, 2 + user % 5, "War") for user in range(40)]
+    assert_rows(profiles.select("user_id", "num_movies", "favourite_genre"), expected)
+    assert shuffles and not any({"user_id", "genre"} <= columns for columns in shuffles)
