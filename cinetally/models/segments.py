@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cinetally.operators.aggregates import rated_pairs
 from cinetally.operators.genres import movie_genres
 from cinetally.operators.ranking import with_running_totals
-from cinetally.operators.skew import balanced_join
+from cinetally.operators.skew import HotKeys, balanced_join
 from cinetally.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,10 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 10)
         # Axis 0 is on every movie, and so counts them.
         axes = balanced_join(genres, numbered, "genre").groupBy("movie_id")
         axes = scratch.store(axes.agg(F.expr("array_append(collect_list(int(axis)), 0) AS axes")))
+        # Genres are unfolded only where a user's movies have met, so a task tallies a bounded number of users.
+        by_user = HotKeys(pairs, ["user_id"]).partition(balanced_join(pairs, axes, "movie_id"))
         counts = (
-            balanced_join(pairs, axes, "movie_id")
-            .select("user_id", F.explode("axes").alias("axis"))
+            by_user.select("user_id", F.explode("axes").alias("axis"))
             .groupBy("user_id", "axis")
             .count()
             .groupBy("user_id")
@@ -47,7 +48,8 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 10)
             width, "transform(counts.axis, axis -> axis - 1)", "transform(counts.count, n -> n / num_movies)"
         )
         active = counts.where(F.col("num_movies") >= min_movies)
-        return materialize(active.select("user_id", "num_movies", profile.alias("profile")))
+        profiles = active.select("user_id", "num_movies", profile.alias("profile"))
+        return materialize(profiles.hint("rebalance", "user_id").sortWithinPartitions("user_id"))
 
 
 def cluster_raters_by_genre(

@@ -15,6 +15,7 @@ from cinetally.graph.blocks import Relay, UserBlocks
 from cinetally.graph.communities import taste_communities
 from cinetally.graph.groups import movie_families
 from cinetally.models.recommend import Recommender
+from cinetally.models.segments import genre_profiles
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
 from cinetally.operators.skew import HotKeys
@@ -161,3 +162,11 @@ def test_profiles_tally_genres_where_the_scores_of_a_user_meet(spark, ratings):
     expected = [(user, 2 + user % 5, "War") for user in range(40)]
     assert_rows(profiles.select("user_id", "num_movies", "favourite_genre"), expected)
     assert shuffles and not any({"user_id", "genre"} <= columns for columns in shuffles)
+
+
+def test_genre_shares_are_tallied_where_the_movies_of_a_user_meet(spark, ratings):
+    movies = frame(spark, tables.MOVIES, [(0, "a", "Drama|War"), (1, "b", "War")])
+    with shuffled_columns() as shuffles:
+        profiles = genre_profiles(ratings, movies, min_movies=2).collect()
+    assert [row.profile.toArray().tolist() for row in profiles] == [[0.5, 1.0]] * 40
+    assert shuffles and not any({"user_id", "axis"} <= columns for columns in shuffles)
