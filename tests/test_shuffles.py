@@ -170,3 +170,11 @@ def test_genre_shares_are_tallied_where_the_movies_of_a_user_meet(spark, ratings
         profiles = genre_profiles(ratings, movies, min_movies=2).collect()
     assert [row.profile.toArray().tolist() for row in profiles] == [[0.5, 1.0]] * 40
     assert shuffles and not any({"user_id", "axis"} <= columns for columns in shuffles)
+
+
+def test_neighbours_are_found_without_shuffling_lists_of_partners(ratings):
+    with shuffled_columns() as shuffles:
+        nearest = materialize(similarity.also_liked_movies(ratings, k=1))
+    expected = [(0, 1, 40), (1, 0, 40), (2, 0, 32), (3, 2, 24), (4, 3, 16), (5, 4, 8)]
+    assert_rows(nearest.select("movie_id", "other_movie_id", "common_fans"), expected)
+    assert shuffles and not any("partners" in columns for columns in shuffles)
