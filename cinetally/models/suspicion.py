@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import is_dated, time_slot
 from cinetally.functions.ratings import has_ids, has_movie, is_finite, within_scale
 from cinetally.operators.aggregates import avg_rating_by_movie, rated_pairs, sums
-from cinetally.operators.histories import Histories
+from cinetally.operators.histories import MIN_MOVIES, Histories
 from cinetally.operators.skew import balanced_join
 from cinetally.operators.times import with_rating_date
 from cinetally.plans.charts import rating_bursts
@@ -97,6 +97,6 @@ def _voting_habits(votes: DataFrame, movies: DataFrame, scratch: Scratch) -> Dat
 def _copying(votes: DataFrame) -> DataFrame:
     """``copied`` for the users with long histories. Pairs of users are never listed."""
     with Scratch() as scratch:
-        histories = Histories(scratch.store(rated_pairs(votes)))
+        histories = Histories(scratch.store(rated_pairs(votes, by="user_id", at_least=MIN_MOVIES)))
         users = balanced_join(histories.users, histories.resemblance(), "history", "left")
     return users.selectExpr("user_id", "IF(holders > 1, 1D, similarity) AS copied")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.dates import is_dated
 from cinetally.functions.ratings import LIKED_FROM, has_ids, has_movie, is_finite, is_liked, stars
+from cinetally.operators.skew import distinct_by
 
 
 def condense(ratings: DataFrame, *within: str) -> DataFrame:
@@ -102,9 +103,17 @@ def mean_rating() -> Column:
     return F.try_divide("rating_sum", "num_ratings").alias("avg_rating")
 
 
-def rated_pairs(ratings: DataFrame) -> DataFrame:
-    """Each ``user_id`` and ``movie_id`` that occur together, once."""
-    return ratings.where(has_ids()).select("user_id", "movie_id").distinct()
+def rated_pairs(ratings: DataFrame, by: str | None = None, at_least: int = 1) -> DataFrame:
+    """Each ``user_id`` and ``movie_id`` that occur together, once.
+
+    ``by`` one of the two columns, an id's pairs lie side by side, and only ids with ``at_least`` so many are kept.
+    """
+    ids = ratings.where(has_ids()).select("user_id", "movie_id")
+    if by is None:
+        return ids.distinct()
+    if at_least <= 1:
+        return distinct_by(ids, by)
+    return distinct_by(ids, by, "size").where(F.col("size") >= at_least).drop("size")
 
 
 def liked_pairs(ratings: DataFrame) -> DataFrame:

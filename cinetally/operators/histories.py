@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.lookup import Lookup
 from cinetally.operators.pairs import partner_lists, tiled_pairs, unfold
-from cinetally.operators.skew import HotKeys, balanced_join
+from cinetally.operators.skew import HotKeys, balanced_join, distinct_by
 from cinetally.storage.scratch import Scratch, materialize, materialize_measured
 
 MIN_MOVIES = 20
@@ -31,6 +31,7 @@ class Histories:
     ``pairs`` is a stored table that holds each user and movie once. ``users`` gives each such user
     their ``history``, named after the least user with exactly these movies, with its ``size`` and
     number of ``holders``. Searching histories makes a farm of copies as cheap as a single account.
+    The least is shuffled if each user's pairs lie side by side, as ``rated_pairs`` by user leaves them.
     """
 
     def __init__(self, pairs: DataFrame, min_movies: int = MIN_MOVIES):
@@ -80,10 +81,10 @@ class Histories:
         """The members of the buckets that hold several histories, and the most in one."""
         sketches = scratch.store(self._sketches(*band_layout(self.count, min_similarity, band_width)))
         buckets = sketches.selectExpr("history", "explode(buckets) AS bucket")
-        sizes = buckets.groupBy("bucket").count()
-        crowded, (largest,) = scratch.store_measured(sizes.where("count > 1"), "coalesce(max(count), 0)")
-        shared = balanced_join(buckets, crowded.select("bucket"), "bucket")
-        return scratch.store(shared.join(sketches.where("part = 1").select(_MEMBER), "history")), largest
+        crowded = distinct_by(buckets, "bucket", "sharers").where("sharers > 1")
+        shared, (largest,) = scratch.store_measured(crowded, "coalesce(max(sharers), 0)")
+        members = shared.drop("sharers").join(sketches.where("part = 1").select(_MEMBER), "history")
+        return scratch.store(members), largest
 
     def _checked(self, pairs: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
         """Those of the members ``a`` and ``b`` whose whole histories are similar.
@@ -118,21 +119,25 @@ class Histories:
             return f"xxhash64({', '.join(minima)})"
 
         bit = f"pmod(xxhash64(movie_id), {64 * len(_PARITIES)})"
-        parities = (
+        parities = [
             F.expr(f"bit_xor(IF({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L)) AS {name}")
             for word, name in enumerate(_PARITIES)
-        )
+        ]
+
+        def sketched(contents: DataFrame) -> DataFrame:
+            return (
+                contents.selectExpr("*", f"explode(sequence(1, {math.ceil(bands / _BANDS_PER_ROW)})) AS part")
+                .withColumn("scrambled", F.xxhash64("part", "movie_id"))
+                .groupBy("history", "size", "part")
+                .agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_ROW)))}) AS buckets"), *parities)
+            )
+
         # A history's movies meet first. Scattered over tasks, each would be shuffled with hundreds of hashes.
-        hot = HotKeys(self._contents, ["history"])
+        keys = HotKeys(self._contents, ["history"], pooled=True)
+        ordinary, hot = keys.gather(self._contents)
         first_holders = self.users.where("user_id = history").select("history", "size")
-        return (
-            hot.partition(self._contents)
-            .join(hot.repeat(first_holders), hot.join_keys)
-            .selectExpr("*", f"explode(sequence(1, {math.ceil(bands / _BANDS_PER_ROW)})) AS part")
-            .withColumn("scrambled", F.xxhash64("part", "movie_id"))
-            .groupBy("history", "size", "part")
-            .agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_ROW)))}) AS buckets"), *parities)
-        )
+        sketches = sketched(ordinary.join(first_holders, "history"))
+        return sketches if hot is None else sketches.union(sketched(keys.join(hot, first_holders)))
 
 
 def _best_of_each(pairs: DataFrame) -> DataFrame:

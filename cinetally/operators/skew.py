@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators.sizes import bounded_task_count, fits_broadcast
@@ -17,6 +17,7 @@ from cinetally.storage.scratch import materialize
 
 SALT = "_salt"
 SLICES_PER_TASK = 4
+_POOLS_PER_SLICE = 32
 
 
 class HotKeys:
@@ -24,14 +25,19 @@ class HotKeys:
 
     Finding them takes one counting job. Fewer keys than slices can exceed a slice, so what is
     collected is bounded by the number of tasks, not by the rows.
+
+    Counting many small keys shuffles nearly as much as the rows themselves. ``pooled`` keys are hashed
+    into a few pools per slice and counted by pool; those that share a hot key's pool are split with it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *, pooled: bool = False):
         self.keys = list(keys)
         types = dict(rows.dtypes)
         digest = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
         self._tasks = bounded_task_count(rows)
         slices = SLICES_PER_TASK * self._tasks
+        if pooled:
+            digest = f"pmod({digest}, {_POOLS_PER_SLICE * slices})"
         sizes = rows.groupBy(F.expr(digest).alias("digest")).count()
         slices_held = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * slices).alias("slices")
         digests_by_ways = defaultdict(list)
@@ -82,6 +88,10 @@ class HotKeys:
             return lookup
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """An inner join to a ``lookup`` with few rows per key, in tasks whose number follows the input."""
+        return self.partition(rows).join(self.repeat(lookup), self.join_keys).drop(SALT)
+
 
 class Skew:
     """The hot keys of one table, each set of columns counted at most once and only if a join needs it."""
@@ -96,6 +106,25 @@ class Skew:
         return self._counted[keys]
 
 
+def distinct_by(rows: DataFrame, key: str, size: str | None = None) -> DataFrame:
+    """The distinct rows, those of a non-null ``key`` side by side, and their number in a ``size`` column if named.
+
+    One shuffle does all this for ordinary keys. Stored like this, the rows compress well, and a later
+    grouping by the key sends about one row per key instead of one per key and file.
+    """
+    keys = HotKeys(rows, [key], pooled=True)
+    ordinary, hot = keys.gather(rows)
+    ordinary = ordinary.distinct().sortWithinPartitions(key, *rows.drop(key).columns)
+    if size:
+        ordinary = ordinary.withColumn(size, F.count("*").over(Window.partitionBy(key)))
+    if hot is None:
+        return ordinary
+    hot = hot.distinct()
+    if size:
+        hot = keys.join(hot, hot.groupBy(key).agg(F.count("*").alias(size)))
+    return ordinary.unionByName(hot)
+
+
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -76,7 +76,7 @@ def approx_copied_accounts(
     of the pairs right at the threshold is missed. A set ``band_width``, the number of hashes in a
     MinHash band, keeps those misses the same as the table grows.
     """
-    histories = Histories(materialize(rated_pairs(ratings)), min_movies)
+    histories = Histories(materialize(rated_pairs(ratings, by="user_id", at_least=min_movies)), min_movies)
     users, similar = histories.users, histories.similar(min_similarity, band_width)
     for side in "ab":
         similar = balanced_join(users.selectExpr(f"history AS {side}", f"user_id AS user_{side}"), similar, side)

@@ -18,6 +18,7 @@ from cinetally.models.recommend import Recommender
 from cinetally.models.segments import genre_profiles
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
+from cinetally.operators.aggregates import rated_pairs
 from cinetally.operators.skew import HotKeys
 from cinetally.operators.unseen import best_unseen
 from cinetally.plans import similarity
@@ -82,6 +83,25 @@ def test_chance_pairs_of_accounts_are_not_compared_movie_by_movie(spark, monkeyp
     assert compared == [1]
 
 
+def test_shared_buckets_are_found_without_shuffling_a_count_for_each(spark):
+    rows = [(user, 100 * (user // 2) + movie + user % 2, None, None) for user in range(200) for movie in range(24)]
+    with temporary_settings(spark, NO_BROADCAST), shuffled_columns() as shuffles:
+        found = similarity.approx_copied_accounts(frame(spark, tables.RATINGS, rows))
+    assert_rows(found, [(user, user + 1, 23, 23 / 25) for user in range(0, 200, 2)])
+    assert shuffles and not any({"bucket", "count"} <= columns for columns in shuffles)
+
+
+def test_pairs_by_user_are_counted_once_and_only_huge_histories_are_split(spark):
+    ids = [row[:2] for row in ROWS] * 2 + [(98, 1)] * 500 + [(99, movie) for movie in range(500)]
+    ratings = frame(spark, tables.RATINGS, [(*pair, None, None) for pair in [*ids, (None, 1), (1, None)]])
+    with temporary_settings(spark, NO_BROADCAST):
+        found = rated_pairs(ratings, by="user_id", at_least=4).selectExpr("*", "spark_partition_id()").collect()
+    sizes = Counter(user for user, _ in set(ids))
+    assert sorted(row[:2] for row in found) == sorted(pair for pair in set(ids) if sizes[pair[0]] >= 4)
+    tasks = Counter(user for user, _ in {(user, task) for user, _, task in found})
+    assert [user for user, count in tasks.items() if count > 1] == [99]
+
+
 def test_a_walk_does_not_shuffle_the_values_of_fans(ratings):
     with shuffled_columns() as shuffles:
         assert_rows(scores.movie_walk_scores(ratings.where("movie_id < 2")), [(0, 40, 0.5), (1, 40, 0.5)])
