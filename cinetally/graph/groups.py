@@ -19,7 +19,7 @@ def movie_families(ratings: DataFrame, min_common: int = 3, min_similarity: floa
 
     A family is named after its least id. A movie without links is a family of one.
     """
-    pairs = materialize(rated_pairs(ratings))
+    pairs = materialize(rated_pairs(ratings, by="movie_id"))
     links = connecting_links(Audiences(pairs, min_common), min_similarity)
     members = connected_components(links).toDF("movie_id", "component")
     families = members.groupBy("component").agg(F.min("movie_id").alias("least_id"), F.count("*").alias("size"))

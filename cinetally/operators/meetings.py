@@ -2,20 +2,21 @@
 
 The lists hold every pair of every history, so their size on the wire is the cost of the job. They are
 hashed into shards of bounded size. All lists from a task to a shard travel as one compressed packet,
-in which a partner is only its distance from the one before it in the order of popularity.
+in which a partner is only its distance from the one before it in the order of popularity. All else
+about a movie goes to its shard once, not with each of its lists.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.sizes import MAX_TASKS
@@ -25,62 +26,106 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIRS_PER_SHARD = 4_000_000
 
-_OWNER = ["movie_a", "lane", "audience_a", "may_gain", "needed"]
+_OWNER = ["movie_a", "audience_a", "may_gain"]
 _PACKET = "shard BIGINT, num_lists BIGINT, heads BINARY, entries BINARY"
 _CODEC = "zstd"
 
 
-def count_meetings(lists: DataFrame, values: Sequence[str], num_pairs: float, min_ratio: float) -> DataFrame:
-    """Each ``movie_a`` and ``lane`` with the ``partners`` that stand in at least ``needed`` of its lists.
+class Popularity:
+    """The ``audience`` at each ``rank`` of a table of movies, the largest first, and the lanes that it is dealt over.
+
+    Only the first rank of each audience size is collected. As different sizes add up to no more than
+    the edges, they number at most the root of twice the edges: 45,000 for a billion.
+    """
+
+    def __init__(self, ranked: DataFrame, raters_per_lane: int):
+        steps = sorted(ranked.groupBy("audience").agg(F.min("rank")).collect(), reverse=True)
+        self._audiences, self._first_ranks = np.array(steps, np.int64).reshape(-1, 2).T
+        self._per_lane = raters_per_lane
+
+    def audience(self, ranks: np.ndarray) -> np.ndarray:
+        return self._audiences[np.searchsorted(self._first_ranks, ranks, "right") - 1]
+
+    def lanes(self, ranks: np.ndarray) -> np.ndarray:
+        return (self.audience(ranks) - 1) // self._per_lane + 1
+
+    def first_in_reach(self, ranks: np.ndarray, min_ratio: float) -> np.ndarray:
+        """For each movie, the rank before which its own audience is under ``min_ratio`` of any other."""
+        # One more rater makes up for rounding.
+        largest = self.audience(ranks) / min_ratio + 1
+        return self._first_ranks[np.searchsorted(-self._audiences, -largest)]
 
-    A list also has ``audience_a``, ``may_gain``, its partners' ``ranks`` and ``audiences``, and for each of
-    the ``values`` a number ``a_<value>`` and an array ``b_<value>``. Partners are left out if ``audience_a``
-    is under ``min_ratio`` of their audience. ``num_pairs`` estimates the length of all lists together.
+
+def count_meetings(
+    lists: DataFrame,
+    lanes: DataFrame,
+    popularity: Popularity,
+    values: Sequence[str],
+    num_pairs: float,
+    min_ratio: float,
+) -> DataFrame:
+    """The ``lanes`` of movies, each with the ``partners`` that stand in at least ``needed`` of its lists.
+
+    A lane has its movie's ``rank``, its own number ``lane``, ``needed``, and what is returned with it:
+    ``movie_a``, ``audience_a`` and ``may_gain``. A list has its movie's ``rank``, a hash of its ``user``, its
+    partners' ``standings``, which are their negated ranks, and for each of the ``values`` a number ``a_<value>``
+    and an array ``b_<value>``. Partners may be left out if ``audience_a`` is under ``min_ratio`` of their
+    audience. ``num_pairs`` estimates the length of all lists together.
 
     ``partners`` has arrays of their ``rank``, the ``common`` users, and the ``users`` that an entry stands
     for. That is all common ones or, if there are values, a single one, whose two values follow.
     """
 
-    def count_shard(packets: pa.Table) -> pa.Table:
-        return _counted(values, packets)
+    def count_shard(packets: pa.Table, owners: pa.Table) -> pa.Table:
+        return _counted(values, packets, owners)
 
     shards = max(2 * lists.sparkSession.sparkContext.defaultParallelism, math.ceil(num_pairs / PAIRS_PER_SHARD))
-    addressed = lists.withColumn("shard", F.pmod(F.xxhash64("movie_a", "lane"), F.lit(shards)))
-    addressed = addressed if min_ratio else addressed.drop("audiences")
-    packets = addressed.mapInArrow(partial(_packed, values, min_ratio), _PACKET)
+    packed = lists.mapInArrow(partial(_packed, partial(_packets, popularity, shards, values, min_ratio)), _PACKET)
+    addressed = lanes.withColumn("shard", _shard(F.col("rank"), F.col("lane"), shards))
     fields = [f"{name}: ARRAY<BIGINT>" for name in ("rank", "common", "users")]
     fields += [f"{side}_{name}: ARRAY<DOUBLE>" for name in values for side in "ab"]
     schema = "".join(f"{name} BIGINT, " for name in _OWNER) + f"partners STRUCT<{', '.join(fields)}>"
-    in_shards = packets.repartition(min(shards, MAX_TASKS), "shard").groupBy("shard")
-    return in_shards.applyInArrow(count_shard, schema)
+    sent, expected = (rows.repartition(min(shards, MAX_TASKS), "shard") for rows in (packed, addressed))
+    return sent.groupBy("shard").cogroup(expected.groupBy("shard")).applyInArrow(count_shard, schema)
+
 
+def _shard(rank: Column | np.ndarray, lane: Column | np.ndarray, shards: int) -> Column | np.ndarray:
+    """Movies are dealt out in turn by popularity, each lane from a scrambled start."""
+    return (rank + lane * 1_103_515_245 % (2**31 - 1)) % shards
 
-def _packed(values: Sequence[str], min_ratio: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _packed(pack: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, pairs = [], 0
     for batch in batches:
         held.append(batch)
-        pairs += len(batch) + len(batch["ranks"].values)
+        pairs += len(batch) + len(batch["standings"].values)
         if pairs >= PAIRS_PER_SHARD:
-            yield from _packets(pa.concat_batches(held), values, min_ratio)
+            yield from pack(pa.concat_batches(held))
             held, pairs = [], 0
     if pairs:
-        yield from _packets(pa.concat_batches(held), values, min_ratio)
-
-
-def _packets(lists: pa.RecordBatch, values: Sequence[str], min_ratio: float) -> Iterator[pa.RecordBatch]:
-    """Per shard, the ``heads`` of its lists, each starting with its length, and their ``entries`` end to end."""
-    lists = lists.sort_by("shard")
-    owners, kept = lists["ranks"].value_parent_indices().to_numpy(), slice(None)
-    if min_ratio:
-        kept = lists["audience_a"].to_numpy()[owners] / lists["audiences"].flatten().to_numpy() >= min_ratio
-    lengths = np.bincount(owners[kept], minlength=len(lists))
-    ranks = lists["ranks"].flatten().to_numpy()[kept]
+        yield from pack(pa.concat_batches(held))
+
+
+def _packets(
+    popularity: Popularity, num_shards: int, values: Sequence[str], min_ratio: float, lists: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    """Per shard, the ``heads`` of its lists, each with its length, rank and lane, and their ``entries`` end to end."""
+    movies = lists["rank"].to_numpy()
+    lanes = lists["user"].to_numpy() % popularity.lanes(movies)
+    lists = lists.append_column("lane", pa.array(lanes))
+    lists = lists.append_column("shard", pa.array(_shard(movies, lanes, num_shards)))
+    lists = lists.sort_by([("shard", "ascending"), ("rank", "ascending")])
+    owners, kept = lists["standings"].value_parent_indices().to_numpy(), slice(None)
+    ranks = -lists["standings"].flatten().to_numpy()
+    if min_ratio > 0:
+        kept = ranks >= popularity.first_in_reach(lists["rank"].to_numpy(), min(min_ratio, 1))[owners]
+    lengths, ranks = np.bincount(owners[kept], minlength=len(lists)), ranks[kept]
     if not len(ranks):
         return
     filled = lengths > 0
     steps, offsets = np.diff(ranks, prepend=0), np.concatenate(([0], np.cumsum(lengths[filled])))
     steps[offsets[:-1]] = ranks[offsets[:-1]]
-    own = (lists[name].to_numpy().view(np.int64) for name in (*_OWNER, *(f"a_{name}" for name in values)))
+    own = (lists[name].to_numpy().view(np.int64) for name in ("rank", "lane", *(f"a_{name}" for name in values)))
     others = (lists[f"b_{name}"].flatten().to_numpy()[kept].view(np.int64) for name in values)
     heads, entries = np.column_stack((lengths, *own))[filled], np.column_stack((steps, *others))
     shards, firsts, counts = np.unique(lists["shard"].to_numpy()[filled], return_index=True, return_counts=True)
@@ -91,22 +136,24 @@ def _packets(lists: pa.RecordBatch, values: Sequence[str], min_ratio: float) ->
     yield pa.record_batch({"shard": shards, "num_lists": counts, **packets})
 
 
-def _counted(values: Sequence[str], packets: pa.Table) -> pa.Table:
-    heads, entries = [], []
+def _counted(values: Sequence[str], packets: pa.Table, lanes: pa.Table) -> pa.Table:
+    heads, entries = [np.empty((0, 3 + len(values)), np.int64)], [np.empty((0, 1 + len(values)), np.int64)]
     for packet in packets.to_pylist():
-        heads.append(_restored(packet["heads"], packet["num_lists"], 1 + len(_OWNER) + len(values)))
+        heads.append(_restored(packet["heads"], packet["num_lists"], 3 + len(values)))
         entries.append(_restored(packet["entries"], heads[-1][:, 0].sum(), 1 + len(values)))
     (lengths, *heads), (steps, *others) = np.concatenate(heads).T, np.concatenate(entries).T
-    head = dict(zip([*_OWNER, *values], heads))
+    head = dict(zip(["rank", "lane", *values], heads))
     ranks, firsts = np.cumsum(steps), np.cumsum(lengths) - lengths
     ranks -= np.repeat(ranks[firsts] - steps[firsts], lengths)
 
-    lanes = np.unique(head["movie_a"], return_inverse=True)[1] * (head["lane"].max() + 1) + head["lane"]
-    _, first_lists, owners = np.unique(lanes, return_index=True, return_inverse=True)
-    span = ranks.max() + 1
+    lanes = lanes.sort_by([("rank", "ascending"), ("lane", "ascending")])
+    owner = {name: lanes[name].to_numpy() for name in lanes.column_names}
+    width = owner["lane"].max() + 1
+    owners = np.searchsorted(owner["rank"] * width + owner["lane"], head["rank"] * width + head["lane"])
+    span = ranks.max(initial=0) + 1
     meetings = np.repeat(owners * span, lengths) + ranks
     pairs, common = np.unique(meetings, return_counts=True)
-    enough = common >= head["needed"][first_lists][pairs // span]
+    enough = common >= owner["needed"][pairs // span]
     scores = {}
     if values:
         chosen = np.argsort(meetings)[np.repeat(enough, common)]
@@ -119,10 +166,10 @@ def _counted(values: Sequence[str], packets: pa.Table) -> pa.Table:
     fields = {"rank": pairs % span, "common": common, "users": np.ones_like(common) if values else common, **scores}
 
     starts = np.flatnonzero(np.diff(pairs // span, prepend=-1))
-    offsets, rows = pa.array(np.append(starts, len(pairs)), pa.int32()), first_lists[pairs[starts] // span]
+    offsets, rows = pa.array(np.append(starts, len(pairs)), pa.int32()), pairs[starts] // span
     arrays = [pa.ListArray.from_arrays(offsets, numbers) for numbers in fields.values()]
     partners = pa.StructArray.from_arrays(arrays, list(fields))
-    return pa.table({name: head[name][rows] for name in _OWNER} | {"partners": partners})
+    return pa.table({name: owner[name][rows] for name in _OWNER} | {"partners": partners})
 
 
 def _squeezed(numbers: np.ndarray) -> bytes:

@@ -22,12 +22,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.meetings import count_meetings
+from cinetally.operators.meetings import Popularity, count_meetings
 from cinetally.operators.pairs import BLOCK_SIZE, partner_lists, unfold
 from cinetally.operators.ranking import top_k_per_group, with_running_totals
+from cinetally.operators.sizes import fits_broadcast
 from cinetally.operators.skew import Skew, balanced_join
 from cinetally.session import run_together
-from cinetally.storage.scratch import materialize
+from cinetally.storage.scratch import materialize, materialize_measured
 
 RATERS_PER_LANE = 20_000
 
@@ -43,7 +44,8 @@ class Audiences:
 
     ``edges`` is a stored table with one row per ``user_id`` and ``movie_id``, and a ``score`` if figures
     need one. The last two arguments set how finely long histories and large audiences are divided;
-    they change the cost, not the result.
+    they change the cost, not the result. The least is shuffled if each movie's edges lie side by side, as
+    ``rated_pairs`` by movie leaves them.
     """
 
     def __init__(
@@ -54,21 +56,27 @@ class Audiences:
         audiences = edges.groupBy("movie_id").agg(F.count("*").alias("audience")).where(f"audience >= {min_common}")
         histories = edges.groupBy("user_id").agg(F.count("*").alias("history"))
         order, totals = [F.desc("audience"), F.desc("movie_id")], ("max(history)", "sum(history)", _NUM_PAIRS)
-        self._ranked, (self._longest, num_edges, self._num_pairs) = run_together(
+        self._ranked, (self._histories, (self._longest, num_edges, self._num_pairs)) = run_together(
             edges.sparkSession,
             lambda: materialize(with_running_totals(audiences, order, {"rank": F.lit(1)})),
-            histories.selectExpr(*(f"coalesce({total}, 0)" for total in totals)).first,
+            lambda: materialize_measured(histories, *(f"coalesce({total}, 0)" for total in totals)),
         )
         self.movies = self._ranked.drop("rank")
         self.skew = Skew(edges)
-        self._edges = balanced_join(edges, self._ranked, "movie_id", skew=self.skew)
+        self._popularity = Popularity(self._ranked, raters_per_lane)
+        ranks = self._ranked.select("movie_id", "rank")
+        if fits_broadcast(ranks):
+            self._edges = edges.join(ranks, "movie_id")
+        else:
+            self._edges = self.skew.of("movie_id").join(edges, ranks)
 
         # A user is heavy if their pairs alone outnumber all edges, so there are fewer of them than the root of that.
-        heavy_from = max(block_size, math.isqrt(2 * num_edges)) + 1
+        self._heavy_from = max(block_size, math.isqrt(2 * num_edges)) + 1
         self.heavy_edges = None
-        if self._longest >= heavy_from:
-            heavy = materialize(histories.where(f"history >= {heavy_from}"))
-            self.heavy_edges = materialize(balanced_join(self._edges, heavy, "user_id", skew=self.skew))
+        if self._longest >= self._heavy_from:
+            heavy = materialize(self._histories.where(f"history >= {self._heavy_from}"))
+            own = balanced_join(edges, heavy, "user_id", skew=self.skew)
+            self.heavy_edges = materialize(balanced_join(own, ranks, "movie_id", costly=True))
 
     def overlaps(
         self, min_similarity: float = 0.0, figures: Figures | None = None, *, hold_back_all: bool = False
@@ -79,28 +87,37 @@ class Audiences:
         pairs, which leaves out the pairs that only they have in common.
         """
         figures = {"common": ("sum", "users"), **(figures or {})}
-        edges, held, num_pairs = self._edges.withColumn("num_held", F.lit(0)), None, self._num_pairs
+        edges, held, num_pairs = self._edges, None, self._num_pairs
+        ordinary = self._histories.where(f"history < {self._heavy_from}")
+        sizes = ordinary.selectExpr("user_id", "history AS size", "0L AS passives")
         if self.heavy_edges is not None:
             held = _held_back(self.heavy_edges, self._values, None if hold_back_all else self.min_common - 1)
-            counts = held.selectExpr("movie_id", "size(held) AS num_held", "lightest")
             heavy = materialize(self.heavy_edges.select("user_id", "history").distinct())
             idle = heavy if hold_back_all else heavy.orderBy(F.desc("history")).limit(self.min_common - 1)
             num_pairs -= idle.selectExpr(_NUM_PAIRS).first()[0] or 0
-            edges = balanced_join(self._edges, counts, "movie_id", "left", skew=self.skew)
-            edges = balanced_join(edges, heavy, "user_id", "left", skew=self.skew).selectExpr(
-                *self._edges.columns,
-                "coalesce(num_held, 0) AS num_held",
-                "history IS NOT NULL AND ((history, user_id) >= lightest) IS TRUE AS is_held",
+            marked = balanced_join(self.heavy_edges, held.drop("held"), "movie_id", "left").selectExpr(
+                *edges.columns, "((history, user_id) >= lightest) IS TRUE AS is_held"
             )
+            others = balanced_join(edges, heavy, "user_id", "left_anti", skew=self.skew)
+            edges = others.withColumn("is_held", F.lit(False)).unionByName(marked)
+            sizes = sizes.union(marked.groupBy("user_id").agg(F.count("*"), F.count_if("is_held")))
         lists = partner_lists(
-            edges,
+            edges.withColumn("standing", -F.col("rank")),
             "user_id",
-            ["audience", "movie_id", "rank", "num_held", *self._values],
+            ["standing", *self._values],
             passive=None if held is None else "is_held",
             largest=self._longest,
+            sizes=sizes,
             block_size=self._block_size,
+        ).selectExpr(
+            "-a.standing AS rank",
+            "xxhash64(user_id) AS user",
+            "partners.standing AS standings",
+            *(f"double(a.{name}) AS a_{name}" for name in self._values),
+            *(f"CAST(partners.{name} AS ARRAY<DOUBLE>) AS b_{name}" for name in self._values),
         )
-        met = unfold(count_meetings(self._addressed(lists, min_similarity), self._values, num_pairs, min_similarity))
+        lanes = self._lanes(held, min_similarity)
+        met = unfold(count_meetings(lists, lanes, self._popularity, self._values, num_pairs, min_similarity))
 
         def qualifies(common: str) -> str:
             return f"{common} >= {self.min_common} AND {_similarity(common)} >= {min_similarity}D"
@@ -113,20 +130,21 @@ class Audiences:
         qualifying = tallies.where(qualifies("common"))
         return qualifying.selectExpr(*_PAIR, *figures, f"{_similarity('common')} AS similarity")
 
-    def _addressed(self, lists: DataFrame, min_similarity: float) -> DataFrame:
-        """Address the lists to their movie, or to one ``lane`` of a much rated movie."""
+    def _lanes(self, held: DataFrame | None, min_similarity: float) -> DataFrame:
+        """Where lists are counted: one row for a movie, or one for each ``lane`` of a much rated movie."""
+        movies = self._ranked.withColumn("num_held", F.lit(0))
+        if held is not None:
+            counts = held.selectExpr("movie_id", "size(held) AS num_held")
+            movies = self._ranked.join(counts, "movie_id", "left").fillna({"num_held": 0})
         # A movie with one lane gets its final counts there. Those with several must first add theirs up.
-        needed = f"greatest({self.min_common}, floor({min_similarity}D * a.audience)) - a.num_held"
-        return lists.selectExpr(
-            "bigint(a.movie_id) AS movie_a",
-            f"pmod(xxhash64(user_id), ceil(a.audience / {self._per_lane})) AS lane",
-            "a.audience AS audience_a",
-            "bigint(a.num_held) AS may_gain",
-            f"IF(a.audience > {self._per_lane}, 1, {needed}) AS needed",
-            "partners.rank AS ranks",
-            "partners.audience AS audiences",
-            *(f"double(a.{name}) AS a_{name}" for name in self._values),
-            *(f"CAST(partners.{name} AS ARRAY<DOUBLE>) AS b_{name}" for name in self._values),
+        needed = f"greatest({self.min_common}, floor({min_similarity}D * audience)) - num_held"
+        return movies.selectExpr(
+            "rank",
+            f"explode(sequence(0L, (audience - 1) DIV {self._per_lane})) AS lane",
+            "bigint(movie_id) AS movie_a",
+            "audience AS audience_a",
+            "bigint(num_held) AS may_gain",
+            f"IF(audience > {self._per_lane}, 1, {needed}) AS needed",
         )
 
     def _tallied(self, met: DataFrame, figures: Figures) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.sizes import task_count
+from cinetally.operators.sizes import bounded_task_count
 from cinetally.operators.skew import balanced_join
 from cinetally.storage.scratch import materialize
 
@@ -21,6 +21,7 @@ def partner_lists(
     *,
     passive: str | None = None,
     largest: int | None = None,
+    sizes: DataFrame | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Rows of a member ``a`` and its ``partners``: members of its group that sort after it.
@@ -32,17 +33,18 @@ def partner_lists(
     A large group is hashed into blocks of about ``block_size`` members, and each two blocks make a
     tile that lists its own partners. Tiles are spread over the cluster, so no task holds a large
     group or does all of its work. Knowing the size of the ``largest`` group can save counting them.
+    So can ``sizes``: for each group that is large or has passive members, its ``size`` or more, and its ``passives``.
     """
     marked = rows.selectExpr(group, f"struct({', '.join(member)}) AS member", f"{passive or 'false'} AS is_passive")
     # A set number of partitions, because tiles are small on the wire and large once unfolded.
-    tasks = task_count(rows)
+    tasks = bounded_task_count(rows)
     if not passive and largest is not None and largest <= block_size:
         whole = F.expr("sort_array(collect_list(member), false) AS lows")
         tiles = marked.repartition(tasks, group).groupBy(group).agg(whole)
         tiles = tiles.selectExpr("*", "0 AS low", "0 AS high", "slice(lows, 1, 0) AS highs")
     else:
         tiles = (
-            _in_tiles(marked, group, block_size)
+            _in_tiles(marked, group, sizes, block_size)
             .repartition(tasks, group, "low", "high")
             .groupBy(group, "low", "high")
             .agg(
@@ -75,17 +77,14 @@ def unfold(lists: DataFrame) -> DataFrame:
     return indexed.selectExpr("*", f"struct({partner}) AS b").drop("partners", "index", "first_field")
 
 
-def _in_tiles(marked: DataFrame, group: str, block_size: int) -> DataFrame:
+def _in_tiles(marked: DataFrame, group: str, sizes: DataFrame | None, block_size: int) -> DataFrame:
     """Each member with its ``block``, once for every tile of blocks ``low`` and ``high`` that needs it."""
-    divided = (
-        marked.groupBy(group)
-        .agg(F.count("*").alias("size"), F.count_if("is_passive").alias("passives"))
-        .where(f"size > {block_size} OR passives > 0")
-        .selectExpr(
-            group,
-            f"ceil((size - passives) / {block_size}) AS active_blocks",
-            f"ceil(passives / {block_size}) AS passive_blocks",
-        )
+    if sizes is None:
+        sizes = marked.groupBy(group).agg(F.count("*").alias("size"), F.count_if("is_passive").alias("passives"))
+    divided = sizes.where(f"size > {block_size} OR passives > 0").selectExpr(
+        group,
+        f"ceil((size - passives) / {block_size}) AS active_blocks",
+        f"ceil(passives / {block_size}) AS passive_blocks",
     )
     return (
         balanced_join(marked, materialize(divided), group, "left")

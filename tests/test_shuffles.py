@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from operator import mul
+from unittest.mock import patch
 
 import pytest
 
@@ -19,6 +21,7 @@ from cinetally.models.segments import genre_profiles
 from cinetally.models.vectors import movie_taste_vectors
 from cinetally.operators import histories
 from cinetally.operators.aggregates import rated_pairs
+from cinetally.operators.overlap import Audiences
 from cinetally.operators.skew import HotKeys
 from cinetally.operators.unseen import best_unseen
 from cinetally.plans import similarity
@@ -175,6 +178,19 @@ def test_families_are_linked_without_shuffling_lists_of_partners(ratings):
     assert shuffles and not any("partners" in columns for columns in shuffles)
 
 
+def test_a_long_history_does_not_make_families_shuffle_and_count_all_pairs_again(spark):
+    rows = [(user, movie, None, None) for user in range(3) for movie in range(4)]
+    rows += [(user, 4 + (user + step) % 20, None, None) for user in range(3, 103) for step in (0, 10)]
+    rows += [(0, movie, None, None) for movie in range(4, 14)]
+    with temporary_settings(spark, NO_BROADCAST), shuffled_columns() as shuffles:
+        with patch("cinetally.graph.groups.Audiences", partial(Audiences, block_size=8)):
+            families = movie_families(frame(spark, tables.RATINGS, rows))
+    expected = [(movie, 0, 4) for movie in range(4)] + [(4 + movie, 4 + movie % 10, 2) for movie in range(20)]
+    assert_rows(families, expected)
+    assert sum({"user_id", "count"} <= columns for columns in shuffles) == 1
+    assert not any({"movie_id", "audience", "_salt"} <= columns for columns in shuffles)
+
+
 def test_profiles_tally_genres_where_the_scores_of_a_user_meet(spark, ratings):
     movies = frame(spark, tables.MOVIES, [(0, "a", "Drama|War"), (1, "b", "War")])
     with shuffled_columns() as shuffles:
