@@ -116,9 +116,9 @@ def rated_pairs(ratings: DataFrame, by: str | None = None, at_least: int = 1) ->
     return distinct_by(ids, by, "size").where(F.col("size") >= at_least).drop("size")
 
 
-def liked_pairs(ratings: DataFrame) -> DataFrame:
-    """Each user with each movie that they are a fan of, once."""
-    return rated_pairs(ratings.where(is_liked()))
+def liked_pairs(ratings: DataFrame, by: str | None = None) -> DataFrame:
+    """Each user with each movie that they are a fan of, once, laid out as in ``rated_pairs``."""
+    return rated_pairs(ratings.where(is_liked()), by)
 
 
 def user_scores(ratings: DataFrame) -> DataFrame:

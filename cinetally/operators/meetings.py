@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIRS_PER_SHARD = 4_000_000
 
+# How many partners of each movie are wanted, and whether the best by "common" users or by "similarity".
+Nearest = tuple[int, str]
+
 _OWNER = ["movie_a", "audience_a", "may_gain"]
 _PACKET = "shard BIGINT, num_lists BIGINT, heads BINARY, entries BINARY"
 _CODEC = "zstd"
@@ -63,6 +66,7 @@ def count_meetings(
     values: Sequence[str],
     num_pairs: float,
     min_ratio: float,
+    nearest: Nearest | None = None,
 ) -> DataFrame:
     """The ``lanes`` of movies, each with the ``partners`` that stand in at least ``needed`` of its lists.
 
@@ -70,19 +74,21 @@ def count_meetings(
     ``movie_a``, ``audience_a`` and ``may_gain``. A list has its movie's ``rank``, a hash of its ``user``, its
     partners' ``standings``, which are their negated ranks, and for each of the ``values`` a number ``a_<value>``
     and an array ``b_<value>``. Partners may be left out if ``audience_a`` is under ``min_ratio`` of their
-    audience. ``num_pairs`` estimates the length of all lists together.
+    audience, or if neither movie can be among the other's ``nearest``. ``num_pairs`` estimates the length of
+    all lists together.
 
     ``partners`` has arrays of their ``rank``, the ``common`` users, and the ``users`` that an entry stands
-    for. That is all common ones or, if there are values, a single one, whose two values follow.
+    for. That is all common ones or, if there are values, a single one, whose two values follow. Each pair
+    also names one ``lane`` of the partner, which spreads the many pairs of a much rated one.
     """
 
     def count_shard(packets: pa.Table, owners: pa.Table) -> pa.Table:
-        return _counted(values, packets, owners)
+        return _counted(popularity, values, min_ratio, nearest, packets, owners)
 
     shards = max(2 * lists.sparkSession.sparkContext.defaultParallelism, math.ceil(num_pairs / PAIRS_PER_SHARD))
     packed = lists.mapInArrow(partial(_packed, partial(_packets, popularity, shards, values, min_ratio)), _PACKET)
     addressed = lanes.withColumn("shard", _shard(F.col("rank"), F.col("lane"), shards))
-    fields = [f"{name}: ARRAY<BIGINT>" for name in ("rank", "common", "users")]
+    fields = [f"{name}: ARRAY<BIGINT>" for name in ("rank", "common", "users", "lane")]
     fields += [f"{side}_{name}: ARRAY<DOUBLE>" for name in values for side in "ab"]
     schema = "".join(f"{name} BIGINT, " for name in _OWNER) + f"partners STRUCT<{', '.join(fields)}>"
     sent, expected = (rows.repartition(min(shards, MAX_TASKS), "shard") for rows in (packed, addressed))
@@ -136,7 +142,14 @@ def _packets(
     yield pa.record_batch({"shard": shards, "num_lists": counts, **packets})
 
 
-def _counted(values: Sequence[str], packets: pa.Table, lanes: pa.Table) -> pa.Table:
+def _counted(
+    popularity: Popularity,
+    values: Sequence[str],
+    min_ratio: float,
+    nearest: Nearest | None,
+    packets: pa.Table,
+    lanes: pa.Table,
+) -> pa.Table:
     heads, entries = [np.empty((0, 3 + len(values)), np.int64)], [np.empty((0, 1 + len(values)), np.int64)]
     for packet in packets.to_pylist():
         heads.append(_restored(packet["heads"], packet["num_lists"], 3 + len(values)))
@@ -154,6 +167,10 @@ def _counted(values: Sequence[str], packets: pa.Table, lanes: pa.Table) -> pa.Ta
     meetings = np.repeat(owners * span, lengths) + ranks
     pairs, common = np.unique(meetings, return_counts=True)
     enough = common >= owner["needed"][pairs // span]
+    if nearest:
+        found = np.flatnonzero(enough)
+        rows, partners = np.divmod(pairs[found], span)
+        enough[found] = _in_contention(popularity, min_ratio, *nearest, lanes.take(rows), partners, common[found])
     scores = {}
     if values:
         chosen = np.argsort(meetings)[np.repeat(enough, common)]
@@ -163,7 +180,8 @@ def _counted(values: Sequence[str], packets: pa.Table, lanes: pa.Table) -> pa.Ta
             scores[f"b_{name}"] = other[chosen].view(np.float64)
     else:
         pairs, common = pairs[enough], common[enough]
-    fields = {"rank": pairs % span, "common": common, "users": np.ones_like(common) if values else common, **scores}
+    fields = {"rank": pairs % span, "common": common, "users": np.ones_like(common) if values else common}
+    fields |= {"lane": owner["rank"][pairs // span] % popularity.lanes(fields["rank"]), **scores}
 
     starts = np.flatnonzero(np.diff(pairs // span, prepend=-1))
     offsets, rows = pa.array(np.append(starts, len(pairs)), pa.int32()), pairs[starts] // span
@@ -172,6 +190,31 @@ def _counted(values: Sequence[str], packets: pa.Table, lanes: pa.Table) -> pa.Ta
     return pa.table({name: owner[name][rows] for name in _OWNER} | {"partners": partners})
 
 
+def _in_contention(
+    popularity: Popularity, min_ratio: float, k: int, by: str, lanes: pa.Table, partners: np.ndarray, common: np.ndarray
+) -> np.ndarray:
+    """Whether each pair may be among the ``k`` best of either movie, going by the other pairs of this shard.
+
+    A pair is out only if both movies have ``k`` qualifying pairs that beat it whatever it may yet gain.
+    A count that is spread over several lanes proves nothing here, so it stays and puts no other out.
+    """
+    ranks, own, may_gain, needed = (lanes[name].to_numpy() for name in ("rank", "audience_a", "may_gain", "needed"))
+    both, is_whole = own + popularity.audience(partners), popularity.lanes(ranks) == 1
+    qualifies = is_whole & (common >= needed + may_gain) & (common / (both - common) >= min_ratio)
+    least, most = common, np.minimum(common + may_gain, own)
+    if by == "similarity":
+        least, most = least / (both - least), most / (both - most)
+    bars = (_kth_highest(movies, np.where(qualifies, least, 0), k) for movies in (ranks, partners))
+    return ~is_whole | (most >= np.minimum(*bars))
+
+
+def _kth_highest(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """For each entry, the k-th highest score in its group, or 0 if the group has fewer."""
+    _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    ordered = scores[np.lexsort((-scores, group))]
+    return np.where(sizes >= k, ordered[np.cumsum(sizes) - sizes + np.clip(k, 1, sizes) - 1], 0)[group]
+
+
 def _squeezed(numbers: np.ndarray) -> bytes:
     """Compress rows of 64-bit numbers with like bytes side by side, so that the unused ones cost nothing."""
     return pa.compress(numbers.view(np.uint8).T.tobytes(), _CODEC, asbytes=True)

@@ -27,7 +27,7 @@ _CLASS_ORDER = {"similarity": ["audience", "movie_id"], "common": ["movie_id"]}
 def nearest_audiences(audiences: Audiences, k: int, by: str = "similarity") -> DataFrame:
     """Each ``movie_id``'s k nearest ``by`` ``common`` or ``similarity``: both, ``place`` and ``other_movie_id``."""
     order = [F.desc(by), "other_movie_id"]
-    pairs = both_directions(audiences.overlaps(hold_back_all=True)).drop("audience")
+    pairs = both_directions(audiences.overlaps(hold_back_all=True, nearest=(k, by))).drop("audience")
     nearest = top_k_per_group(pairs, ["movie_id"], order, k)
     if audiences.heavy_edges is None:
         return nearest

@@ -22,10 +22,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.meetings import Popularity, count_meetings
+from cinetally.operators.meetings import Nearest, Popularity, count_meetings
 from cinetally.operators.pairs import BLOCK_SIZE, partner_lists, unfold
 from cinetally.operators.ranking import top_k_per_group, with_running_totals
-from cinetally.operators.sizes import fits_broadcast
+from cinetally.operators.sizes import bounded_task_count, fits_broadcast
 from cinetally.operators.skew import Skew, balanced_join
 from cinetally.session import run_together
 from cinetally.storage.scratch import materialize, materialize_measured
@@ -79,12 +79,18 @@ class Audiences:
             self.heavy_edges = materialize(balanced_join(own, ranks, "movie_id", costly=True))
 
     def overlaps(
-        self, min_similarity: float = 0.0, figures: Figures | None = None, *, hold_back_all: bool = False
+        self,
+        min_similarity: float = 0.0,
+        figures: Figures | None = None,
+        *,
+        hold_back_all: bool = False,
+        nearest: Nearest | None = None,
     ) -> DataFrame:
         """Each qualifying pair once, with both audiences, ``common`` users, Jaccard ``similarity`` and any ``figures``.
 
         ``movie_a`` is the less rated of the two. With ``hold_back_all``, heavy users count but form no
-        pairs, which leaves out the pairs that only they have in common.
+        pairs, which leaves out the pairs that only they have in common. With ``nearest``, pairs that are
+        seen to be among the best of neither movie are left out where they are counted.
         """
         figures = {"common": ("sum", "users"), **(figures or {})}
         edges, held, num_pairs = self._edges, None, self._num_pairs
@@ -117,12 +123,12 @@ class Audiences:
             *(f"CAST(partners.{name} AS ARRAY<DOUBLE>) AS b_{name}" for name in self._values),
         )
         lanes = self._lanes(held, min_similarity)
-        met = unfold(count_meetings(lists, lanes, self._popularity, self._values, num_pairs, min_similarity))
+        met = unfold(count_meetings(lists, lanes, self._popularity, self._values, num_pairs, min_similarity, nearest))
 
         def qualifies(common: str) -> str:
             return f"{common} >= {self.min_common} AND {_similarity(common)} >= {min_similarity}D"
 
-        tallies = self._tallied(met, figures).where(qualifies("least(common + may_gain, audience_a)"))
+        tallies = self._tallied(met, lanes, figures).where(qualifies("least(common + may_gain, audience_a)"))
         if held is not None:
             tallies = materialize(tallies)
             gains = _held_in_both(tallies.where("may_gain > 0"), held).selectExpr(*_PAIR, *_terms(figures))
@@ -147,19 +153,22 @@ class Audiences:
             f"IF(audience > {self._per_lane}, 1, {needed}) AS needed",
         )
 
-    def _tallied(self, met: DataFrame, figures: Figures) -> DataFrame:
+    def _tallied(self, met: DataFrame, lanes: DataFrame, figures: Figures) -> DataFrame:
         """The figures of the pairs with enough common users, once up to ``may_gain`` held-back ones are added."""
         has_enough = f"common + may_gain >= {self.min_common}"
         entries = met.select("movie_a", "audience_a", "may_gain", "b.*")
         contenders = entries.where(f"{has_enough} OR audience_a > {self._per_lane}")
         sides = {side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in self._values)) for side in "ab"}
-        pair = ["movie_a", "audience_a", "rank", "may_gain"]
+        partner = ["rank", "lane"]
+        pair = ["movie_a", "audience_a", "may_gain", *partner]
         terms = contenders.withColumns(sides).selectExpr(*pair, *_terms(figures))
+        if not self._values:
+            # These are totals already, so one shuffle can serve both to add up lanes and to name the partners.
+            terms = terms.repartition(bounded_task_count(terms), *partner)
         tallies = terms.groupBy(pair).agg(*_merged(figures)).where(has_enough)
-        partners = self._ranked.selectExpr("rank", "movie_id AS movie_b", "audience AS audience_b")
-        named = balanced_join(tallies, partners, "rank", costly=True)
-        as_given = F.col("movie_a").cast(partners.schema["movie_b"].dataType)
-        return named.withColumn("movie_a", as_given).select(*_PAIR, "may_gain", *figures)
+        named = tallies.join(lanes.selectExpr(*partner, "movie_a AS movie_b", "audience_a AS audience_b"), partner)
+        as_given = {name: F.col(name).cast(self.movies.schema["movie_id"].dataType) for name in ("movie_a", "movie_b")}
+        return named.withColumns(as_given).select(*_PAIR, "may_gain", *figures)
 
 
 def audience_overlaps(

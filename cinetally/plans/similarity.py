@@ -20,7 +20,7 @@ _LEAST_SPREAD = 1e-3
 
 def also_liked_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """For each movie, the ``k`` others whose fans overlap most with its own, by Jaccard similarity."""
-    nearest = nearest_audiences(Audiences(materialize(liked_pairs(ratings)), min_common), k)
+    nearest = nearest_audiences(Audiences(materialize(liked_pairs(ratings, by="movie_id")), min_common), k)
     return nearest.selectExpr("movie_id", "place", "other_movie_id", "common AS common_fans", "similarity")
 
 

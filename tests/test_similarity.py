@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 
 from cinetally.graph.groups import movie_families
 from cinetally.models.recommend import Recommender
 from cinetally.operators.neighbours import connecting_links, nearest_audiences
-from cinetally.operators.overlap import Audiences
+from cinetally.operators.overlap import Audiences, both_directions
 from cinetally.plans.raters import rater_profiles
 from cinetally.plans.similarity import also_liked_movies, approx_copied_accounts, movie_pair_correlations
 from cinetally.sources.tables import MOVIES, RATINGS
@@ -51,6 +52,22 @@ def test_classes_of_heavy_raters_give_the_same_neighbours_and_groups_as_all_pair
     assert len(families) > 1 and groups_of(tuples(connecting_links(audiences, 0.81))) == families
 
 
+@pytest.mark.parametrize("by", ["similarity", "common"])
+def test_pairs_that_are_near_to_neither_movie_are_dropped_where_they_are_counted(spark, by):
+    rng = random.Random(0)
+    raters = {movie: set(rng.sample(range(80), rng.randrange(15, 30) if movie > 2 else 60)) for movie in range(600)}
+    edges = frame(spark, "user_id BIGINT, movie_id BIGINT", [(user, a) for a in raters for user in raters[a]])
+    pairs = defaultdict(list)
+    for a, b in permutations(raters, 2):
+        if (common := len(raters[a] & raters[b])) >= 3:
+            pairs[a].append((a, b, common, common / len(raters[a] | raters[b])))
+    ranked = (sorted(own, key=lambda pair: (-pair[2 if by == "common" else 3], pair[1])) for own in pairs.values())
+    with patch("cinetally.operators.neighbours.both_directions", wraps=both_directions) as passed_on:
+        nearest = nearest_audiences(Audiences(materialize(edges), 3, raters_per_lane=30), 2, by)
+    assert_rows(nearest, [(*pair, place) for own in ranked for place, pair in enumerate(own[:2], 1)])
+    assert passed_on.call_args.args[0].count() < sum(map(len, pairs.values())) / 2
+
+
 @pytest.fixture(scope="module")
 def heavy_accounts(spark):
     """Five accounts like the same 50,000 movies, which makes over a billion pairs; three others like two of them."""
